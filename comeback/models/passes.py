@@ -1,0 +1,66 @@
+"""Repeated passes over one table, each of which sums an array of fixed shape over all rows."""
+
+from collections.abc import Callable, Iterable, Iterator
+from math import prod
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from comeback.sources.workspace import checkpoint
+
+_CHUNK_ROWS = 100_000
+# Up to this many partial values are fetched as they are; more are summed by a shuffle first.
+MAX_FETCHED_VALUES = 8_000_000
+
+
+class Passes:
+    """A table that is cached for the passes of a fit, on top of a checkpoint that restores it."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = checkpoint(rows)
+        self._n_tasks = self.rows.rdd.getNumPartitions()
+
+    def __enter__(self) -> Self:
+        self.rows.persist()
+        return self
+
+    def __exit__(self, *exception) -> None:
+        self.rows.unpersist()
+
+    def sum(self, summarize: Callable[[pa.Table], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+        """Sum what `summarize` gives for each chunk of rows. Tasks send only non-zero entries."""
+
+        def task_sum(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(shape)
+            for chunk in _chunks(batches):
+                total += summarize(chunk)
+            slots = np.flatnonzero(total)
+            yield pa.record_batch({"slot": slots, "value": total.ravel()[slots]})
+
+        size = prod(shape)
+        entries = self.rows.mapInArrow(task_sum, "slot BIGINT, value DOUBLE")
+        if self._n_tasks * size > MAX_FETCHED_VALUES:
+            entries = entries.groupBy("slot").sum("value")
+        slots, values = (column.to_numpy() for column in entries.toArrow().columns)
+        return np.bincount(slots, values, size).reshape(shape)
+
+
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists as a matrix with one contiguous row per list position."""
+    flat = pc.list_flatten(lists).to_numpy()
+    return np.ascontiguousarray(flat.reshape(len(lists), -1).T)
+
+
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, n_rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_rows += batch.num_rows
+        if n_rows >= _CHUNK_ROWS:
+            yield pa.Table.from_batches(held)
+            held, n_rows = [], 0
+    if n_rows:
+        yield pa.Table.from_batches(held)
