@@ -24,7 +24,7 @@ _BUYING = "action_type = '6'"
 def hit_lines(sessions: DataFrame, *carried: str) -> DataFrame:
     """One row per hit: the carried columns, its place from 1, its action and its product list."""
     return sessions.selectExpr(*carried, "posexplode(hits) AS (hit_index, hit)").selectExpr(
-        "* EXCEPT (hit_index, hit)",
+        *carried,
         "hit_index + 1L AS hit_position",
         "hit.ecommerceaction.action_type",
         "hit.product",
@@ -44,7 +44,7 @@ def best_sellers(sessions: DataFrame, count: int = 5) -> DataFrame:
     """The products with the highest revenue, which is summed exactly and rounded to cents."""
     micros = "sum(CAST(localproductrevenue AS DECIMAL(19, 0)))"
     return (
-        hit_lines(sessions)
+        sessions.selectExpr("explode(hits.product) AS product")
         .selectExpr("inline(product)")
         .groupBy(*PRODUCT_KEY)
         .agg(
@@ -61,7 +61,7 @@ def best_sellers(sessions: DataFrame, count: int = 5) -> DataFrame:
 def best_sellers_by_country(sessions: DataFrame, count: int = 5) -> DataFrame:
     """Each country's products with the highest revenue, and their share of its revenue."""
     sold = checkpoint(
-        hit_lines(sessions, f"{COUNTRY} AS country")
+        sessions.selectExpr(f"{COUNTRY} AS country", "explode(hits.product) AS product")
         .selectExpr("country", "inline(product)")
         .where("productquantity IS NOT NULL OR localproductrevenue IS NOT NULL")
         .groupBy("country", *PRODUCT_KEY)
@@ -94,9 +94,11 @@ def best_sellers_by_country(sessions: DataFrame, count: int = 5) -> DataFrame:
 
 def deferred_purchases(sessions: DataFrame) -> DataFrame:
     """Per product: visitors who only browse it on a first visit, and those who buy it later."""
-    visits = sessions.where(f"{HAS_VISITOR} AND ({FIRST_VISIT} OR {RETURN_VISIT})")
+    visits = sessions.where(f"{HAS_VISITOR} AND ({FIRST_VISIT} OR {RETURN_VISIT})").selectExpr(
+        VISITOR, f"{RETURN_VISIT} AS returned", "hits"
+    )
     interests = (
-        hit_lines(visits, VISITOR, f"{RETURN_VISIT} AS returned")
+        hit_lines(visits, VISITOR, "returned")
         .where(f"{_BUYING} OR ({_BROWSING} AND NOT returned)")
         .selectExpr("*", "explode(product.v2productname) AS v2productname")
         .where("v2productname IS NOT NULL")

@@ -27,14 +27,18 @@ inputs AS (
     SELECT
         unnest(['source', 'medium', 'channelgrouping', 'devicecategory', 'country']) AS feature,
         'unseen' AS kind
+    UNION ALL BY NAME
+    SELECT
+        unnest(['latest_ecommerce_progress', 'bounces', 'time_on_site', 'pageviews']) AS feature,
+        'numeric' AS kind
 )
 SELECT
     feature,
     kind,
     level,
-    fill,
+    if(kind = 'numeric', coalesce(max(fill), 0), NULL) AS fill,
     coalesce(sum(amount) FILTER (split = 'train'), 0) AS train_sum,
     coalesce(sum(amount) FILTER (split = 'eval'), 0) AS eval_sum,
     coalesce(sum(amount) FILTER (split = 'score'), 0) AS score_sum
 FROM inputs
-GROUP BY ALL
+GROUP BY feature, kind, level

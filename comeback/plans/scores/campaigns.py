@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from comeback.operators import estimates, scores, targeting
 from comeback.operators.targeting import TARGET_PERCENT
-from comeback.plans.scores.quality import BY_MODEL, read_outcomes
+from comeback.plans.scores.reading import BY_MODEL, read_outcomes, read_scores
 from comeback.sources.inputs import read_input, read_sessions
 from comeback.sources.tables import Table
 from comeback.sources.workspace import output_folder
@@ -13,8 +13,7 @@ from comeback.sources.workspace import output_folder
 
 def rank_by_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each model's scored visits from the most to the least promising."""
-    valid = scores.valid_scores(read_input(spark, data_dir, "outside_scores"))
-    return targeting.rank_scores(valid, BY_MODEL).drop("group_size")
+    return targeting.rank_scores(read_scores(spark, data_dir), BY_MODEL).drop("group_size")
 
 
 def targeting_lift(
@@ -35,8 +34,7 @@ def approx_targeting_cutoff(
     spark: SparkSession, data_dir: str, percent: float = TARGET_PERCENT
 ) -> DataFrame:
     """Estimate the score that marks each model's best percent, without ranking its visits."""
-    valid = scores.valid_scores(read_input(spark, data_dir, "outside_scores"))
-    return estimates.targeting_cutoff(valid, percent)
+    return estimates.targeting_cutoff(read_scores(spark, data_dir), percent)
 
 
 def export_target_audience(

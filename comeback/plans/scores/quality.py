@@ -4,18 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comeback.functions.metrics import DECISION_THRESHOLD
 from comeback.operators import calibration, estimates, roc, scores
+from comeback.plans.scores.reading import BY_MODEL, read_outcomes
 from comeback.sources.inputs import read_input, read_sessions
 from comeback.sources.tables import Table
 from comeback.sources.workspace import checkpoint, output_folder
 
-BY_MODEL = ("model",)
-
-
-def read_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable outside scores of known visitors, each with its `label`."""
-    valid = scores.valid_scores(read_input(spark, data_dir, "outside_scores"))
-    return scores.with_outcome(valid, read_sessions(spark, data_dir))
-
 
 def evaluate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute and grade each model's exact ROC AUC."""
