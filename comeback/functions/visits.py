@@ -30,10 +30,16 @@ HAS_HITS = f"{HIT_COUNT} > 0"
 
 # `flatten` gives null as soon as one inner list is null, so those are removed first.
 PRODUCT_ENTRIES = "flatten(array_compact(hits.product))"
-REVENUE_MICROS = (
-    f"aggregate({PRODUCT_ENTRIES}.localproductrevenue, CAST(NULL AS BIGINT),"
-    " (total, line) -> coalesce(total + line, total, line))"
-)
+
+# The sum over all product entries, skipping nulls; null without any value.
+REVENUE_MICROS = """aggregate(
+    hits.product,
+    CAST(NULL AS BIGINT),
+    (before, entries) -> coalesce(
+        aggregate(entries.localproductrevenue, before, (sum, line) -> coalesce(sum + line, sum, line)),
+        before
+    )
+)"""
 
 
 def action_code(action: str) -> str:

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from comeback.functions import exprs
 from comeback.functions.metrics import double, sigmoid
+from comeback.models.blocks import Blocks, as_matrix
 from comeback.models.classifier import Classifier
 from comeback.models.encoding import Encoding, TrainingSet
 from comeback.models.grove import N_BINS, Grove, SplitRule
-from comeback.models.passes import Passes, as_matrix
 
 # Text levels are ordered by their evidence and share a bin within this many log-odds.
 _EVIDENCE_PER_BIN = 0.25
@@ -28,6 +28,8 @@ _EVIDENCE_PER_BIN = 0.25
 _MAX_PARALLEL_TREES = 32
 # Bounds the histograms of a pass.
 _MAX_LEAVES_PER_STEP = 2**16
+# Knuth's multiplier for 64-bit random numbers.
+_LARGE_ODD_NUMBER = 6_364_136_223_846_793_005
 
 
 @dataclass(frozen=True)
@@ -35,14 +37,15 @@ class BoostingOptions:
     """Each of `max_iterations` steps adds the mean of `num_parallel_tree` trees.
 
     `l2_reg` penalizes squared leaf values. A split must leave each child a Hessian sum of
-    `min_tree_child_weight` and lower the summed loss by more than `min_split_loss`.
+    `min_tree_child_weight` and, below the root, lower the summed loss by more than
+    `min_split_loss`. Each level of a step costs a pass, so the defaults take few, long steps.
     """
 
     l2_reg: float = 1.0
     num_parallel_tree: int = 1
     max_tree_depth: int = 6
-    max_iterations: int = 5
-    learn_rate: float = 0.6
+    max_iterations: int = 4
+    learn_rate: float = 0.7
     min_tree_child_weight: float = 1.0
     min_split_loss: float = 4.0
     seed: int = 42
@@ -103,21 +106,22 @@ def fit_boosted(training: TrainingSet, options: BoostingOptions) -> BoostedModel
     """Boost trees under logistic loss. The margins are checkpointed after every step."""
     training.require_both_classes()
     encoding, edges = training.encoding, _bin_edges(training)
-    cells = (
+    cells = Blocks.of(
         _with_bins(training.cells, encoding, edges)
         .groupBy("_bins")
         .agg(*exprs("sum(n_positive) AS n_positive", "sum(n_negative) AS n_negative"))
-        .withColumn("margin", F.lit(encoding.prior_log_odds))
+        .selectExpr(
+            "*",
+            f"{double(encoding.prior_log_odds)} AS margin",
+            f"xxhash64({options.seed}, _bins) AS noise",
+        )
     )
     groves = []
-    for step in range(options.max_iterations):
-        noise = F.expr(f"xxhash64({options.seed}, {step}, _bins)")
-        with Passes(cells.withColumn("noise", noise)) as passes:
-            groves.append(_grow(passes, len(edges) + len(encoding.inputs.texts), options))
-        margin = F.col("margin") + options.learn_rate * _tree_values(groves[-1:])
-        cells = passes.rows.withColumn("margin", margin)
-    loss = "sum(n_positive * log1p(exp(-margin)) + n_negative * log1p(exp(margin)))"
-    log_loss = cells.selectExpr(loss).first()[0] / encoding.n_rows
+    for _ in range(options.max_iterations):
+        with cells:
+            groves.append(_grow(cells, encoding.inputs.size, options))
+            cells = cells.map(partial(_after_step, groves[-1], options.learn_rate))
+    log_loss = float(cells.sum(_summed_loss)) / encoding.n_rows
     return BoostedModel(encoding, edges, options.learn_rate, groves, log_loss)
 
 
@@ -158,7 +162,7 @@ def _tree_values(groves: Sequence[Grove]) -> Column:
     return tree_values("_bins")
 
 
-def _grow(cells: Passes, n_features: int, options: BoostingOptions) -> Grove:
+def _grow(cells: Blocks, n_features: int, options: BoostingOptions) -> Grove:
     rule = SplitRule(options.l2_reg, options.min_tree_child_weight, options.min_split_loss)
     grove = Grove.of_roots(options.num_parallel_tree)
     while grove.n_open and grove.depth < options.max_tree_depth:
@@ -167,6 +171,21 @@ def _grow(cells: Passes, n_features: int, options: BoostingOptions) -> Grove:
     return grove
 
 
+def _after_step(grove: Grove, learn_rate: float, cells: pa.Table) -> pa.Table:
+    """The cells with a step's trees added to their margin, and new noise for the next step."""
+    margin = cells["margin"].to_numpy() + learn_rate * grove.mean_value(as_matrix(cells["_bins"]))
+    stirred = cells["noise"].to_numpy() * _LARGE_ODD_NUMBER
+    noise = stirred ^ (stirred.view(np.uint64) >> 32).view(np.int64)
+    kept = cells.drop_columns(["margin", "noise"])
+    return kept.append_column("margin", [margin]).append_column("noise", [noise])
+
+
+def _summed_loss(cells: pa.Table) -> np.ndarray:
+    margin = cells["margin"].to_numpy()
+    missed = cells["n_positive"].to_numpy() @ np.logaddexp(0, -margin)
+    return missed + cells["n_negative"].to_numpy() @ np.logaddexp(0, margin)
+
+
 def _histograms(grove: Grove, cells: pa.Table) -> np.ndarray:
     counts = np.stack([cells["n_positive"].to_numpy(), cells["n_negative"].to_numpy()])
     positives, negatives = _resampled(counts, cells["noise"].to_numpy(), grove.n_trees)

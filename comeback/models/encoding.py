@@ -50,6 +50,10 @@ class Inputs:
             raise ValueError("A model needs at least one feature")
         return cls(numbers, texts)
 
+    @property
+    def size(self) -> int:
+        return len(self.numbers) + len(self.texts)
+
     @property
     def number_columns(self) -> list[str]:
         return [f"_number_{index}" for index in range(len(self.numbers))]

@@ -12,6 +12,7 @@ import numpy as np
 N_BINS = 32
 # No leaf moves the log-odds further, since a Newton step overshoots when buyers are rare.
 _MAX_LEAF = 2.0
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,7 @@ class SplitRule:
     def leaf_values(self, sums: np.ndarray) -> np.ndarray:
         """The best value of each node, from its gradient and Hessian along the first axis."""
         gradient, hessian = sums
-        return np.clip(-gradient / np.maximum(hessian + self.l2_reg, 1e-12), -_MAX_LEAF, _MAX_LEAF)
+        return np.clip(-gradient / np.maximum(hessian + self.l2_reg, _ROUNDING), -_MAX_LEAF, _MAX_LEAF)
 
     def loss_removed(self, sums: np.ndarray) -> np.ndarray:
         """How much each node lowers the penalized loss by taking its best value."""
@@ -98,7 +99,7 @@ class Grove:
         # Equal gains differ in their last digits with the order of summing, which must not decide.
         by_gain = np.lexsort((-gain.astype(np.float32), node))
         best = by_gain[np.unique(node[by_gain], return_index=True)[1]]
-        best = best[gain[best] > max(rule.min_gain, 1e-9)]
+        best = best[gain[best] > _ROUNDING + (rule.min_gain if self.depth else 0)]
 
         n_nodes = len(self.left)
         children = rule.leaf_values(np.stack([left[:, best], right[:, best]], axis=2)).ravel()

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from comeback.functions.metrics import double, sigmoid
 from comeback.models import newton
+from comeback.models.blocks import Blocks
 from comeback.models.classifier import Classifier
 from comeback.models.encoding import Encoding, TrainingSet
-from comeback.models.passes import Passes
 
 # Newton's method holds a square matrix over the terms. Larger models are left to MLlib's L-BFGS.
 MAX_NEWTON_TERMS = 2_000
@@ -94,11 +94,12 @@ def fit_logistic_family(
     max_iterations = max(options.max_iterations for options in variants)
     start = np.zeros(1 + len(encoding.means) + encoding.n_levels)
     start[0] = encoding.prior_log_odds
-    with Passes(_design(training)) as cells:
-        if len(start) <= MAX_NEWTON_TERMS:
+    design = _design(training)
+    if len(start) <= MAX_NEWTON_TERMS:
+        with Blocks.of(design) as cells:
             fits = newton.minimize(cells, encoding.n_rows, problems, start, max_iterations)
-        else:
-            fits = [_lbfgs(cells.rows, problem, len(start), max_iterations) for problem in problems]
+    else:
+        fits = [_lbfgs(design, problem, len(start), max_iterations) for problem in problems]
     return [_model(encoding, *solved) for solved in zip(problems, fits, strict=True)]
 
 

@@ -56,9 +56,8 @@ def fit_neural(training: TrainingSet, options: NeuralOptions) -> NeuralModel:
     """Fit the network. MLlib's trainer takes no weights, so it reads the rows, not the cells."""
     training.require_both_classes()
     encoding = training.encoding
-    n_inputs = len(encoding.inputs.numbers) + len(encoding.inputs.texts)
     trainer = MultilayerPerceptronClassifier(
-        layers=[n_inputs, *options.hidden_units, 2],
+        layers=[encoding.inputs.size, *options.hidden_units, 2],
         maxIter=options.max_iterations,
         seed=options.seed,
         blockSize=1024,

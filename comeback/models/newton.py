@@ -14,10 +14,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from comeback.models.passes import Passes, as_matrix
+from comeback.models.blocks import Blocks, as_matrix
 
-# No weight moves much further than this in one step, which keeps rare levels from overshooting.
-_MAX_STEP = 2.5
+# No weight moves further than this in one step, which keeps rare levels from overshooting.
+_MAX_STEP = 5.0
 # Makes the curvature invertible although the levels of each text add up to the intercept.
 _RIDGE = 1e-11
 _EXACT = 1e-12
@@ -66,22 +66,32 @@ class _Descent:
             self.step /= 2
             return
         gradient = gradient + penalty * weights
-        diagonal = np.maximum(curvature.diagonal() + penalty, np.abs(gradient) / _MAX_STEP)
-        used = np.flatnonzero(curvature.diagonal())
-        system = curvature[np.ix_(used, used)]
-        np.fill_diagonal(system, diagonal[used] + _RIDGE)
-        self.step = np.zeros_like(weights)
-        self.step[used] = -np.linalg.solve(system, gradient[used])
-
-        remaining = -gradient @ self.step / 2
+        direction = _newton_direction(gradient, curvature, penalty)
+        remaining = -gradient @ direction / 2
         creeping = self.remaining / 10 < remaining < _NEGLIGIBLE
         self.fit, self.remaining = Fit(weights, objective), remaining
+        self.step = direction / max(np.abs(direction).max() / _MAX_STEP, 1)
         if remaining < _EXACT or creeping:
             self.fit, self.finished = Fit(self.trial, objective - remaining), True
 
 
+def _newton_direction(gradient: np.ndarray, curvature: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    """The Newton step over the terms in use.
+
+    A term that would leap on its own gets more curvature, so that it does not shorten the step
+    of all others.
+    """
+    used = np.flatnonzero(curvature.diagonal())
+    diagonal = np.maximum(curvature.diagonal() + penalty, 2 * np.abs(gradient) / _MAX_STEP)
+    system = curvature[np.ix_(used, used)]
+    np.fill_diagonal(system, diagonal[used] + _RIDGE)
+    direction = np.zeros_like(gradient)
+    direction[used] = -np.linalg.solve(system, gradient[used])
+    return direction
+
+
 def minimize(
-    cells: Passes, n_rows: int, problems: Sequence[Problem], start: np.ndarray, max_passes: int
+    cells: Blocks, n_rows: int, problems: Sequence[Problem], start: np.ndarray, max_passes: int
 ) -> list[Fit]:
     """Fit all problems on cells with `dense`, `terms`, `n_rows` and `n_positive`."""
     descents = [_Descent(problem, start) for problem in problems]

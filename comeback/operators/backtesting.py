@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from comeback.functions.visits import HAS_VISITOR, LABEL, RETURN_PURCHASE, VISITOR
 from comeback.operators.features import SESSION_ID, merge_repeats, session_id, visit_features
-from comeback.operators.joins import lookup
+from comeback.operators.joins import broadcast_if_small, lookup
 
 
 def dated_visits(sessions: DataFrame, first_day: str, last_day: str) -> DataFrame:
@@ -17,7 +17,7 @@ def dated_visits(sessions: DataFrame, first_day: str, last_day: str) -> DataFram
     )
     in_span = sessions.where(F.col("date").between(first_day, last_day))
     visits = visit_features(in_span, "date", f"{session_id()} AS {SESSION_ID}")
-    return lookup(visits, buyers, [VISITOR])
+    return lookup(visits, broadcast_if_small(buyers), [VISITOR])
 
 
 def rows_known_before(visits: DataFrame, day: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from comeback.functions import exprs
 from comeback.functions.metrics import double
-from comeback.operators.ordering import in_slices
+from comeback.operators.joins import lookup
+from comeback.operators.ordering import in_slices, with_running_totals
 from comeback.sources.workspace import checkpoint
 
 _COUNTS = ("count(*) AS n_rows", "count_if(label = 1) AS n_positive")
@@ -50,6 +51,27 @@ def isotonic_fit(scored: DataFrame) -> DataFrame:
     )
 
 
+def with_calibrated(scores: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Add `calibrated` to new scores from an `isotonic_fit`; null for a model that it lacks.
+
+    A score takes the value of the nearest fitted score at or below it, or else of the lowest.
+    Scores are not paired with fitted ones: both are put in one order and the steps are counted.
+    """
+    steps = mapping.groupBy("model", "calibrated").agg(F.expr("min(score) AS score"))
+    points = (
+        scores.select("model", "score")
+        .unionByName(steps, allowMissingColumns=True)
+        .groupBy("model", "score")
+        .agg(*exprs("count(calibrated) AS steps", "max(calibrated) AS calibrated"))
+    )
+    placed = with_running_totals(points, ["model"], [F.asc("score")], ["steps"]).selectExpr(
+        "model", "score", "calibrated", "greatest(running_steps, 1) AS step"
+    )
+    heights = placed.where("calibrated IS NOT NULL").drop("score")
+    by_score = lookup(placed.drop("calibrated"), heights, ["model", "step"]).drop("step")
+    return lookup(scores, by_score, ["model", "score"])
+
+
 def _pooled_blocks(sliced: DataFrame) -> DataFrame:
     """The blocks of the fit, each with its lowest score, its counts and the slices it spans."""
     blocks = sliced.selectExpr(

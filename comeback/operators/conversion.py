@@ -1,6 +1,6 @@
 """How many visitors buy, and where the others drop out."""
 
-from itertools import product
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,30 +45,32 @@ def overall_conversion(sessions: DataFrame) -> DataFrame:
 def segment_conversion(sessions: DataFrame) -> DataFrame:
     """Exact conversion for every subset of month, channel and device.
 
-    `grouped_by` holds the initials of the subset's fields, with '-' for those left out. A cube
-    of distinct counts would shuffle each visitor eight times or more. Here a visitor's distinct
-    segments meet in one task first, and the subsets are expanded and counted there.
+    `grouped_by` holds the initials of the subset's fields, with '-' for those left out. Most
+    visitors appear in one segment only and cannot be counted twice, so they lose their id and are
+    summed up early. Only the others are followed one by one through the eight subsets.
     """
-    subsets = ["".join(marks) for marks in product(*((name[0], "-") for name in _SEGMENTS))]
-    any_converted = F.expr("bool_or(converted) AS converted")
     visitor_segments = (
         sessions.where(HAS_VISITOR)
         .groupBy(VISITOR, *exprs(*(f"{sql} AS {name}" for name, sql in _SEGMENTS.items())))
         .agg(F.expr(f"bool_or({CONVERTED}) AS converted"))
-        .repartition(VISITOR)
     )
+    roamer = f"IF(count(*) OVER (PARTITION BY {VISITOR}) > 1, {VISITOR}, NULL) AS roamer"
+    subsets = [
+        ["roamer", *fields]
+        for size in range(len(_SEGMENTS) + 1)
+        for fields in combinations(_SEGMENTS, size)
+    ]
+    initials = ", ".join(f"IF(grouping({name}) = 0, '{name[0]}', '-')" for name in _SEGMENTS)
+    totals = ("total_visitors", "total_purchasers")
+    once_each = (f"IF(roamer IS NULL, sum({total}), max({total})) AS {total}" for total in totals)
     return (
-        visitor_segments.withColumn("grouped_by", F.explode(F.lit(subsets)))
-        .selectExpr(
-            VISITOR,
-            "grouped_by",
-            *(f"IF(contains(grouped_by, '{s[0]}'), {s}, NULL) AS {s}" for s in _SEGMENTS),
-            "converted",
-        )
-        .groupBy(VISITOR, "grouped_by", *_SEGMENTS)
-        .agg(any_converted)
-        .groupBy("grouped_by", *_SEGMENTS)
+        visitor_segments.selectExpr("*", roamer)
+        .groupBy("roamer", *_SEGMENTS)
         .agg(*exprs(*_VISITOR_COUNTS))
+        .groupingSets(subsets, "roamer", *_SEGMENTS)
+        .agg(*exprs(f"concat({initials}) AS grouped_by", *once_each))
+        .groupBy("grouped_by", *_SEGMENTS)
+        .agg(*exprs(*(f"sum({total}) AS {total}" for total in totals)))
         .selectExpr("*", CONVERSION_RATE)
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from comeback.sources.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+_AUTOMATIC_BROADCAST_BYTES = 10 * 2**20
 
 # A generous measure of a row's size, whatever its columns.
 ROW_BYTES = "octet_length(to_json(struct(*)))"
@@ -31,9 +32,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute a table once, measure it, and mark it for broadcast if it is small enough.
 
-    Left to itself, Spark learns that an aggregate is small only after it has shuffled the other
-    side of the join as well.
+    Left to itself, Spark learns that an aggregate of a large input is small only after it has
+    shuffled the other side of the join as well. A table that Spark already expects to be small
+    is left to its judgement.
     """
+    if _expected_bytes(table) <= _AUTOMATIC_BROADCAST_BYTES:
+        return table
     table = checkpoint(table)
     size = table.selectExpr(f"sum({ROW_BYTES})").first()[0]
     return F.broadcast(table) if (size or 0) <= MAX_BROADCAST_BYTES else table
+
+
+def _expected_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

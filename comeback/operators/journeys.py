@@ -23,7 +23,7 @@ from comeback.functions.visits import (
     VISITOR,
 )
 from comeback.operators.features import BASIC_FEATURES, feature_columns
-from comeback.operators.joins import lookup
+from comeback.operators.joins import broadcast_if_small, lookup
 from comeback.operators.labels import return_purchase_times, with_label
 
 _SECONDS_PER_HOUR = 3_600
@@ -47,7 +47,7 @@ def deliberation_days(sessions: DataFrame) -> DataFrame:
     """Buyers by whole days from first visit to first return purchase, with the visits between."""
     timed = sessions.where(HAS_VISITOR_AND_TIME)
     starts = timed.where(FIRST_VISIT).groupBy(VISITOR).agg(F.expr("min(visitstarttime) AS start"))
-    spans = (
+    spans = broadcast_if_small(
         lookup(return_purchase_times(sessions), starts, [VISITOR], "inner")
         .where("purchase_time >= start")
         .groupBy(VISITOR, "start")

@@ -13,7 +13,7 @@ from comeback.functions.visits import (
     RETURN_PURCHASE,
     VISITOR,
 )
-from comeback.operators.joins import lookup
+from comeback.operators.joins import broadcast_if_small, lookup
 
 HORIZON_DAYS = 30
 
@@ -34,7 +34,7 @@ def return_buyers(sessions: DataFrame) -> DataFrame:
 
 def with_label(rows: DataFrame, sessions: DataFrame) -> DataFrame:
     """Add the label of each row's visitor. Only the few buyers are joined; the rest get 0."""
-    buyers = return_buyers(sessions).selectExpr(VISITOR, f"1L AS {LABEL}")
+    buyers = broadcast_if_small(return_buyers(sessions)).selectExpr(VISITOR, f"1L AS {LABEL}")
     return lookup(rows, buyers, [VISITOR]).fillna({LABEL: 0})
 
 
@@ -85,9 +85,8 @@ def with_purchase_within(
     )
     placed = rows.withColumn("_period", F.expr(floor_div(start, horizon_seconds)))
     converted = f"coalesce(_last > {start} OR _next - {start} <= {horizon_seconds}, false)"
-    return lookup(placed, bounds, [VISITOR, "_period"]).selectExpr(
-        *rows.columns, f"{converted} AS converted"
-    )
+    bounded = lookup(placed, broadcast_if_small(bounds), [VISITOR, "_period"])
+    return bounded.selectExpr(*rows.columns, f"{converted} AS converted")
 
 
 def horizon_labels(sessions: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from comeback.functions.metrics import predicted_class
 from comeback.functions.visits import HAS_VISIT_KEY, LABEL, VISIT_KEY, VISITOR
-from comeback.operators.joins import lookup
+from comeback.operators.joins import broadcast_if_small, lookup
 from comeback.operators.labels import visitor_labels
 
 # A service that fails to score a visit sends null or a number outside this range.
@@ -18,25 +18,37 @@ SEGMENT_DIMENSIONS = {
 }
 
 
-def valid_scores(scores: DataFrame) -> DataFrame:
-    """Each model's usable score of each visit, once."""
-    return scores.where(VALID_SCORE).selectExpr("model", *VISIT_KEY, "score").distinct()
+def valid_scores(scores: DataFrame, *carried: str) -> DataFrame:
+    """Each model's usable score of each visit, once, with any carried columns."""
+    return scores.where(VALID_SCORE).selectExpr("model", *VISIT_KEY, "score", *carried).distinct()
 
 
 def with_outcome(scores: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Add the visitor's `label`. Visitors without any session have no outcome and are left out."""
-    labels = visitor_labels(sessions).withColumnRenamed(LABEL, "label")
-    return lookup(scores, labels, [VISITOR], "inner")
+    """Add the visitor's `label`. Visitors without any session have no outcome and are left out.
+
+    Nearly all visitors are known and have label 0, so only the exceptions meet the scores.
+    """
+    exceptions = (
+        scores.select(VISITOR)
+        .distinct()
+        .join(visitor_labels(sessions), VISITOR, "left")
+        .where(f"{LABEL} IS DISTINCT FROM 0")
+        .selectExpr(VISITOR, f"{LABEL} IS NOT NULL AS is_buyer")
+    )
+    return (
+        lookup(scores, broadcast_if_small(exceptions), [VISITOR])
+        .where("is_buyer IS NOT FALSE")
+        .selectExpr(*scores.columns, "IF(is_buyer, 1L, 0L) AS label")
+    )
 
 
 def with_segments(scores: DataFrame, sessions: DataFrame) -> DataFrame:
     """Repeat each score for every distinct `dimension` and `segment` that its visit has."""
     fields = (f"{sql} AS {name}" for name, sql in SEGMENT_DIMENSIONS.items())
-    visits = sessions.where(HAS_VISIT_KEY).selectExpr(*VISIT_KEY, *fields).distinct()
-    # Unlike `unpivot`, a generator keeps the join's partitioning, which spares `distinct` a shuffle.
-    pairs = ", ".join(f"'{name}', {name}" for name in SEGMENT_DIMENSIONS)
-    segments = f"stack({len(SEGMENT_DIMENSIONS)}, {pairs}) AS (dimension, segment)"
-    return scores.join(visits, VISIT_KEY).selectExpr(*scores.columns, segments).distinct()
+    visits = sessions.where(HAS_VISIT_KEY).selectExpr(*VISIT_KEY, *fields)
+    scored = lookup(visits, scores.select(*VISIT_KEY).distinct(), VISIT_KEY, "left_semi")
+    segments = scored.unpivot(VISIT_KEY, list(SEGMENT_DIMENSIONS), "dimension", "segment")
+    return scores.join(segments.distinct(), VISIT_KEY)
 
 
 def scored_by_all(scores: DataFrame) -> DataFrame:

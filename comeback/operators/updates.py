@@ -14,7 +14,7 @@ from comeback.functions.visits import (
     VISIT_KEY,
     VISITOR,
 )
-from comeback.operators.joins import lookup
+from comeback.operators.joins import broadcast_if_small, lookup
 
 # Of two updates to one visit, the one with the higher stamp wins.
 STAMP = ["received_at", "update_id"]
@@ -50,7 +50,7 @@ def reconcile(stamped: DataFrame) -> DataFrame:
     Only stamps decide, so neither the order of updates nor a repeated one changes the result.
     """
     updates = stamped.where("update_id IS NOT NULL")
-    updated_keys = updates.select(*VISIT_KEY).distinct()
+    updated_keys = broadcast_if_small(updates.select(*VISIT_KEY).distinct())
     untouched = lookup(stamped.where("update_id IS NULL"), updated_keys, VISIT_KEY, "left_anti")
     return latest_updates(updates).unionByName(untouched)
 

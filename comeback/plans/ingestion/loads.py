@@ -15,6 +15,12 @@ from comeback.sources.tables import Table, UpsertTable
 from comeback.sources.workspace import checkpoint, output_folder
 
 
+def scan_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outline every row of the session table: its hits, its path of actions and its revenue."""
+    product_fields = ["v2productname", "localproductrevenue"]
+    return loading.session_outline(read_sessions(spark, data_dir, product_fields))
+
+
 def validate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the session table's schema, and count the rows that fail each of nine checks."""
     return quality.fault_counts(read_sessions(spark, data_dir))

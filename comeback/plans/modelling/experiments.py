@@ -21,6 +21,7 @@ from comeback.operators.features import (
     FEATURES,
     NUMERIC_FEATURES,
     PROGRESS,
+    SESSION_ID,
     SPLITS,
     TEXT_FEATURES,
     Periods,
@@ -31,7 +32,7 @@ from comeback.plans.modelling.catalog import MODELS, Study, training_set
 from comeback.session import concurrently, local_frame
 from comeback.sources.inputs import read_sessions
 from comeback.sources.tables import Table
-from comeback.sources.workspace import checkpoint, output_folder
+from comeback.sources.workspace import checkpoint, output_folder, stage
 
 L2_PENALTIES = (0.0001, 0.001, 0.01, 0.1)
 BACKTEST_MONTHS = ("201702", "201703", "201704", "201705", "201706", "201707")
@@ -128,7 +129,7 @@ def rolling_backtest(
     """Retrain `logistic_rich` before each month on what was known then, and test it on the month."""
     spans = {m: (f"{m}01", f"{m}{monthrange(int(m[:4]), int(m[4:]))[1]}") for m in months}
     last_day = max(last for _, last in spans.values())
-    visits = checkpoint(backtesting.dated_visits(read_sessions(spark, data_dir), first_day, last_day))
+    visits = stage(backtesting.dated_visits(read_sessions(spark, data_dir), first_day, last_day))
 
     def test_on(month: str) -> tuple:
         training = training_set(backtesting.rows_known_before(visits, spans[month][0]))
@@ -188,7 +189,7 @@ def automatic_model_search(
 
 def _splits(sessions: DataFrame, periods: Periods, splits: Sequence[str]) -> list[DataFrame]:
     """The nine-feature rows of each split, computed once for the many models that read them."""
-    rows = checkpoint(session_feature_rows(sessions, periods, splits))
+    rows = stage(session_feature_rows(sessions, periods, splits).drop(SESSION_ID), ["split"])
     return [rows.where(f"split = '{split}'") for split in splits]
 
 

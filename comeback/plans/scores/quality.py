@@ -1,9 +1,13 @@
 """How good each outside model's scores are."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from comeback.functions import exprs
+from comeback.functions.dates import SECONDS_PER_DAY, floor_div, format_day
 from comeback.functions.metrics import DECISION_THRESHOLD
 from comeback.operators import calibration, estimates, roc, scores
+from comeback.operators.features import DEFAULT_PERIODS
 from comeback.plans.scores.reading import BY_MODEL, read_outcomes
 from comeback.sources.inputs import read_input, read_sessions
 from comeback.sources.tables import Table
@@ -75,3 +79,27 @@ def calibrate_scores(
     mapping = calibration.isotonic_fit(read_outcomes(spark, data_dir))
     folder = output_folder(spark, "calibrate_scores", output_dir)
     return Table(spark, f"{folder}/calibration").replace(mapping)
+
+
+def backtest_calibration(
+    spark: SparkSession, data_dir: str, first_test_day: str = DEFAULT_PERIODS.score[0]
+) -> DataFrame:
+    """Calibrate on the scores made before a UTC day, and measure the effect on the later ones."""
+    day = format_day(floor_div("unix_seconds(scored_at)", SECONDS_PER_DAY))
+    outcomes = checkpoint(read_outcomes(spark, data_dir, f"{day} AS score_day"))
+    is_later = F.col("score_day") >= first_test_day
+    mapping = calibration.isotonic_fit(outcomes.where(~is_later))
+    return (
+        calibration.with_calibrated(outcomes.where(is_later), mapping)
+        .groupBy(*BY_MODEL)
+        .agg(
+            *exprs(
+                "count(*) AS n_rows",
+                "avg(label) AS observed_rate",
+                "avg(score) AS mean_score",
+                "avg(calibrated) AS mean_calibrated",
+                "avg(pow(score - label, 2)) AS squared_error",
+                "avg(pow(calibrated - label, 2)) AS calibrated_error",
+            )
+        )
+    )

@@ -8,11 +8,11 @@ from comeback.sources.inputs import read_input, read_sessions
 BY_MODEL = ("model",)
 
 
-def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_scores(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
     """Each model's usable score of each visit, once."""
-    return valid_scores(read_input(spark, data_dir, "outside_scores"))
+    return valid_scores(read_input(spark, data_dir, "outside_scores"), *carried)
 
 
-def read_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_outcomes(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
     """The usable scores of known visitors, each with its `label`."""
-    return with_outcome(read_scores(spark, data_dir), read_sessions(spark, data_dir))
+    return with_outcome(read_scores(spark, data_dir, *carried), read_sessions(spark, data_dir))

@@ -143,11 +143,12 @@ class UpsertTable:
         """Start the table afresh from rows that need no merging."""
         self.parts.replace(self._as_stored(rows), tag)
 
-    def upsert(self, changes: DataFrame, tag: str = UNTAGGED) -> None:
-        """Store changes that need no merging among themselves."""
-        self.parts.append(self._as_stored(changes), tag)
+    def upsert(self, changes: DataFrame, tag: str = UNTAGGED) -> DataFrame:
+        """Store changes that need no merging among themselves, and return them as stored."""
+        stored = self.parts.append(self._as_stored(changes), tag)
         if len(self.parts.current()) >= self.max_parts:
             self.replace(self.read())
+        return stored
 
     def read(self, *columns: str) -> DataFrame:
         """The merged rows. Given SQL expressions, only their values pass through the merge."""

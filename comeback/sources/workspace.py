@@ -4,9 +4,12 @@ import tempfile
 import threading
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from comeback.sources.files import escape_glob
+
 _SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
 
@@ -29,6 +32,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, for rows whose readers each need only a part of them."""
+    spark = rows.sparkSession
+    path = output_folder(spark, "staging", None)
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+
+
 def unique_name() -> str:
     """A folder name that no other run takes, and that sorts by time."""
     return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"

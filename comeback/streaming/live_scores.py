@@ -14,8 +14,8 @@ from comeback.operators.scores import VALID_SCORE
 from comeback.plans.modelling.catalog import Study
 from comeback.sources.files import escape_glob
 from comeback.sources.inputs import stream_input
-from comeback.sources.tables import KeyedTable, Table
-from comeback.sources.workspace import checkpoint, output_folder
+from comeback.sources.tables import KeyedTable, UpsertTable
+from comeback.sources.workspace import output_folder
 from comeback.streaming.runner import FILES_PER_BATCH, drain, drain_into, first_arrivals
 
 
@@ -63,13 +63,12 @@ def stream_score_outcomes(
     scores = sent.selectExpr("model", *VISIT_KEY, "score", "unix_seconds(scored_at) AS time")
     purchases = return_purchase_times(sessions).withColumnRenamed("purchase_time", "time")
     arrivals = first_arrivals(scores.unionByName(purchases, allowMissingColumns=True))
-    events = Table(spark, f"{folder}/events")
+    events = UpsertTable(spark, f"{folder}/events", merge=lambda rows: rows, max_parts=512)
 
     def recount(batch: DataFrame, tag: str) -> DataFrame:
-        dated = batch.selectExpr("*", f"{floor_div('time', SECONDS_PER_DAY)} AS day")
-        new = checkpoint(dated.sortWithinPartitions("day"))
+        new = batch.selectExpr("*", f"{floor_div('time', SECONDS_PER_DAY)} AS day")
         if not events.has_written(tag):
-            events.append(new, tag)
+            new = events.upsert(new.sortWithinPartitions("day"), tag)
         return _daily_outcomes(events.read(), *_affected_days(new))
 
     outcomes = KeyedTable(spark, f"{folder}/outcomes", ["model", "score_day"])

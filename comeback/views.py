@@ -10,7 +10,7 @@ from comeback.sources.inputs import read_sessions
 def register_views(
     spark: SparkSession, data_dir: str, periods: Periods = DEFAULT_PERIODS
 ) -> list[str]:
-    """Create or replace the views, and return their names. Nothing is computed yet."""
+    """Create or replace the views, and return their names."""
     sessions = read_sessions(spark, data_dir)
     views = {
         "web_sessions": sessions,

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from comeback.models import logistic, passes
+from comeback.models import blocks, logistic
 from comeback.models.ensemble import Ensemble
 from comeback.models.store import ModelStore
 from comeback.models.training import Recipe, train
@@ -68,7 +68,7 @@ def test_logistic_regression_reaches_the_optimum(rows, l2_reg):
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize(
     ("module", "limit"),
-    [(logistic, "MAX_NEWTON_TERMS"), (passes, "MAX_FETCHED_VALUES"), (joins, "MAX_BROADCAST_BYTES")],
+    [(logistic, "MAX_NEWTON_TERMS"), (blocks, "MAX_FETCHED_VALUES"), (joins, "MAX_BROADCAST_BYTES")],
 )
 def test_logistic_regression_is_the_same_beyond_each_size_limit(rows, monkeypatch, module, limit):
     monkeypatch.setattr(module, limit, 0)
@@ -148,8 +148,14 @@ def test_parallel_trees_differ_and_each_option_takes_effect(rows):
 
 def test_a_forest_does_not_depend_on_partitioning(rows, configure, monkeypatch):
     together = train(rows, "boosted_tree_classifier", "buys", **SMALL_FOREST)
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr(passes, "MAX_FETCHED_VALUES", 0)
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "20",
+        }
+    )
+    monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 30)
+    monkeypatch.setattr(blocks, "MAX_FETCHED_VALUES", 0)
     apart = train(rows, "boosted_tree_classifier", "buys", **SMALL_FOREST)
     assert_same_rows(apart.score(rows), together.score(rows))
 

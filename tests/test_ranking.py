@@ -14,6 +14,7 @@ from comeback.operators import calibration, roc
 from comeback.operators.ordering import with_rank, with_running_totals
 from comeback.session import local_frame
 from comeback.sources.tables import Table
+from tests.shops import START, moment, return_purchase, session, write
 from tests.support import assert_matches_definition, assert_same_rows, pairwise_auc, tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -143,3 +144,26 @@ def test_the_stored_calibration_keeps_the_number_of_buyers(spark, messy_shop, tm
     for _, points in mapping.sort_values("score").groupby("model"):
         assert points.calibrated.is_monotonic_increasing
         assert points.n_rows @ points.calibrated == pytest.approx(points.n_positive.sum())
+
+
+def test_new_scores_take_the_step_at_or_below_them(spark):
+    fitted = [("a", 0.2, 0.0), ("a", 0.3, 0.0), ("a", 0.5, 0.25), ("a", 0.9, 1.0), ("b", 0.6, 0.5)]
+    mapping = local_frame(spark, fitted, "model STRING, score DOUBLE, calibrated DOUBLE")
+    steps = {0.0: 0.0, 0.2: 0.0, 0.49: 0.0, 0.5: 0.25, 0.89: 0.25, 0.9: 1.0, 1.0: 1.0}
+    expected = [("a", *step) for step in steps.items()] * 2 + [("b", 0.1, 0.5), ("c", 0.5, None)]
+    scores = local_frame(spark, [row[:2] for row in expected], "model STRING, score DOUBLE")
+    assert_same_rows(calibration.with_calibrated(scores, mapping), expected)
+
+
+def test_calibration_is_learned_from_earlier_scores_only(spark, tmp_path):
+    def sent(visitor, seconds):
+        made = {"model": "bold", "score": 0.75, "scored_at": moment(START + seconds)}
+        return {"fullvisitorid": visitor, "visitid": 1} | made
+
+    data_dir = write(
+        tmp_path,
+        web_sessions=[*map(session, "abcde"), return_purchase("a")],
+        outside_scores=[*(sent(visitor, -1) for visitor in "abcd"), sent("e", 0)],
+    )
+    result = JOBS["backtest_calibration"](spark, data_dir, f"{moment(START):%Y%m%d}")
+    assert_same_rows(result, [("bold", 1, 0.0, 0.75, 0.25, 0.75**2, 0.25**2)])

@@ -39,7 +39,8 @@ def kiosk_sessions(spark):
 
 
 @pytest.mark.parametrize("attach", [with_label, with_outcome])
-def test_the_join_with_labels_splits_a_hot_visitor(kiosk_sessions, attach):
+def test_the_join_with_labels_splits_a_hot_visitor(kiosk_sessions, attach, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     labelled = attach(kiosk_sessions.select("fullvisitorid", "visitid"), kiosk_sessions)
     assert "Join(skew=true)" in final_plan(labelled.groupBy("fullvisitorid").max())
 
@@ -52,7 +53,8 @@ def test_slices_cut_through_a_score_that_most_rows_share(kiosk_sessions, many_pa
 
 def test_only_a_measured_small_table_is_broadcast(spark, monkeypatch):
     def plan():
-        return final_plan(spark.range(99).join(joins.broadcast_if_small(spark.range(9)), "id"))
+        few_of_many = spark.range(10_000_000).where("id < 9")
+        return final_plan(spark.range(99).join(joins.broadcast_if_small(few_of_many), "id"))
 
     assert "BroadcastHashJoin" in plan()
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10)
