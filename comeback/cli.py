@@ -51,8 +51,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     match default:
         case Periods():
             for split, days in vars(default).items():
-                bounds = ("FIRST_DAY", "LAST_DAY")
-                command.add_argument(f"--{split}", nargs=2, metavar=bounds, default=days, help=shown)
+                command.add_argument(f"--{split}", nargs=2, metavar="DAY", default=days, help=shown)
         case None:
             command.add_argument(flag, metavar="FOLDER", help="default: under spark.checkpoint.dir")
         case (first, *_):

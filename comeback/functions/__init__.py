@@ -10,3 +10,8 @@ from pyspark.sql import functions as F
 def exprs(*expressions: str) -> list[Column]:
     """Columns for SQL expressions, where the DataFrame API takes no text, as in `agg`."""
     return [F.expr(expression) for expression in expressions]
+
+
+def quoted(name: str) -> str:
+    """Any column name as a SQL identifier."""
+    return f"`{name.replace('`', '``')}`"

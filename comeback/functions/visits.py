@@ -35,9 +35,8 @@ PRODUCT_ENTRIES = "flatten(array_compact(hits.product))"
 REVENUE_MICROS = """aggregate(
     hits.product,
     CAST(NULL AS BIGINT),
-    (before, entries) -> coalesce(
-        aggregate(entries.localproductrevenue, before, (sum, line) -> coalesce(sum + line, sum, line)),
-        before
+    (total, entries) -> coalesce(
+        aggregate(entries.localproductrevenue, total, (a, b) -> coalesce(a + b, a, b)), total
     )
 )"""
 

@@ -9,7 +9,7 @@ from comeback.plans import workflow
 from comeback.plans.datasets import feature_sets, labelling
 from comeback.plans.exploration import estimates, reports
 from comeback.plans.ingestion import loads
-from comeback.plans.modelling import evaluation, experiments, scoring, training
+from comeback.plans.modelling import evaluation, experiments, scoring, training, tuning
 from comeback.plans.scores import campaigns, quality
 from comeback.streaming import live_scores, totals
 
@@ -24,6 +24,7 @@ _MODULES = (
     scoring,
     workflow,
     experiments,
+    tuning,
     quality,
     campaigns,
     totals,

@@ -51,10 +51,12 @@ class BoostingOptions:
     seed: int = 42
 
     def __post_init__(self):
-        if min(self.l2_reg, self.min_tree_child_weight, self.min_split_loss) < 0:
-            raise ValueError("l2_reg, min_tree_child_weight and min_split_loss must not be negative")
-        if min(self.max_tree_depth, self.max_iterations) < 1 or self.learn_rate <= 0:
-            raise ValueError("max_tree_depth, max_iterations and learn_rate must be positive")
+        for name in ("l2_reg", "min_tree_child_weight", "min_split_loss"):
+            if getattr(self, name) < 0:
+                raise ValueError(f"{name} must not be negative")
+        for name in ("max_tree_depth", "max_iterations", "learn_rate"):
+            if getattr(self, name) <= 0:
+                raise ValueError(f"{name} must be positive")
         if not 1 <= self.num_parallel_tree <= _MAX_PARALLEL_TREES:
             raise ValueError(f"num_parallel_tree must be from 1 to {_MAX_PARALLEL_TREES}")
         if self.num_parallel_tree * 2**self.max_tree_depth > _MAX_LEAVES_PER_STEP:

@@ -6,6 +6,7 @@ from typing import Any, ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from comeback.functions import quoted
 from comeback.functions.metrics import predicted_class
 from comeback.models.encoding import Encoding
 
@@ -35,6 +36,6 @@ class Classifier(ABC):
         pairs = "struct(1L AS label, _prob AS prob), struct(0L AS label, 1 - _prob AS prob)"
         return self.score(rows, "_prob").selectExpr(
             "* EXCEPT (_prob)",
-            f"{predicted_class('_prob')} AS `{name}`",
-            f"array({pairs}) AS `{name}_probs`",
+            f"{predicted_class('_prob')} AS {quoted(name)}",
+            f"array({pairs}) AS {quoted(name + '_probs')}",
         )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
-from comeback.functions import exprs
+from comeback.functions import exprs, quoted
 from comeback.functions.metrics import double
 from comeback.operators import joins
 from comeback.session import concurrently
@@ -39,11 +39,11 @@ class Inputs:
         """Read the named columns as they are, as numbers or texts according to their types."""
         numbers, texts = {}, {}
         for name in names:
-            kind, column = rows.schema[name].dataType, f"`{name.replace('`', '``')}`"
+            kind = rows.schema[name].dataType
             if isinstance(kind, NumericType):
-                numbers[name] = column
+                numbers[name] = quoted(name)
             elif isinstance(kind, StringType | BooleanType):
-                texts[name] = column
+                texts[name] = quoted(name)
             else:
                 raise ValueError(f"{name} is {kind.simpleString()}, which cannot be a feature")
         if not numbers and not texts:
@@ -85,8 +85,9 @@ class Inputs:
 class Encoding:
     """Statistics of the training rows, applied unchanged to any later rows.
 
-    `levels` has a row per text value: `key`, `feature`, `level`, `n_rows`, `n_positive` and a
-    `position` from 0. `baselines` holds the position of each text's most frequent level.
+    `levels` has a row per text value: its `key`, the index `text` and name `feature` of its
+    input, `level`, `n_rows`, `n_positive` and a `position` from 0. `baselines` holds the position
+    of each text's most frequent level.
     """
 
     model_type: ClassVar[str] = "encoding"
@@ -170,8 +171,8 @@ class TrainingSet:
             .agg(
                 *exprs(
                     "count(*) AS n_rows",
-                    f"count_if(`{label}` = 1) AS n_positive",
-                    f"count_if(`{label}` = 0) AS n_negative",
+                    f"count_if({quoted(label)} = 1) AS n_positive",
+                    f"count_if({quoted(label)} = 0) AS n_negative",
                 )
             )
         )
@@ -246,6 +247,7 @@ def _level_facts(cells: DataFrame, inputs: Inputs) -> dict[str, Any]:
     names = F.lit(list(inputs.texts)).cast("array<string>")
     levels = counted.withColumn("feature", F.get(names, "text")).selectExpr(
         "key",
+        "text",
         "feature",
         "get(split(key, '=', 2), 1) AS level",
         "n_rows",

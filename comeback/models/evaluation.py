@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comeback.functions import quoted
 from comeback.functions.metrics import log_loss
 from comeback.models.classifier import Classifier
 from comeback.operators.roc import confusion, graded_auc, roc_auc
@@ -16,7 +17,7 @@ _ROWS_PER_RING = 5_000
 
 def scored(model: Classifier, rows: DataFrame, *carried: str) -> DataFrame:
     """The carried columns, `score` and `label`, as the operators on scores expect them."""
-    label = f"`{model.encoding.label}` AS label"
+    label = f"{quoted(model.encoding.label)} AS label"
     return model.score(rows, "score").selectExpr(*carried, "score", label)
 
 
@@ -54,7 +55,7 @@ def shuffle_losses(
     in its ring. That permutes the values across all rows with one shuffle, and every row's donor
     is equally likely to be any other row.
     """
-    label = f"`{model.encoding.label}`"
+    label = quoted(model.encoding.label)
     dealt = checkpoint(rows.selectExpr(label, *features, f"rand({seed}) AS _seat"))
     n_rings = dealt.count() // _ROWS_PER_RING + 1
     ring = f"OVER (PARTITION BY floor(_seat * {n_rings}) ORDER BY _seat)"

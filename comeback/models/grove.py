@@ -5,7 +5,7 @@ number, and a split sends the bins up to its cut to the left.
 """
 
 from dataclasses import dataclass
-from typing import Any, Self
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 
@@ -15,6 +15,15 @@ _MAX_LEAF = 2.0
 _ROUNDING = 1e-9
 
 
+class Splits(NamedTuple):
+    """For some open nodes, the feature and cut to split at, and the values of both children."""
+
+    node: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    child_values: np.ndarray
+
+
 @dataclass(frozen=True)
 class SplitRule:
     """The penalty on leaf values, and what a split must offer to be made."""
@@ -26,13 +35,31 @@ class SplitRule:
     def leaf_values(self, sums: np.ndarray) -> np.ndarray:
         """The best value of each node, from its gradient and Hessian along the first axis."""
         gradient, hessian = sums
-        return np.clip(-gradient / np.maximum(hessian + self.l2_reg, _ROUNDING), -_MAX_LEAF, _MAX_LEAF)
+        newton_step = -gradient / np.maximum(hessian + self.l2_reg, _ROUNDING)
+        return np.clip(newton_step, -_MAX_LEAF, _MAX_LEAF)
 
     def loss_removed(self, sums: np.ndarray) -> np.ndarray:
         """How much each node lowers the penalized loss by taking its best value."""
         (gradient, hessian), value = sums, self.leaf_values(sums)
         return -value * (gradient + (hessian + self.l2_reg) * value / 2)
 
+    def best_splits(self, histograms: np.ndarray, at_root: bool) -> Splits:
+        """The best split of each node that has one worth making, from `Grove.histograms`."""
+        up_to = histograms.cumsum(axis=3)
+        totals = up_to[:, 0, :, -1]
+        lighter_side = np.minimum(up_to[1], up_to[1, :, :, -1:] - up_to[1])
+        allowed = (histograms[1] > 0) & (lighter_side > 0) & (lighter_side >= self.min_child_weight)
+        feature, node, cut = np.nonzero(allowed)
+        left = up_to[:, feature, node, cut]
+        children = np.stack([left, totals[:, node] - left], axis=2)
+        gain = self.loss_removed(children).sum(axis=1) - self.loss_removed(totals)[node]
+
+        # Equal gains differ in their last digits with the order of summing, which must not decide.
+        by_gain = np.lexsort((-gain.astype(np.float32), node))
+        best = by_gain[np.unique(node[by_gain], return_index=True)[1]]
+        best = best[gain[best] > _ROUNDING + (0 if at_root else self.min_gain)]
+        return Splits(node[best], feature[best], cut[best], self.leaf_values(children[:, best]))
+
 
 @dataclass(frozen=True)
 class Grove:
@@ -69,8 +96,8 @@ class Grove:
     def mean_value(self, bins: np.ndarray) -> np.ndarray:
         """Each row's leaf value, averaged over the trees."""
         rows = np.arange(bins.shape[1])
-        leaves = (self.descend(bins, np.full_like(rows, tree), rows) for tree in range(self.n_trees))
-        return sum(self.value[leaf] for leaf in leaves) / self.n_trees
+        roots = (np.full_like(rows, tree) for tree in range(self.n_trees))
+        return sum(self.value[self.descend(bins, root, rows)] for root in roots) / self.n_trees
 
     def histograms(self, bins: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
         """Sum gradient and Hessian, given per tree and row, by feature, open node and bin."""
@@ -86,33 +113,18 @@ class Grove:
         return sums.reshape(2, len(bins), self.n_open, N_BINS)
 
     def deepened(self, histograms: np.ndarray, rule: SplitRule) -> Self:
-        """Split each open node that is worth it at its best cut; the children are the open nodes."""
-        up_to = histograms.cumsum(axis=3)
-        totals = up_to[:, 0, :, -1]
-        lighter_side = np.minimum(up_to[1], up_to[1, :, :, -1:] - up_to[1])
-        allowed = (histograms[1] > 0) & (lighter_side > 0) & (lighter_side >= rule.min_child_weight)
-        feature, node, cut = np.nonzero(allowed)
-        left = up_to[:, feature, node, cut]
-        right = totals[:, node] - left
-        gain = rule.loss_removed(left) + rule.loss_removed(right) - rule.loss_removed(totals)[node]
-
-        # Equal gains differ in their last digits with the order of summing, which must not decide.
-        by_gain = np.lexsort((-gain.astype(np.float32), node))
-        best = by_gain[np.unique(node[by_gain], return_index=True)[1]]
-        best = best[gain[best] > _ROUNDING + (rule.min_gain if self.depth else 0)]
-
-        n_nodes = len(self.left)
-        children = rule.leaf_values(np.stack([left[:, best], right[:, best]], axis=2)).ravel()
+        """The grove after splitting its open nodes, whose children are the new open nodes."""
+        splits, n_nodes = rule.best_splits(histograms, at_root=self.depth == 0), len(self.left)
         arrays = {
             name: np.concatenate([getattr(self, name), added])
-            for name, added in _leaves(n_nodes, children).items()
+            for name, added in _leaves(n_nodes, splits.child_values.ravel()).items()
         }
-        parents = self.first_open + node[best]
-        arrays["value"][self.first_open : n_nodes] = rule.leaf_values(totals)
-        arrays["feature"][parents] = feature[best]
-        arrays["cut"][parents] = cut[best]
-        arrays["left"][parents] = n_nodes + 2 * np.arange(len(best))
-        return type(self)(self.n_trees, self.depth + bool(len(best)), n_nodes, **arrays)
+        parents = self.first_open + splits.node
+        arrays["value"][self.first_open : n_nodes] = rule.leaf_values(histograms[:, 0].sum(axis=2))
+        arrays["feature"][parents] = splits.feature
+        arrays["cut"][parents] = splits.cut
+        arrays["left"][parents] = n_nodes + 2 * np.arange(len(parents))
+        return type(self)(self.n_trees, self.depth + (len(parents) > 0), n_nodes, **arrays)
 
     def to_plain(self) -> dict[str, Any]:
         """The grove as numbers and lists."""

@@ -137,8 +137,9 @@ class TreeEnsemble:
             seen.add(place)
             node = nodes[place]
             if node["leaf"] is None:
-                _require(node["feature"] in FEATURES, f"{tree} has unknown feature {node['feature']!r}")
-                test = node["levels" if node["feature"] in TEXT_FEATURES else "threshold"]
+                feature = node["feature"]
+                _require(feature in FEATURES, f"{tree} has unknown feature {feature!r}")
+                test = node["levels" if feature in TEXT_FEATURES else "threshold"]
                 _require(None not in (test, node["null_left"]), f"{tree} has an incomplete split")
                 waiting += [node["left_node"], node["right_node"]]
 
@@ -171,8 +172,9 @@ def score_visits(
     visits: DataFrame, parameters: DataFrame, model_class: type[Network | TreeEnsemble]
 ) -> DataFrame:
     """Each model's highest probability among the rows of each visit, and its predicted class."""
-    scored = (_score(visits, models) for models in _model_groups(parameters, model_class))
-    return reduce(DataFrame.union, scored).selectExpr("*", f"{predicted_class('prob')} AS predicted")
+    groups = _model_groups(parameters, model_class)
+    scored = reduce(DataFrame.union, (_score(visits, models) for models in groups))
+    return scored.selectExpr("*", f"{predicted_class('prob')} AS predicted")
 
 
 def _model_groups(

@@ -159,18 +159,22 @@ def _model(encoding: Encoding, problem: newton.Problem, fit: newton.Fit) -> Logi
     spreads = np.array(encoding.spreads)
     scaled, level_weights = np.split(fit.weights[1:], [len(spreads)])
     number_weights = np.divide(scaled, spreads, out=np.zeros_like(scaled), where=spreads > 0)
-
     # Without a penalty, a constant can move freely between a text's weights and the intercept.
     # It is fixed so that the most frequent level weighs 0, as any unseen value does.
     shifts = level_weights[encoding.baselines] * (problem.l2_reg == 0)
-    shift_of = F.map_from_arrays(F.lit(list(encoding.inputs.texts)), F.lit(shifts.tolist()))
-    by_position = pa.table({"position": np.arange(len(level_weights)), "weight": level_weights})
-    levels = encoding.levels.join(encoding.levels.sparkSession.createDataFrame(by_position), "position")
-    if shifts.any():
-        levels = levels.withColumn("weight", F.col("weight") - shift_of[F.col("feature")])
     return LogisticModel(
-        replace(encoding, levels=levels),
+        replace(encoding, levels=_weighted_levels(encoding, level_weights, shifts)),
         intercept=float(fit.weights[0] - number_weights @ encoding.means + shifts.sum()),
         number_weights=number_weights.tolist(),
         objective=float(fit.objective),
     )
+
+
+def _weighted_levels(encoding: Encoding, weights: np.ndarray, shifts: np.ndarray) -> DataFrame:
+    """The levels with `weight`: the one at their position, less the shift of their text."""
+    by_position = pa.table({"position": np.arange(len(weights)), "weight": weights})
+    shift = f"array({', '.join(map(double, shifts))})[text]"
+    levels = encoding.levels
+    return levels.join(levels.sparkSession.createDataFrame(by_position), "position").withColumn(
+        "weight", F.expr(f"weight - {shift}")
+    )

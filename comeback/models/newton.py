@@ -66,7 +66,7 @@ class _Descent:
             self.step /= 2
             return
         gradient = gradient + penalty * weights
-        direction = _newton_direction(gradient, curvature, penalty)
+        direction = _direction(gradient, curvature, penalty)
         remaining = -gradient @ direction / 2
         creeping = self.remaining / 10 < remaining < _NEGLIGIBLE
         self.fit, self.remaining = Fit(weights, objective), remaining
@@ -75,7 +75,7 @@ class _Descent:
             self.fit, self.finished = Fit(self.trial, objective - remaining), True
 
 
-def _newton_direction(gradient: np.ndarray, curvature: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+def _direction(gradient: np.ndarray, curvature: np.ndarray, penalty: np.ndarray) -> np.ndarray:
     """The Newton step over the terms in use.
 
     A term that would leap on its own gets more curvature, so that it does not shorten the step
@@ -107,28 +107,23 @@ def minimize(
     return [descent.fit for descent in descents]
 
 
-def _all_derivatives(trials: list[tuple[Problem, np.ndarray]], cells: pa.Table) -> np.ndarray:
-    dense, terms = as_matrix(cells["dense"]), as_matrix(cells["terms"])
-    counts = cells["n_rows"].to_numpy(), cells["n_positive"].to_numpy()
-    return np.stack(
-        [
-            _derivatives(weights, problem.dense, dense[problem.dense], terms[problem.texts], *counts)
-            for problem, weights in trials
-        ]
-    )
+def _all_derivatives(trials: list[tuple[Problem, np.ndarray]], block: pa.Table) -> np.ndarray:
+    cells = {name: as_matrix(block[name]) for name in ("dense", "terms")}
+    cells |= {name: block[name].to_numpy() for name in ("n_rows", "n_positive")}
+    return np.stack([_derivatives(problem, weights, **cells) for problem, weights in trials])
 
 
 def _derivatives(
+    problem: Problem,
     weights: np.ndarray,
-    dense_terms: list[int],
     dense: np.ndarray,
     terms: np.ndarray,
     n_rows: np.ndarray,
     n_positive: np.ndarray,
 ) -> np.ndarray:
     """The loss in row 0, its gradient in row 1, and below a matrix H with curvature H + H.T."""
-    size = len(weights)
-    margin = weights[dense_terms] @ dense + weights[terms].sum(axis=0)
+    size, dense, terms = len(weights), dense[problem.dense], terms[problem.texts]
+    margin = weights[problem.dense] @ dense + weights[terms].sum(axis=0)
     normalizer = np.logaddexp(0, margin)
     residual = n_rows * np.exp(margin - normalizer) - n_positive
     variance = n_rows * np.exp(margin - 2 * normalizer)
@@ -137,12 +132,12 @@ def _derivatives(
     result = np.zeros((size + 2, size))
     gradient, half = result[1], result[2:]
     result[0, 0] = (n_rows * normalizer - n_positive * margin).sum()
-    gradient[dense_terms] = dense @ residual
-    half[np.ix_(dense_terms, dense_terms)] = weighted @ dense.T / 2
+    gradient[problem.dense] = dense @ residual
+    half[np.ix_(problem.dense, problem.dense)] = weighted @ dense.T / 2
     for text in terms:
         gradient += np.bincount(text, residual, size)
         half[np.diag_indices(size)] += np.bincount(text, variance, size) / 2
-        half[dense_terms] += [np.bincount(text, column, size) for column in weighted]
+        half[problem.dense] += [np.bincount(text, column, size) for column in weighted]
     for first, second in combinations(terms, 2):
         np.add.at(half.reshape(-1), first * size + second, variance)
     return result

@@ -1,7 +1,6 @@
 """Choosing among models by their ROC AUC on held-out rows."""
 
 import json
-import time
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -10,13 +9,11 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from comeback.models.classifier import Classifier
-from comeback.models.encoding import Inputs, TrainingSet
-from comeback.models.ensemble import Ensemble
+from comeback.models.encoding import TrainingSet
 from comeback.models.evaluation import evaluate
 from comeback.models.training import Recipe
 from comeback.session import concurrently, local_frame
 
-_ENSEMBLE_SIZES = (2, 3)
 _LEADERBOARD = """
     candidate STRING, n_train BIGINT, n_eval BIGINT, roc_auc DOUBLE, place BIGINT, test_auc DOUBLE,
     options STRING"""
@@ -42,55 +39,10 @@ def run_trials(
     recipes: Mapping[str, Recipe], training: TrainingSet, held_out: DataFrame
 ) -> list[Trial]:
     """Fit the recipes side by side on the same rows, and rank them."""
-    trials = (partial(_try, name, recipe, training, held_out) for name, recipe in recipes.items())
+    trials = (partial(try_recipe, *named, training, held_out) for named in recipes.items())
     return ranked(concurrently(held_out.sparkSession, trials))
 
 
-def search(
-    rows: DataFrame,
-    held_out: DataFrame,
-    label: str,
-    treatments: Mapping[str, Inputs],
-    ladders: Sequence[Mapping[str, Recipe]],
-    budget_seconds: float,
-) -> list[Trial]:
-    """Search treatments of the features, models and ensembles, and rank everything tried.
-
-    A ladder lists the recipes of one model type from the safest to the most daring. The first
-    recipe of the first ladder, which should be cheap, is fitted under every treatment to pick the
-    best one. The ladders are then climbed in step, each for as long as it improves. Last, the
-    leaders of the ladders are averaged. Once the budget is spent, no further step starts.
-    """
-    deadline, spark = time.monotonic() + budget_seconds, rows.sparkSession
-    rungs = [list(ladder.items()) for ladder in ladders]
-    probe_name, probe = rungs[0].pop(0)
-
-    def try_treatment(treatment: str) -> tuple[Trial, str, TrainingSet]:
-        training = TrainingSet.learn(rows, label, treatments[treatment])
-        return _try(f"{treatment}/{probe_name}", probe, training, held_out), treatment, training
-
-    probes = concurrently(spark, [partial(try_treatment, name) for name in treatments])
-    trials = ranked(trial for trial, _, _ in probes)
-    _, treatment, training = next(probed for probed in probes if probed[0] is trials[0])
-
-    leaders = {0: trials[0]}
-    while any(rungs) and time.monotonic() < deadline:
-        steps = {ladder: left.pop(0) for ladder, left in enumerate(rungs) if left}
-        recipes = {f"{treatment}/{name}": recipe for name, recipe in steps.values()}
-        tried = {trial.name: trial for trial in run_trials(recipes, training, held_out)}
-        trials += tried.values()
-        for ladder, name in zip(steps, recipes, strict=True):
-            leaders[ladder] = ranked([leaders.get(ladder, tried[name]), tried[name]])[0]
-            if leaders[ladder] is not tried[name]:
-                rungs[ladder].clear()
-
-    if time.monotonic() < deadline:
-        best = ranked(leaders.values())
-        teams = [best[:size] for size in _ENSEMBLE_SIZES if size <= len(best)]
-        trials += concurrently(spark, [partial(_try_ensemble, team, held_out) for team in teams])
-    return ranked(trials)
-
-
 def leaderboard(trials: Sequence[Trial], test_rows: DataFrame) -> DataFrame:
     """Ranked trials as a table. Only the winner meets the test rows, so they steer no choice."""
     test_auc = evaluate(trials[0].model, test_rows).first().roc_auc
@@ -109,16 +61,12 @@ def leaderboard(trials: Sequence[Trial], test_rows: DataFrame) -> DataFrame:
     return local_frame(test_rows.sparkSession, entries, _LEADERBOARD)
 
 
-def _try(name: str, recipe: Recipe, training: TrainingSet, held_out: DataFrame) -> Trial:
-    return _measured(name, recipe.describe(), recipe.fit(training), held_out)
-
-
-def _try_ensemble(team: Sequence[Trial], held_out: DataFrame) -> Trial:
-    options = {"model_type": Ensemble.model_type, "members": [trial.name for trial in team]}
-    model = Ensemble([trial.model for trial in team])
-    return _measured(f"ensemble_of_{len(team)}", options, model, held_out)
+def try_recipe(name: str, recipe: Recipe, training: TrainingSet, held_out: DataFrame) -> Trial:
+    """Fit a recipe and measure it."""
+    return measure(name, recipe.describe(), recipe.fit(training), held_out)
 
 
-def _measured(name: str, options: Mapping[str, Any], model: Classifier, rows: DataFrame) -> Trial:
+def measure(name: str, options: Mapping[str, Any], model: Classifier, rows: DataFrame) -> Trial:
+    """Measure a fitted model on held-out rows."""
     result = evaluate(model, rows).first()
     return Trial(name, options, model, result.n_rows, result.roc_auc)

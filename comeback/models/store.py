@@ -22,7 +22,7 @@ _MODEL_CLASSES = {
 
 
 class ModelStore:
-    """A folder of named models, created on first use. Models are JSON and Parquet, never code."""
+    """A folder of named models, created on first use."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

@@ -1,5 +1,7 @@
 """Cheap estimates from sketches, which tasks build alone and merge without shuffling rows."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,17 +62,12 @@ def engagement_quantiles(sessions: DataFrame) -> DataFrame:
     measures = ["time_on_site", "pageviews"]
     visits = sessions.where(f"{FIRST_VISIT} AND {HAS_VISITOR}")
     percents = f"array({', '.join(f'{percent}L' for percent in PERCENTILES)})"
-    shares = f"array({', '.join(double(percent / 100) for percent in PERCENTILES)})"
+    estimates = _quantiles("value", (percent / 100 for percent in PERCENTILES))
     return (
         with_label(visits.selectExpr(VISITOR, *feature_columns(measures)), sessions)
         .unpivot(LABEL, measures, "measure", "value")
         .groupBy(LABEL, "measure")
-        .agg(
-            *exprs(
-                "count(value) AS n_values",
-                f"percentile_approx(value, {shares}, {_QUANTILE_ACCURACY}) AS estimates",
-            )
-        )
+        .agg(*exprs("count(value) AS n_values", f"{estimates} AS estimates"))
         .selectExpr("*", "posexplode(estimates) AS (position, estimate)")
         .selectExpr(LABEL, "measure", f"{percents}[position] AS pct", "n_values", "estimate")
     )
@@ -82,9 +79,8 @@ def sketched_auc(scored: DataFrame) -> DataFrame:
     Quantiles follow the scores wherever they crowd and keep their ties, so the error is bounded
     by their spacing whatever the distribution.
     """
-    shares = ",".join(repr((step + 0.5) / _AUC_QUANTILES) for step in range(_AUC_QUANTILES))
-    quantiles = f"""
-        percentile_approx(score, CAST(split('{shares}', ',') AS ARRAY<DOUBLE>), {_QUANTILE_ACCURACY})"""
+    midpoints = ((step + 0.5) / _AUC_QUANTILES for step in range(_AUC_QUANTILES))
+    quantiles = _quantiles("score", midpoints)
     classes = scored.groupBy("model", "label").agg(
         *exprs("count(*) AS size", f"{quantiles} AS quantiles")
     )
@@ -106,7 +102,7 @@ def sketched_auc(scored: DataFrame) -> DataFrame:
 
 def targeting_cutoff(scores: DataFrame, percent: float = TARGET_PERCENT) -> DataFrame:
     """The score that marks about each model's best percent, and the exact rows above and at it."""
-    cutoff = f"percentile_approx(score, {double(1 - percent / 100)}, {_QUANTILE_ACCURACY})"
+    cutoff = _quantiles("score", [1 - percent / 100]) + "[0]"
     cutoffs = broadcast_if_small(scores.groupBy("model").agg(F.expr(f"{cutoff} AS cutoff")))
     return (
         lookup(scores, cutoffs, ["model"])
@@ -138,3 +134,8 @@ def shared_visitor_ids(sessions: DataFrame, one_in: int = 200) -> DataFrame:
         .selectExpr(f"suspect AS {VISITOR}", "sum(n_sessions) OVER () AS n_total", "n_sessions")
         .where(f"{HAS_VISITOR} AND n_sessions * {one_in} >= n_total")
     )
+
+
+def _quantiles(column: str, shares: Iterable[float]) -> str:
+    listed = ", ".join(map(double, shares))
+    return f"percentile_approx({column}, array({listed}), {_QUANTILE_ACCURACY})"

@@ -25,9 +25,9 @@ def rate_by_bucket(rows: DataFrame) -> DataFrame:
 def drift(rows: DataFrame) -> DataFrame:
     """The total variation distance of each feature between each later split and training."""
     counts = _bucket_counts(rows, **{split: f"split = '{split}'" for split in SPLITS})
-    later = "stack(2, 'eval', eval, all_eval, 'score', score, all_score) AS (split, later, all_later)"
+    later = "stack(2, 'eval', eval, all_eval, 'score', score, all_score)"
     return (
-        counts.selectExpr("feature", "train", "all_train", later)
+        counts.selectExpr("feature", "train", "all_train", f"{later} AS (split, later, all_later)")
         .where("train + later > 0")
         .groupBy("feature", "split")
         .agg(

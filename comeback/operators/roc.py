@@ -6,22 +6,15 @@ other, and no score is ever binned.
 """
 
 from collections.abc import Sequence
-from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comeback.functions import exprs
-from comeback.functions.metrics import (
-    DECISION_THRESHOLD,
-    double,
-    model_quality,
-    predicted_class,
-    wide,
-)
+from comeback.functions.metrics import DECISION_THRESHOLD, model_quality, predicted_class, wide
 from comeback.operators.ordering import in_slices, with_running_totals
 
-_BOTH_CLASSES = "total_positives > 0 AND total_negatives > 0"
+BOTH_CLASSES = "total_positives > 0 AND total_negatives > 0"
 
 
 def score_counts(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -31,14 +24,22 @@ def score_counts(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def counts_from_top(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """`score_counts` with their running and overall totals, from the highest score down."""
+    counts = score_counts(scored, groups)
+    return with_running_totals(counts, groups, [F.desc("score")], ["positives", "negatives"])
+
+
 def roc_auc(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """The chance that a positive row outscores a negative one, ties counting half.
 
     Returns `n_rows`, `n_positive` and `roc_auc`, which is null without both classes. Wins are
     counted within slices of the score range first, and then between whole slices.
     """
-    in_slice = _half_wins(in_slices(score_counts(scored, groups), [*groups, "score"]), groups)
-    return in_slice.selectExpr(
+    sliced = in_slices(score_counts(scored, groups), [*groups, "score"])
+    ties = sliced.selectExpr("*", f"{wide('positives')} * {wide('negatives')} AS half_wins")
+    per_slice = _pool_wins(ties, [*groups, "slice"], order="score")
+    return _pool_wins(per_slice, groups, order="slice").selectExpr(
         *groups,
         "coalesce(positives + negatives, 0) AS n_rows",
         "coalesce(positives, 0) AS n_positive",
@@ -46,26 +47,21 @@ def roc_auc(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _half_wins(sliced_counts: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per group, its class sizes and its wins doubled, so that a tie counts as a whole number."""
-
-    def combine(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-        partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-        below = f"sum(negatives) OVER ({partition} ORDER BY {order}) - negatives AS below"
-        return (
-            parts.selectExpr("*", below)
-            .groupBy(*keys)
-            .agg(
-                *exprs(
-                    "sum(positives) AS positives",
-                    "sum(negatives) AS negatives",
-                    f"sum(half_wins + {wide('2 * positives')} * {wide('below')}) AS half_wins",
-                )
+def _pool_wins(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add up ordered parts. A part's positives win, in halves, over all negatives below it."""
+    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    below = f"sum(negatives) OVER ({partition} ORDER BY {order}) - negatives AS below"
+    return (
+        parts.selectExpr("*", below)
+        .groupBy(*keys)
+        .agg(
+            *exprs(
+                "sum(positives) AS positives",
+                "sum(negatives) AS negatives",
+                f"sum(half_wins + {wide('2 * positives')} * {wide('below')}) AS half_wins",
             )
         )
-
-    ties = sliced_counts.selectExpr("*", f"{wide('positives')} * {wide('negatives')} AS half_wins")
-    return combine(combine(ties, [*groups, "slice"], "score"), groups, "slice")
+    )
 
 
 def graded_auc(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -75,7 +71,8 @@ def graded_auc(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 def with_auc_gain(evaluations: DataFrame, order: str) -> DataFrame:
     """Add each model's gain in ROC AUC over the one before it. Expects one row per model."""
-    return evaluations.selectExpr("*", f"roc_auc - lag(roc_auc) OVER (ORDER BY {order}) AS auc_gain")
+    previous = f"lag(roc_auc) OVER (ORDER BY {order})"
+    return evaluations.selectExpr("*", f"roc_auc - {previous} AS auc_gain")
 
 
 def confusion(
@@ -111,7 +108,7 @@ def best_cut(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     point = "struct(threshold, tp + fp AS n_selected, tpr, fpr)"
     return (
         _curve_points(scored, groups)
-        .where(_BOTH_CLASSES)
+        .where(BOTH_CLASSES)
         .groupBy(*groups)
         .agg(F.expr(f"max_by({point}, struct({gap}, threshold)) AS best"))
         .where("best IS NOT NULL")
@@ -119,64 +116,8 @@ def best_cut(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def auc_interval(
-    scored: DataFrame, groups: Sequence[str] = (), confidence: float = 0.95
-) -> DataFrame:
-    """ROC AUC with the central interval of its bootstrap distribution, each class resampled alone.
-
-    Nothing is resampled. The AUC is the mean, over either class, of a row's share of won pairs,
-    so the distribution's variance (Hoeffding 1948) and skewness follow from the moments of those
-    shares. The Cornish-Fisher expansion turns them into percentiles. Groups without both classes
-    are left out.
-    """
-    # Lost pairs are counted instead of won ones, which keeps precision when the AUC is near 1.
-    lost_shares = _descending_totals(scored, groups).where(_BOTH_CLASSES).selectExpr(
-        "*",
-        "(running_negatives - negatives / 2) / total_negatives AS x",
-        "(total_positives - running_positives + positives / 2) / total_positives AS y",
-    )
-    moments = lost_shares.groupBy(*groups, *exprs("total_positives AS m", "total_negatives AS n")).agg(
-        *exprs(
-            f"sum({wide('positives')} * {wide('2 * running_negatives - negatives')}) AS half_lost",
-            "sum(positives / total_positives * negatives / total_negatives) AS tied",
-            *(f"sum(positives / total_positives * pow(x, {k})) AS x{k}" for k in (2, 3)),
-            *(f"sum(negatives / total_negatives * pow(y, {k})) AS y{k}" for k in (2, 3)),
-        )
-    )
-    variance = """
-        ((n - 1) * (x2 - mean * mean) + (m - 1) * (y2 - mean * mean)
-         + mean * (1 - mean) - tied / 4) / m / n"""
-    third_cumulant = """
-        (x3 - 3 * mean * x2 + 2 * pow(mean, 3)) / m / m
-        + (y3 - 3 * mean * y2 + 2 * pow(mean, 3)) / n / n"""
-    z = NormalDist().inv_cdf((1 + confidence) / 2)
-    return (
-        moments.selectExpr("*", "half_lost / (2D * m * n) AS mean")
-        .selectExpr("*", f"greatest({variance}, 0) AS variance")
-        .selectExpr(
-            "*",
-            f"({wide('2 * m')} * {wide('n')} - half_lost) / (2D * m * n) AS roc_auc",
-            f"{double(z)} * sqrt(variance) AS reach",
-            f"{double((z * z - 1) / 6)} * coalesce(try_divide({third_cumulant}, variance), 0) AS lean",
-        )
-        .selectExpr(
-            *groups,
-            "m + n AS n_rows",
-            "m AS n_positive",
-            "roc_auc",
-            "least(greatest(roc_auc - lean - reach, 0), 1) AS auc_low",
-            "least(greatest(roc_auc - lean + reach, 0), 1) AS auc_high",
-        )
-    )
-
-
-def _descending_totals(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
-    counts = score_counts(scored, groups)
-    return with_running_totals(counts, groups, [F.desc("score")], ["positives", "negatives"])
-
-
 def _curve_points(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
-    return _descending_totals(scored, groups).selectExpr(
+    return counts_from_top(scored, groups).selectExpr(
         *groups,
         "score AS threshold",
         "running_positives AS tp",

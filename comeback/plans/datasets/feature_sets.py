@@ -9,7 +9,7 @@ from comeback.models.encoding import Inputs, TrainingSet
 from comeback.models.store import ModelStore
 from comeback.operators import features, journeys, profiles
 from comeback.operators.features import DEFAULT_PERIODS, FEATURES, SESSION_ID, SPLITS, Periods
-from comeback.sources.inputs import read_sessions
+from comeback.sources.sessions import read_sessions
 from comeback.sources.tables import Table
 from comeback.sources.workspace import checkpoint, output_folder
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comeback.functions.visits import LABEL, VISITOR
 from comeback.operators import labels, updates
-from comeback.sources import files
-from comeback.sources.inputs import input_path, read_input, read_sessions
+from comeback.sources.inputs import read_input
+from comeback.sources.sessions import read_sessions, sessions_fingerprint
 from comeback.sources.tables import KeyedTable
 from comeback.sources.workspace import checkpoint, output_folder
 
@@ -30,7 +30,7 @@ def refresh_labels(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_folder(spark, "refresh_labels", output_dir)
     table = KeyedTable(spark, f"{folder}/labels", [VISITOR])
     sessions = read_sessions(spark, data_dir)
-    origin = files.fingerprint(spark, input_path(data_dir, "web_sessions"))
+    origin = sessions_fingerprint(spark, data_dir)
     if not table.has_written(origin):
         table.replace(labels.visitor_labels(sessions), origin)
     delivered = read_input(spark, data_dir, "session_updates")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.operators import estimates
-from comeback.sources.inputs import read_sessions
+from comeback.sources.sessions import read_sessions
 
 
 def approx_rolling_conversion(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:

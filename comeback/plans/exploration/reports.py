@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comeback.functions.visits import VISIT_KEY
 from comeback.operators import conversion, journeys, labels, products
-from comeback.sources.inputs import read_sessions
+from comeback.sources.sessions import read_sessions
 from comeback.sources.tables import Table
 from comeback.sources.workspace import output_folder
 

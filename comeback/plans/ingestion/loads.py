@@ -9,9 +9,15 @@ from comeback.functions.visits import HAS_VISIT_KEY
 from comeback.operators import exports, loading, quality, updates
 from comeback.session import concurrently
 from comeback.sources import files
-from comeback.sources.inputs import input_path, read_input, read_sessions
+from comeback.sources.inputs import read_input
 from comeback.sources.schemas import SESSION
-from comeback.sources.tables import Table, UpsertTable
+from comeback.sources.sessions import (
+    SESSION_TABLE,
+    read_sessions,
+    sessions_fingerprint,
+    updatable_sessions,
+)
+from comeback.sources.tables import Table
 from comeback.sources.workspace import checkpoint, output_folder
 
 
@@ -34,7 +40,7 @@ def session_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Nest the visit, hit and product logs into sessions, and outline each stored session.
 
-    Replaces the tables `sessions`, `orphan_hits` and `orphan_products`.
+    Replaces the tables `web_sessions`, `orphan_hits` and `orphan_products`.
     """
     folder = output_folder(spark, "load_sessions", output_dir)
     logs = [read_input(spark, data_dir, log) for log in ("visit_log", "hit_log", "product_log")]
@@ -43,7 +49,7 @@ def load_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = N
     stored, *_ = concurrently(
         spark,
         [
-            lambda: Table(spark, f"{folder}/sessions").replace(sessions),
+            lambda: Table(spark, f"{folder}/{SESSION_TABLE}").replace(sessions),
             lambda: Table(spark, f"{folder}/orphan_hits").replace(nested.orphan_hits),
             lambda: Table(spark, f"{folder}/orphan_products").replace(nested.orphan_products),
         ],
@@ -56,11 +62,12 @@ def load_session_exports(
 ) -> DataFrame:
     """Load JSON export lines as sessions, and report the fate of every line.
 
-    Appends to the tables `sessions` and `refused_lines`. A line that is in either is skipped,
+    Appends to the tables `web_sessions` and `refused_lines`. A line that is in either is skipped,
     so a rerun loads only new lines, and completes a run that stopped between the two writes.
     """
     folder = output_folder(spark, "load_session_exports", output_dir)
-    loaded, refused = Table(spark, f"{folder}/sessions"), Table(spark, f"{folder}/refused_lines")
+    loaded = Table(spark, f"{folder}/{SESSION_TABLE}")
+    refused = Table(spark, f"{folder}/refused_lines")
     lines = read_input(spark, data_dir, "session_exports")
     for table in (loaded, refused):
         if table.exists():
@@ -68,14 +75,13 @@ def load_session_exports(
     judged = exports.with_load_status(
         checkpoint(exports.parse_lines(lines)), loaded.read() if loaded.exists() else None
     )
-    sessions = judged.where("status = 'loaded'").selectExpr(*SESSION.names, "line_id")
+    sessions = loading.clustered_by_date(
+        judged.where("status = 'loaded'").selectExpr(*SESSION.names, "line_id")
+    )
     rejects = judged.where("status <> 'loaded'").selectExpr(
         "line_id", "status", *exports.LINE_OUTLINE, "received_at", "payload"
     )
-    concurrently(
-        spark,
-        [lambda: loaded.append(loading.clustered_by_date(sessions)), lambda: refused.append(rejects)],
-    )
+    concurrently(spark, [lambda: loaded.append(sessions), lambda: refused.append(rejects)])
     accepted = loaded.read().withColumn("status", F.lit("loaded"))
     return accepted.selectExpr("line_id", "status", *exports.LINE_OUTLINE).unionByName(
         refused.read().drop("received_at", "payload")
@@ -87,14 +93,14 @@ def merge_session_updates(
 ) -> DataFrame:
     """Merge corrected and late visits into a stored copy of the sessions, and total it by date.
 
-    Deliveries are upserted into the table `sessions` in batches of `batch_days`, and updates
+    Deliveries are upserted into the table `web_sessions` in batches of `batch_days`, and updates
     without a key go to `keyless_updates`. Every write is tagged by its content, so a rerun
     applies only the batches that are missing or have grown.
     """
     folder = output_folder(spark, "merge_session_updates", output_dir)
-    table = UpsertTable(spark, f"{folder}/sessions", updates.reconcile)
+    table = updatable_sessions(spark, folder)
     delivered = read_input(spark, data_dir, "session_updates")
-    origin = files.fingerprint(spark, input_path(data_dir, "web_sessions"))
+    origin = sessions_fingerprint(spark, data_dir)
 
     def start_table() -> None:
         if not table.has_written(origin):

@@ -13,13 +13,14 @@ from comeback.models.training import Recipe
 from comeback.operators.features import (
     DEFAULT_PERIODS,
     FEATURES,
+    SESSION_ID,
     Periods,
     basic_feature_rows,
     session_feature_rows,
 )
 from comeback.sources import files
-from comeback.sources.inputs import input_path, read_sessions
-from comeback.sources.workspace import shared_folder
+from comeback.sources.sessions import read_sessions, sessions_fingerprint
+from comeback.sources.workspace import shared_folder, stage
 
 
 class NamedModel(NamedTuple):
@@ -52,6 +53,12 @@ def training_set(rows: DataFrame) -> TrainingSet:
     return TrainingSet.learn(rows, LABEL, Inputs.from_columns(rows, features))
 
 
+def staged_splits(sessions: DataFrame, periods: Periods, splits: Sequence[str]) -> list[DataFrame]:
+    """The label and nine features of each split, computed once for many models to read."""
+    rows = stage(session_feature_rows(sessions, periods, splits).drop(SESSION_ID), ["split"])
+    return [rows.where(f"split = '{split}'") for split in splits]
+
+
 class Study:
     """The sessions of a data folder, the periods to cut them into, and a store for the models.
 
@@ -68,7 +75,7 @@ class Study:
     ):
         self.sessions = read_sessions(spark, data_dir)
         self.periods = periods
-        origin = files.fingerprint(spark, input_path(data_dir, "web_sessions"))
+        origin = sessions_fingerprint(spark, data_dir)
         recipes = [named.recipe.describe() for named in MODELS.values()]
         self.identity = files.digest(origin, periods, recipes)
         default_dir = f"{shared_folder(spark)}/comeback/models/{self.identity}"

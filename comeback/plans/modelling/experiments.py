@@ -1,4 +1,4 @@
-"""Experiments on which features, penalties and types of model serve best."""
+"""Experiments on which features and penalties serve the logistic model, and how it ages."""
 
 from calendar import monthrange
 from collections.abc import Mapping, Sequence
@@ -9,30 +9,15 @@ from pyspark.sql import functions as F
 
 from comeback.functions.metrics import log_loss
 from comeback.functions.visits import LABEL
-from comeback.models import selection
-from comeback.models.encoding import Inputs
 from comeback.models.evaluation import evaluate, scored_by_each
 from comeback.models.logistic import LogisticModel, LogisticOptions, fit_logistic_family
-from comeback.models.training import Recipe
 from comeback.operators import backtesting
-from comeback.operators.features import (
-    BASIC_FEATURES,
-    DEFAULT_PERIODS,
-    FEATURES,
-    NUMERIC_FEATURES,
-    PROGRESS,
-    SESSION_ID,
-    SPLITS,
-    TEXT_FEATURES,
-    Periods,
-    session_feature_rows,
-)
+from comeback.operators.features import BASIC_FEATURES, DEFAULT_PERIODS, FEATURES, PROGRESS, Periods
 from comeback.operators.roc import roc_auc
-from comeback.plans.modelling.catalog import MODELS, Study, training_set
+from comeback.plans.modelling.catalog import MODELS, staged_splits, training_set
 from comeback.session import concurrently, local_frame
-from comeback.sources.inputs import read_sessions
-from comeback.sources.tables import Table
-from comeback.sources.workspace import checkpoint, output_folder, stage
+from comeback.sources.sessions import read_sessions
+from comeback.sources.workspace import checkpoint, stage
 
 L2_PENALTIES = (0.0001, 0.001, 0.01, 0.1)
 BACKTEST_MONTHS = ("201702", "201703", "201704", "201705", "201706", "201707")
@@ -47,34 +32,6 @@ FEATURE_SETS = {
     "all": tuple(FEATURES),
 }
 
-_TREES = {
-    f"trees_{depth}": Recipe("boosted_tree_classifier", max_tree_depth=depth) for depth in (3, 6, 10)
-}
-CANDIDATES = {
-    "logistic": Recipe("logistic_reg"),
-    "logistic_l2": Recipe("logistic_reg", l2_reg=0.0003),
-    "neural_net": Recipe("neural_net"),
-    **_TREES,
-}
-
-_TEXTS = {name: name for name in TEXT_FEATURES}
-_LOGARITHMS = {name: f"ln(1 + abs({name}))" for name in ("bounces", "time_on_site", "pageviews")}
-TREATMENTS = {
-    "raw": Inputs({name: name for name in NUMERIC_FEATURES}, _TEXTS),
-    "logarithms": Inputs(_LOGARITHMS, _TEXTS | {PROGRESS: PROGRESS}),
-    "crossed": Inputs(
-        _LOGARITHMS, _TEXTS | {"progress_on_device": f"concat_ws('/', {PROGRESS}, devicecategory)"}
-    ),
-}
-LADDERS = (
-    {f"logistic_{l2}": Recipe("logistic_reg", l2_reg=l2) for l2 in (0.001, 0.0003, 0.0001)},
-    {
-        "trees_3": _TREES["trees_3"],
-        "forest_6": Recipe("boosted_tree_classifier", num_parallel_tree=8, max_tree_depth=6),
-    },
-    {f"neural_net_{width}": Recipe("neural_net", hidden_units=(width,)) for width in (6, 12)},
-)
-
 
 def regularization_path(
     spark: SparkSession,
@@ -126,7 +83,7 @@ def rolling_backtest(
     first_day: str = DEFAULT_PERIODS.train[0],
     months: Sequence[str] = BACKTEST_MONTHS,
 ) -> DataFrame:
-    """Retrain `logistic_rich` before each month on what was known then, and test it on the month."""
+    """Retrain `logistic_rich` on what was known before each month, and test it on that month."""
     spans = {m: (f"{m}01", f"{m}{monthrange(int(m[:4]), int(m[4:]))[1]}") for m in months}
     last_day = max(last for _, last in spans.values())
     visits = stage(backtesting.dated_visits(read_sessions(spark, data_dir), first_day, last_day))
@@ -148,55 +105,10 @@ def rolling_backtest(
     )
 
 
-def tune_model(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    model_dir: str | None = None,
-    periods: Periods = DEFAULT_PERIODS,
-) -> DataFrame:
-    """Fit six candidates on the same rows, and store the one with the best ROC AUC as `tuned`.
-
-    Replaces the table `leaderboard`, which also holds each candidate's options.
-    """
-    study = Study(spark, data_dir, model_dir, periods)
-    train, held_out, test = _splits(study.sessions, periods, SPLITS)
-    trials = selection.run_trials(CANDIDATES, training_set(train), held_out)
-    study.store.save("tuned", trials[0].model)
-    board = Table(spark, f"{output_folder(spark, 'tune_model', output_dir)}/leaderboard")
-    return board.replace(selection.leaderboard(trials, test)).drop("options")
-
-
-def automatic_model_search(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    model_dir: str | None = None,
-    periods: Periods = DEFAULT_PERIODS,
-    budget_seconds: float = 600.0,
-) -> DataFrame:
-    """Search feature treatments, model types and ensembles, and store the best as `searched`.
-
-    No new fit starts once the budget is spent. Replaces the table `leaderboard`.
-    """
-    study = Study(spark, data_dir, model_dir, periods)
-    train, held_out, test = _splits(study.sessions, periods, SPLITS)
-    trials = selection.search(train, held_out, LABEL, TREATMENTS, LADDERS, budget_seconds)
-    study.store.save("searched", trials[0].model)
-    folder = output_folder(spark, "automatic_model_search", output_dir)
-    return Table(spark, f"{folder}/leaderboard").replace(selection.leaderboard(trials, test))
-
-
-def _splits(sessions: DataFrame, periods: Periods, splits: Sequence[str]) -> list[DataFrame]:
-    """The nine-feature rows of each split, computed once for the many models that read them."""
-    rows = stage(session_feature_rows(sessions, periods, splits).drop(SESSION_ID), ["split"])
-    return [rows.where(f"split = '{split}'") for split in splits]
-
-
 def _fit_and_score(
     sessions: DataFrame, periods: Periods, variants: Mapping[str, LogisticOptions]
 ) -> tuple[dict[str, LogisticModel], DataFrame]:
-    train, held_out = _splits(sessions, periods, ["train", "eval"])
+    train, held_out = staged_splits(sessions, periods, ["train", "eval"])
     fitted = fit_logistic_family(training_set(train), list(variants.values()))
     models = dict(zip(variants, fitted, strict=True))
     return models, scored_by_each(models, held_out)

@@ -17,7 +17,8 @@ from comeback.operators.features import (
 from comeback.operators.scores import with_agreement
 from comeback.plans.modelling.catalog import Study
 from comeback.session import concurrently
-from comeback.sources.inputs import read_input, read_sessions
+from comeback.sources.inputs import read_input
+from comeback.sources.sessions import read_sessions
 from comeback.sources.tables import Table
 from comeback.sources.workspace import output_folder
 

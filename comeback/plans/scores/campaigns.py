@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from comeback.operators import estimates, scores, targeting
 from comeback.operators.targeting import TARGET_PERCENT
 from comeback.plans.scores.reading import BY_MODEL, read_outcomes, read_scores
-from comeback.sources.inputs import read_input, read_sessions
+from comeback.sources.inputs import read_input
+from comeback.sources.sessions import read_sessions
 from comeback.sources.tables import Table
 from comeback.sources.workspace import output_folder
 

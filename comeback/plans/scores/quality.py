@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from comeback.functions import exprs
 from comeback.functions.dates import SECONDS_PER_DAY, floor_div, format_day
 from comeback.functions.metrics import DECISION_THRESHOLD
-from comeback.operators import calibration, estimates, roc, scores
+from comeback.operators import calibration, estimates, roc, scores, uncertainty
 from comeback.operators.features import DEFAULT_PERIODS
 from comeback.plans.scores.reading import BY_MODEL, read_outcomes
-from comeback.sources.inputs import read_input, read_sessions
+from comeback.sources.inputs import read_input
+from comeback.sources.sessions import read_sessions
 from comeback.sources.tables import Table
 from comeback.sources.workspace import checkpoint, output_folder
 
@@ -28,7 +29,7 @@ def auc_confidence_interval(
     spark: SparkSession, data_dir: str, confidence: float = 0.95
 ) -> DataFrame:
     """Put an interval around each model's ROC AUC, to tell real gains from chance."""
-    return roc.auc_interval(read_outcomes(spark, data_dir), BY_MODEL, confidence)
+    return uncertainty.auc_interval(read_outcomes(spark, data_dir), BY_MODEL, confidence)
 
 
 def auc_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

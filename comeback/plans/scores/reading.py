@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.operators.scores import valid_scores, with_outcome
-from comeback.sources.inputs import read_input, read_sessions
+from comeback.sources.inputs import read_input
+from comeback.sources.sessions import read_sessions
 
 BY_MODEL = ("model",)
 

@@ -1,11 +1,16 @@
 """Starting a Spark session, and small helpers for working with one."""
 
+import threading
+import time
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,7 +23,14 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -51,3 +63,25 @@ def concurrently(
     with ThreadPoolExecutor(max_threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def until(spark: SparkSession, deadline: float, action: Callable[[], T]) -> T | None:
+    """Run an action, but cancel its Spark jobs and give None past a `time.monotonic` deadline."""
+    context, tag, finished = spark.sparkContext, uuid.uuid4().hex, threading.Event()
+
+    def cancel_when_late() -> None:
+        # An action starts job after job, so one cancellation could fall between two of them.
+        while not finished.wait(max(deadline - time.monotonic(), 0.05)):
+            context.cancelJobsWithTag(tag)
+
+    context.addJobTag(tag)
+    threading.Thread(target=cancel_when_late, daemon=True).start()
+    try:
+        return action() if time.monotonic() < deadline else None
+    except (Py4JJavaError, PySparkException):
+        if time.monotonic() < deadline:
+            raise
+        return None
+    finally:
+        finished.set()
+        context.removeJobTag(tag)

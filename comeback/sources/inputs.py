@@ -1,12 +1,10 @@
 """The input tables. Each is a Parquet file or folder named `<table>.parquet` in a data folder."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from comeback.sources import files
-from comeback.sources.schemas import PRODUCT_FIELDS, SCHEMAS, TEXT, check_schema, session_schema
+from comeback.sources.schemas import SCHEMAS, TEXT, check_schema
 
 
 def input_path(data_dir: str, table: str) -> str:
@@ -15,20 +13,8 @@ def input_path(data_dir: str, table: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table under its declared schema. Raises `SchemaError` if it does not fit."""
-    return _read_checked(spark, input_path(data_dir, table), SCHEMAS[table])
-
-
-def read_sessions(
-    spark: SparkSession, data_dir: str, product_fields: Iterable[str] = PRODUCT_FIELDS
-) -> DataFrame:
-    """The nested session table.
-
-    Spark prunes unused fields except inside a list within a list, so a job that needs only some
-    product fields names them.
-    """
-    path = input_path(data_dir, "web_sessions")
-    return _read_checked(spark, path, session_schema(product_fields))
+    """An input table, checked against its declared schema."""
+    return read_checked(spark, input_path(data_dir, table), SCHEMAS[table])
 
 
 def stream_input(
@@ -36,7 +22,7 @@ def stream_input(
 ) -> DataFrame:
     """An input table as a stream of the files that land in it, under its declared schema."""
     path = input_path(data_dir, table)
-    _read_checked(spark, path, SCHEMAS[table])
+    read_checked(spark, path, SCHEMAS[table])
     pattern = files.escape_glob(path)
     if files.is_file(spark, path):
         # A file stream wants a folder or a pattern, so a lone file is named by a pattern.
@@ -45,7 +31,8 @@ def stream_input(
     return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(pattern)
 
 
-def _read_checked(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+def read_checked(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """Parquet data under a declared schema. Raises `SchemaError` if it does not fit."""
     pattern = files.escape_glob(path)
     stored = spark.read.parquet(pattern)
     if stored.schema == declared:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from comeback.functions import quoted
 from comeback.sources import files
 from comeback.sources.workspace import unique_name
 
@@ -113,7 +114,7 @@ class Table(VersionedFolder):
 
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(*map(files.escape_glob, paths))
-        return rows.to(schema.toNullable())
+        return rows.selectExpr(*map(quoted, schema.names))
 
 
 class UpsertTable:

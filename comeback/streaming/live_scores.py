@@ -38,8 +38,8 @@ def stream_score_first_visits(
         own.save(name, Study(spark, data_dir, model_dir, periods).model(name))
     sessions = stream_input(spark, data_dir, "web_sessions", files_per_batch)
     visits = visit_features(sessions.where(F.col("date") >= periods.score[0]), "date")
-    predicted = f"{predicted_class('prob')} AS predicted"
-    scores = own.load(name).score(visits).selectExpr(*VISIT_KEY, "date", PROGRESS, "prob", predicted)
+    columns = *VISIT_KEY, "date", PROGRESS, "prob", f"{predicted_class('prob')} AS predicted"
+    scores = own.load(name).score(visits).selectExpr(*columns)
     drain(scores.writeStream.format("parquet").option("path", f"{folder}/scores"), folder)
     return spark.read.schema(scores.schema).parquet(escape_glob(f"{folder}/scores"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from comeback.operators import features, labels, products
 from comeback.operators.features import DEFAULT_PERIODS, Periods
-from comeback.sources.inputs import read_sessions
+from comeback.sources.sessions import read_sessions
 
 
 def register_views(

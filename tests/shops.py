@@ -1,5 +1,6 @@
 """Building small data folders. All ids, sites and products here are made up for the tests."""
 
+import itertools
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -38,7 +39,7 @@ def session(visitor, visit=1, date="20170101", *, hits=("0",), start=START, **fi
         "date": date,
         "channelgrouping": fields.get("channel", "Direct"),
         "totals": {"newvisits": fields.get("newvisits", 1)} | {n: fields.get(n) for n in totals},
-        "trafficsource": {"source": fields.get("source", "a.example"), "medium": fields.get("medium")},
+        "trafficsource": {name: fields.get(name) for name in ("source", "medium")},
         "device": {"devicecategory": fields.get("device", "desktop")},
         "geonetwork": {"country": fields.get("country")},
         "hits": None if hits is None else [hit(h) if isinstance(h, str) else h for h in hits],
@@ -80,34 +81,56 @@ _STARTS = [
     *[-1, 0, -30 * DAY, None],
 ]
 _VISITORS = [*["kiosk"] * 40, *map(str, range(70)), "01", "", "\uffff", "\U0001f600", None]
+_SCORES = [None, -1, float("nan"), 1.5, 0, 1, 0.3, 0.5]
+_LOGGED_VISITS = [
+    {"fullvisitorid": visitor, "visitid": visit}
+    for visitor in ("kiosk", "1", "01", "")
+    for visit in range(6)
+]
 
 
 def messy_tables(seed=7):
-    """Input tables with nulls everywhere, copies, look-alike texts and one id on a third of rows."""
-    pick = random.Random(seed).choice
+    """Tables with nulls everywhere, copies, look-alike texts and one id on a third of the rows."""
+    mess = _Mess(seed)
+    return {
+        "web_sessions": mess.with_copies(mess.session() for _ in range(600)),
+        "session_updates": mess.with_copies(map(mess.update, range(300))),
+        "visit_log": mess.with_copies(mess.visit_log()),
+        "hit_log": mess.with_copies(mess.hit_log()),
+        "product_log": mess.with_copies(mess.product_log()),
+        "outside_scores": mess.with_copies(mess.scores()),
+    }
 
-    def some(make, counts):
-        count = pick(counts)
-        return None if count is None else [make() for _ in range(count)]
 
-    def with_copies(rows):
-        return rows + [pick(rows) for _ in range(len(rows) // 6)]
+class _Mess:
+    def __init__(self, seed):
+        self.pick = random.Random(seed).choice
+
+    def with_copies(self, rows):
+        rows = list(rows)
+        return rows + [self.pick(rows) for _ in range(len(rows) // 6)]
 
-    def any_product():
+    def list_of(self, make, longest):
+        count = self.pick([None, *range(longest + 1)])
+        return None if count is None else [make() for _ in range(count)]
+
+    def product(self):
+        pick = self.pick
         micros = pick([None, None, 0, 5_000, 1_005_000, -2_505_000, 12_500_000])
         return product(pick(_TEXTS), pick(_TEXTS[:3]), pick([None, 0, 1, 3]), micros)
 
-    def any_hit():
-        entries = some(lambda: pick([any_product()] * 9 + [None]), [None, 0, 1, 2, 3])
-        whole = hit(pick(_ACTIONS), entries)
-        return pick([whole] * 18 + [whole | {"ecommerceaction": None}, None])
+    def hit(self):
+        entries = self.list_of(lambda: self.pick([self.product()] * 9 + [None]), 3)
+        whole = hit(self.pick(_ACTIONS), entries)
+        return self.pick([whole] * 18 + [whole | {"ecommerceaction": None}, None])
 
-    def any_session():
+    def session(self):
+        pick = self.pick
         row = session(
             pick(_VISITORS),
             pick([1, 2, 3, 11, 12, 23, -1, None]),
             pick(_DATES),
-            hits=some(any_hit, [None, 0, 1, 2, 3, 4, 5]),
+            hits=self.list_of(self.hit, 5),
             start=pick(_STARTS),
             newvisits=pick([1, 1, 1, None, None, 0]),
             transactions=pick([None] * 5 + [0, 1, 2]),
@@ -120,55 +143,34 @@ def messy_tables(seed=7):
         records = ["totals", "trafficsource", "device", "geonetwork"]
         return row | {name: None for name in records if pick(range(20)) == 0}
 
-    visits = [(visitor, visit) for visitor in ("kiosk", "1", "01", "") for visit in range(6)]
-    known = sorted(set(_VISITORS) - {None})
-    return {
-        "web_sessions": with_copies([any_session() for _ in range(600)]),
-        "session_updates": with_copies(
-            [
-                update(n, pick([0, 1, 250, 500]), any_session() | pick([{}, {}, newcomer]))
-                for n in range(300)
-                for newcomer in [{"fullvisitorid": f"new{n % 9}"}]
-            ]
-        ),
-        "visit_log": with_copies(
-            [
-                {"fullvisitorid": v, "visitid": i, "date": pick(_DATES), "pageviews": pick([None, 2])}
-                for v, i in visits
-                if pick(range(5))
-            ]
-        ),
-        "hit_log": with_copies(
-            [
-                {"fullvisitorid": v, "visitid": i, "hitnumber": n, "action_type": pick(_ACTIONS)}
-                | {"hit_time": moment(START + pick(range(10**7)) / 1000)}
-                for v, i in visits
-                for n in (10, 2, 1, 7)
-                if i and pick(range(4))
-            ]
-        ),
-        "product_log": with_copies(
-            [
-                {"fullvisitorid": v, "visitid": i, "hitnumber": n, "linenumber": line} | any_product()
-                for v, i in visits
-                for n in (10, 2, 3)
-                for line in (11, 2, 1)
-                if pick(range(2))
-            ]
-        ),
-        "outside_scores": with_copies(
-            [
-                {
+    def update(self, update_id):
+        visitor = self.pick([{}, {}, {"fullvisitorid": f"new{update_id % 9}"}])
+        return update(update_id, self.pick([0, 1, 250, 500]), self.session() | visitor)
+
+    def visit_log(self):
+        for visit in _LOGGED_VISITS:
+            if self.pick(range(5)):
+                yield visit | {"date": self.pick(_DATES), "pageviews": self.pick([None, 2])}
+
+    def hit_log(self):
+        for visit, number in itertools.product(_LOGGED_VISITS, (10, 2, 1, 7)):
+            if visit["visitid"] and self.pick(range(4)):
+                time, action = moment(START + self.pick(range(10**7)) / 1000), self.pick(_ACTIONS)
+                yield visit | {"hitnumber": number, "hit_time": time, "action_type": action}
+
+    def product_log(self):
+        for visit, number, line in itertools.product(_LOGGED_VISITS, (10, 2, 3), (11, 2, 1)):
+            if self.pick(range(2)):
+                yield visit | {"hitnumber": number, "linenumber": line} | self.product()
+
+    def scores(self):
+        for visitor in sorted({*_VISITORS, "stranger"} - {None}):
+            visits = range(60) if visitor == "kiosk" else (1, 12)
+            for visit, model in itertools.product(visits, ("scorer_1", "scorer_2", "scorer_3")):
+                yield {
                     "fullvisitorid": visitor,
                     "visitid": visit,
                     "model": model,
-                    "score": pick([None, -1, float("nan"), 1.5, 0, 1, 0.3, 0.5] + [0.07, ranged] * 6),
-                    "scored_at": moment(pick(_STARTS[:-1]) + pick([0, 0, 0.5])),
+                    "score": self.pick(_SCORES + [0.07, self.pick(range(1000)) / 1000] * 6),
+                    "scored_at": moment(self.pick(_STARTS[:-1]) + self.pick([0, 0, 0.5])),
                 }
-                for visitor in [*known, "stranger"]
-                for visit in (range(60) if visitor == "kiosk" else (1, 12))
-                for model in ("scorer_1", "scorer_2", "scorer_3")
-                for ranged in [pick(range(1000)) / 1000]
-            ]
-        ),
-    }

@@ -37,7 +37,8 @@ def tuples(rows):
 
 def assert_same_rows(actual, expected):
     """The two hold the same rows equally often, in any order, with floats up to rounding."""
-    actual, expected = (sorted(tuples(rows), key=_exact_values_first) for rows in (actual, expected))
+    actual = sorted(tuples(actual), key=_exact_values_first)
+    expected = sorted(tuples(expected), key=_exact_values_first)
     assert len(actual) == len(expected)
     for found, wanted in zip(actual, expected, strict=True):
         assert all(map(_close, found, wanted)) and len(found) == len(wanted), (found, wanted)
@@ -72,7 +73,7 @@ def stop_before(table, write_number=1):
             raise OSError("stopped by the test")
         write_text(spark, path, text)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by"):
         patch.setattr(files, "write_text", fail_on_marker)
         yield
 

@@ -5,12 +5,15 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from comeback.definitions import definition
 from comeback.operators.estimates import PERCENTILES, sketched_auc, targeting_cutoff
 from comeback.operators.roc import roc_auc
-from comeback.plans.exploration.estimates import approx_engagement_quantiles, approx_rolling_conversion
+from comeback.plans.exploration.estimates import (
+    approx_engagement_quantiles,
+    approx_rolling_conversion,
+)
 from comeback.plans.scores.campaigns import approx_targeting_cutoff
 from comeback.plans.scores.quality import approx_auc
-from comeback.definitions import definition
 from tests.support import database, defined, tuples
 
 

@@ -59,14 +59,14 @@ def sigmoid(x):
     return 1 / (1 + math.exp(-x))
 
 
+def network_input(item, value):
+    if item["level"] is not None:
+        return float(value == item["level"])
+    return 0 if value is None else (value - item["center"]) / item["spread"]
+
+
 def run_network(records, features):
-    values = [
-        float(value == item["level"])
-        if item["level"] is not None
-        else 0 if value is None else (value - item["center"]) / item["spread"]
-        for item in records[0]["inputs"]
-        for value in [features.get(item["feature"])]
-    ]
+    values = [network_input(item, features.get(item["feature"])) for item in records[0]["inputs"]]
     activations = {"relu": lambda x: max(x, 0), "tanh": math.tanh, "sigmoid": sigmoid}
     for layer in records[0]["layers"]:
         units = zip(layer["bias"], layer["weights"], strict=True)
@@ -83,8 +83,10 @@ def run_trees(records, features):
             value = features.get(node["feature"])
             if value is None:
                 left = node["null_left"]
+            elif isinstance(value, str):
+                left = value in node["levels"]
             else:
-                left = value in node["levels"] if isinstance(value, str) else value < node["threshold"]
+                left = value < node["threshold"]
             node = record["nodes"][node["left_node" if left else "right_node"]]
         total += node["leaf"]
     return sigmoid(total)

@@ -6,11 +6,27 @@ import random
 import pytest
 
 from comeback.plans.datasets.labelling import refresh_labels
-from comeback.plans.ingestion.loads import load_session_exports, load_sessions, merge_session_updates
+from comeback.plans.ingestion.loads import (
+    load_session_exports,
+    load_sessions,
+    merge_session_updates,
+    scan_sessions,
+)
 from comeback.sources.schemas import SESSION
+from comeback.sources.sessions import read_sessions
 from comeback.sources.tables import KeyedTable, Table
-from tests.shops import START, hit, messy_tables, moment, product, return_purchase, session, update, write
-from tests.support import assert_matches_definition, assert_same_rows, database, stop_before, tuples
+from tests.shops import (
+    START,
+    hit,
+    messy_tables,
+    moment,
+    product,
+    return_purchase,
+    session,
+    update,
+    write,
+)
+from tests.support import assert_matches_definition, assert_same_rows, defined, stop_before, tuples
 
 
 def test_logs_are_nested_in_order_and_orphans_set_aside(spark, tmp_path):
@@ -20,8 +36,8 @@ def test_logs_are_nested_in_order_and_orphans_set_aside(spark, tmp_path):
 
     data_dir = write(
         tmp_path / "in",
-        visit_log=[{"fullvisitorid": "007", "visitid": v, "date": "", "source": "s"} for v in (1, 1, 2)],
-        hit_log=[logged(1, 10, action_type="6"), logged(1, 2), logged(1, 2), logged(9, 1), logged(9, 1)],
+        visit_log=[logged(visit, None, date="", source="s") for visit in (1, 1, 2)],
+        hit_log=[logged(1, 10, action_type="6"), *[logged(1, 2), logged(9, 1)] * 2],
         product_log=[
             logged(1, 10, linenumber=11, **product("a")),
             logged(1, 10, linenumber=2, **product("z")),
@@ -33,7 +49,7 @@ def test_logs_are_nested_in_order_and_orphans_set_aside(spark, tmp_path):
     load_sessions(spark, data_dir, out)
     load_sessions(spark, data_dir, out)
 
-    stored = Table(spark, f"{out}/sessions").read()
+    stored = Table(spark, f"{out}/web_sessions").read()
     assert stored.schema == SESSION
     first, second = stored.orderBy("visitid").toArrow().to_pylist()
     assert first["hits"] == [hit(None), hit("6", [product("z"), product("a")])]
@@ -43,6 +59,11 @@ def test_logs_are_nested_in_order_and_orphans_set_aside(spark, tmp_path):
     assert_same_rows(orphans, [("no hit",), ("no visit",)])
 
 
+def test_loaded_sessions_are_the_input_of_other_jobs(spark, messy_shop, tmp_path):
+    load_sessions(spark, messy_shop, str(tmp_path))
+    assert_matches_definition(scan_sessions(spark, str(tmp_path)), "load_sessions", messy_shop)
+
+
 def line(visitor="v", visit=1, date="20170101", **fields):
     return json.dumps({"fullvisitorid": visitor, "visitid": visit, "date": date, **fields})
 
@@ -92,18 +113,18 @@ def test_exported_sessions_come_back_unchanged(spark, tmp_path):
     ]
     data_dir = write(tmp_path / "in", session_exports=exports(map(json.dumps, sessions)))
     report = load_session_exports(spark, data_dir, str(tmp_path / "out")).orderBy("line_id")
-    stored = Table(spark, str(tmp_path / "out/sessions")).read().orderBy("line_id").drop("line_id")
+    stored = read_sessions(spark, str(tmp_path / "out")).orderBy("visitid")
     assert stored.toArrow().to_pylist() == sessions
 
     for row, visit in zip(report.collect(), sessions, strict=True):
         hits = visit["hits"] or []
         entries = [entry for h in hits if h for entry in h["product"] or [] if entry]
-        amounts = [e["localproductrevenue"] for e in entries if e["localproductrevenue"] is not None]
+        amounts = [m for entry in entries if (m := entry["localproductrevenue"]) is not None]
         assert (row.n_hits, row.revenue_micros) == (len(hits), sum(amounts) if amounts else None)
         assert row.country == (visit["geonetwork"] or {}).get("country")
 
 
-@pytest.mark.parametrize("failing_table", ["sessions", "refused_lines"])
+@pytest.mark.parametrize("failing_table", ["web_sessions", "refused_lines"])
 def test_a_stopped_export_load_resumes_and_takes_new_lines(spark, tmp_path, failing_table):
     data_dir = write(tmp_path / "in", session_exports=exports([line("a"), line("a"), "junk"]))
     out = str(tmp_path / "out")
@@ -118,24 +139,27 @@ def test_a_stopped_export_load_resumes_and_takes_new_lines(spark, tmp_path, fail
 def test_merging_does_not_depend_on_how_updates_are_cut_or_ordered(spark, tmp_path):
     tables = messy_tables()
     delivered = random.Random(1).sample(tables["session_updates"], len(tables["session_updates"]))
-    data_dir, out = write(tmp_path / "in", web_sessions=tables["web_sessions"]), str(tmp_path / "out")
+    data_dir = write(tmp_path / "in", web_sessions=tables["web_sessions"])
+    out = str(tmp_path / "out")
     for part, batch_days in [(delivered[::2], 1), (delivered[1::2], 10_000)]:
         write(data_dir, session_updates=part)
         totals = merge_session_updates(spark, data_dir, out, batch_days)
         assert_matches_definition(totals, "merge_session_updates", data_dir)
 
-    keyless = "SELECT DISTINCT update_id FROM session_updates WHERE fullvisitorid || visitid IS NULL"
+    keyless = {(u["update_id"],) for u in delivered if None in (u["fullvisitorid"], u["visitid"])}
     quarantined = Table(spark, f"{out}/keyless_updates").read().select("update_id")
-    assert_same_rows(quarantined, database(data_dir).sql(keyless).fetchall())
+    assert_same_rows(quarantined, keyless)
+    merged = defined("updated_sessions", data_dir).select(SESSION.names)
+    assert_same_rows(read_sessions(spark, out), merged)
 
 
 def test_a_stopped_merge_applies_each_batch_once(spark, messy_shop, tmp_path):
-    with stop_before("sessions", write_number=3):
+    with stop_before("web_sessions", write_number=3):
         merge_session_updates(spark, messy_shop, str(tmp_path), batch_days=1)
     for _ in range(2):
         totals = merge_session_updates(spark, messy_shop, str(tmp_path), batch_days=1)
         assert_matches_definition(totals, "merge_session_updates", messy_shop)
-        assert len(Table(spark, f"{tmp_path}/sessions").current()) == 1 + 4
+        assert len(Table(spark, f"{tmp_path}/web_sessions").current()) == 1 + 4
 
 
 def test_labels_rise_and_fall_with_updates_and_a_rerun_changes_nothing(spark, tmp_path):

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from comeback.plans.exploration.reports import top_products
 from comeback.plans.ingestion.loads import validate_sessions
-from comeback.sources.inputs import input_path, read_sessions
+from comeback.sources.inputs import input_path
 from comeback.sources.schemas import SESSION, SchemaError
+from comeback.sources.sessions import read_sessions
 from comeback.sources.workspace import shared_folder
 from tests.support import assert_matches_definition
 

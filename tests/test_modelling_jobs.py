@@ -1,6 +1,7 @@
 """The modelling jobs keep every row, report true figures, and beat time on site on later visits."""
 
 import json
+import time
 
 import numpy as np
 import pytest
@@ -11,8 +12,9 @@ from comeback.models.store import ModelStore
 from comeback.models.training import train
 from comeback.operators.features import FEATURES, NUMERIC_FEATURES, SESSION_ID, visit_features
 from comeback.plans.datasets.feature_sets import encode_features
-from comeback.plans.modelling import evaluation, experiments, scoring, training
+from comeback.plans.modelling import evaluation, experiments, scoring, training, tuning
 from comeback.plans.modelling.catalog import Study
+from comeback.session import until
 from comeback.sources.tables import Table
 from comeback.streaming.live_scores import stream_score_first_visits
 from tests.shops import messy_tables, return_purchase, session, write
@@ -70,7 +72,8 @@ def test_the_listed_weights_are_the_rich_model(spark, medium_shop, splits):
     assert auc == pytest.approx(pairwise_auc(chances(splits["eval"]), splits["eval"][LABEL]))
     assert auc > time_alone(splits["eval"])
 
-    gains = {row.feature_set: row for row in experiments.feature_group_gains(spark, medium_shop).collect()}
+    fits = experiments.feature_group_gains(spark, medium_shop).collect()
+    gains = {row.feature_set: row for row in fits}
     loss = mean_log_loss(chances(splits["train"]), splits["train"][LABEL])
     assert gains["all"].train_log_loss == pytest.approx(loss, abs=1e-6)
     assert gains["base"].auc_gain == 0 < gains["all"].auc_gain
@@ -96,7 +99,9 @@ def test_the_forest_is_described_truly_and_ranks_well(spark, medium_shop, splits
 
 
 def test_shuffling_ruins_the_telling_feature_and_spares_a_constant_one(spark):
-    rows = spark.range(12_000).selectExpr("id AS telling", "'x' AS constant", "INT(id >= 9000) AS y")
+    rows = spark.range(12_000).selectExpr(
+        "id AS telling", "'x' AS constant", "INT(id >= 9000) AS y"
+    )
     model = train(rows, "logistic_reg", "y", l2_reg=0.1)
     losses = {r.feature: r for r in shuffle_losses(model, rows, ["telling", "constant"]).collect()}
     assert losses["telling"].shuffled_auc == pytest.approx(0.5, abs=0.03)
@@ -208,7 +213,8 @@ def test_the_backtest_trains_only_on_what_was_known(spark, tmp_path):
         return_purchase("march_buyer", date="20171224"),
     ]
     data_dir = write(tmp_path, web_sessions=sessions)
-    assert tuples(experiments.rolling_backtest(spark, data_dir, months=["201702", "201703", "201704"])) == [
+    result = experiments.rolling_backtest(spark, data_dir, months=["201702", "201703", "201704"])
+    assert tuples(result) == [
         ("201702", 8, 0, 0, 0, None),
         ("201703", 8, 1, 2, 1, 1.0),
         ("201704", 10, 2, 0, 0, None),
@@ -231,8 +237,8 @@ def by_merit(result):
 
 
 def test_tuning_stores_the_best_candidate(spark, medium_shop, splits, tmp_path):
-    board = by_merit(experiments.tune_model(spark, medium_shop, str(tmp_path)))
-    assert set(board.candidate) == set(experiments.CANDIDATES)
+    board = by_merit(tuning.tune_model(spark, medium_shop, str(tmp_path)))
+    assert set(board.candidate) == set(tuning.CANDIDATES)
     assert board.roc_auc[0] > time_alone(splits["eval"])
     assert_winner_is_stored(spark, medium_shop, board, "tuned")
     stored = Table(spark, f"{tmp_path}/leaderboard").read().where("candidate = 'trees_6'").first()
@@ -240,7 +246,7 @@ def test_tuning_stores_the_best_candidate(spark, medium_shop, splits, tmp_path):
 
 
 def test_the_search_tries_every_type_and_stores_the_best(spark, medium_shop, splits):
-    board = by_merit(experiments.automatic_model_search(spark, medium_shop))
+    board = by_merit(tuning.automatic_model_search(spark, medium_shop))
     types = {json.loads(options)["model_type"] for options in board.options}
     assert types == {"logistic_reg", "boosted_tree_classifier", "neural_net", "ensemble"}
     assert board.roc_auc[0] > time_alone(splits["eval"])
@@ -248,6 +254,14 @@ def test_the_search_tries_every_type_and_stores_the_best(spark, medium_shop, spl
 
 
 def test_a_search_without_time_only_compares_treatments(spark, messy_shop):
-    board = by_merit(experiments.automatic_model_search(spark, messy_shop, budget_seconds=0))
-    assert len(board) == len(experiments.TREATMENTS)
+    board = by_merit(tuning.automatic_model_search(spark, messy_shop, budget_seconds=0))
+    assert len(board) == len(tuning.TREATMENTS)
     assert_winner_is_stored(spark, messy_shop, board, "searched")
+
+
+def test_work_that_outlasts_its_deadline_is_cancelled(spark):
+    endless = spark.range(10**15).selectExpr("max(xxhash64(id))")
+    assert until(spark, time.monotonic() + 1, endless.toArrow) is None
+    assert until(spark, time.monotonic() + 600, spark.range(3).count) == 3
+    with pytest.raises(Exception, match="on time"):
+        until(spark, time.monotonic() + 600, spark.sql("SELECT raise_error('on time')").collect)

@@ -68,7 +68,11 @@ def test_logistic_regression_reaches_the_optimum(rows, l2_reg):
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize(
     ("module", "limit"),
-    [(logistic, "MAX_NEWTON_TERMS"), (blocks, "MAX_FETCHED_VALUES"), (joins, "MAX_BROADCAST_BYTES")],
+    [
+        (logistic, "MAX_NEWTON_TERMS"),
+        (blocks, "MAX_FETCHED_VALUES"),
+        (joins, "MAX_BROADCAST_BYTES"),
+    ],
 )
 def test_logistic_regression_is_the_same_beyond_each_size_limit(rows, monkeypatch, module, limit):
     monkeypatch.setattr(module, limit, 0)
@@ -178,7 +182,7 @@ def test_non_linear_models_find_an_interaction_in_held_out_rows(spark, models, n
 
 
 @pytest.mark.parametrize("name", ["linear", "forest", "network", "ensemble"])
-def test_a_stored_model_predicts_the_same_for_odd_rows_without_a_label(spark, models, tmp_path, name):
+def test_a_stored_model_predicts_the_same_for_odd_unlabelled_rows(spark, models, tmp_path, name):
     unlabelled = local_frame(spark, visits(3, 20) + ODD_ROWS, COLUMNS).drop("buys")
     ModelStore(spark, str(tmp_path / "new")).save("shop.returns", models[name])
     loaded = ModelStore(spark, str(tmp_path / "new")).load("shop.returns")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from comeback.functions.metrics import model_quality, percent_of
 from comeback.jobs import JOBS
-from comeback.operators import calibration, roc
+from comeback.operators import calibration, roc, uncertainty
 from comeback.operators.ordering import with_rank, with_running_totals
 from comeback.session import local_frame
 from comeback.sources.tables import Table
@@ -23,7 +23,11 @@ SCORED = "model STRING, score DOUBLE, label BIGINT"
 SCORES = st.sampled_from([0.0, 1e-300, 0.5, 1.0]) | st.floats(0, 1)
 SCORED_ROWS = st.lists(st.tuples(st.sampled_from("abc"), SCORES, st.integers(0, 1)), max_size=80)
 FEW_EXAMPLES = settings(
-    max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=HealthCheck
+    max_examples=8,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=[HealthCheck.function_scoped_fixture],
 )
 
 
@@ -89,12 +93,12 @@ def test_isotonic_fit_matches_its_definition(spark, monkeypatch, slices_per_merg
     monkeypatch.setattr(calibration, "_SLICES_PER_MERGE", slices_per_merge)
     random = np.random.default_rng(5)
     scores = random.integers(0, 60, 500) / 59
-    chances = {"rising": scores, "falling": 1 - scores, "flat": 0.3, "never": 0, "hump": np.sin(3 * scores)}
+    chances = {"up": scores, "down": 1 - scores, "flat": 0.3, "none": 0, "hump": np.sin(3 * scores)}
     rows, expected = [("single", 0.5, 1)], [("single", 0.5, 1, 1, 1.0)]
     for model, chance in chances.items():
         labels = (random.random(len(scores)) < chance).astype(int)
         rows += [(model, score, label) for score, label in zip(scores, labels, strict=True)]
-        counts = {s: (int(sum(scores == s)), int(sum(labels[scores == s]))) for s in np.unique(scores)}
+        counts = {s: (int(sum(scores == s)), int(labels @ (scores == s))) for s in sorted(scores)}
         fitted = zip(counts.items(), isotonic_by_definition(counts.values()), strict=True)
         expected += [(model, score, *count, rate) for (score, count), rate in fitted]
     assert_same_rows(calibration.isotonic_fit(local_frame(spark, rows, SCORED)), expected)
@@ -119,7 +123,7 @@ def test_auc_interval_is_close_to_a_real_bootstrap(spark):
         for label, scores in zip((1, 0), classes, strict=True)
         for score in scores
     ]
-    intervals = roc.auc_interval(local_frame(spark, rows, SCORED), ["model"]).collect()
+    intervals = uncertainty.auc_interval(local_frame(spark, rows, SCORED), ["model"]).collect()
     assert {interval.model for interval in intervals} == samples.keys()
     for interval in intervals:
         positives, negatives = (np.asarray(scores, float) for scores in samples[interval.model])

@@ -11,7 +11,7 @@ from comeback.operators.features import session_feature_rows
 from comeback.operators.labels import with_label
 from comeback.operators.ordering import in_slices
 from comeback.operators.scores import with_outcome
-from comeback.sources.inputs import read_sessions
+from comeback.sources.sessions import read_sessions
 from tests.support import final_plan
 
 

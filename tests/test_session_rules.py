@@ -13,10 +13,11 @@ from tests.support import assert_same_rows, tuples
 @pytest.fixture(scope="module")
 def shop(tmp_path_factory):
     mugs, cap = product("mug", "home", 2, 25_000_000), product("cap", "wear", 1, 9_990_000)
+    carted, gift = product("mug", "home", 3), product("mug", "gift", 1, 1_005_000)
     sessions = [
-        session("A", 1, "20160801", hits=[hit("0", None), hit("3", [product("mug", "home", 3)]), "2"]),
+        session("A", 1, "20160801", hits=[hit("0", None), hit("3", [carted]), "2"]),
         return_purchase("A", 2, hits=[hit("6", [mugs, cap])]),
-        session("B", 1, "20170430", transactions=1, hits=[hit("6", [product("mug", "gift", 1, 1_005_000)])]),
+        session("B", 1, "20170430", transactions=1, hits=[hit("6", [gift])]),
         session("C", 1, "20170501", bounces=1, hits=[hit("0", [product("pen", "office")])]),
         return_purchase("C", 2, transactions=0),
         session("D", 1, "20170630", hits=[]),
