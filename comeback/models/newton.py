@@ -23,6 +23,8 @@ _RIDGE = 1e-11
 _EXACT = 1e-12
 # A level with only one class has no finite optimum. Its weight is left once this little remains.
 _NEGLIGIBLE = 1e-7
+# Regressions share a pass only as far as their matrices hold at most this many values together.
+_VALUES_PER_PASS = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -45,12 +47,12 @@ class Fit:
 class _Descent:
     """One regression's way to its optimum, with halving of any step that goes too far."""
 
-    def __init__(self, problem: Problem, start: np.ndarray):
+    def __init__(self, problem: Problem, start: np.ndarray, max_passes: int):
         self.problem = problem
         self.fit = Fit(start)
         self.step = np.zeros_like(start)
         self.remaining = np.inf
-        self.finished = False
+        self.passes_left = max_passes
 
     @property
     def trial(self) -> np.ndarray:
@@ -58,6 +60,7 @@ class _Descent:
 
     def advance(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
         """Take in the mean loss and its derivatives at `trial`, and choose the next trial."""
+        self.passes_left -= 1
         weights = self.trial
         penalty = np.full_like(weights, self.problem.l2_reg)
         penalty[0] = 0
@@ -72,7 +75,7 @@ class _Descent:
         self.fit, self.remaining = Fit(weights, objective), remaining
         self.step = direction / max(np.abs(direction).max() / _MAX_STEP, 1)
         if remaining < _EXACT or creeping:
-            self.fit, self.finished = Fit(self.trial, objective - remaining), True
+            self.fit, self.passes_left = Fit(self.trial, objective - remaining), 0
 
 
 def _direction(gradient: np.ndarray, curvature: np.ndarray, penalty: np.ndarray) -> np.ndarray:
@@ -94,12 +97,10 @@ def minimize(
     cells: Blocks, n_rows: int, problems: Sequence[Problem], start: np.ndarray, max_passes: int
 ) -> list[Fit]:
     """Fit all problems on cells with `dense`, `terms`, `n_rows` and `n_positive`."""
-    descents = [_Descent(problem, start) for problem in problems]
+    descents = [_Descent(problem, start, max_passes) for problem in problems]
     size = len(start)
-    for _ in range(max_passes):
-        running = [descent for descent in descents if not descent.finished]
-        if not running:
-            break
+    at_once = max(_VALUES_PER_PASS // size**2, 1)
+    while running := [descent for descent in descents if descent.passes_left][:at_once]:
         trials = [(descent.problem, descent.trial) for descent in running]
         sums = cells.sum(partial(_all_derivatives, trials), (len(running), size + 2, size))
         for descent, mean in zip(running, sums / n_rows, strict=True):

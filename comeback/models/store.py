@@ -13,6 +13,9 @@ from comeback.models.training import FAMILIES
 from comeback.sources import files
 from comeback.sources.tables import UNTAGGED, VersionedFolder
 
+# Raised whenever stored models of an earlier release can no longer be read.
+FORMAT = 1
+
 Model = TypeVar("Model", bound=Classifier | Encoding)
 
 _MODEL_CLASSES = {
@@ -37,7 +40,7 @@ class ModelStore:
     def save(self, name: str, model: Model, tag: str = UNTAGGED) -> Model:
         """Replace the model of this name in one step, and return it as stored."""
         with self.folder(name).new_version(tag=tag) as path:
-            document = {"model_type": model.model_type, "model": model.save(path)}
+            document = {"format": FORMAT, "type": model.model_type, "model": model.save(path)}
             files.write_text(self.spark, f"{path}/model.json", json.dumps(document))
         return self._read(path)
 
@@ -50,4 +53,6 @@ class ModelStore:
 
     def _read(self, path: str) -> Classifier | Encoding:
         document = json.loads(files.read_text(self.spark, f"{path}/model.json"))
-        return _MODEL_CLASSES[document["model_type"]].load(self.spark, path, document["model"])
+        if document.get("format") != FORMAT:
+            raise ValueError(f"The model in {path} is not in format {FORMAT}; train it again")
+        return _MODEL_CLASSES[document["type"]].load(self.spark, path, document["model"])

@@ -10,10 +10,13 @@ from collections.abc import Sequence
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from comeback.functions import exprs
 from comeback.functions.metrics import double, wide
+from comeback.operators.joins import lookup
 from comeback.operators.roc import BOTH_CLASSES, counts_from_top
+from comeback.sources.workspace import checkpoint
 
 _VARIANCE = """(
     (n - 1) * (x2 - mean * mean) + (m - 1) * (y2 - mean * mean) + mean * (1 - mean) - tied / 4
@@ -49,18 +52,49 @@ def auc_interval(
     )
 
 
+def gain_interval(scored: DataFrame, row_key: Sequence[str], confidence: float = 0.95) -> DataFrame:
+    """Each `model`'s gain in ROC AUC over the one before it by name, with a central interval.
+
+    All models must have scored the same rows. They tend to err on the same ones, so the gain is
+    known better than either AUC; its variance follows DeLong et al. (1988).
+    """
+    scored = checkpoint(scored)
+    by_model = f"OVER (PARTITION BY {', '.join(row_key)} ORDER BY model)"
+    per_class = (
+        lookup(scored, _lost_shares(scored, ["model"]), ["model", "score"])
+        .withColumn("lost", F.expr("IF(label = 1, x, y)"))
+        .withColumn("baseline", F.expr(f"lag(model) {by_model}"))
+        .withColumn("gain", F.expr(f"lag(lost) {by_model} - lost"))
+        .where("gain IS NOT NULL")
+        .groupBy("model", "baseline", "label")
+        .agg(*exprs("count(*) AS size", "avg(gain) AS gain", "var_samp(gain) AS variance"))
+    )
+    # A class of one row has no variance, which leaves the interval open.
+    error = "IF(count(variance) = 2, sqrt(sum(variance / size)), NULL) AS standard_error"
+    reach = f"{double(NormalDist().inv_cdf((1 + confidence) / 2))} * standard_error"
+    return (
+        per_class.groupBy("model", "baseline")
+        .agg(*exprs("sum(size) AS n_rows", "avg(gain) AS auc_gain", error))
+        .selectExpr("*", f"auc_gain - {reach} AS gain_low", f"auc_gain + {reach} AS gain_high")
+    )
+
+
+def _lost_shares(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per score, the lost share `x` of one of the `m` positives and `y` of the `n` negatives."""
+    counts = counts_from_top(scored, groups).where(BOTH_CLASSES)
+    return counts.selectExpr(
+        "*",
+        "total_positives AS m",
+        "total_negatives AS n",
+        "2 * running_negatives - negatives AS half_losses",
+        "(running_negatives - negatives / 2) / total_negatives AS x",
+        "(total_positives - running_positives + positives / 2) / total_positives AS y",
+    )
+
+
 def _moments_of_lost_pairs(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Moments of `x` and `y`, the lost shares of the `m` positive and the `n` negative rows."""
-    shares = counts_from_top(scored, groups).where(BOTH_CLASSES)
     return (
-        shares.selectExpr(
-            "*",
-            "total_positives AS m",
-            "total_negatives AS n",
-            "2 * running_negatives - negatives AS half_losses",
-            "(running_negatives - negatives / 2) / total_negatives AS x",
-            "(total_positives - running_positives + positives / 2) / total_positives AS y",
-        )
+        _lost_shares(scored, groups)
         .groupBy(*groups, "m", "n")
         .agg(
             *exprs(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from comeback.functions.visits import LABEL
 from comeback.models.classifier import Classifier
 from comeback.models.encoding import Inputs, TrainingSet
-from comeback.models.store import ModelStore
+from comeback.models.store import FORMAT, ModelStore
 from comeback.models.training import Recipe
 from comeback.operators.features import (
     DEFAULT_PERIODS,
@@ -26,7 +26,7 @@ from comeback.sources.workspace import shared_folder, stage
 class NamedModel(NamedTuple):
     """How a model's rows follow from sessions, periods and splits, and how it is fitted."""
 
-    feature_rows: Callable[[DataFrame, Periods, Sequence[str]], DataFrame]
+    feature_rows: Callable[..., DataFrame]
     recipe: Recipe
 
 
@@ -77,7 +77,7 @@ class Study:
         self.periods = periods
         origin = sessions_fingerprint(spark, data_dir)
         recipes = [named.recipe.describe() for named in MODELS.values()]
-        self.identity = files.digest(origin, periods, recipes)
+        self.identity = files.digest(origin, periods, recipes, FORMAT)
         default_dir = f"{shared_folder(spark)}/comeback/models/{self.identity}"
         self.store = ModelStore(spark, model_dir or default_dir)
 

@@ -53,6 +53,7 @@ def regularization_path(
         fits.join(scores.groupBy("model").agg(loss), "model", "left")
         .join(roc_auc(scores, ["model"]), "model", "left")
         .selectExpr("BIGINT(model) AS step", "l2_reg", "objective", "eval_log_loss", "roc_auc")
+        .orderBy("step")
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from comeback.functions import exprs
 from comeback.functions.dates import SECONDS_PER_DAY, floor_div, format_day
 from comeback.functions.metrics import DECISION_THRESHOLD
+from comeback.functions.visits import VISIT_KEY
 from comeback.operators import calibration, estimates, roc, scores, uncertainty
 from comeback.operators.features import DEFAULT_PERIODS
 from comeback.plans.scores.reading import BY_MODEL, read_outcomes
@@ -40,10 +41,16 @@ def auc_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the models by ROC AUC on just the visits that all of them scored."""
-    common = scores.scored_by_all(checkpoint(read_outcomes(spark, data_dir)))
+    common = scores.scored_by_all(read_outcomes(spark, data_dir))
     return roc.with_auc_gain(roc.graded_auc(common, BY_MODEL), order="model")
 
 
+def auc_gain_interval(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
+    """Put an interval around each model's gain over the one before it, on the same visits."""
+    common = scores.scored_by_all(read_outcomes(spark, data_dir))
+    return uncertainty.gain_interval(common, VISIT_KEY, confidence)
+
+
 def compare_predictions(
     spark: SparkSession, data_dir: str, model_a: str = "scorer_2", model_b: str = "scorer_3"
 ) -> DataFrame:

@@ -1,27 +1,26 @@
 """The whole study, from sessions to predictions, as one job that can be resumed."""
 
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.models.classifier import Classifier
 from comeback.models.evaluation import evaluate
 from comeback.operators.conversion import overall_conversion
-from comeback.operators.features import (
-    DEFAULT_PERIODS,
-    Periods,
-    basic_feature_rows,
-    session_feature_rows,
-)
+from comeback.operators.features import DEFAULT_PERIODS, Periods
 from comeback.operators.labels import label_counts, visitor_labels
 from comeback.operators.products import best_sellers
 from comeback.operators.roc import with_auc_gain
 from comeback.plans.modelling.catalog import MAIN_MODELS, MODELS, Study, training_set
-from comeback.session import concurrently
+from comeback.session import concurrently, local_frame
 from comeback.sources.tables import Table
 from comeback.sources.workspace import output_folder
 
+_SUMMARY = """
+    place INT, model STRING, n_train BIGINT, n_eval BIGINT, n_scored BIGINT, roc_auc DOUBLE,
+    model_quality STRING"""
+
 
 def run_propensity_workflow(
     spark: SparkSession,
@@ -37,11 +36,17 @@ def run_propensity_workflow(
     """
     folder = output_folder(spark, "run_propensity_workflow", output_dir)
     run = _Run(Study(spark, data_dir, f"{folder}/models", periods), folder)
-    basic, rich, _ = concurrently(spark, [run.basic_model, run.rich_models, run.explore])
-    names = ", ".join(f"'{name}'" for name in MAIN_MODELS)
-    order = f"array_position(array({names}), model)"
-    compared = with_auc_gain(reduce(DataFrame.union, [basic, *rich]), order)
-    return compared.selectExpr("*", f"{order} AS place").orderBy("place").drop("place")
+    basic, rich, _ = concurrently(
+        spark,
+        [
+            partial(run.models, "basic_features", MAIN_MODELS[:1], predict=False),
+            partial(run.models, "session_features", MAIN_MODELS[1:], predict=True),
+            run.explore,
+        ],
+    )
+    summaries = [(place, *summary) for place, summary in enumerate(basic + rich)]
+    compared = with_auc_gain(local_frame(spark, summaries, _SUMMARY), order="place")
+    return compared.orderBy("place").drop("place")
 
 
 class _Run:
@@ -59,40 +64,30 @@ class _Run:
         labels = self._table("labels", partial(visitor_labels, sessions))
         self._table("return_buyer_counts", partial(label_counts, labels))
 
-    def basic_model(self) -> DataFrame:
-        rows = self._features("basic_features", basic_feature_rows)
-        return self._assess(MAIN_MODELS[0], rows, predicts=False)
-
-    def rich_models(self) -> list[DataFrame]:
-        rows = self._features("session_features", session_feature_rows)
-        stages = [partial(self._assess, name, rows, predicts=True) for name in MAIN_MODELS[1:]]
-        return concurrently(self.spark, stages)
-
-    def _features(self, name: str, build: Callable[[DataFrame, Periods], DataFrame]) -> DataFrame:
-        return self._table(name, partial(build, self.study.sessions, self.study.periods), ["split"])
-
-    def _assess(self, name: str, rows: DataFrame, predicts: bool) -> DataFrame:
-        """Train a model, score the new visitors if it predicts, and evaluate it."""
-        model = self._model(name, rows.where("split = 'train'"))
-        n_scored = 0
-        if predicts:
-            newcomers = rows.where("split = 'score'").drop("split")
-            n_scored = self._table(f"predictions/{name}", partial(model.predict, newcomers)).count()
-        held_out = rows.where("split = 'eval'")
-        return self._table(f"evaluations/{name}", partial(evaluate, model, held_out)).selectExpr(
-            f"'{name}' AS model",
-            f"{model.encoding.n_rows}L AS n_train",
-            "n_rows AS n_eval",
-            f"{n_scored}L AS n_scored",
-            "roc_auc",
-            "model_quality",
-        )
-
-    def _model(self, name: str, rows: DataFrame) -> Classifier:
+    def models(self, feature_table: str, names: Sequence[str], predict: bool) -> list[tuple]:
+        """Build the features that some models share, then train and summarize each of them."""
         store, tag = self.study.store, self.study.identity
-        if store.folder(name).latest_tag() == tag:
-            return store.load(name)
-        return store.save(name, MODELS[name].recipe.fit(training_set(rows)), tag)
+        build = partial(MODELS[names[0]].feature_rows, self.study.sessions, self.study.periods)
+        rows = self._table(feature_table, build, partition_by=["split"])
+        pending = [name for name in names if store.folder(name).latest_tag() != tag]
+        training = training_set(rows.where("split = 'train'")) if pending else None
+
+        def finish(name: str) -> tuple:
+            if name in pending:
+                store.save(name, MODELS[name].recipe.fit(training), tag)
+            return self._summary(name, store.load(name), rows, predict)
+
+        return concurrently(self.spark, [partial(finish, name) for name in names])
+
+    def _summary(self, name: str, model: Classifier, rows: DataFrame, predict: bool) -> tuple:
+        held_out, newcomers = rows.where("split = 'eval'"), rows.where("split = 'score'")
+        evaluation = self._table(f"evaluations/{name}", partial(evaluate, model, held_out))
+        n_eval, _, auc, quality = evaluation.first()
+        n_scored = 0
+        if predict:
+            predictions = partial(model.predict, newcomers.drop("split"))
+            n_scored = self._table(f"predictions/{name}", predictions).count()
+        return name, model.encoding.n_rows, n_eval, n_scored, auc, quality
 
     def _table(
         self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()

@@ -27,8 +27,9 @@ def stream_input(
     if files.is_file(spark, path):
         # A file stream wants a folder or a pattern, so a lone file is named by a pattern.
         pattern = pattern.removesuffix("parquet") + "{parquet}"
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(pattern)
+    # By default Spark would skip a file whose time stamp is a week behind the newest one's.
+    limits = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[table]).options(**limits).parquet(pattern)
 
 
 def read_checked(spark: SparkSession, path: str, declared: StructType) -> DataFrame:

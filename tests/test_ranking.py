@@ -9,13 +9,20 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from comeback.functions.metrics import model_quality, percent_of
+from comeback.functions.visits import VISIT_KEY
 from comeback.jobs import JOBS
 from comeback.operators import calibration, roc, uncertainty
 from comeback.operators.ordering import with_rank, with_running_totals
 from comeback.session import local_frame
 from comeback.sources.tables import Table
 from tests.shops import START, moment, return_purchase, session, write
-from tests.support import assert_matches_definition, assert_same_rows, pairwise_auc, tuples
+from tests.support import (
+    assert_matches_definition,
+    assert_same_rows,
+    defined,
+    pairwise_auc,
+    tuples,
+)
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -171,3 +178,21 @@ def test_calibration_is_learned_from_earlier_scores_only(spark, tmp_path):
     )
     result = JOBS["backtest_calibration"](spark, data_dir, f"{moment(START):%Y%m%d}")
     assert_same_rows(result, [("bold", 1, 0.0, 0.75, 0.25, 0.75**2, 0.25**2)])
+
+
+def test_the_paired_interval_follows_from_all_pairs(spark, messy_shop):
+    outcomes = defined("score_outcomes", messy_shop).to_pandas()
+    common = outcomes.pivot(index=["label", *VISIT_KEY], columns="model", values="score").dropna()
+    intervals = JOBS["auc_gain_interval"](spark, messy_shop).orderBy("model").collect()
+    assert [row[:2] for row in intervals] == [("scorer_2", "scorer_1"), ("scorer_3", "scorer_2")]
+
+    def wins(model):
+        positives, negatives = (common.loc[label][model].to_numpy() for label in (1, 0))
+        return (np.sign(positives[:, np.newaxis] - negatives) + 1) / 2
+
+    for row in intervals:
+        gains = wins(row.model) - wins(row.baseline)
+        per_row = gains.mean(axis=0), gains.mean(axis=1)
+        error = np.sqrt(sum(values.var(ddof=1) / len(values) for values in per_row))
+        bounds = gains.mean() - 1.959964 * error, gains.mean() + 1.959964 * error
+        assert row[2:] == pytest.approx((len(common), gains.mean(), error, *bounds))

@@ -1,5 +1,6 @@
 """Streams give the batch result however their rows arrive, and survive being stopped."""
 
+import os
 import random
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pytest
 
 from comeback.jobs import JOBS
 from comeback.sources.tables import UpsertTable
-from tests.shops import messy_tables, write
+from tests.shops import START, messy_tables, write
 from tests.support import assert_matches_definition, stop_before
 
 # Each stream, with the tables that it reads and the one that it keeps.
@@ -55,3 +56,12 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, tmp_pat
         patch.setattr(UpsertTable, "upsert", upsert_and_die)
         JOBS[name](spark, data_dir, out, files_per_batch=1)
     assert_matches_definition(JOBS[name](spark, data_dir, out, files_per_batch=1), name, data_dir)
+
+
+def test_a_file_that_lands_with_an_old_time_stamp_is_read(spark, tmp_path):
+    name, out = "stream_return_buyer_labels", str(tmp_path / "out")
+    data_dir = land(tmp_path / "in", ["web_sessions"], 0, 2)
+    JOBS[name](spark, data_dir, out)
+    land(data_dir, ["web_sessions"], 1, 2)
+    os.utime(f"{data_dir}/web_sessions.parquet/part-1.parquet", (START, START))
+    assert_matches_definition(JOBS[name](spark, data_dir, out), name, data_dir)
