@@ -20,6 +20,8 @@ _BLOCK = StructType().add("block", BinaryType())
 _ENTRY = StructType().add("slot", LongType()).add("value", DoubleType())
 
 Batches = Iterable[pa.RecordBatch]
+# Slots, and the value in each.
+Sparse = tuple[np.ndarray, np.ndarray]
 
 
 class Blocks:
@@ -58,17 +60,27 @@ class Blocks:
     ) -> np.ndarray:
         """Sum the array of fixed shape that each block gives. Tasks send only non-zero entries."""
 
-        def task_sum(batches: Batches) -> Batches:
-            total = np.ravel(sum(map(summarize, _unpacked(batches)), 0.0))
-            slots = np.flatnonzero(total != 0)
-            yield pa.record_batch({"slot": slots, "value": total[slots]})
+        def non_zero(block: pa.Table) -> Iterator[Sparse]:
+            values = np.ravel(summarize(block))
+            slots = np.flatnonzero(values != 0)
+            yield slots, values[slots]
 
         size = prod(shape)
-        entries = self._packed.mapInArrow(task_sum, _ENTRY)
-        if self._n_tasks * size > MAX_FETCHED_VALUES:
-            entries = entries.groupBy("slot").sum("value")
-        slots, values = (column.to_numpy() for column in entries.toArrow().columns)
-        return np.bincount(slots, values, size).reshape(shape)
+        return np.bincount(*self.sum_sparse(non_zero, size), size).reshape(shape)
+
+    def sum_sparse(self, entries: Callable[[pa.Table], Iterable[Sparse]], max_slots: int) -> Sparse:
+        """Sum by slot the entries that the blocks give, which use at most so many slots in all."""
+
+        def task_sum(batches: Batches) -> Batches:
+            total = np.empty(0, np.int64), np.empty(0)
+            for block in _unpacked(batches):
+                total = _summed([total, *entries(block)])
+            yield pa.record_batch(list(total), ["slot", "value"])
+
+        sums = self._packed.mapInArrow(task_sum, _ENTRY)
+        if self._n_tasks * max_slots > MAX_FETCHED_VALUES:
+            sums = sums.groupBy("slot").sum("value")
+        return _summed([[column.to_numpy() for column in sums.toArrow().columns]])
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -77,6 +89,12 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ascontiguousarray(flat.reshape(len(lists), -1).T)
 
 
+def _summed(parts: Iterable[Sparse]) -> Sparse:
+    slots, values = (np.concatenate(column, axis=None) for column in zip(*parts, strict=True))
+    coded = pc.dictionary_encode(slots)
+    return coded.dictionary.to_numpy(), np.bincount(coded.indices.to_numpy(), values).astype(float)
+
+
 def _gathered(batches: Batches) -> Iterator[pa.Table]:
     held, n_rows = [], 0
     for batch in batches:

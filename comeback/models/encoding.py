@@ -4,13 +4,13 @@ The values of texts, called levels, stay in a table. Nothing bounds how many ref
 shop has, so the table is broadcast only when it was measured to be small.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, fields
 from itertools import accumulate
 from math import log, sqrt
 from typing import Any, ClassVar, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
@@ -25,6 +25,7 @@ from comeback.sources.workspace import checkpoint
 _PRIOR_BUYERS = 4
 # `monotonically_increasing_id` keeps the partition above this many bits, and the row below.
 _ROW_BITS = 33
+_PARTITION = f"INT(shiftright(serial, {_ROW_BITS}))"
 
 
 @dataclass(frozen=True)
@@ -98,10 +99,14 @@ class Encoding:
     means: list[float]
     spreads: list[float]
     levels: DataFrame
-    n_levels: int
+    level_counts: list[int]
     level_bytes: int
     baselines: list[int]
 
+    @property
+    def n_levels(self) -> int:
+        return sum(self.level_counts)
+
     @property
     def prior_log_odds(self) -> float:
         return log(self.n_positive / (self.n_rows - self.n_positive))
@@ -213,20 +218,16 @@ def _number_facts(cells: DataFrame, inputs: Inputs, label: str) -> dict[str, Any
 
 
 def _level_facts(cells: DataFrame, inputs: Inputs) -> dict[str, Any]:
-    """Count the levels and number them without gaps, from the sizes of their partitions."""
+    """Count the levels. Only a summary per text and partition is fetched."""
     keys = f"CAST(array({', '.join(inputs.key_columns)}) AS ARRAY<STRING>)"
     counted = checkpoint(
-        cells.selectExpr(f"explode({keys}) AS key", "n_rows", "n_positive")
-        .groupBy("key")
+        cells.selectExpr(f"posexplode({keys}) AS (text, key)", "n_rows", "n_positive")
+        .groupBy("key", "text")
         .agg(*exprs("sum(n_rows) AS n_rows", "sum(n_positive) AS n_positive"))
-        .selectExpr(
-            "*",
-            "CAST(substring_index(key, '=', 1) AS INT) AS text",
-            "monotonically_increasing_id() AS serial",
-        )
+        .withColumn("serial", F.monotonically_increasing_id())
     )
     parts = (
-        counted.groupBy("text", F.expr(f"shiftright(serial, {_ROW_BITS}) AS partition"))
+        counted.groupBy("text", F.expr(f"{_PARTITION} AS partition"))
         .agg(
             *exprs(
                 "count(*) AS size",
@@ -236,28 +237,27 @@ def _level_facts(cells: DataFrame, inputs: Inputs) -> dict[str, Any]:
         )
         .collect()
     )
-    sizes = [0] * (1 + max((part.partition for part in parts), default=0))
-    leaders = {}
-    for part in parts:
-        sizes[part.partition] += part.size
-        leaders[part.text] = max(part.leader, leaders.get(part.text, part.leader))
-    firsts = accumulate(sizes, initial=0)
-    shifts = [(partition << _ROW_BITS) - first for partition, first in enumerate(firsts)]
-    shift = f"array({', '.join(f'{s}L' for s in shifts)})[INT(shiftright(serial, {_ROW_BITS}))]"
+    gaps = _serial_gaps(parts)
     names = F.lit(list(inputs.texts)).cast("array<string>")
     levels = counted.withColumn("feature", F.get(names, "text")).selectExpr(
-        "key",
-        "text",
-        "feature",
+        "* EXCEPT (serial)",
         "get(split(key, '=', 2), 1) AS level",
-        "n_rows",
-        "n_positive",
-        f"serial - {shift} AS position",
+        f"serial - array({', '.join(f'{gap}L' for gap in gaps)})[{_PARTITION}] AS position",
     )
-    serials = [leaders[text].serial for text in sorted(leaders)]
+    by_text = [[part for part in parts if part.text == text] for text in range(len(inputs.texts))]
+    leaders = [max(part.leader for part in own).serial for own in by_text if own]
     return {
         "levels": levels,
-        "n_levels": sum(sizes),
+        "level_counts": [sum(part.size for part in own) for own in by_text],
         "level_bytes": sum(part.bytes for part in parts),
-        "baselines": [serial - shifts[serial >> _ROW_BITS] for serial in serials],
+        "baselines": [serial - gaps[serial >> _ROW_BITS] for serial in leaders],
     }
+
+
+def _serial_gaps(parts: Sequence[Row]) -> list[int]:
+    """For each partition, what to take off its serial numbers so that they follow on from 0."""
+    sizes = [0] * (1 + max((part.partition for part in parts), default=0))
+    for part in parts:
+        sizes[part.partition] += part.size
+    firsts = accumulate(sizes, initial=0)
+    return [(partition << _ROW_BITS) - first for partition, first in enumerate(firsts)]

@@ -2,12 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import combinations
 from typing import Any, ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +14,9 @@ from comeback.functions.metrics import double, sigmoid
 from comeback.models import newton
 from comeback.models.blocks import Blocks
 from comeback.models.classifier import Classifier
+from comeback.models.design import Problem
 from comeback.models.encoding import Encoding, TrainingSet
 
-# Newton's method holds a square matrix over the terms. Larger models are left to MLlib's L-BFGS.
-MAX_NEWTON_TERMS = 2_000
-
 
 @dataclass(frozen=True)
 class LogisticOptions:
@@ -30,7 +27,7 @@ class LogisticOptions:
     """
 
     l2_reg: float = 0.0
-    max_iterations: int = 500
+    max_iterations: int = 100
     features: tuple[str, ...] | None = None
 
     def __post_init__(self):
@@ -91,70 +88,53 @@ def fit_logistic_family(
     training.require_both_classes()
     encoding = training.encoding
     problems = [_problem(encoding, options) for options in variants]
-    max_iterations = max(options.max_iterations for options in variants)
     start = np.zeros(1 + len(encoding.means) + encoding.n_levels)
     start[0] = encoding.prior_log_odds
     design = _design(training)
-    if len(start) <= MAX_NEWTON_TERMS:
-        with Blocks.of(design) as cells:
-            fits = newton.minimize(cells, encoding.n_rows, problems, start, max_iterations)
-    else:
-        fits = [_lbfgs(design, problem, len(start), max_iterations) for problem in problems]
+    n_pairs = _most_pairs(encoding, design)
+    with Blocks.of(design) as cells:
+        fits = newton.minimize(cells, encoding.n_rows, n_pairs, problems, start)
     return [_model(encoding, *solved) for solved in zip(problems, fits, strict=True)]
 
 
-def _problem(encoding: Encoding, options: LogisticOptions) -> newton.Problem:
+def _problem(encoding: Encoding, options: LogisticOptions) -> Problem:
     numbers, texts = list(encoding.inputs.numbers), list(encoding.inputs.texts)
     chosen = set(options.features or numbers + texts)
     if unknown := chosen.difference(numbers, texts):
         raise ValueError(f"The training set has no features {sorted(unknown)}")
-    return newton.Problem(
+    return Problem(
         dense=[0, *(column for column, name in enumerate(numbers, 1) if name in chosen)],
         texts=[column for column, name in enumerate(texts) if name in chosen],
         l2_reg=options.l2_reg,
+        max_steps=options.max_iterations,
     )
 
 
+def _most_pairs(encoding: Encoding, design: DataFrame) -> int:
+    """A bound on the pairs of terms that meet in a cell. They are counted only if it is high."""
+    n_dense, counts = 1 + len(encoding.means), encoding.level_counts
+    text_pairs = list(combinations(range(len(counts)), 2))
+    level_pairs = sum(counts[a] * counts[b] for a, b in text_pairs)
+    if level_pairs > newton.MAX_FETCHED_PAIRS:
+        pairs = ", ".join(f"struct(terms[{a}], terms[{b}])" for a, b in text_pairs)
+        level_pairs = design.selectExpr(f"inline(array({pairs}))").distinct().count()
+    return n_dense * (n_dense + encoding.n_levels) + level_pairs
+
+
 def _design(training: TrainingSet) -> DataFrame:
     """The cells as `dense` values, led by a 1, and the `terms` that their levels set."""
     encoding = training.encoding
     dense = ["1D", *encoding.standardized_numbers()]
-    return encoding.with_level_values(training.cells, f"position + {len(dense)}").selectExpr(
+    located = encoding.with_level_values(training.cells, f"position + {len(dense)}")
+    return located.selectExpr(
         f"array({', '.join(dense)}) AS dense",
         f"CAST(array({', '.join(encoding.inputs.value_columns)}) AS ARRAY<BIGINT>) AS terms",
         "n_rows",
         "n_positive",
-    )
-
-
-def _lbfgs(design: DataFrame, problem: newton.Problem, size: int, iterations: int) -> newton.Fit:
-    """Solve a problem with MLlib. Each text gets a block of all terms and sets only its own."""
-    numbers = {f"number_{column}": f"dense[{column}]" for column in problem.dense[1:]}
-    texts = {f"text_{column}": f"terms[{column}]" for column in problem.texts}
-    rows = design.selectExpr(
-        *(f"{sql} AS {name}" for name, sql in (numbers | texts).items()),
-        "stack(2, 1D, n_positive, 0D, n_rows - n_positive) AS (label, weight)",
-    ).where("weight > 0")
-    for name in texts:
-        rows = rows.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": size}})
-        encoder = OneHotEncoder(inputCol=name, outputCol=f"{name}_block", dropLast=False)
-        rows = encoder.fit(rows).transform(rows)
-    blocks = [*numbers, *(f"{name}_block" for name in texts)]
-    solver = LogisticRegression(
-        weightCol="weight",
-        regParam=problem.l2_reg,
-        standardization=False,
-        maxIter=iterations,
-        tol=1e-8,
-    )
-    solved = solver.fit(VectorAssembler(inputCols=blocks, outputCol="features").transform(rows))
-    coefficients = solved.coefficients.toArray()
-    weights = coefficients[len(numbers) :].reshape(len(texts), size).sum(axis=0)
-    weights[problem.dense] = [solved.intercept, *coefficients[: len(numbers)]]
-    return newton.Fit(weights, solved.summary.objectiveHistory[-1])
+    ).sortWithinPartitions(F.xxhash64("terms"))
 
 
-def _model(encoding: Encoding, problem: newton.Problem, fit: newton.Fit) -> LogisticModel:
+def _model(encoding: Encoding, problem: Problem, fit: newton.Fit) -> LogisticModel:
     """Undo the scaling of the numbers, and attach the levels' weights to their table."""
     spreads = np.array(encoding.spreads)
     scaled, level_weights = np.split(fit.weights[1:], [len(spreads)])

@@ -1,144 +1,180 @@
 """Newton's method for logistic regressions that share their training cells.
 
-Rare text values make the problem so badly conditioned that L-BFGS needs hundreds of passes over
-the data. Newton needs about ten, and one pass serves all the regressions that are fitted together.
+Rare text values make the problem so badly conditioned that MLlib's L-BFGS needs hundreds of passes
+over the data. Newton needs about ten, and one pass serves all regressions that are fitted together.
 
-A weight vector holds the dense terms (the intercept, then the numbers) and then one per level.
+Each step is solved by conjugate gradients. Their products with the curvature are taken locally if
+the pairs of terms that meet are few enough to fetch, and otherwise each by a pass of its own.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from comeback.models.blocks import Blocks, as_matrix
+from comeback.models.blocks import Blocks, Sparse
+from comeback.models.design import Design, Problem
+
+MAX_FETCHED_PAIRS = 20_000_000
 
 # No weight moves further than this in one step, which keeps rare levels from overshooting.
 _MAX_STEP = 5.0
 # Makes the curvature invertible although the levels of each text add up to the intercept.
-_RIDGE = 1e-11
+_RIDGE = 1e-9
 _EXACT = 1e-12
 # A level with only one class has no finite optimum. Its weight is left once this little remains.
 _NEGLIGIBLE = 1e-7
-# Regressions share a pass only as far as their matrices hold at most this many values together.
-_VALUES_PER_PASS = 8_000_000
-
+_MAX_PRODUCTS = 300
+_LOCAL_TOLERANCE, _DISTRIBUTED_TOLERANCE = 1e-6, 3e-2
 
-@dataclass(frozen=True)
-class Problem:
-    """One regression: the dense columns and the texts that it uses, and its L2 penalty."""
+# A pass returns one matrix per regression. These are its first rows; pairs of terms follow.
+_LOSS, _GRADIENT, _DIAGONAL, _PAIRS = range(4)
 
-    dense: list[int]
-    texts: list[int]
-    l2_reg: float
 
-
-@dataclass
-class Fit:
+class Fit(NamedTuple):
     """The weights of one regression, and the penalized mean log loss that they reach."""
 
     weights: np.ndarray
-    objective: float = np.inf
+    objective: float
+
+
+class _Expansion(NamedTuple):
+    """The mean loss near some weights. `cross` multiplies by the curvature off its diagonal."""
+
+    loss: float
+    gradient: np.ndarray
+    diagonal: np.ndarray
+    cross: Callable[[np.ndarray], np.ndarray]
+    tolerance: float
 
 
 class _Descent:
     """One regression's way to its optimum, with halving of any step that goes too far."""
 
-    def __init__(self, problem: Problem, start: np.ndarray, max_passes: int):
+    def __init__(self, problem: Problem, start: np.ndarray):
         self.problem = problem
-        self.fit = Fit(start)
+        self.fit = Fit(start, np.inf)
         self.step = np.zeros_like(start)
         self.remaining = np.inf
-        self.passes_left = max_passes
+        self.steps_left = problem.max_steps
 
     @property
     def trial(self) -> np.ndarray:
         return self.fit.weights + self.step
 
-    def advance(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
-        """Take in the mean loss and its derivatives at `trial`, and choose the next trial."""
-        self.passes_left -= 1
+    def advance(self, near: _Expansion) -> None:
+        """Take in the loss near `trial`, and choose the next trial."""
+        self.steps_left -= 1
         weights = self.trial
-        penalty = np.full_like(weights, self.problem.l2_reg)
-        penalty[0] = 0
-        objective = loss + penalty @ weights**2 / 2
+        penalty = np.append(0, np.full(len(weights) - 1, self.problem.l2_reg))
+        objective = near.loss + penalty @ weights**2 / 2
         if objective > self.fit.objective + _EXACT:
             self.step /= 2
             return
-        gradient = gradient + penalty * weights
-        direction = _direction(gradient, curvature, penalty)
+        gradient = near.gradient + penalty * weights
+        # A term that would leap on its own gets more curvature, lest it shorten everyone's step.
+        diagonal = np.maximum(near.diagonal + penalty, 2 * np.abs(gradient) / _MAX_STEP)
+        direction = _solve(diagonal * (1 + _RIDGE), near.cross, -gradient, near.tolerance)
+
         remaining = -gradient @ direction / 2
         creeping = self.remaining / 10 < remaining < _NEGLIGIBLE
         self.fit, self.remaining = Fit(weights, objective), remaining
         self.step = direction / max(np.abs(direction).max() / _MAX_STEP, 1)
         if remaining < _EXACT or creeping:
-            self.fit, self.passes_left = Fit(self.trial, objective - remaining), 0
-
-
-def _direction(gradient: np.ndarray, curvature: np.ndarray, penalty: np.ndarray) -> np.ndarray:
-    """The Newton step over the terms in use.
-
-    A term that would leap on its own gets more curvature, so that it does not shorten the step
-    of all others.
-    """
-    used = np.flatnonzero(curvature.diagonal())
-    diagonal = np.maximum(curvature.diagonal() + penalty, 2 * np.abs(gradient) / _MAX_STEP)
-    system = curvature[np.ix_(used, used)]
-    np.fill_diagonal(system, diagonal[used] + _RIDGE)
-    direction = np.zeros_like(gradient)
-    direction[used] = -np.linalg.solve(system, gradient[used])
-    return direction
+            self.fit, self.steps_left = Fit(self.trial, objective - remaining), 0
 
 
 def minimize(
-    cells: Blocks, n_rows: int, problems: Sequence[Problem], start: np.ndarray, max_passes: int
+    cells: Blocks, n_rows: int, n_pairs: int, problems: Sequence[Problem], start: np.ndarray
 ) -> list[Fit]:
-    """Fit all problems on cells with `dense`, `terms`, `n_rows` and `n_positive`."""
-    descents = [_Descent(problem, start, max_passes) for problem in problems]
-    size = len(start)
-    at_once = max(_VALUES_PER_PASS // size**2, 1)
-    while running := [descent for descent in descents if descent.passes_left][:at_once]:
+    """Fit the problems on cells of `n_rows` rows, where at most `n_pairs` pairs of terms meet."""
+    descents = [_Descent(problem, start) for problem in problems]
+    at_once = MAX_FETCHED_PAIRS // max(n_pairs, 1)
+    while running := [descent for descent in descents if descent.steps_left][: at_once or 1]:
         trials = [(descent.problem, descent.trial) for descent in running]
-        sums = cells.sum(partial(_all_derivatives, trials), (len(running), size + 2, size))
-        for descent, mean in zip(running, sums / n_rows, strict=True):
-            descent.advance(mean[0, 0], mean[1], mean[2:] + mean[2:].T)
+        expansions = _expand(cells, n_rows, trials, n_pairs if at_once else None)
+        for descent, near in zip(running, expansions, strict=True):
+            descent.advance(near)
     return [descent.fit for descent in descents]
 
 
-def _all_derivatives(trials: list[tuple[Problem, np.ndarray]], block: pa.Table) -> np.ndarray:
-    cells = {name: as_matrix(block[name]) for name in ("dense", "terms")}
-    cells |= {name: block[name].to_numpy() for name in ("n_rows", "n_positive")}
-    return np.stack([_derivatives(problem, weights, **cells) for problem, weights in trials])
+def _expand(
+    cells: Blocks, n_rows: int, trials: Sequence[tuple[Problem, np.ndarray]], n_pairs: int | None
+) -> Iterator[_Expansion]:
+    """The loss near each trial, from one pass. Without `n_pairs`, no pair of terms is fetched."""
+    size = len(trials[0][1])
+    shape = len(trials), _PAIRS + size, size
+
+    def entries(block: pa.Table) -> Iterator[Sparse]:
+        for index, trial in enumerate(trials):
+            design = Design(block, *trial)
+            parts = [
+                (_LOSS, 0, design.loss),
+                (_GRADIENT, *design.per_term(design.residual)),
+                (_DIAGONAL, *design.per_term(design.variance, power=2)),
+            ]
+            if n_pairs is not None:
+                parts += [(_PAIRS + row, *rest) for row, *rest in design.cross_curvature()]
+            for rows, columns, values in parts:
+                yield np.ravel_multi_index((index, rows, columns), shape), values
+
+    slots, sums = cells.sum_sparse(entries, len(trials) * (_PAIRS * size + (n_pairs or 0)))
+    indices, all_rows, all_columns = np.unravel_index(slots, shape)
+    for index, trial in enumerate(trials):
+        rows, columns, means = (a[indices == index] for a in (all_rows, all_columns, sums / n_rows))
+        head, is_pair = np.zeros((_PAIRS, size)), rows >= _PAIRS
+        head[rows[~is_pair], columns[~is_pair]] = means[~is_pair]
+        if n_pairs is None:
+            cross = partial(_cross_by_pass, cells, n_rows, trial, head[_DIAGONAL])
+        else:
+            pairs = rows[is_pair] - _PAIRS, columns[is_pair]
+            cross = partial(_cross_locally, *pairs, means[is_pair])
+        tolerance = _DISTRIBUTED_TOLERANCE if n_pairs is None else _LOCAL_TOLERANCE
+        yield _Expansion(head[_LOSS, 0], head[_GRADIENT], head[_DIAGONAL], cross, tolerance)
+
+
+def _cross_locally(
+    first: np.ndarray, second: np.ndarray, values: np.ndarray, vector: np.ndarray
+) -> np.ndarray:
+    above = np.bincount(first, values * vector[second], len(vector))
+    return above + np.bincount(second, values * vector[first], len(vector))
+
+
+def _cross_by_pass(
+    cells: Blocks,
+    n_rows: int,
+    trial: tuple[Problem, np.ndarray],
+    diagonal: np.ndarray,
+    vector: np.ndarray,
+) -> np.ndarray:
+    def product(block: pa.Table) -> Iterator[Sparse]:
+        design = Design(block, *trial)
+        yield design.per_term(design.variance * design.times(vector))
+
+    summed = np.bincount(*cells.sum_sparse(product, len(vector)), len(vector))
+    return summed / n_rows - diagonal * vector
 
 
-def _derivatives(
-    problem: Problem,
-    weights: np.ndarray,
-    dense: np.ndarray,
-    terms: np.ndarray,
-    n_rows: np.ndarray,
-    n_positive: np.ndarray,
+def _solve(
+    diagonal: np.ndarray,
+    cross: Callable[[np.ndarray], np.ndarray],
+    target: np.ndarray,
+    tolerance: float,
 ) -> np.ndarray:
-    """The loss in row 0, its gradient in row 1, and below a matrix H with curvature H + H.T."""
-    size, dense, terms = len(weights), dense[problem.dense], terms[problem.texts]
-    margin = weights[problem.dense] @ dense + weights[terms].sum(axis=0)
-    normalizer = np.logaddexp(0, margin)
-    residual = n_rows * np.exp(margin - normalizer) - n_positive
-    variance = n_rows * np.exp(margin - 2 * normalizer)
-    weighted = dense * variance
-
-    result = np.zeros((size + 2, size))
-    gradient, half = result[1], result[2:]
-    result[0, 0] = (n_rows * normalizer - n_positive * margin).sum()
-    gradient[problem.dense] = dense @ residual
-    half[np.ix_(problem.dense, problem.dense)] = weighted @ dense.T / 2
-    for text in terms:
-        gradient += np.bincount(text, residual, size)
-        half[np.diag_indices(size)] += np.bincount(text, variance, size) / 2
-        half[problem.dense] += [np.bincount(text, column, size) for column in weighted]
-    for first, second in combinations(terms, 2):
-        np.add.at(half.reshape(-1), first * size + second, variance)
-    return result
+    """Conjugate gradients, preconditioned by the diagonal. Terms without curvature stay 0."""
+    inverse = np.divide(1, diagonal, out=np.zeros_like(diagonal), where=diagonal > 0)
+    solution, residual = np.zeros_like(target), target.copy()
+    direction = inverse * residual
+    error = first_error = residual @ direction
+    for _ in range(_MAX_PRODUCTS):
+        if error <= tolerance**2 * first_error:
+            break
+        product = diagonal * direction + cross(direction)
+        length = error / (direction @ product)
+        solution += length * direction
+        residual -= length * product
+        error, earlier_error = inverse @ residual**2, error
+        direction = inverse * residual + error / earlier_error * direction
+    return solution

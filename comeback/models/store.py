@@ -14,7 +14,7 @@ from comeback.sources import files
 from comeback.sources.tables import UNTAGGED, VersionedFolder
 
 # Raised whenever stored models of an earlier release can no longer be read.
-FORMAT = 1
+FORMAT = 2
 
 Model = TypeVar("Model", bound=Classifier | Encoding)
 

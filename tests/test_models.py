@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from comeback.models import blocks, logistic
+from comeback.models import blocks, newton
 from comeback.models.ensemble import Ensemble
 from comeback.models.store import ModelStore
 from comeback.models.training import Recipe, train
@@ -69,7 +69,7 @@ def test_logistic_regression_reaches_the_optimum(rows, l2_reg):
 @pytest.mark.parametrize(
     ("module", "limit"),
     [
-        (logistic, "MAX_NEWTON_TERMS"),
+        (newton, "MAX_FETCHED_PAIRS"),
         (blocks, "MAX_FETCHED_VALUES"),
         (joins, "MAX_BROADCAST_BYTES"),
     ],
@@ -83,6 +83,19 @@ def test_logistic_regression_is_the_same_beyond_each_size_limit(rows, monkeypatc
     assert model.objective == pytest.approx(objective, abs=1e-8)
 
 
+def test_thousands_of_rare_levels_each_reach_their_optimum(spark):
+    rows = spark.range(20_000).selectExpr(
+        "IF(id % 3 = 0, 'direct', STRING(id % 4999)) AS site",
+        "STRING(id % 7) AS land",
+        "INT(pmod(xxhash64(id), 20) <= id % 7) AS buys",
+    )
+    model = train(rows, "logistic_reg", "buys", l2_reg=0.001)
+    scored = model.score(rows).toPandas()
+    slopes = (scored.prob - scored.buys).groupby(scored.site).sum() / len(scored)
+    weights = model.terms().where("feature = 'site'").toPandas().set_index("level").weight
+    assert len(weights) == 5000 and (slopes + 0.001 * weights).abs().max() < 1e-10
+
+
 def test_separable_classes_give_finite_weights_and_next_to_no_loss(spark):
     sites = [("rare buyer", 1), *[("common", 0)] * 500, *[("also buys", 1)] * 3]
     model = train(local_frame(spark, sites, "site STRING, buys BIGINT"), "logistic_reg", "buys")
