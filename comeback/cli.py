@@ -31,6 +31,13 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print the start of its result."""
     arguments = build_parser().parse_args(argv)
+    try:
+        _run(arguments)
+    except ValueError as refusal:
+        raise SystemExit(f"{arguments.job}: {refusal}") from refusal
+
+
+def _run(arguments: argparse.Namespace) -> None:
     given = vars(arguments)
     if SPLITS[0] in given:
         given["periods"] = Periods(*(tuple(given[split]) for split in SPLITS))

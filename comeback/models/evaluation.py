@@ -10,6 +10,7 @@ from comeback.functions import quoted
 from comeback.functions.metrics import log_loss
 from comeback.models.classifier import Classifier
 from comeback.operators.roc import confusion, graded_auc, roc_auc
+from comeback.session import local_frame
 from comeback.sources.workspace import checkpoint
 
 _ROWS_PER_RING = 5_000
@@ -57,7 +58,8 @@ def shuffle_losses(
     """
     label = quoted(model.encoding.label)
     dealt = checkpoint(rows.selectExpr(label, *features, f"rand({seed}) AS _seat"))
-    n_rings = dealt.count() // _ROWS_PER_RING + 1
+    n_rows = dealt.count()
+    n_rings = n_rows // _ROWS_PER_RING + 1
     ring = f"OVER (PARTITION BY floor(_seat * {n_rings}) ORDER BY _seat)"
     own = f"struct({', '.join(features)})"
     variants = (
@@ -67,15 +69,14 @@ def shuffle_losses(
             "feature", label, *(f"IF(feature = '{f}', _donor.{f}, {f}) AS {f}" for f in features)
         )
     )
-    return (
-        roc_auc(scored(model, variants, "feature"), ["feature"])
-        .selectExpr("*", "max(IF(feature IS NULL, roc_auc, NULL)) OVER () AS base_auc")
-        .where("feature IS NOT NULL")
-        .selectExpr(
-            "feature",
-            "n_rows",
-            "base_auc",
-            "roc_auc AS shuffled_auc",
-            "base_auc - roc_auc AS importance",
-        )
+    aucs = roc_auc(scored(model, variants, "feature"), ["feature"]).selectExpr(
+        "*", "max(IF(feature IS NULL, roc_auc, NULL)) OVER () AS base_auc"
+    )
+    names = local_frame(rows.sparkSession, [(name,) for name in features], "feature STRING")
+    return names.join(aucs, "feature", "left").selectExpr(
+        "feature",
+        f"{n_rows}L AS n_rows",
+        "base_auc",
+        "roc_auc AS shuffled_auc",
+        "base_auc - roc_auc AS importance",
     )

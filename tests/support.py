@@ -35,20 +35,21 @@ def tuples(rows):
     return [tuple(row) for row in rows]
 
 
-def assert_same_rows(actual, expected):
+def assert_same_rows(actual, expected, origin=""):
     """The two hold the same rows equally often, in any order, with floats up to rounding."""
     actual = sorted(tuples(actual), key=_exact_values_first)
     expected = sorted(tuples(expected), key=_exact_values_first)
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), origin
     for found, wanted in zip(actual, expected, strict=True):
-        assert all(map(_close, found, wanted)) and len(found) == len(wanted), (found, wanted)
+        same = len(found) == len(wanted) and all(map(_close, found, wanted))
+        assert same, f"{found} is not {wanted} {origin}"
 
 
 def assert_matches_definition(result, name, data_dir):
     expected = defined(name, data_dir)
     actual = result.toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert_same_rows(actual, expected)
+    assert_same_rows(actual, expected, f"in {data_dir}")
 
 
 def pairwise_auc(scores, labels):

@@ -1,14 +1,18 @@
 """Every job that has a SQL definition returns exactly what the definition says."""
 
+from functools import partial
+
 import pytest
 
 from comeback.definitions import definition_files
 from comeback.jobs import JOBS
+from comeback.session import concurrently
 from tests.support import assert_matches_definition
 
 
-@pytest.mark.parametrize("shop", ["small_shop", "messy_shop", "empty_shop"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name in definition_files()])
-def test_job_matches_its_definition(spark, request, name, shop):
-    data_dir = request.getfixturevalue(shop)
-    assert_matches_definition(JOBS[name](spark, data_dir), name, data_dir)
+def test_job_matches_its_definition(spark, name, small_shop, messy_shop, empty_shop):
+    def check(data_dir):
+        assert_matches_definition(JOBS[name](spark, data_dir), name, data_dir)
+
+    concurrently(spark, [partial(check, shop) for shop in (small_shop, messy_shop, empty_shop)])

@@ -106,6 +106,8 @@ def test_shuffling_ruins_the_telling_feature_and_spares_a_constant_one(spark):
     losses = {r.feature: r for r in shuffle_losses(model, rows, ["telling", "constant"]).collect()}
     assert losses["telling"].shuffled_auc == pytest.approx(0.5, abs=0.03)
     assert (losses["constant"].base_auc, losses["constant"].importance) == (1, 0)
+    without_rows = shuffle_losses(model, rows.limit(0), list(losses))
+    assert_same_rows(without_rows, [(name, 0, None, None, None) for name in losses])
 
 
 def test_the_scorecard_agrees_with_the_scores(spark, medium_shop):

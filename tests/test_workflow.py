@@ -69,6 +69,11 @@ def test_the_command_line_takes_periods(spark, messy_shop, tmp_path):
     assert tuples(train.select("date").distinct()) == [("20170101",)]
 
 
+def test_the_command_line_says_why_it_refuses(spark, empty_shop):
+    with pytest.raises(SystemExit, match="train_logistic_basic: Training needs both classes"):
+        cli.main(["train_logistic_basic", empty_shop])
+
+
 def test_views_serve_sql_users(spark, messy_shop):
     assert "session_features" in register_views(spark, messy_shop)
     assert_matches_definition(spark.sql("FROM session_features"), "session_features", messy_shop)
