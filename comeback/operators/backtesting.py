@@ -1,35 +1,79 @@
-"""Feature rows as they looked on a past day, for testing a model without looking ahead."""
+"""Feature rows as they looked on past days, for testing a model without looking ahead."""
 
-from pyspark.sql import Column, DataFrame
+from calendar import monthrange
+from collections.abc import Sequence
+from datetime import datetime
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comeback.functions import exprs
 from comeback.functions.visits import HAS_VISITOR, LABEL, RETURN_PURCHASE, VISITOR
-from comeback.operators.features import SESSION_ID, merge_repeats, session_id, visit_features
+from comeback.operators.features import (
+    MERGE_FEATURES,
+    PROGRESS,
+    SESSION_ID,
+    session_id,
+    visit_features,
+)
 from comeback.operators.joins import broadcast_if_small, lookup
+from comeback.sources.workspace import stage
+
+# Stands for a visit without progress, so that null can mean that there is no such visit.
+_NO_PROGRESS = -1
+
+
+class Fold(NamedTuple):
+    """A month's rows: those before it with the labels known then, and its own with final labels."""
+
+    train: DataFrame
+    test: DataFrame
+
+
+def monthly_folds(sessions: DataFrame, first_day: str, months: Sequence[str]) -> dict[str, Fold]:
+    """The fold of each yyyyMM month, training from `first_day` on.
+
+    Which repeats merge differs from fold to fold. One aggregation serves them all, by keeping
+    each group's furthest progress apart for every month, role and label.
+    """
+    sets = {}
+    for month in months:
+        start, end = _days_of(month)
+        sets[f"train_{month}"] = f"date < '{start}'", f"buyer_since < '{start}'"
+        sets[f"test_{month}"] = f"date >= '{start}' AND date <= '{end}'", "is_buyer"
+    furthest = (
+        f"max(coalesce({PROGRESS}, {_NO_PROGRESS}))"
+        f" FILTER (WHERE {in_set} AND IF({is_positive}, 1, 0) = {label}) AS {name}_{label}"
+        for name, (in_set, is_positive) in sets.items()
+        for label in (0, 1)
+    )
+    visits = _dated_visits(sessions, first_day, _days_of(max(months))[1])
+    merged = stage(visits.groupBy(SESSION_ID, *MERGE_FEATURES).agg(*exprs(*furthest)))
+
+    def rows_of(name: str) -> DataFrame:
+        by_label = f"stack(2, 0L, {name}_0, 1L, {name}_1) AS ({LABEL}, furthest)"
+        return (
+            merged.selectExpr(by_label, *MERGE_FEATURES)
+            .where("furthest IS NOT NULL")
+            .selectExpr(LABEL, f"nullif(furthest, {_NO_PROGRESS}) AS {PROGRESS}", *MERGE_FEATURES)
+        )
 
+    return {month: Fold(rows_of(f"train_{month}"), rows_of(f"test_{month}")) for month in months}
 
-def dated_visits(sessions: DataFrame, first_day: str, last_day: str) -> DataFrame:
+
+def _days_of(month: str) -> tuple[str, str]:
+    first = datetime.strptime(month, "%Y%m")
+    return f"{first:%Y%m%d}", f"{first:%Y%m}{monthrange(first.year, first.month)[1]}"
+
+
+def _dated_visits(sessions: DataFrame, first_day: str, last_day: str) -> DataFrame:
     """The features of a span's first visits, with whether and since when the visitor is a buyer."""
     buyers = (
         sessions.where(f"{HAS_VISITOR} AND {RETURN_PURCHASE}")
         .groupBy(VISITOR)
-        .agg(F.lit(True).alias("is_buyer"), F.expr("min(date) AS buyer_since"))
+        .agg(*exprs("true AS is_buyer", "min(date) AS buyer_since"))
     )
     in_span = sessions.where(F.col("date").between(first_day, last_day))
     visits = visit_features(in_span, "date", f"{session_id()} AS {SESSION_ID}")
     return lookup(visits, broadcast_if_small(buyers), [VISITOR])
-
-
-def rows_known_before(visits: DataFrame, day: str) -> DataFrame:
-    """Feature rows of the dated visits before a day, labelled by the purchases before it."""
-    return _labelled(visits.where(F.col("date") < day), F.col("buyer_since") < day)
-
-
-def rows_in_hindsight(visits: DataFrame, first_day: str, last_day: str) -> DataFrame:
-    """Feature rows of the dated visits in a span, labelled by all purchases."""
-    return _labelled(visits.where(F.col("date").between(first_day, last_day)), F.col("is_buyer"))
-
-
-def _labelled(visits: DataFrame, is_positive: Column) -> DataFrame:
-    label = F.when(is_positive, 1).otherwise(0).cast("bigint")
-    return merge_repeats(visits.withColumn(LABEL, label), [SESSION_ID, LABEL])

@@ -42,6 +42,8 @@ TEXT_FEATURES = {
 }
 FEATURES = NUMERIC_FEATURES | TEXT_FEATURES
 BASIC_FEATURES = ("bounces", "time_on_site")
+# Rows equal in id, label and these are repeats of one visit, which got as far as any of them.
+MERGE_FEATURES = tuple(name for name in FEATURES if name != PROGRESS)
 
 SPLITS = ("train", "eval", "score")
 
@@ -110,13 +112,6 @@ def session_id(separator: str = "'-'") -> str:
     return f"concat(fullvisitorid, {separator}, CAST(visitid AS STRING))"
 
 
-def merge_repeats(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge rows equal in the keys and in all features but progress, keeping the furthest."""
-    settled = [name for name in FEATURES if name != PROGRESS]
-    merged = visits.groupBy(*keys, *settled).agg(F.expr(f"max({PROGRESS}) AS {PROGRESS}"))
-    return merged.selectExpr(*keys, *FEATURES)
-
-
 def session_feature_rows(
     sessions: DataFrame, periods: Periods = DEFAULT_PERIODS, splits: Sequence[str] = SPLITS
 ) -> DataFrame:
@@ -126,10 +121,13 @@ def session_feature_rows(
     as `quality.id_collisions` reports, and merge if their label and features agree as well.
     """
     visits = visit_features(first_visits(sessions, periods, splits), "split")
-    identified = with_label(visits, sessions).withColumn(
-        SESSION_ID, F.expr(session_id("IF(split = 'score', '-', '')"))
+    return (
+        with_label(visits, sessions)
+        .withColumn(SESSION_ID, F.expr(session_id("IF(split = 'score', '-', '')")))
+        .groupBy("split", SESSION_ID, LABEL, *MERGE_FEATURES)
+        .agg(F.expr(f"max({PROGRESS}) AS {PROGRESS}"))
+        .selectExpr("split", SESSION_ID, LABEL, *FEATURES)
     )
-    return merge_repeats(identified, ["split", SESSION_ID, LABEL])
 
 
 def visit_progress(sessions: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Experiments on which features and penalties serve the logistic model, and how it ages."""
 
-from calendar import monthrange
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -11,13 +10,13 @@ from comeback.functions.metrics import log_loss
 from comeback.functions.visits import LABEL
 from comeback.models.evaluation import evaluate, scored_by_each
 from comeback.models.logistic import LogisticModel, LogisticOptions, fit_logistic_family
-from comeback.operators import backtesting
+from comeback.operators.backtesting import monthly_folds
 from comeback.operators.features import BASIC_FEATURES, DEFAULT_PERIODS, FEATURES, PROGRESS, Periods
 from comeback.operators.roc import roc_auc
 from comeback.plans.modelling.catalog import MODELS, staged_splits, training_set
 from comeback.session import concurrently, local_frame
 from comeback.sources.sessions import read_sessions
-from comeback.sources.workspace import checkpoint, stage
+from comeback.sources.workspace import checkpoint
 
 L2_PENALTIES = (0.0001, 0.001, 0.01, 0.1)
 BACKTEST_MONTHS = ("201702", "201703", "201704", "201705", "201706", "201707")
@@ -85,13 +84,10 @@ def rolling_backtest(
     months: Sequence[str] = BACKTEST_MONTHS,
 ) -> DataFrame:
     """Retrain `logistic_rich` on what was known before each month, and test it on that month."""
-    spans = {m: (f"{m}01", f"{m}{monthrange(int(m[:4]), int(m[4:]))[1]}") for m in months}
-    last_day = max(last for _, last in spans.values())
-    visits = stage(backtesting.dated_visits(read_sessions(spark, data_dir), first_day, last_day))
+    folds = monthly_folds(read_sessions(spark, data_dir), first_day, months)
 
     def test_on(month: str) -> tuple:
-        training = training_set(backtesting.rows_known_before(visits, spans[month][0]))
-        rows = backtesting.rows_in_hindsight(visits, *spans[month])
+        training, rows = training_set(folds[month].train), folds[month].test
         if training.has_both_classes:
             result = evaluate(MODELS["logistic_rich"].recipe.fit(training), rows)
         else:

@@ -10,11 +10,20 @@ from comeback.functions.visits import LABEL
 from comeback.models.evaluation import shuffle_losses
 from comeback.models.store import ModelStore
 from comeback.models.training import train
-from comeback.operators.features import FEATURES, NUMERIC_FEATURES, SESSION_ID, visit_features
+from comeback.operators.backtesting import monthly_folds
+from comeback.operators.features import (
+    FEATURES,
+    NUMERIC_FEATURES,
+    SESSION_ID,
+    Periods,
+    session_feature_rows,
+    visit_features,
+)
 from comeback.plans.datasets.feature_sets import encode_features
 from comeback.plans.modelling import evaluation, experiments, scoring, training, tuning
 from comeback.plans.modelling.catalog import Study
 from comeback.session import until
+from comeback.sources.sessions import read_sessions
 from comeback.sources.tables import Table
 from comeback.streaming.live_scores import stream_score_first_visits
 from tests.shops import messy_tables, return_purchase, session, write
@@ -223,6 +232,18 @@ def test_the_backtest_trains_only_on_what_was_known(spark, tmp_path):
     ]
 
 
+def test_a_fold_holds_the_feature_rows_that_its_day_would_have_given(spark, messy_shop):
+    sessions = read_sessions(spark, messy_shop)
+    fold = monthly_folds(sessions, "20160801", ["201702", "201705"])["201705"]
+
+    def rows(known, *days):
+        periods = Periods(("19700101",) * 2, ("19700102",) * 2, score=days)
+        return session_feature_rows(known, periods, ["score"]).select(LABEL, *FEATURES)
+
+    assert_same_rows(fold.train, rows(sessions.where("date < '20170501'"), "20160801", "20170501"))
+    assert_same_rows(fold.test, rows(sessions, "20170501", "20170531"))
+
+
 def assert_winner_is_stored(spark, data_dir, board, name):
     study = Study(spark, data_dir)
     rows = study.store.load(name).score(study.rows("logistic_rich", "eval", "score")).toPandas()
