@@ -16,6 +16,11 @@ def double(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def finite(number: str) -> str:
+    """A double, or null if it is infinite or not a number."""
+    return f"IF(abs({number}) < DOUBLE('inf'), {number}, NULL)"
+
+
 def wide(count: str) -> str:
     """A count as a decimal, so that the product of two counts neither overflows nor rounds."""
     return f"CAST({count} AS DECIMAL(19, 0))"

@@ -2,7 +2,7 @@
 
 The training cells are binned and merged once more. Each level of all the trees of a step then
 takes one pass over them, in which tasks sum gradient histograms whose size depends only on the
-options. No task and no shuffle ever holds the rows of a whole node.
+options. The cells stay where they are, however unevenly the trees divide them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -209,5 +209,4 @@ def _resampled(counts: np.ndarray, noise: np.ndarray, n_trees: int) -> np.ndarra
     if n_trees == 1:
         return counts
     bits = (noise >> np.arange(2 * n_trees).reshape(2, n_trees, 1)) & 1
-    deviation = np.sqrt(counts)
-    return np.where(bits, counts + deviation, counts - deviation)
+    return counts + np.sqrt(counts) * (2 * bits - 1)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from comeback.functions import exprs, quoted
-from comeback.functions.metrics import double
+from comeback.functions.metrics import double, finite
 from comeback.operators import joins
 from comeback.session import concurrently
 from comeback.sources.files import escape_glob
@@ -30,7 +30,11 @@ _PARTITION = f"INT(shiftright(serial, {_ROW_BITS}))"
 
 @dataclass(frozen=True)
 class Inputs:
-    """The numbers and texts that a model reads from a row, each a name and a SQL expression."""
+    """The numbers and texts that a model reads from a row, each a name and a SQL expression.
+
+    While a model works on rows, they carry three kinds of working columns: the numbers, a key for
+    each text's value, and whatever value was looked up under each key.
+    """
 
     numbers: Mapping[str, str]
     texts: Mapping[str, str]
@@ -69,7 +73,7 @@ class Inputs:
 
     def read(self, rows: DataFrame) -> DataFrame:
         """Add the number and key columns. A key is the text's index, then '=' and any value."""
-        numbers = (f"nanvl(CAST({sql} AS DOUBLE), NULL)" for sql in self.numbers.values())
+        numbers = (finite(f"CAST({sql} AS DOUBLE)") for sql in self.numbers.values())
         keys = (
             f"concat_ws('=', '{index}', CAST({sql} AS STRING))"
             for index, sql in enumerate(self.texts.values())

@@ -85,10 +85,10 @@ class Grove:
     def n_open(self) -> int:
         return len(self.left) - self.first_open
 
-    def descend(self, bins: np.ndarray, trees: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The leaf for each pair of tree and row. `bins` holds one array row per feature."""
+    def descend(self, bins: np.ndarray, tree: int, rows: np.ndarray) -> np.ndarray:
+        """The leaf of a tree that each row reaches. `bins` holds one array row per feature."""
         flat, starts = bins.ravel(), self.feature * bins.shape[1]
-        node = trees
+        node = np.full_like(rows, tree)
         for _ in range(self.depth):
             node = self.left[node] + (flat[starts[node] + rows] > self.cut[node])
         return node
@@ -96,20 +96,21 @@ class Grove:
     def mean_value(self, bins: np.ndarray) -> np.ndarray:
         """Each row's leaf value, averaged over the trees."""
         rows = np.arange(bins.shape[1])
-        roots = (np.full_like(rows, tree) for tree in range(self.n_trees))
-        return sum(self.value[self.descend(bins, root, rows)] for root in roots) / self.n_trees
+        values = (self.value[self.descend(bins, tree, rows)] for tree in range(self.n_trees))
+        return sum(values) / self.n_trees
 
     def histograms(self, bins: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
         """Sum gradient and Hessian, given per tree and row, by feature, open node and bin."""
-        trees, rows = np.nonzero(hessian)
-        node = self.descend(bins, trees, rows) - self.first_open
-        is_open = node >= 0
-        trees, rows, first_slot = trees[is_open], rows[is_open], node[is_open] * N_BINS
-        values = gradient[trees, rows], hessian[trees, rows]
-        sums = np.empty((2, len(bins), self.n_open * N_BINS))
-        for feature, feature_bins in enumerate(bins):
-            slots = first_slot + feature_bins[rows]
-            sums[:, feature] = [np.bincount(slots, value, sums.shape[2]) for value in values]
+        sums = np.zeros((2, len(bins), self.n_open * N_BINS))
+        for tree in range(self.n_trees):
+            rows = np.flatnonzero(hessian[tree] > 0)
+            node = self.descend(bins, tree, rows) - self.first_open
+            rows, first_slot = rows.compress(node >= 0), node.compress(node >= 0) * N_BINS
+            values = gradient[tree][rows], hessian[tree][rows]
+            for feature, feature_bins in enumerate(bins):
+                slots = first_slot + feature_bins[rows]
+                for total, value in zip(sums[:, feature], values, strict=True):
+                    np.add.at(total, slots, value)
         return sums.reshape(2, len(bins), self.n_open, N_BINS)
 
     def deepened(self, histograms: np.ndarray, rule: SplitRule) -> Self:

@@ -34,7 +34,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     Left to itself, Spark learns that an aggregate of a large input is small only after it has
     shuffled the other side of the join as well. A table that Spark already expects to be small
-    is left to its judgement.
+    is returned as it is.
     """
     if _expected_bytes(table) <= _AUTOMATIC_BROADCAST_BYTES:
         return table

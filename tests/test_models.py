@@ -18,6 +18,7 @@ ODD_ROWS = [
     (None, None, None, None, None, None),
     (10**12, float("nan"), -5, "never seen", "", 1),
     (-(10**12), 1e300, 7, "", "never seen", 0),
+    (1, float("-inf"), 7, "a", "N", 0),
 ]
 SMALL_FOREST = {"num_parallel_tree": 4, "max_tree_depth": 3, "max_iterations": 2}
 
@@ -210,6 +211,14 @@ def test_a_stored_model_predicts_the_same_for_odd_unlabelled_rows(spark, models,
     assert sorted(chances) == sorted(row.prob for row in models[name].score(unlabelled).collect())
 
 
+def test_infinite_numbers_count_as_missing_in_training(rows):
+    def loss_with(odd):
+        changed = rows.selectExpr(f"IF(pages = 1, DOUBLE({odd}), seconds) AS seconds", "buys")
+        return train(changed, "logistic_reg", "buys").objective
+
+    assert loss_with("'inf'") == pytest.approx(loss_with("NULL"))
+
+
 def test_saving_replaces_the_model_of_that_name(spark, models, tmp_path):
     store = ModelStore(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError, match="No model named 'best'"):
