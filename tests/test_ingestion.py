@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from comeback.operators.updates import with_empty_stamp
 from comeback.plans.datasets.labelling import refresh_labels
 from comeback.plans.ingestion.loads import (
     load_session_exports,
@@ -12,8 +13,9 @@ from comeback.plans.ingestion.loads import (
     merge_session_updates,
     scan_sessions,
 )
+from comeback.sources.inputs import read_input
 from comeback.sources.schemas import SESSION
-from comeback.sources.sessions import read_sessions
+from comeback.sources.sessions import read_sessions, updatable_sessions
 from comeback.sources.tables import KeyedTable, Table
 from tests.shops import (
     START,
@@ -153,6 +155,22 @@ def test_merging_does_not_depend_on_how_updates_are_cut_or_ordered(spark, tmp_pa
     assert_same_rows(read_sessions(spark, out), merged)
 
 
+def test_a_late_old_update_loses_even_after_the_parts_were_merged(spark, tmp_path):
+    data_dir = write(
+        tmp_path / "in",
+        web_sessions=[session("a", pageviews=0), session("b", pageviews=0)] * 2,
+        session_updates=[update(day, day, session("a", pageviews=day)) for day in (1, 2, 3)],
+    )
+    table = updatable_sessions(spark, str(tmp_path / "out"))
+    table.max_parts = 2
+    table.replace(with_empty_stamp(read_sessions(spark, data_dir)))
+    for day, newest in [(2, 2), (1, 2), (3, 3)]:
+        table.upsert(read_input(spark, data_dir, "session_updates").where(f"update_id = {day}"))
+        assert len(table.parts.current()) == 1
+        stored = table.read().select("fullvisitorid", "totals.pageviews")
+        assert_same_rows(stored, [("a", newest), ("b", 0), ("b", 0)])
+
+
 def test_a_stopped_merge_applies_each_batch_once(spark, messy_shop, tmp_path):
     with stop_before("web_sessions", write_number=3):
         merge_session_updates(spark, messy_shop, str(tmp_path), batch_days=1)

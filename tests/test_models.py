@@ -178,6 +178,20 @@ def test_a_forest_does_not_depend_on_partitioning(rows, configure, monkeypatch):
     assert_same_rows(apart.score(rows), together.score(rows))
 
 
+def test_a_fit_survives_losing_its_cached_blocks_before_every_pass(spark, rows, monkeypatch):
+    undisturbed = train(rows, "boosted_tree_classifier", "buys", **SMALL_FOREST)
+    sum_sparse, lost = blocks.Blocks.sum_sparse, []
+
+    def after_a_loss(*arguments):
+        cached = spark.sparkContext._jsc.getPersistentRDDs().values()
+        lost.extend(rdd.unpersist(True) for rdd in cached)
+        return sum_sparse(*arguments)
+
+    monkeypatch.setattr(blocks.Blocks, "sum_sparse", after_a_loss)
+    disturbed = train(rows, "boosted_tree_classifier", "buys", **SMALL_FOREST)
+    assert lost and disturbed.log_loss == pytest.approx(undisturbed.log_loss)
+
+
 @pytest.fixture(scope="module")
 def models(rows):
     trained = {
