@@ -1,5 +1,7 @@
 """Loading logs and exports, merging corrections, and checking the result."""
 
+from pathlib import PurePosixPath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,8 +72,7 @@ def load_session_exports(
     refused = Table(spark, f"{folder}/refused_lines")
     lines = read_input(spark, data_dir, "session_exports")
     for table in (loaded, refused):
-        if table.exists():
-            lines = lines.join(table.read(), "line_id", "left_anti")
+        lines = _not_yet_in(table, lines)
     judged = exports.with_load_status(
         checkpoint(exports.parse_lines(lines)), loaded.read() if loaded.exists() else None
     )
@@ -98,6 +99,8 @@ def merge_session_updates(
     applies only the batches that are missing or have grown.
     """
     folder = output_folder(spark, "merge_session_updates", output_dir)
+    if PurePosixPath(folder) == PurePosixPath(data_dir):
+        raise ValueError("The merged sessions need an output folder other than the data folder")
     table = updatable_sessions(spark, folder)
     delivered = read_input(spark, data_dir, "session_updates")
     origin = sessions_fingerprint(spark, data_dir)
@@ -120,6 +123,15 @@ def merge_session_updates(
     return updates.daily_totals(table.read(*updates.SESSION_MEASURES))
 
 
+def _not_yet_in(table: Table, lines: DataFrame) -> DataFrame:
+    if not table.exists():
+        return lines
+    stored = table.read()
+    if "line_id" not in stored.columns:
+        raise ValueError(f"{table.path} was written by another job; choose another output folder")
+    return lines.join(stored, "line_id", "left_anti")
+
+
 def _delivery_batches(delivered: DataFrame, days: int) -> dict[str, DataFrame]:
     """The updates of each period of delivery, oldest first, under a digest of their ids."""
     seconds = days * SECONDS_PER_DAY

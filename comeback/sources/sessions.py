@@ -1,7 +1,7 @@
 """The session table of a data folder.
 
 It is the input `web_sessions.parquet` or, failing that, the table `web_sessions` that a loading
-job wrote. The output folder of such a job can therefore be the data folder of any batch job.
+job wrote. The output folder of such a job can therefore serve batch jobs as their data folder.
 """
 
 from collections.abc import Iterable

@@ -138,6 +138,15 @@ def test_a_stopped_export_load_resumes_and_takes_new_lines(spark, tmp_path, fail
         assert_same_rows(statuses, enumerate(["loaded", "repeat", "malformed", "repeat", "loaded"]))
 
 
+def test_a_load_refuses_a_table_that_is_not_its_own(spark, messy_shop, tmp_path):
+    folder = write(tmp_path, session_exports=exports([line()]), session_updates=[])
+    load_sessions(spark, messy_shop, folder)
+    with pytest.raises(ValueError, match="written by another job"):
+        load_session_exports(spark, folder, folder)
+    with pytest.raises(ValueError, match="other than the data folder"):
+        merge_session_updates(spark, folder, f"{folder}/")
+
+
 def test_merging_does_not_depend_on_how_updates_are_cut_or_ordered(spark, tmp_path):
     tables = messy_tables()
     delivered = random.Random(1).sample(tables["session_updates"], len(tables["session_updates"]))
