@@ -36,12 +36,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     shuffled the other side of the join as well. A table that Spark already expects to be small
     is returned as it is.
     """
-    if _expected_bytes(table) <= _AUTOMATIC_BROADCAST_BYTES:
+    if expected_bytes(table) <= _AUTOMATIC_BROADCAST_BYTES:
         return table
     table = checkpoint(table)
     size = table.selectExpr(f"sum({ROW_BYTES})").first()[0]
     return F.broadcast(table) if (size or 0) <= MAX_BROADCAST_BYTES else table
 
 
-def _expected_bytes(table: DataFrame) -> int:
+def expected_bytes(table: DataFrame) -> int:
+    """The size that Spark expects a table to have, without running anything."""
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

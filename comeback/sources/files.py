@@ -17,6 +17,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root, so that it means the same everywhere."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether the path names a file or a folder."""
     file_system, location = _locate(spark, path)
