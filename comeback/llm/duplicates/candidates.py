@@ -136,7 +136,7 @@ def _allocate(postings: DataFrame) -> DataFrame:
     Raising a segment's allowance to 1 looks up its signature among the whole ones. Raising it to 2
     adds that signature among the deletions, and the segment's deletions among the whole ones. A
     raise costs the length of its lists, and a text passes over as many of the costliest raises as
-    its surplus allows. Raises without any list cost nothing and need no row.
+    its surplus allows. The raises of segments without any posting cost nothing and need no row.
     """
     wanted = (
         "if(is_whole, array((1, TRUE, n_whole - 1), (2, FALSE, n_deleted + 0)),"
@@ -149,11 +149,10 @@ def _allocate(postings: DataFrame) -> DataFrame:
     of_segment = "PARTITION BY doc_id, segment ORDER BY level"
     costliest_first = "PARTITION BY doc_id ORDER BY cost DESC, level DESC, segment"
     return (
-        lists.where("length > 0")
-        .repartition("doc_id")
+        lists.repartition("doc_id")
         # A second raise includes the cost of the first, so it is always the first to be passed over.
         .selectExpr("*", f"sum(length) OVER ({of_segment}) AS cost")
         .selectExpr("*", f"dense_rank() OVER ({costliest_first}) AS place")
-        .where("place > surplus")
+        .where("place > surplus AND length > 0")
         .select("doc_id", "signature", "is_whole", "leader")
     )
