@@ -23,8 +23,8 @@ from comeback.llm.arrays import Batches, in_slices
 from comeback.llm.duplicates.partition import Partition
 from comeback.llm.duplicates.shingles import hashed_sets
 from comeback.llm.inputs import spread
+from comeback.llm.staging import stage
 from comeback.operators.joins import lookup
-from comeback.sources.workspace import stage
 
 _LONG, _LONGS = pa.int64(), pa.list_(pa.int64())
 _SKETCHES = pa.schema(dict(doc_id=_LONG, size=_LONG, band=_LONG, allowance=_LONG, whole=_LONGS))
@@ -115,18 +115,23 @@ def _postings(entries: DataFrame) -> DataFrame:
 
     Two deletions never need to meet, so all deletions that match no whole segment go at once.
     """
-    whole = entries.selectExpr(
-        "doc_id", "oddity", "surplus", "posexplode(whole) AS (segment, signature)", "TRUE is_whole"
-    )
-    deleted = entries.selectExpr(
-        "doc_id", "oddity", "surplus", "inline(arrays_zip(segments, deleted))", "FALSE"
+    least_odd = "min_by(doc_id, shiftleft(oddity, 52) + shiftrightunsigned(xxhash64(doc_id), 12))"
+    lists = stage(
+        entries.selectExpr("doc_id", "oddity", "explode(whole) AS signature")
+        .groupBy("signature")
+        .agg(*exprs("count(*) AS n_whole", f"{least_odd} AS leader"))
     )
-    lists = whole.groupBy("signature").agg(
-        *exprs("count(*) AS n_whole", "min_by(doc_id, oddity * 1e19BD + doc_id) AS leader")
+    flat = entries.selectExpr("*", "posexplode(concat(whole, deleted)) AS (place, signature)")
+    described = flat.selectExpr(
+        "signature",
+        "doc_id",
+        "surplus",
+        "place < size(whole) AS is_whole",
+        "if(is_whole, place, segments[place - size(whole)]) AS segment",
     )
-    matched = stage(lookup(whole.union(deleted).drop("oddity"), lists, ["signature"], "inner"))
+    matched = stage(described.join(lists, "signature"))
     n_deleted = matched.where("NOT is_whole").groupBy("signature").agg(F.expr("count(*) n_deleted"))
-    counted = lookup(matched, n_deleted, ["signature"]).fillna(0, "n_deleted")
+    counted = matched.join(stage(n_deleted), "signature", "left").fillna(0, "n_deleted")
     return stage(counted.where("n_whole + n_deleted > 1"))
 
 

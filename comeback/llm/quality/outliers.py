@@ -36,7 +36,7 @@ def judge_documents(
 
     The base rules fail a text of under 20 words, or with over 30% of them in repeated windows. The
     others are measured against the robust estimate (`mcd`) of their language and source, made from
-    the `support` share of all its documents, copies counting once. A document goes if a normal
+    the `support` share of all its documents, equal ones counting once. A document goes if a normal
     vector lies that far out with a probability below `tail`. A source with fewer than `min_peers`
     documents borrows the estimate of the language, or else of the corpus; without any, it is kept.
 
