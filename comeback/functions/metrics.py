@@ -1,5 +1,6 @@
 """Formulas for probabilities and for the quality of a classifier."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 DECISION_THRESHOLD = 0.5
@@ -8,8 +9,6 @@ DECISION_THRESHOLD = 0.5
 QUALITY_GRADES = ((0.9, "good"), (0.8, "fair"), (0.7, "not great"))
 LOWEST_GRADE = "poor"
 
-_SMALLEST_PROBABILITY = 1e-15
-
 
 def double(value: float) -> str:
     """A number as an exact DOUBLE literal; SQL would read a bare `0.1` as a decimal."""
@@ -36,10 +35,16 @@ def predicted_class(probability: str, threshold: float = DECISION_THRESHOLD) ->
     return f"IF({probability} > {double(threshold)}, 1L, 0L)"
 
 
-def log_loss(probability: str, label: str) -> str:
-    """The negative logarithm of the probability given to the true label, kept finite."""
-    given = f"IF({label} = 1, {probability}, 1 - {probability})"
-    return f"(-ln(greatest({given}, {double(_SMALLEST_PROBABILITY)})))"
+def log_loss(log_odds: str, label: str) -> str:
+    """The negative logarithm of the probability given to the true label, however small that is."""
+    against = f"IF({label} = 1, -({log_odds}), {log_odds})"
+    return f"(greatest({against}, 0) + log1p(exp(-abs({log_odds}))))"
+
+
+def log_of_sum(logarithms: Sequence[str]) -> str:
+    """The logarithm of a sum from those of its parts, which may be too small to be doubles."""
+    largest = f"array_max(array({', '.join(logarithms)}))"
+    return f"({largest} + ln({' + '.join(f'exp({each} - {largest})' for each in logarithms)}))"
 
 
 def model_quality(auc: str) -> str:

@@ -36,9 +36,13 @@ class Blocks:
         self._n_tasks = self._packed.rdd.getNumPartitions()
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Self:
-        """Pack rows into blocks, where they are."""
-        return cls(rows.mapInArrow(lambda batches: map(_pack, _gathered(batches)), _BLOCK))
+    def of(cls, rows: DataFrame, unbroken: str | None = None) -> Self:
+        """Pack rows into blocks, where they are. No run of equal values in `unbroken` is cut."""
+
+        def packed(batches: Batches) -> Batches:
+            return map(_pack, _gathered(batches, unbroken))
+
+        return cls(rows.mapInArrow(packed, _BLOCK))
 
     def __enter__(self) -> Self:
         self._packed.persist()
@@ -55,6 +59,10 @@ class Blocks:
 
         return type(self)(self._packed.mapInArrow(changed, _BLOCK))
 
+    def rows(self, extract: Callable[[pa.Table], pa.RecordBatch], columns: str) -> DataFrame:
+        """The rows that each block gives."""
+        return self._packed.mapInArrow(lambda batches: map(extract, _unpacked(batches)), columns)
+
     def sum(
         self, summarize: Callable[[pa.Table], np.ndarray], shape: tuple[int, ...] = ()
     ) -> np.ndarray:
@@ -95,14 +103,15 @@ def _summed(parts: Iterable[Sparse]) -> Sparse:
     return coded.dictionary.to_numpy(), np.bincount(coded.indices.to_numpy(), values).astype(float)
 
 
-def _gathered(batches: Batches) -> Iterator[pa.Table]:
+def _gathered(batches: Batches, unbroken: str | None) -> Iterator[pa.Table]:
     held, n_rows = [], 0
     for batch in batches:
+        cuts = np.flatnonzero(np.diff(batch[unbroken].to_numpy())) + 1 if unbroken else [len(batch)]
+        if n_rows + len(batch) >= ROWS_PER_BLOCK and len(cuts):
+            yield pa.Table.from_batches([*held, batch[: cuts[-1]]])
+            held, n_rows, batch = [], 0, batch[cuts[-1] :]
         held.append(batch)
-        n_rows += batch.num_rows
-        if n_rows >= ROWS_PER_BLOCK:
-            yield pa.Table.from_batches(held)
-            held, n_rows = [], 0
+        n_rows += len(batch)
     if n_rows:
         yield pa.Table.from_batches(held)
 

@@ -8,7 +8,7 @@ options. The cells stay where they are, however unevenly the trees divide them.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Any, ClassVar, Self
+from typing import Any, ClassVar, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.functions import exprs
-from comeback.functions.metrics import double, sigmoid
+from comeback.functions.metrics import double
 from comeback.models.blocks import Blocks, as_matrix
 from comeback.models.classifier import Classifier
 from comeback.models.encoding import Encoding, TrainingSet
-from comeback.models.grove import N_BINS, Grove, SplitRule
+from comeback.models.grove import MOST_BINS, Grove, SplitRule
 
-# Text levels are ordered by their evidence and share a bin within this many log-odds.
-_EVIDENCE_PER_BIN = 0.25
 # Each tree takes two bits of a cell's 64-bit hash to resample it.
 _MAX_PARALLEL_TREES = 32
 # Bounds the histograms of a pass.
@@ -34,29 +32,39 @@ _LARGE_ODD_NUMBER = 6_364_136_223_846_793_005
 
 @dataclass(frozen=True)
 class BoostingOptions:
-    """Each of `max_iterations` steps adds the mean of `num_parallel_tree` trees.
-
-    `l2_reg` penalizes squared leaf values. A split must leave each child a Hessian sum of
-    `min_tree_child_weight` and, below the root, lower the summed loss by more than
-    `min_split_loss`. Each level of a step costs a pass, so the defaults take few, long steps.
+    """Each step adds the mean of `num_parallel_tree` trees, times `learn_rate`.
+
+    From the second step on, boosting stops once a step lowers the training loss by less than the
+    share `min_rel_progress`, and after `max_iterations` at the latest. `l2_reg` penalizes squared
+    leaf values. `max_leaf_value` limits them, since a Newton step overshoots when buyers are rare;
+    infinity lifts the limit. A split must leave each child a Hessian sum of `min_tree_child_weight`
+    and, below the root, lower the summed loss by more than `min_split_loss`. Each input is cut into
+    at most `max_bins` bins; for a text, they are at least `min_level_step` log-odds wide.
     """
 
     l2_reg: float = 1.0
     num_parallel_tree: int = 1
     max_tree_depth: int = 6
-    max_iterations: int = 4
+    max_iterations: int = 50
+    min_rel_progress: float = 0.01
     learn_rate: float = 0.7
+    max_leaf_value: float = 2.0
     min_tree_child_weight: float = 1.0
     min_split_loss: float = 4.0
+    max_bins: int = 32
+    min_level_step: float = 0.25
     seed: int = 42
 
     def __post_init__(self):
-        for name in ("l2_reg", "min_tree_child_weight", "min_split_loss"):
+        for name in ("l2_reg", "min_rel_progress", "min_tree_child_weight", "min_split_loss"):
             if getattr(self, name) < 0:
                 raise ValueError(f"{name} must not be negative")
-        for name in ("max_tree_depth", "max_iterations", "learn_rate"):
+        steps = ("learn_rate", "max_leaf_value", "min_level_step")
+        for name in ("max_tree_depth", "max_iterations", *steps):
             if getattr(self, name) <= 0:
                 raise ValueError(f"{name} must be positive")
+        if not 3 <= self.max_bins <= MOST_BINS:
+            raise ValueError(f"max_bins must be from 3 to {MOST_BINS}")
         if not 1 <= self.num_parallel_tree <= _MAX_PARALLEL_TREES:
             raise ValueError(f"num_parallel_tree must be from 1 to {_MAX_PARALLEL_TREES}")
         if self.num_parallel_tree * 2**self.max_tree_depth > _MAX_LEAVES_PER_STEP:
@@ -65,13 +73,43 @@ class BoostingOptions:
             )
 
 
+class Binning(NamedTuple):
+    """The edges of each number's bins. Levels are binned by evidence, in steps around `neutral`."""
+
+    edges: list[list[float]]
+    neutral: int
+    level_step: float
+
+    @classmethod
+    def learn(cls, training: TrainingSet, options: BoostingOptions) -> Self:
+        """Quantiles over cells resolve the sparse upper ranges well. The steps span all levels."""
+        encoding, neutral = training.encoding, (options.max_bins - 1) // 2
+        shares = ", ".join(double(step / options.max_bins) for step in range(1, options.max_bins))
+        numbers = encoding.inputs.number_columns
+        sketches = [f"percentile_approx({column}, array({shares}), 1000)" for column in numbers]
+        quantiles = training.cells.selectExpr(*sketches).first() if sketches else []
+        widest = encoding.levels.selectExpr(f"max(abs({encoding.level_evidence()}))").first()[0]
+        step = max(options.min_level_step, (widest or 0) / neutral)
+        return cls([sorted(set(edges or [])) for edges in quantiles], neutral, step)
+
+    def apply(self, rows: DataFrame, encoding: Encoding) -> DataFrame:
+        """Add `_bins`, each input's bin. An unseen text value falls in the bin of no evidence."""
+        steps = f"round({encoding.level_evidence()} / {double(self.level_step)})"
+        bins = [
+            *map(_edges_below, encoding.filled_numbers(), self.edges),
+            *(f"coalesce({column}, {self.neutral}Y)" for column in encoding.inputs.value_columns),
+        ]
+        located = encoding.with_level_values(rows, f"TINYINT({self.neutral} + {steps})")
+        return located.withColumn("_bins", F.expr(f"array({', '.join(bins)})"))
+
+
 @dataclass(frozen=True)
 class BoostedModel(Classifier):
     """Groves whose values, times the learning rate, add to the log-odds of the training rows."""
 
     model_type: ClassVar[str] = "boosted_tree_classifier"
     encoding: Encoding
-    edges: list[list[float]]
+    binning: Binning
     learn_rate: float
     groves: list[Grove]
     log_loss: float
@@ -84,14 +122,14 @@ class BoostedModel(Classifier):
     def depth(self) -> int:
         return max(grove.depth for grove in self.groves)
 
-    def score(self, rows: DataFrame, output: str = "prob") -> DataFrame:
+    def with_bins(self, rows: DataFrame) -> DataFrame:
+        """Add `_bins`, the rows as the trees see them: numbers first, then texts."""
         inputs = self.encoding.inputs
-        binned = _with_bins(inputs.read(rows), self.encoding, self.edges)
-        prior, rate = double(self.encoding.prior_log_odds), double(self.learn_rate)
-        scored = binned.withColumn("_trees", _tree_values(self.groves)).withColumn(
-            output, F.expr(sigmoid(f"{prior} + {rate} * _trees"))
-        )
-        return inputs.discard(scored).drop("_bins", "_trees")
+        return inputs.discard(self.binning.apply(inputs.read(rows), self.encoding))
+
+    def log_odds(self, rows: DataFrame, output: str) -> DataFrame:
+        total = self.encoding.prior_log_odds + self.learn_rate * _tree_values(self.groves)
+        return self.with_bins(rows).withColumn(output, total).drop("_bins")
 
     def save(self, path: str) -> dict[str, Any]:
         groves = [grove.to_plain() for grove in self.groves]
@@ -101,15 +139,16 @@ class BoostedModel(Classifier):
     def load(cls, spark: SparkSession, path: str, saved: Mapping[str, Any]) -> Self:
         encoding = Encoding.load(spark, path, saved["encoding"])
         groves = [Grove.from_plain(grove) for grove in saved["groves"]]
-        return cls(**{**saved, "encoding": encoding, "groves": groves})
+        binning = Binning(*saved["binning"])
+        return cls(**{**saved, "encoding": encoding, "binning": binning, "groves": groves})
 
 
 def fit_boosted(training: TrainingSet, options: BoostingOptions) -> BoostedModel:
     """Boost trees under logistic loss. The margins are checkpointed after every step."""
     training.require_both_classes()
-    encoding, edges = training.encoding, _bin_edges(training)
+    encoding, binning = training.encoding, Binning.learn(training, options)
     cells = Blocks.of(
-        _with_bins(training.cells, encoding, edges)
+        binning.apply(training.cells, encoding)
         .groupBy("_bins")
         .agg(*exprs("sum(n_positive) AS n_positive", "sum(n_negative) AS n_negative"))
         .selectExpr(
@@ -118,36 +157,15 @@ def fit_boosted(training: TrainingSet, options: BoostingOptions) -> BoostedModel
             f"xxhash64({options.seed}, _bins) AS noise",
         )
     )
-    groves = []
-    for _ in range(options.max_iterations):
+    groves, loss = [], np.inf
+    while len(groves) < options.max_iterations:
         with cells:
             groves.append(_grow(cells, encoding.inputs.size, options))
             cells = cells.map(partial(_after_step, groves[-1], options.learn_rate))
-    log_loss = float(cells.sum(_summed_loss)) / encoding.n_rows
-    return BoostedModel(encoding, edges, options.learn_rate, groves, log_loss)
-
-
-def _bin_edges(training: TrainingSet) -> list[list[float]]:
-    """For each number, quantiles over the cells, which resolve the sparse upper ranges well."""
-    columns = training.encoding.inputs.number_columns
-    if not columns:
-        return []
-    shares = ", ".join(double(step / N_BINS) for step in range(1, N_BINS))
-    sketches = (f"percentile_approx({column}, array({shares}), 1000)" for column in columns)
-    return [sorted(set(edges or [])) for edges in training.cells.selectExpr(*sketches).first()]
-
-
-def _with_bins(rows: DataFrame, encoding: Encoding, edges: list[list[float]]) -> DataFrame:
-    """Add `_bins`, each input's bin. An unseen text value falls in the bin of no evidence."""
-    neutral = N_BINS // 2
-    level_bin = f"{neutral} + round({encoding.level_evidence()} / {double(_EVIDENCE_PER_BIN)})"
-    bins = [
-        *map(_edges_below, encoding.filled_numbers(), edges),
-        *(f"coalesce({column}, {neutral}Y)" for column in encoding.inputs.value_columns),
-    ]
-    clamped = f"TINYINT(least(greatest({level_bin}, 0), {N_BINS - 1}))"
-    located = encoding.with_level_values(rows, clamped)
-    return located.withColumn("_bins", F.expr(f"array({', '.join(bins)})"))
+        earlier, loss = loss, float(cells.sum(_summed_loss)) / encoding.n_rows
+        if loss > (1 - options.min_rel_progress) * earlier:
+            break
+    return BoostedModel(encoding, binning, options.learn_rate, groves, loss)
 
 
 def _edges_below(number: str, edges: Sequence[float]) -> str:
@@ -165,11 +183,14 @@ def _tree_values(groves: Sequence[Grove]) -> Column:
 
 
 def _grow(cells: Blocks, n_features: int, options: BoostingOptions) -> Grove:
-    rule = SplitRule(options.l2_reg, options.min_tree_child_weight, options.min_split_loss)
+    rule = SplitRule(
+        options.l2_reg, options.min_tree_child_weight, options.min_split_loss, options.max_leaf_value
+    )
     grove = Grove.of_roots(options.num_parallel_tree)
     while grove.n_open and grove.depth < options.max_tree_depth:
-        shape = (2, n_features, grove.n_open, N_BINS)
-        grove = grove.deepened(cells.sum(partial(_histograms, grove), shape), rule)
+        shape = (2, n_features, grove.n_open, options.max_bins)
+        histograms = cells.sum(partial(_histograms, grove, options.max_bins), shape)
+        grove = grove.deepened(histograms, rule)
     return grove
 
 
@@ -188,13 +209,13 @@ def _summed_loss(cells: pa.Table) -> np.ndarray:
     return missed + cells["n_negative"].to_numpy() @ np.logaddexp(0, margin)
 
 
-def _histograms(grove: Grove, cells: pa.Table) -> np.ndarray:
+def _histograms(grove: Grove, n_bins: int, cells: pa.Table) -> np.ndarray:
     counts = np.stack([cells["n_positive"].to_numpy(), cells["n_negative"].to_numpy()])
     positives, negatives = _resampled(counts, cells["noise"].to_numpy(), grove.n_trees)
     probability = 1 / (1 + np.exp(-cells["margin"].to_numpy()))
     expected = (positives + negatives) * probability
     return grove.histograms(
-        as_matrix(cells["_bins"]), expected - positives, expected * (1 - probability)
+        as_matrix(cells["_bins"]), n_bins, expected - positives, expected * (1 - probability)
     )
 
 

@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from typing import Any, ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comeback.functions import quoted
-from comeback.functions.metrics import predicted_class
+from comeback.functions.metrics import predicted_class, sigmoid
 from comeback.models.encoding import Encoding
 
 
@@ -18,8 +19,8 @@ class Classifier(ABC):
     encoding: Encoding
 
     @abstractmethod
-    def score(self, rows: DataFrame, output: str = "prob") -> DataFrame:
-        """Add the probability of label 1 to every row of a table or stream. Needs no label."""
+    def log_odds(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add the log-odds of label 1 to every row of a table or stream. Needs no label."""
 
     @abstractmethod
     def save(self, path: str) -> dict[str, Any]:
@@ -30,6 +31,10 @@ class Classifier(ABC):
     def load(cls, spark: SparkSession, path: str, saved: Mapping[str, Any]) -> Self:
         """The model that `save` wrote and returned."""
 
+    def score(self, rows: DataFrame, output: str = "prob") -> DataFrame:
+        """Add the probability of label 1."""
+        return self.log_odds(rows, output).withColumn(output, F.expr(sigmoid(quoted(output))))
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_<label>`, and `predicted_<label>_probs` with label 1's pair first."""
         name = f"predicted_{self.encoding.label}"

@@ -1,72 +1,119 @@
 """What a task computes for a logistic regression from one block of training cells.
 
-A weight vector holds the dense terms (the intercept, then the numbers) and then one per level. A
-cell has `dense` values, the `terms` that its levels set, `n_rows` and `n_positive`.
+The shared terms are the intercept, the numbers and the frequent levels. A cell has `dense` values
+for the first two, and for each text the `slots` of its level among the shared terms, or 0 if the
+level is rare. Cells with the same rare level of one chosen text have the same `group`, from 0, and
+lie in one block; other cells have a negative one. `offsets` holds what the rare levels of further
+texts add to each regression's log-odds.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 
 from comeback.models.blocks import as_matrix
 
-# Entries of a matrix: their rows, columns and values, any of which may be one number for all.
-Entries = tuple[np.ndarray | int, np.ndarray | int, np.ndarray | float]
+_LEVELS_PER_PRODUCT = 4096
+_MAX_LEVEL_STEPS = 200
+_LEVEL_TOLERANCE = 1e-7
+
+
+class NotConverged(ValueError):
+    """A fit used up its steps before it reached the optimum."""
 
 
 @dataclass(frozen=True)
 class Problem:
-    """One regression: the dense columns and texts that it uses, its penalty and its step limit."""
+    """One regression: its place in `offsets`, what it uses, and penalties on the summed loss."""
 
+    number: int
     dense: list[int]
     texts: list[int]
-    l2_reg: float
+    dense_penalty: float
+    level_penalty: float
     max_steps: int
 
 
 class Design:
-    """A block as one problem sees it at given weights.
-
-    Cells with the same levels come in runs, so the work on levels is done once per run.
-    """
-
-    def __init__(self, block: pa.Table, problem: Problem, weights: np.ndarray):
-        terms = as_matrix(block["terms"])[problem.texts]
-        starts_run = np.append(True, (terms[:, 1:] != terms[:, :-1]).any(axis=0))
-        self._run_starts, self._run_of_cell = np.flatnonzero(starts_run), starts_run.cumsum() - 1
-        self._run_terms = terms[:, starts_run]
-        self._dense_terms = np.array(problem.dense)
-        self._dense = as_matrix(block["dense"])[problem.dense]
-
-        n_rows, n_positive = block["n_rows"].to_numpy(), block["n_positive"].to_numpy()
-        margin = self.times(weights)
-        normalizer = np.logaddexp(0, margin)
-        self.loss = (n_rows * normalizer - n_positive * margin).sum()
-        self.residual = n_rows * np.exp(margin - normalizer) - n_positive
-        self.variance = n_rows * np.exp(margin - 2 * normalizer)
-
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        """The weighted sum of each cell's terms."""
-        of_levels = weights[self._run_terms].sum(axis=0)
-        return weights[self._dense_terms] @ self._dense + of_levels[self._run_of_cell]
-
-    def per_term(self, values: np.ndarray, power: int = 1) -> tuple[np.ndarray, np.ndarray]:
-        """Terms, which may repeat, and the sums over cells of a value times the term's power."""
-        per_run = np.add.reduceat(values, self._run_starts)
-        sums = np.append(self._dense**power @ values, np.tile(per_run, len(self._run_terms)))
-        return np.append(self._dense_terms, self._run_terms), sums
-
-    def cross_curvature(self) -> Iterator[Entries]:
-        """The second derivatives of the loss for each pair of different terms that meet."""
-        weighted = self._dense * self.variance
-        first, second = np.triu_indices(len(weighted), 1)
-        dense_pairs = (weighted @ self._dense.T)[first, second]
-        yield self._dense_terms[first], self._dense_terms[second], dense_pairs
-        per_run = np.add.reduceat(weighted, self._run_starts, axis=1)
-        for terms in self._run_terms:
-            yield self._dense_terms[:, np.newaxis], terms, per_run
-        for terms, other_terms in combinations(self._run_terms, 2):
-            yield terms, other_terms, per_run[0]
+    """A block at given shared weights, with the weight of each of its groups at its optimum."""
+
+    def __init__(self, block: pa.Table, problem: Problem, weights: np.ndarray, text: int | None):
+        dense = as_matrix(block["dense"])[problem.dense]
+        slots = as_matrix(block["slots"])[problem.texts]
+        self._slots = np.r_[np.broadcast_to(np.c_[problem.dense], dense.shape), slots]
+        self._values, self._size = np.r_[dense, slots > 0], len(weights)
+        self._counts = np.stack([block[name].to_numpy() for name in ("n_negative", "n_positive")])
+        self._margins = (weights[self._slots] * self._values).sum(axis=0)
+        self._margins += as_matrix(block["offsets"])[problem.number]
+
+        groups, self._penalty = block["group"].to_numpy(), problem.level_penalty
+        self._grouped = np.flatnonzero((groups >= 0) & (text in problem.texts))
+        self.groups, self._group_of = np.unique(groups[self._grouped], return_inverse=True)
+        self.group_weights = self._best_group_weights()
+        self._margins[self._grouped] += self.group_weights[self._group_of]
+
+    def expansion(self) -> np.ndarray:
+        """Rows of the upper triangle of the curvature, then the gradient, then one with the loss.
+
+        The group weights follow any change of the shared ones, which takes their Schur complement
+        off the curvature. A Newton step on the shared terms is thus one on all terms.
+        """
+        residual, variance = _slopes(self._margins, self._counts)
+        curvature = np.zeros(self._size**2)
+        for a, b in combinations_with_replacement(range(len(self._slots)), 2):
+            places = self._slots[a] * self._size + self._slots[b]
+            np.add.at(curvature, places, variance * self._values[a] * self._values[b])
+        curvature = curvature.reshape(self._size, -1)
+        self._eliminate_groups(curvature, variance[self._grouped])
+        gradient = np.bincount(self._slots.ravel(), (residual * self._values).ravel(), self._size)
+        loss = (self._counts * np.logaddexp(0, [self._margins, -self._margins])).sum()
+        loss += self._penalty * (self.group_weights**2).sum() / 2
+        return np.r_[np.triu(curvature), [gradient], loss * np.eye(1, self._size)]
+
+    def _best_group_weights(self) -> np.ndarray:
+        """Newton's method for all groups at once, each within a reach that halves when it turns."""
+        margins, counts = self._margins[self._grouped], self._counts[:, self._grouped]
+        expected = counts.sum(axis=0) * _class_probabilities(margins)
+        smoothed = (self._per_group(each) + 10 * self._penalty for each in (*counts, *expected))
+        negatives, positives, expected_negatives, expected_positives = map(np.log, smoothed)
+        weights = (positives - expected_positives) - (negatives - expected_negatives)
+        step, reach = np.zeros_like(weights), np.ones_like(weights)
+        for _ in range(_MAX_LEVEL_STEPS):
+            slope, bend = map(self._per_group, _slopes(margins + weights[self._group_of], counts))
+            wanted = -(slope + self._penalty * weights) / (bend + self._penalty)
+            reach = np.where(wanted * step < 0, np.abs(step) / 2, reach * 1.5)
+            step = np.clip(wanted, -reach, reach)
+            weights += step
+            if (np.abs(wanted) < _LEVEL_TOLERANCE).all():
+                return weights
+        raise NotConverged(f"A rare level's weight did not settle in {_MAX_LEVEL_STEPS} steps")
+
+    def _eliminate_groups(self, curvature: np.ndarray, variance: np.ndarray) -> None:
+        scale = variance / np.sqrt(self._per_group(variance) + self._penalty)[self._group_of]
+        for first in range(0, len(self.groups), _LEVELS_PER_PRODUCT):
+            part = slice(*np.searchsorted(self._group_of, [first, first + _LEVELS_PER_PRODUCT]))
+            cells, rows = self._grouped[part], self._group_of[part] - first
+            slots = self._slots[:, cells]
+            is_met = np.bincount(slots.ravel(), minlength=self._size) > 0
+            n_met, values = is_met.sum(), self._values[:, cells] * scale[part]
+            places = rows * n_met + (np.cumsum(is_met) - 1)[slots]
+            coupling = np.bincount(places.ravel(), values.ravel(), (rows[-1] + 1) * n_met)
+            coupling = coupling.reshape(-1, n_met)
+            curvature[np.ix_(is_met, is_met)] -= coupling.T @ coupling
+
+    def _per_group(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self._group_of, values, len(self.groups))
+
+
+def _class_probabilities(margins: np.ndarray) -> np.ndarray:
+    """Of label 0 and of label 1. Neither is found as 1 minus the other, which would round to 0."""
+    smaller_odds = np.exp(-np.abs(margins))
+    return np.where([margins < 0, margins >= 0], 1, smaller_odds) / (1 + smaller_odds)
+
+
+def _slopes(margins: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and second derivative of each cell's loss by its log-odds."""
+    no, yes = _class_probabilities(margins)
+    return counts[0] * yes - counts[1] * no, (counts[0] + counts[1]) * yes * no

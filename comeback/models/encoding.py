@@ -91,8 +91,7 @@ class Encoding:
     """Statistics of the training rows, applied unchanged to any later rows.
 
     `levels` has a row per text value: its `key`, the index `text` and name `feature` of its
-    input, `level`, `n_rows`, `n_positive` and a `position` from 0. `baselines` holds the position
-    of each text's most frequent level.
+    input, `level`, `n_rows`, `n_positive` and a `position` from 0.
     """
 
     model_type: ClassVar[str] = "encoding"
@@ -105,7 +104,6 @@ class Encoding:
     levels: DataFrame
     level_counts: list[int]
     level_bytes: int
-    baselines: list[int]
 
     @property
     def n_levels(self) -> int:
@@ -232,13 +230,7 @@ def _level_facts(cells: DataFrame, inputs: Inputs) -> dict[str, Any]:
     )
     parts = (
         counted.groupBy("text", F.expr(f"{_PARTITION} AS partition"))
-        .agg(
-            *exprs(
-                "count(*) AS size",
-                "sum(octet_length(key) + 32) AS bytes",
-                "max(struct(n_rows, xxhash64(key), serial)) AS leader",
-            )
-        )
+        .agg(*exprs("count(*) AS size", "sum(octet_length(key) + 32) AS bytes"))
         .collect()
     )
     gaps = _serial_gaps(parts)
@@ -249,12 +241,10 @@ def _level_facts(cells: DataFrame, inputs: Inputs) -> dict[str, Any]:
         f"serial - array({', '.join(f'{gap}L' for gap in gaps)})[{_PARTITION}] AS position",
     )
     by_text = [[part for part in parts if part.text == text] for text in range(len(inputs.texts))]
-    leaders = [max(part.leader for part in own).serial for own in by_text if own]
     return {
         "levels": levels,
         "level_counts": [sum(part.size for part in own) for own in by_text],
         "level_bytes": sum(part.bytes for part in parts),
-        "baselines": [serial - gaps[serial >> _ROW_BITS] for serial in leaders],
     }
 
 

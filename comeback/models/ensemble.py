@@ -7,6 +7,7 @@ from typing import Any, ClassVar, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comeback.functions.metrics import log_loss, log_of_sum
 from comeback.models.classifier import Classifier
 from comeback.models.encoding import Encoding
 from comeback.models.training import FAMILIES
@@ -23,11 +24,12 @@ class Ensemble(Classifier):
     def encoding(self) -> Encoding:
         return self.members[0].encoding
 
-    def score(self, rows: DataFrame, output: str = "prob") -> DataFrame:
+    def log_odds(self, rows: DataFrame, output: str) -> DataFrame:
         votes = [f"_vote_{index}" for index in range(len(self.members))]
         for member, vote in zip(self.members, votes, strict=True):
-            rows = member.score(rows, vote)
-        return rows.withColumn(output, F.expr(f"({' + '.join(votes)}) / {len(votes)}")).drop(*votes)
+            rows = member.log_odds(rows, vote)
+        yes, no = (log_of_sum([f"-{log_loss(vote, label)}" for vote in votes]) for label in "10")
+        return rows.withColumn(output, F.expr(f"{yes} - {no}")).drop(*votes)
 
     def save(self, path: str) -> dict[str, Any]:
         numbered = enumerate(self.members)

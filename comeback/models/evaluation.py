@@ -1,31 +1,31 @@
 """Measuring trained models on labelled rows."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comeback.functions import quoted
-from comeback.functions.metrics import log_loss
+from comeback.functions.metrics import log_loss, sigmoid
 from comeback.models.classifier import Classifier
 from comeback.operators.roc import confusion, graded_auc, roc_auc
 from comeback.session import local_frame
 from comeback.sources.workspace import checkpoint
 
+MEAN_LOG_LOSS = f"avg({log_loss('log_odds', 'label')})"
+
 _ROWS_PER_RING = 5_000
 
 
 def scored(model: Classifier, rows: DataFrame, *carried: str) -> DataFrame:
-    """The carried columns, `score` and `label`, as the operators on scores expect them."""
+    """The carried columns, `log_odds`, `label` and `score`, as operators on scores expect them."""
     label = f"{quoted(model.encoding.label)} AS label"
-    return model.score(rows, "score").selectExpr(*carried, "score", label)
+    return with_score(model.log_odds(rows, "log_odds").selectExpr(*carried, "log_odds", label))
 
 
-def scored_by_each(models: Mapping[str, Classifier], rows: DataFrame) -> DataFrame:
-    """`scored` for several models, whose names are in `model`. Each of them reads the rows."""
-    parts = (scored(model, rows).withColumn("model", F.lit(name)) for name, model in models.items())
-    return reduce(DataFrame.union, parts)
+def with_score(rows: DataFrame) -> DataFrame:
+    """Add `score`, the probability that belongs to `log_odds`."""
+    return rows.selectExpr("*", f"{sigmoid('log_odds')} AS score")
 
 
 def evaluate(model: Classifier, rows: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def evaluate(model: Classifier, rows: DataFrame) -> DataFrame:
 def scorecard(scores: DataFrame) -> DataFrame:
     """Per `model`: ROC AUC and grade, log loss, and precision, recall, accuracy and F1 at 0.5."""
     scores = checkpoint(scores)
-    losses = scores.groupBy("model").agg(F.expr(f"avg({log_loss('score', 'label')}) AS log_loss"))
+    losses = scores.groupBy("model").agg(F.expr(f"{MEAN_LOG_LOSS} AS log_loss"))
     decisions = confusion(scores, ["model"]).selectExpr(
         "model",
         "try_divide(tp, tp + fp) AS precision",

@@ -9,9 +9,9 @@ from typing import Any, NamedTuple, Self
 
 import numpy as np
 
-N_BINS = 32
-# No leaf moves the log-odds further, since a Newton step overshoots when buyers are rare.
-_MAX_LEAF = 2.0
+# Bin numbers are signed bytes.
+MOST_BINS = 128
+
 _ROUNDING = 1e-9
 
 
@@ -26,17 +26,18 @@ class Splits(NamedTuple):
 
 @dataclass(frozen=True)
 class SplitRule:
-    """The penalty on leaf values, and what a split must offer to be made."""
+    """The penalty and the limit on leaf values, and what a split must offer to be made."""
 
     l2_reg: float
     min_child_weight: float
     min_gain: float
+    max_leaf_value: float
 
     def leaf_values(self, sums: np.ndarray) -> np.ndarray:
         """The best value of each node, from its gradient and Hessian along the first axis."""
         gradient, hessian = sums
         newton_step = -gradient / np.maximum(hessian + self.l2_reg, _ROUNDING)
-        return np.clip(newton_step, -_MAX_LEAF, _MAX_LEAF)
+        return np.clip(newton_step, -self.max_leaf_value, self.max_leaf_value)
 
     def loss_removed(self, sums: np.ndarray) -> np.ndarray:
         """How much each node lowers the penalized loss by taking its best value."""
@@ -99,19 +100,34 @@ class Grove:
         values = (self.value[self.descend(bins, tree, rows)] for tree in range(self.n_trees))
         return sum(values) / self.n_trees
 
-    def histograms(self, bins: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+    def histograms(
+        self, bins: np.ndarray, n_bins: int, gradient: np.ndarray, hessian: np.ndarray
+    ) -> np.ndarray:
         """Sum gradient and Hessian, given per tree and row, by feature, open node and bin."""
-        sums = np.zeros((2, len(bins), self.n_open * N_BINS))
-        for tree in range(self.n_trees):
+        sums, is_on_the_way = np.zeros((2, len(bins), self.n_open * n_bins)), self._above_open()
+        flat, starts = bins.ravel(), self.feature * bins.shape[1]
+        for tree in np.flatnonzero(is_on_the_way[: self.n_trees]):
             rows = np.flatnonzero(hessian[tree] > 0)
-            node = self.descend(bins, tree, rows) - self.first_open
-            rows, first_slot = rows.compress(node >= 0), node.compress(node >= 0) * N_BINS
+            node = np.full_like(rows, tree)
+            for _ in range(self.depth):
+                node = self.left[node] + (flat[starts[node] + rows] > self.cut[node])
+                if not (goes_on := is_on_the_way[node]).all():
+                    rows, node = rows.compress(goes_on), node.compress(goes_on)
+            first_slot = (node - self.first_open) * n_bins
             values = gradient[tree][rows], hessian[tree][rows]
             for feature, feature_bins in enumerate(bins):
                 slots = first_slot + feature_bins[rows]
                 for total, value in zip(sums[:, feature], values, strict=True):
                     np.add.at(total, slots, value)
-        return sums.reshape(2, len(bins), self.n_open, N_BINS)
+        return sums.reshape(2, len(bins), self.n_open, n_bins)
+
+    def _above_open(self) -> np.ndarray:
+        """Whether each node is open, or has an open node below it."""
+        nodes = np.arange(len(self.left))
+        found, parents = nodes >= self.first_open, np.flatnonzero(self.left != nodes)
+        for _ in range(self.depth):
+            found[parents] = found[self.left[parents]] | found[self.left[parents] + 1]
+        return found
 
     def deepened(self, histograms: np.ndarray, rule: SplitRule) -> Self:
         """The grove after splitting its open nodes, whose children are the new open nodes."""
@@ -141,7 +157,7 @@ def _leaves(first: int, values: np.ndarray) -> dict[str, np.ndarray]:
     own = np.arange(first, first + len(values))
     return {
         "feature": np.zeros_like(own),
-        "cut": np.full_like(own, N_BINS),
+        "cut": np.full_like(own, MOST_BINS),
         "left": own,
         "value": values,
     }

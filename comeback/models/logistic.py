@@ -1,21 +1,32 @@
-"""Logistic regression with a weight per number and per text value."""
+"""Logistic regression with a weight per number and per text value.
+
+The weights of a text's frequent levels are fitted centrally, with those of the numbers. Those of
+its rare levels, of which there may be any number, are fitted by the tasks that hold their cells and
+only ever exist as a table. If several texts have rare levels, they take turns until none gains.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import combinations
+from functools import partial
+from itertools import cycle, islice
 from typing import Any, ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from comeback.functions.metrics import double, sigmoid
+from comeback.functions import quoted
+from comeback.functions.metrics import double
 from comeback.models import newton
 from comeback.models.blocks import Blocks
 from comeback.models.classifier import Classifier
-from comeback.models.design import Problem
+from comeback.models.design import Design, NotConverged, Problem
 from comeback.models.encoding import Encoding, TrainingSet
+from comeback.sources.workspace import checkpoint
+
+# A level with only one class has no finite optimum. This penalty on the summed loss gives it one.
+_LEAST_LEVEL_PENALTY = 1e-7
 
 
 @dataclass(frozen=True)
@@ -23,16 +34,19 @@ class LogisticOptions:
     """`l2_reg` / 2 times the squared weights is added to the mean log loss.
 
     The penalty sees numbers in standard deviations and levels as 0/1, and spares the intercept.
-    `features` restricts the model to some of the training set's inputs.
+    `features` restricts the model to some of the training set's inputs. A fit that needs more than
+    `max_iterations` raises `NotConverged`. `shared_levels`, the levels of each text that count as
+    frequent, only divides the work; the optimum does not depend on it.
     """
 
     l2_reg: float = 0.0
     max_iterations: int = 100
     features: tuple[str, ...] | None = None
+    shared_levels: int = 256
 
     def __post_init__(self):
-        if self.l2_reg < 0 or self.max_iterations < 1:
-            raise ValueError("l2_reg must not be negative, and max_iterations must be positive")
+        if self.l2_reg < 0 or min(self.max_iterations, self.shared_levels) < 1:
+            raise ValueError("l2_reg must not be negative, and the other numbers must be positive")
 
 
 @dataclass(frozen=True)
@@ -45,16 +59,21 @@ class LogisticModel(Classifier):
     number_weights: list[float]
     objective: float
 
-    def score(self, rows: DataFrame, output: str = "prob") -> DataFrame:
+    def log_odds(self, rows: DataFrame, output: str) -> DataFrame:
         inputs = self.encoding.inputs
+        weighted = self.encoding.with_level_values(inputs.read(rows), "weight")
+        total = F.expr(self.sum_of_terms(inputs.value_columns))
+        return inputs.discard(weighted.withColumn(output, total))
+
+    def sum_of_terms(self, level_weights: Sequence[str]) -> str:
+        """The log-odds as an expression, given one for the weight of each text's level."""
         numbers = zip(self.number_weights, self.encoding.filled_numbers(), strict=True)
         terms = [
             double(self.intercept),
             *(f"{double(weight)} * {number}" for weight, number in numbers),
-            *(f"coalesce({weight}, 0)" for weight in inputs.value_columns),
+            *(f"coalesce({weight}, 0)" for weight in level_weights),
         ]
-        weighted = self.encoding.with_level_values(inputs.read(rows), "weight")
-        return inputs.discard(weighted.withColumn(output, F.expr(sigmoid(" + ".join(terms)))))
+        return " + ".join(terms)
 
     def terms(self) -> DataFrame:
         """One row per term: its `feature` and `level`, its training rows and its `weight`."""
@@ -76,85 +95,183 @@ class LogisticModel(Classifier):
         return cls(**{**saved, "encoding": Encoding.load(spark, path, saved["encoding"])})
 
 
+@dataclass(frozen=True)
+class LogisticFamily:
+    """Regressions by name that were fitted together. Each level has the list of their `weights`."""
+
+    encoding: Encoding
+    models: dict[str, LogisticModel]
+
+    def log_odds(self, rows: DataFrame) -> DataFrame:
+        """`model`, `log_odds` and `label` of every row under each model, from one lookup per text."""
+        inputs = self.encoding.inputs
+        entries = []
+        for number, (name, model) in enumerate(self.models.items()):
+            own_weights = [f"{column}[{number}]" for column in inputs.value_columns]
+            entries += [F.lit(name), F.expr(model.sum_of_terms(own_weights))]
+        return self.encoding.with_level_values(inputs.read(rows), "weights").select(
+            F.explode(F.create_map(entries)).alias("model", "log_odds"),
+            F.col(quoted(self.encoding.label)).alias("label"),
+        )
+
+
 def fit_logistic(training: TrainingSet, options: LogisticOptions) -> LogisticModel:
     """Fit one regression."""
-    return fit_logistic_family(training, [options])[0]
+    return fit_logistic_family(training, {"only": options}).models["only"]
 
 
 def fit_logistic_family(
-    training: TrainingSet, variants: Sequence[LogisticOptions]
-) -> list[LogisticModel]:
+    training: TrainingSet, variants: Mapping[str, LogisticOptions]
+) -> LogisticFamily:
     """Fit several regressions in the same passes over the training cells."""
     training.require_both_classes()
     encoding = training.encoding
-    problems = [_problem(encoding, options) for options in variants]
-    start = np.zeros(1 + len(encoding.means) + encoding.n_levels)
-    start[0] = encoding.prior_log_odds
-    design = _design(training)
-    n_pairs = _most_pairs(encoding, design)
-    with Blocks.of(design) as cells:
-        fits = newton.minimize(cells, encoding.n_rows, n_pairs, problems, start)
-    return [_model(encoding, *solved) for solved in zip(problems, fits, strict=True)]
+    problems = [_problem(encoding, *numbered) for numbered in enumerate(variants.values())]
+    n_shared = max(options.shared_levels for options in variants.values())
+    shared = _frequent_levels(encoding, n_shared)
+    place = f"array_position(array(-1L{''.join(f', {row.position}' for row in shared)}), position)"
+    levels = encoding.levels.selectExpr(
+        "*",
+        f"coalesce(nullif({place}, 0) + {len(encoding.means) - 1}, 0) AS slot",
+        f"array_repeat(0D, {len(problems)}) AS weights",
+    )
+    fits = [newton.Fit(_start(encoding, shared, problem), np.inf) for problem in problems]
+    wide = [text for text, count in enumerate(encoding.level_counts) if count > n_shared] or [None]
+    most_rounds, n_settled = max(problem.max_steps for problem in problems), 0
+    for text in islice(cycle(wide), most_rounds * len(wide)):
+        before = sum(fit.objective for fit in fits)
+        fits, levels = _fit_with_rare_levels_of(text, training, levels, problems, fits)
+        gain = before - sum(fit.objective for fit in fits)
+        n_settled = n_settled + 1 if gain < newton.TOLERANCE * encoding.n_rows else 1
+        if n_settled == len(wide):
+            return _family(replace(encoding, levels=levels), shared, variants, problems, fits)
+    raise NotConverged(f"The rare levels have not settled in {most_rounds} rounds")
 
 
-def _problem(encoding: Encoding, options: LogisticOptions) -> Problem:
+def _problem(encoding: Encoding, number: int, options: LogisticOptions) -> Problem:
     numbers, texts = list(encoding.inputs.numbers), list(encoding.inputs.texts)
     chosen = set(options.features or numbers + texts)
     if unknown := chosen.difference(numbers, texts):
         raise ValueError(f"The training set has no features {sorted(unknown)}")
     return Problem(
+        number,
         dense=[0, *(column for column, name in enumerate(numbers, 1) if name in chosen)],
         texts=[column for column, name in enumerate(texts) if name in chosen],
-        l2_reg=options.l2_reg,
+        dense_penalty=options.l2_reg * encoding.n_rows,
+        level_penalty=max(float(options.l2_reg * encoding.n_rows), _LEAST_LEVEL_PENALTY),
         max_steps=options.max_iterations,
     )
 
 
-def _most_pairs(encoding: Encoding, design: DataFrame) -> int:
-    """A bound on the pairs of terms that meet in a cell. They are counted only if it is high."""
-    n_dense, counts = 1 + len(encoding.means), encoding.level_counts
-    text_pairs = list(combinations(range(len(counts)), 2))
-    level_pairs = sum(counts[a] * counts[b] for a, b in text_pairs)
-    if level_pairs > newton.MAX_FETCHED_PAIRS:
-        pairs = ", ".join(f"struct(terms[{a}], terms[{b}])" for a, b in text_pairs)
-        level_pairs = design.selectExpr(f"inline(array({pairs}))").distinct().count()
-    return n_dense * (n_dense + encoding.n_levels) + level_pairs
+def _frequent_levels(encoding: Encoding, count: int) -> list[Row]:
+    """At most so many levels of each text: text by text, the most frequent first."""
+    rank = "row_number() OVER (PARTITION BY text ORDER BY n_rows DESC, key) AS rank"
+    ranked = encoding.levels.selectExpr("text", rank, "position", "n_rows", "n_positive")
+    return sorted(ranked.where(f"rank <= {count}").collect()) if encoding.n_levels else []
 
 
-def _design(training: TrainingSet) -> DataFrame:
-    """The cells as `dense` values, led by a 1, and the `terms` that their levels set."""
-    encoding = training.encoding
-    dense = ["1D", *encoding.standardized_numbers()]
-    located = encoding.with_level_values(training.cells, f"position + {len(dense)}")
-    return located.selectExpr(
-        f"array({', '.join(dense)}) AS dense",
-        f"CAST(array({', '.join(encoding.inputs.value_columns)}) AS ARRAY<BIGINT>) AS terms",
-        "n_rows",
+def _start(encoding: Encoding, shared: Sequence[Row], problem: Problem) -> np.ndarray:
+    """The prior, with one-class levels far out: Newton's steps would take them there one by one."""
+    weights = np.zeros(1 + len(encoding.means) + len(shared))
+    weights[0] = encoding.prior_log_odds
+    for slot, level in enumerate(shared, 1 + len(encoding.means)):
+        if level.text in problem.texts and level.n_positive in (0, level.n_rows):
+            side = 1 if level.n_positive else -1
+            expected_others = level.n_rows / (1 + np.exp(side * weights[0]))
+            weights[slot] = side * np.log1p(expected_others / (20 * problem.level_penalty))
+    return weights
+
+
+def _fit_with_rare_levels_of(
+    text: int | None,
+    training: TrainingSet,
+    levels: DataFrame,
+    problems: Sequence[Problem],
+    earlier: Sequence[newton.Fit],
+) -> tuple[list[newton.Fit], DataFrame]:
+    """The best shared weights, and the levels with the best `weights` for the text's rare ones."""
+    encoding = _with_weight_lists(training.encoding, levels, len(problems))
+    with Blocks.of(_design(training.cells, encoding, text, len(problems)), "group") as cells:
+        starts = [fit.weights for fit in earlier]
+        fits = newton.minimize(cells, encoding.n_rows, text, problems, starts)
+        if text is None:
+            return fits, levels
+        solved = [(problem, fit.weights) for problem, fit in zip(problems, fits, strict=True)]
+        columns = "position BIGINT, fitted ARRAY<DOUBLE>"
+        fitted = cells.rows(partial(_group_weights, solved, text), columns)
+        joined = levels.join(fitted, "position", "left")
+        renewed = joined.withColumn("weights", F.coalesce("fitted", "weights")).drop("fitted")
+        return fits, checkpoint(renewed)
+
+
+def _design(cells: DataFrame, encoding: Encoding, text: int | None, n_problems: int) -> DataFrame:
+    """The cells as `Design` reads them, with each rare level of the text in one partition."""
+    found = encoding.inputs.value_columns
+    others = [level for other, level in enumerate(found) if other != text]
+    offsets = (" + ".join(["0D", *(f"{o}.weights[{n}]" for o in others)]) for n in range(n_problems))
+    group = "-1 - monotonically_increasing_id()"
+    if text is not None:
+        scattered = f"-1 - shiftrightunsigned(xxhash64({', '.join(cells.columns)}), 1)"
+        group = f"IF({found[text]}.slot = 0, {found[text]}.position, {scattered})"
+    design = encoding.with_level_values(cells, "struct(slot, position, weights)").selectExpr(
+        f"array({', '.join(['1D', *encoding.standardized_numbers()])}) AS dense",
+        f"CAST(array({', '.join(f'{level}.slot' for level in found)}) AS ARRAY<BIGINT>) AS slots",
+        f"array({', '.join(offsets)}) AS offsets",
+        f"{group} AS group",
+        "n_negative",
         "n_positive",
-    ).sortWithinPartitions(F.xxhash64("terms"))
-
-
-def _model(encoding: Encoding, problem: Problem, fit: newton.Fit) -> LogisticModel:
-    """Undo the scaling of the numbers, and attach the levels' weights to their table."""
-    spreads = np.array(encoding.spreads)
-    scaled, level_weights = np.split(fit.weights[1:], [len(spreads)])
-    number_weights = np.divide(scaled, spreads, out=np.zeros_like(scaled), where=spreads > 0)
-    # Without a penalty, a constant can move freely between a text's weights and the intercept.
-    # It is fixed so that the most frequent level weighs 0, as any unseen value does.
-    shifts = level_weights[encoding.baselines] * (problem.l2_reg == 0)
-    return LogisticModel(
-        replace(encoding, levels=_weighted_levels(encoding, level_weights, shifts)),
-        intercept=float(fit.weights[0] - number_weights @ encoding.means + shifts.sum()),
-        number_weights=number_weights.tolist(),
-        objective=float(fit.objective),
     )
+    return design if text is None else design.repartition("group").sortWithinPartitions("group")
 
 
-def _weighted_levels(encoding: Encoding, weights: np.ndarray, shifts: np.ndarray) -> DataFrame:
-    """The levels with `weight`: the one at their position, less the shift of their text."""
-    by_position = pa.table({"position": np.arange(len(weights)), "weight": weights})
-    shift = f"array({', '.join(map(double, shifts))})[text]"
-    levels = encoding.levels
-    return levels.join(levels.sparkSession.createDataFrame(by_position), "position").withColumn(
-        "weight", F.expr(f"weight - {shift}")
-    )
+def _group_weights(
+    solved: Sequence[tuple[Problem, np.ndarray]], text: int, block: pa.Table
+) -> pa.RecordBatch:
+    groups = block["group"].to_numpy()
+    positions = np.unique(groups[groups >= 0])
+    weights = np.zeros((len(positions), len(solved)))
+    for problem, shared_weights in solved:
+        if text in problem.texts:
+            weights[:, problem.number] = Design(block, problem, shared_weights, text).group_weights
+    lists = pa.ListArray.from_arrays(np.arange(len(positions) + 1) * len(solved), weights.ravel())
+    return pa.record_batch({"position": positions, "fitted": lists})
+
+
+def _with_weight_lists(encoding: Encoding, levels: DataFrame, length: int) -> Encoding:
+    size = encoding.level_bytes + 8 * length * encoding.n_levels
+    return replace(encoding, levels=levels, level_bytes=size)
+
+
+def _family(
+    encoding: Encoding,
+    shared: Sequence[Row],
+    names: Sequence[str],
+    problems: Sequence[Problem],
+    fits: Sequence[newton.Fit],
+) -> LogisticFamily:
+    """Undo the scaling of the numbers, and put the shared levels' weights into the table."""
+    spreads, first_level = np.array(encoding.spreads), 1 + len(encoding.means)
+    baselines = [slot for slot, level in enumerate(shared, first_level) if level.rank == 1]
+    models, level_weights, kept = {}, [], "* EXCEPT (slot, weights)"
+    for name, problem, (weights, objective) in zip(names, problems, fits, strict=True):
+        scaled = weights[1:first_level]
+        number_weights = np.divide(scaled, spreads, out=np.zeros_like(scaled), where=spreads > 0)
+        # Without a penalty, a constant can move freely between a text's weights and the intercept.
+        # It is fixed so that the most frequent level weighs 0, as any unseen value does.
+        shifts = weights[baselines] * (problem.dense_penalty == 0)
+        fitted = f"IF(slot = 0, weights[{problem.number}], {_array(weights)}[slot])"
+        level_weights.append(f"{fitted} - {_array(shifts)}[text]")
+        unasked = (problem.level_penalty - problem.dense_penalty) * weights[first_level:] ** 2 / 2
+        levels = encoding.levels.selectExpr(kept, f"{level_weights[-1]} AS weight")
+        models[name] = LogisticModel(
+            replace(encoding, levels=levels),
+            intercept=float(weights[0] - number_weights @ encoding.means + shifts.sum()),
+            number_weights=number_weights.tolist(),
+            objective=float(objective - unasked.sum()) / encoding.n_rows,
+        )
+    levels = encoding.levels.selectExpr(kept, f"array({', '.join(level_weights)}) AS weights")
+    return LogisticFamily(_with_weight_lists(encoding, levels, len(models)), models)
+
+
+def _array(values: np.ndarray) -> str:
+    return f"CAST(array({', '.join(map(double, values))}) AS ARRAY<DOUBLE>)"

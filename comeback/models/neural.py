@@ -37,10 +37,10 @@ class NeuralModel(Classifier):
     encoding: Encoding
     network: MultilayerPerceptronClassificationModel
 
-    def score(self, rows: DataFrame, output: str = "prob") -> DataFrame:
+    def log_odds(self, rows: DataFrame, output: str) -> DataFrame:
         predicted = self.network.transform(_with_vector(rows, self.encoding))
-        scored = predicted.withColumn(output, vector_to_array(F.col("_probabilities"))[1])
-        return scored.drop("_vector", "_probabilities")
+        units = vector_to_array(F.col("_outputs"))
+        return predicted.withColumn(output, units[1] - units[0]).drop("_vector", "_outputs")
 
     def save(self, path: str) -> dict[str, Any]:
         self.network.save(f"{path}/network")
@@ -63,9 +63,9 @@ def fit_neural(training: TrainingSet, options: NeuralOptions) -> NeuralModel:
         blockSize=1024,
         featuresCol="_vector",
         labelCol=encoding.label,
-        probabilityCol="_probabilities",
+        probabilityCol="",
         predictionCol="",
-        rawPredictionCol="",
+        rawPredictionCol="_outputs",
     )
     vectors = _with_vector(training.rows, encoding).select("_vector", encoding.label)
     return NeuralModel(encoding, trainer.fit(vectors))

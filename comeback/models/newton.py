@@ -3,178 +3,99 @@
 Rare text values make the problem so badly conditioned that MLlib's L-BFGS needs hundreds of passes
 over the data. Newton needs about ten, and one pass serves all regressions that are fitted together.
 
-Each step is solved by conjugate gradients. Their products with the curvature are taken locally if
-the pairs of terms that meet are few enough to fetch, and otherwise each by a pass of its own.
+Tasks solve the rare levels and eliminate them (see `design`). What travels is the system of the
+shared terms, whose size the options fix, so the method is the same for any amount of data.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from comeback.models.blocks import Blocks, Sparse
-from comeback.models.design import Design, Problem
+from comeback.models.blocks import Blocks
+from comeback.models.design import Design, NotConverged, Problem
 
-MAX_FETCHED_PAIRS = 20_000_000
+# The loss per row that a fit may leave on the way to its optimum.
+TOLERANCE = 1e-10
 
-# No weight moves further than this in one step, which keeps rare levels from overshooting.
+# No weight moves further than this in one step, which keeps one-class levels from overshooting.
 _MAX_STEP = 5.0
-# Makes the curvature invertible although the levels of each text add up to the intercept.
-_RIDGE = 1e-9
-_EXACT = 1e-12
-# A level with only one class has no finite optimum. Its weight is left once this little remains.
-_NEGLIGIBLE = 1e-7
-_MAX_PRODUCTS = 300
-_LOCAL_TOLERANCE, _DISTRIBUTED_TOLERANCE = 1e-6, 3e-2
-
-# A pass returns one matrix per regression. These are its first rows; pairs of terms follow.
-_LOSS, _GRADIENT, _DIAGONAL, _PAIRS = range(4)
+# Keeps the curvature invertible although the levels of each text add up to the intercept.
+_DAMPING = 1e-9
 
 
 class Fit(NamedTuple):
-    """The weights of one regression, and the penalized mean log loss that they reach."""
+    """The shared weights of one regression, and the penalized summed log loss that they reach."""
 
     weights: np.ndarray
     objective: float
 
 
-class _Expansion(NamedTuple):
-    """The mean loss near some weights. `cross` multiplies by the curvature off its diagonal."""
-
-    loss: float
-    gradient: np.ndarray
-    diagonal: np.ndarray
-    cross: Callable[[np.ndarray], np.ndarray]
-    tolerance: float
-
-
 class _Descent:
     """One regression's way to its optimum, with halving of any step that goes too far."""
 
-    def __init__(self, problem: Problem, start: np.ndarray):
-        self.problem = problem
-        self.fit = Fit(start, np.inf)
-        self.step = np.zeros_like(start)
-        self.remaining = np.inf
-        self.steps_left = problem.max_steps
+    def __init__(self, problem: Problem, start: np.ndarray, tolerance: float):
+        self.problem, self.fit, self.is_done = problem, Fit(start, np.inf), False
+        self._step, self._steps_left = np.zeros_like(start), problem.max_steps
+        self._tolerance = tolerance
+        self._penalties = np.full(len(start), problem.level_penalty)
+        self._penalties[problem.dense] = problem.dense_penalty
+        self._penalties[0] = 0
 
     @property
     def trial(self) -> np.ndarray:
-        return self.fit.weights + self.step
-
-    def advance(self, near: _Expansion) -> None:
-        """Take in the loss near `trial`, and choose the next trial."""
-        self.steps_left -= 1
-        weights = self.trial
-        penalty = np.append(0, np.full(len(weights) - 1, self.problem.l2_reg))
-        objective = near.loss + penalty @ weights**2 / 2
-        if objective > self.fit.objective + _EXACT:
-            self.step /= 2
-            return
-        gradient = near.gradient + penalty * weights
+        return self.fit.weights + self._step
+
+    def advance(self, expansion: np.ndarray) -> None:
+        """Take in the summed `Design.expansion` at `trial`, and choose the next trial."""
+        weights, upper, slopes, loss = self.trial, expansion[:-2], expansion[-2], expansion[-1, 0]
+        objective = loss + self._penalties @ weights**2 / 2
+        if objective > self.fit.objective + self._tolerance:
+            self._step /= 2
+        else:
+            gradient = slopes + self._penalties * weights
+            direction = self._direction(upper, gradient)
+            remaining = -gradient @ direction / 2
+            self.fit = Fit(weights, objective)
+            self._step = direction / max(np.abs(direction).max() / _MAX_STEP, 1)
+            if remaining < self._tolerance:
+                self.fit, self.is_done = Fit(self.trial, objective - remaining), True
+        self._steps_left -= 1
+        if not (self.is_done or self._steps_left):
+            raise NotConverged(
+                f"The logistic regression has not converged in {self.problem.max_steps} passes;"
+                " raise max_iterations or l2_reg"
+            )
+
+    def _direction(self, upper: np.ndarray, gradient: np.ndarray) -> np.ndarray:
         # A term that would leap on its own gets more curvature, lest it shorten everyone's step.
-        diagonal = np.maximum(near.diagonal + penalty, 2 * np.abs(gradient) / _MAX_STEP)
-        direction = _solve(diagonal * (1 + _RIDGE), near.cross, -gradient, near.tolerance)
-
-        remaining = -gradient @ direction / 2
-        creeping = self.remaining / 10 < remaining < _NEGLIGIBLE
-        self.fit, self.remaining = Fit(weights, objective), remaining
-        self.step = direction / max(np.abs(direction).max() / _MAX_STEP, 1)
-        if remaining < _EXACT or creeping:
-            self.fit, self.steps_left = Fit(self.trial, objective - remaining), 0
+        diagonal = np.maximum(np.diag(upper) + self._penalties, 2 * np.abs(gradient) / _MAX_STEP)
+        curvature = upper + upper.T
+        np.fill_diagonal(curvature, np.where(diagonal > 0, diagonal * (1 + _DAMPING), 1))
+        return np.linalg.solve(curvature, -gradient)
 
 
 def minimize(
-    cells: Blocks, n_rows: int, n_pairs: int, problems: Sequence[Problem], start: np.ndarray
+    cells: Blocks,
+    n_rows: int,
+    text: int | None,
+    problems: Sequence[Problem],
+    starts: Sequence[np.ndarray],
 ) -> list[Fit]:
-    """Fit the problems on cells of `n_rows` rows, where at most `n_pairs` pairs of terms meet."""
-    descents = [_Descent(problem, start) for problem in problems]
-    at_once = MAX_FETCHED_PAIRS // max(n_pairs, 1)
-    while running := [descent for descent in descents if descent.steps_left][: at_once or 1]:
+    """Fit the shared terms and the rare levels of one text. Raises `NotConverged`."""
+    descents = [_Descent(*each, TOLERANCE * n_rows) for each in zip(problems, starts, strict=True)]
+    size = len(starts[0])
+    while running := [descent for descent in descents if not descent.is_done]:
         trials = [(descent.problem, descent.trial) for descent in running]
-        expansions = _expand(cells, n_rows, trials, n_pairs if at_once else None)
-        for descent, near in zip(running, expansions, strict=True):
-            descent.advance(near)
+        sums = cells.sum(partial(_expansions, trials, text), (len(trials), size + 2, size))
+        for descent, expansion in zip(running, sums, strict=True):
+            descent.advance(expansion)
     return [descent.fit for descent in descents]
 
 
-def _expand(
-    cells: Blocks, n_rows: int, trials: Sequence[tuple[Problem, np.ndarray]], n_pairs: int | None
-) -> Iterator[_Expansion]:
-    """The loss near each trial, from one pass. Without `n_pairs`, no pair of terms is fetched."""
-    size = len(trials[0][1])
-    shape = len(trials), _PAIRS + size, size
-
-    def entries(block: pa.Table) -> Iterator[Sparse]:
-        for index, trial in enumerate(trials):
-            design = Design(block, *trial)
-            parts = [
-                (_LOSS, 0, design.loss),
-                (_GRADIENT, *design.per_term(design.residual)),
-                (_DIAGONAL, *design.per_term(design.variance, power=2)),
-            ]
-            if n_pairs is not None:
-                parts += [(_PAIRS + row, *rest) for row, *rest in design.cross_curvature()]
-            for rows, columns, values in parts:
-                yield np.ravel_multi_index((index, rows, columns), shape), values
-
-    slots, sums = cells.sum_sparse(entries, len(trials) * (_PAIRS * size + (n_pairs or 0)))
-    indices, all_rows, all_columns = np.unravel_index(slots, shape)
-    for index, trial in enumerate(trials):
-        rows, columns, means = (a[indices == index] for a in (all_rows, all_columns, sums / n_rows))
-        head, is_pair = np.zeros((_PAIRS, size)), rows >= _PAIRS
-        head[rows[~is_pair], columns[~is_pair]] = means[~is_pair]
-        if n_pairs is None:
-            cross = partial(_cross_by_pass, cells, n_rows, trial, head[_DIAGONAL])
-        else:
-            pairs = rows[is_pair] - _PAIRS, columns[is_pair]
-            cross = partial(_cross_locally, *pairs, means[is_pair])
-        tolerance = _DISTRIBUTED_TOLERANCE if n_pairs is None else _LOCAL_TOLERANCE
-        yield _Expansion(head[_LOSS, 0], head[_GRADIENT], head[_DIAGONAL], cross, tolerance)
-
-
-def _cross_locally(
-    first: np.ndarray, second: np.ndarray, values: np.ndarray, vector: np.ndarray
-) -> np.ndarray:
-    above = np.bincount(first, values * vector[second], len(vector))
-    return above + np.bincount(second, values * vector[first], len(vector))
-
-
-def _cross_by_pass(
-    cells: Blocks,
-    n_rows: int,
-    trial: tuple[Problem, np.ndarray],
-    diagonal: np.ndarray,
-    vector: np.ndarray,
-) -> np.ndarray:
-    def product(block: pa.Table) -> Iterator[Sparse]:
-        design = Design(block, *trial)
-        yield design.per_term(design.variance * design.times(vector))
-
-    summed = np.bincount(*cells.sum_sparse(product, len(vector)), len(vector))
-    return summed / n_rows - diagonal * vector
-
-
-def _solve(
-    diagonal: np.ndarray,
-    cross: Callable[[np.ndarray], np.ndarray],
-    target: np.ndarray,
-    tolerance: float,
+def _expansions(
+    trials: Sequence[tuple[Problem, np.ndarray]], text: int | None, block: pa.Table
 ) -> np.ndarray:
-    """Conjugate gradients, preconditioned by the diagonal. Terms without curvature stay 0."""
-    inverse = np.divide(1, diagonal, out=np.zeros_like(diagonal), where=diagonal > 0)
-    solution, residual = np.zeros_like(target), target.copy()
-    direction = inverse * residual
-    error = first_error = residual @ direction
-    for _ in range(_MAX_PRODUCTS):
-        if error <= tolerance**2 * first_error:
-            break
-        product = diagonal * direction + cross(direction)
-        length = error / (direction @ product)
-        solution += length * direction
-        residual -= length * product
-        error, earlier_error = inverse @ residual**2, error
-        direction = inverse * residual + error / earlier_error * direction
-    return solution
+    return np.stack([Design(block, *trial, text).expansion() for trial in trials])

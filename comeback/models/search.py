@@ -1,15 +1,16 @@
 """Searching feature treatments, model types and ensembles within a time budget."""
 
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from itertools import chain
+from typing import Any
 
 from pyspark.sql import DataFrame
 
+from comeback.models.classifier import Classifier
 from comeback.models.encoding import Inputs, TrainingSet
 from comeback.models.ensemble import Ensemble
-from comeback.models.selection import Trial, measure, ranked, try_recipe
+from comeback.models.selection import Trial, measure, ranked
 from comeback.models.training import Recipe
 from comeback.session import concurrently, until
 
@@ -24,43 +25,56 @@ def search(
     treatments: Mapping[str, Inputs],
     probe: Recipe,
     ladders: Sequence[Ladder],
-    budget_seconds: float,
+    deadline: float,
 ) -> list[Trial]:
-    """Rank everything that could be tried in time.
+    """Every planned candidate, ranked: `finished`, `cancelled` at the deadline, or `skipped`.
 
-    A cheap probe is fitted under every treatment to pick the best one; this always completes, so
-    that there is a result. Under that treatment each ladder is climbed for as long as it improves,
-    and the ladders' best models are then averaged. Fits that outlast the budget are cancelled.
+    A cheap probe is fitted under every treatment, within half of the time, to pick the best one.
+    Under it, or under the first if no probe finished, each ladder is climbed for as long as it
+    improves, and the ladders' best models are then averaged. No fit outlasts the `time.monotonic`
+    deadline. Raises `ValueError` if none finishes.
     """
-    spark, deadline = rows.sparkSession, time.monotonic() + budget_seconds
+    spark, halfway, prepared = rows.sparkSession, (time.monotonic() + deadline) / 2, {}
 
-    def try_treatment(name: str) -> tuple[Trial, str, TrainingSet]:
-        training = TrainingSet.learn(rows, label, treatments[name])
-        return try_recipe(f"{name}/probe", probe, training, held_out), name, training
+    def attempt(
+        name: str, options: Mapping[str, Any], fit: Callable[[], Classifier] | None, end: float
+    ) -> Trial:
+        if fit is None or time.monotonic() >= end:
+            return Trial(name, options, "skipped")
+        finished = until(spark, end, lambda: measure(name, options, fit(), held_out))
+        return finished or Trial(name, options, "cancelled")
+
+    def fit_under(treatment: str, recipe: Recipe) -> Classifier:
+        if treatment not in prepared:
+            prepared[treatment] = TrainingSet.learn(rows, label, treatments[treatment])
+        return recipe.fit(prepared[treatment])
+
+    def try_treatment(name: str) -> Trial:
+        return attempt(f"{name}/probe", probe.describe(), partial(fit_under, name, probe), halfway)
 
     probes = concurrently(spark, [partial(try_treatment, name) for name in treatments])
-    trials = ranked(trial for trial, _, _ in probes)
-    _, treatment, training = next(probed for probed in probes if probed[0] is trials[0])
+    best_probe = ranked(probes)[0]
+    chosen = list(treatments)[probes.index(best_probe) if best_probe.model else 0]
 
     def climb(ladder: Ladder) -> list[Trial]:
-        climbed = []
+        climbed, is_improving = [], True
         for name, recipe in ladder.items():
-            fit = partial(try_recipe, f"{treatment}/{name}", recipe, training, held_out)
-            if trial := until(spark, deadline, fit):
-                climbed.append(trial)
-            if not trial or ranked(climbed)[0] is not trial:
-                break
-        return climbed
+            fit = partial(fit_under, chosen, recipe) if is_improving else None
+            climbed.append(attempt(f"{chosen}/{name}", recipe.describe(), fit, deadline))
+            is_improving = ranked(climbed)[0] is climbed[-1]
+        return ranked(climbed)
 
     climbs = concurrently(spark, [partial(climb, ladder) for ladder in ladders])
-    leaders = ranked(ranked(climbed)[0] for climbed in climbs if climbed)
-    teams = (leaders[:size] for size in range(2, len(leaders) + 1))
-    votes = (partial(_try_ensemble, team, held_out) for team in teams)
-    ensembles = concurrently(spark, [partial(until, spark, deadline, vote) for vote in votes])
-    return ranked(filter(None, chain(trials, *climbs, ensembles)))
+    leaders = ranked(climbed[0] for climbed in climbs if climbed[0].model)
 
+    def vote(size: int) -> Trial:
+        team = leaders[:size] if len(leaders) >= size else []
+        options = {"model_type": Ensemble.model_type, "members": [trial.name for trial in team]}
+        fit = partial(Ensemble, [trial.model for trial in team]) if team else None
+        return attempt(f"ensemble_of_{size}", options, fit, deadline)
 
-def _try_ensemble(team: Sequence[Trial], held_out: DataFrame) -> Trial:
-    options = {"model_type": Ensemble.model_type, "members": [trial.name for trial in team]}
-    model = Ensemble([trial.model for trial in team])
-    return measure(f"ensemble_of_{len(team)}", options, model, held_out)
+    votes = concurrently(spark, [partial(vote, size) for size in range(2, len(ladders) + 1)])
+    trials = ranked([*probes, *(trial for climbed in climbs for trial in climbed), *votes])
+    if not trials[0].model:
+        raise ValueError("No candidate could be fitted within the time budget")
+    return trials

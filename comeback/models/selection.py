@@ -16,23 +16,24 @@ from comeback.session import concurrently, local_frame
 
 _LEADERBOARD = """
     candidate STRING, n_train BIGINT, n_eval BIGINT, roc_auc DOUBLE, place BIGINT, test_auc DOUBLE,
-    options STRING"""
+    status STRING, options STRING"""
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Trial:
-    """A fitted candidate, how it was made, and how it did on the held-out rows."""
+    """A candidate, how it is made and, if it was finished, how it did on the held-out rows."""
 
     name: str
     options: Mapping[str, Any]
-    model: Classifier
-    n_eval: int
-    roc_auc: float | None
+    status: str
+    model: Classifier | None = None
+    n_eval: int | None = None
+    roc_auc: float | None = None
 
 
 def ranked(trials: Iterable[Trial]) -> list[Trial]:
-    """Best first: by descending ROC AUC with nulls last, then by name."""
-    return sorted(trials, key=lambda t: (t.roc_auc is None, -(t.roc_auc or 0), t.name))
+    """Best first: finished ones by descending ROC AUC with nulls last, then by name."""
+    return sorted(trials, key=lambda t: (not t.model, t.roc_auc is None, -(t.roc_auc or 0), t.name))
 
 
 def run_trials(
@@ -49,11 +50,12 @@ def leaderboard(trials: Sequence[Trial], test_rows: DataFrame) -> DataFrame:
     entries = [
         (
             trial.name,
-            trial.model.encoding.n_rows,
+            trial.model and trial.model.encoding.n_rows,
             trial.n_eval,
             trial.roc_auc,
-            place,
+            trial.model and place,
             test_auc if place == 1 else None,
+            trial.status,
             json.dumps(trial.options),
         )
         for place, trial in enumerate(trials, 1)
@@ -69,4 +71,4 @@ def try_recipe(name: str, recipe: Recipe, training: TrainingSet, held_out: DataF
 def measure(name: str, options: Mapping[str, Any], model: Classifier, rows: DataFrame) -> Trial:
     """Measure a fitted model on held-out rows."""
     result = evaluate(model, rows).first()
-    return Trial(name, options, model, result.n_rows, result.roc_auc)
+    return Trial(name, options, "finished", model, result.n_rows, result.roc_auc)

@@ -2,7 +2,8 @@
 
 import json
 import re
-from typing import TypeVar
+from collections.abc import Mapping, Sequence
+from typing import Any, NamedTuple, TypeVar
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +15,7 @@ from comeback.sources import files
 from comeback.sources.tables import UNTAGGED, VersionedFolder
 
 # Raised whenever stored models of an earlier release can no longer be read.
-FORMAT = 2
+FORMAT = 3
 
 Model = TypeVar("Model", bound=Classifier | Encoding)
 
@@ -24,6 +25,13 @@ _MODEL_CLASSES = {
 }
 
 
+class ModelCard(NamedTuple):
+    """How a model was made: its type with all options, and its first and last day of training."""
+
+    options: Mapping[str, Any]
+    period: Sequence[str]
+
+
 class ModelStore:
     """A folder of named models, created on first use."""
 
@@ -37,19 +45,34 @@ class ModelStore:
             raise ValueError(f"{name!r} is not a model name of words joined by dots")
         return VersionedFolder(self.spark, f"{self.root}/{name.replace('.', '/')}")
 
-    def save(self, name: str, model: Model, tag: str = UNTAGGED) -> Model:
+    def save(
+        self, name: str, model: Model, card: ModelCard | None = None, tag: str = UNTAGGED
+    ) -> Model:
         """Replace the model of this name in one step, and return it as stored."""
         with self.folder(name).new_version(tag=tag) as path:
             document = {"format": FORMAT, "type": model.model_type, "model": model.save(path)}
             files.write_text(self.spark, f"{path}/model.json", json.dumps(document))
+            files.write_text(self.spark, f"{path}/card.json", json.dumps(card and card._asdict()))
         return self._read(path)
 
+    def has(self, name: str) -> bool:
+        """Whether a model was ever saved under this name."""
+        return self.folder(name).exists()
+
     def load(self, name: str) -> Classifier | Encoding:
         """The model last saved under this name."""
+        return self._read(self._latest(name))
+
+    def card(self, name: str) -> ModelCard | None:
+        """The card that was saved with the model, if any."""
+        saved = json.loads(files.read_text(self.spark, f"{self._latest(name)}/card.json"))
+        return saved and ModelCard(**saved)
+
+    def _latest(self, name: str) -> str:
         versions = self.folder(name).current()
         if not versions:
             raise FileNotFoundError(f"No model named {name!r} in {self.root}")
-        return self._read(versions[0].path)
+        return versions[0].path
 
     def _read(self, path: str) -> Classifier | Encoding:
         document = json.loads(files.read_text(self.spark, f"{path}/model.json"))

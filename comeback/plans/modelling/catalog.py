@@ -1,14 +1,14 @@
 """The named models, and the study that trains them on a data folder."""
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.functions.visits import LABEL
 from comeback.models.classifier import Classifier
 from comeback.models.encoding import Inputs, TrainingSet
-from comeback.models.store import FORMAT, ModelStore
+from comeback.models.store import FORMAT, ModelCard, ModelStore
 from comeback.models.training import Recipe
 from comeback.operators.features import (
     DEFAULT_PERIODS,
@@ -20,6 +20,7 @@ from comeback.operators.features import (
 )
 from comeback.sources import files
 from comeback.sources.sessions import read_sessions, sessions_fingerprint
+from comeback.sources.tables import UNTAGGED
 from comeback.sources.workspace import shared_folder, stage
 
 
@@ -82,8 +83,19 @@ class Study:
         self.store = ModelStore(spark, model_dir or default_dir)
 
     def rows(self, name: str, *splits: str) -> DataFrame:
-        """The feature rows of a named model in the given splits."""
-        return MODELS[name].feature_rows(self.sessions, self.periods, splits)
+        """The feature rows of a model in the given splits. Models of other names have all nine."""
+        feature_rows = MODELS[name].feature_rows if name in MODELS else session_feature_rows
+        return feature_rows(self.sessions, self.periods, splits)
+
+    def held_out_rows(self, name: str) -> DataFrame:
+        """A stored model's evaluation rows. Refuses a period that the model was trained on."""
+        card, (first, last) = self.store.card(name), self.periods.eval
+        if card and first <= card.period[1] and card.period[0] <= last:
+            raise ValueError(
+                f"{name} was trained on {' to '.join(card.period)},"
+                f" so it cannot be evaluated on {first} to {last}"
+            )
+        return self.rows(name, "eval")
 
     def train(self, name: str, rows: DataFrame | None = None, **options: float) -> Classifier:
         """Fit a named model, with any options changed, and replace it in the store.
@@ -92,8 +104,24 @@ class Study:
         """
         recipe = Recipe(**MODELS[name].recipe.describe() | options)
         rows = self.rows(name, "train") if rows is None else rows.where("split = 'train'")
-        return self.store.save(name, recipe.fit(training_set(rows)))
+        return self.keep(name, recipe.fit(training_set(rows)), recipe.describe())
+
+    def keep(
+        self, name: str, model: Classifier, options: Mapping[str, Any], tag: str = UNTAGGED
+    ) -> Classifier:
+        """Store a model that was fitted on the training period, with its options and that period."""
+        return self.store.save(name, model, ModelCard(options, self.periods.train), tag)
 
     def model(self, name: str) -> Classifier:
-        """A named model from the store, trained first if it is not there."""
-        return self.store.load(name) if self.store.folder(name).exists() else self.train(name)
+        """A model from the store. One of `MODELS` is trained first if it is not there."""
+        if name in MODELS and not self.store.has(name):
+            return self.train(name)
+        return self.store.load(name)
+
+
+def pinned_model(
+    spark: SparkSession, folder: str, name: str, open_study: Callable[[], Study]
+) -> Classifier:
+    """A job's own copy of a stored model. It is made on first use, and outlasts any retraining."""
+    own = ModelStore(spark, f"{folder}/models")
+    return own.load(name) if own.has(name) else own.save(name, open_study().model(name))

@@ -3,8 +3,9 @@
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from comeback.models.evaluation import evaluate, scorecard, scored_by_each, shuffle_losses
+from comeback.models.evaluation import evaluate, scorecard, scored, shuffle_losses
 from comeback.operators.features import DEFAULT_PERIODS, FEATURES, Periods
 from comeback.plans.modelling.catalog import MAIN_MODELS, Study
 from comeback.session import concurrently
@@ -50,7 +51,7 @@ def model_scorecard(
     study = Study(spark, data_dir, model_dir, periods)
 
     def scores_of(name: str) -> DataFrame:
-        return scored_by_each({name: study.model(name)}, study.rows(name, "eval"))
+        return scored(study.model(name), study.held_out_rows(name)).withColumn("model", F.lit(name))
 
     scores = concurrently(spark, [partial(scores_of, name) for name in MAIN_MODELS])
     return scorecard(reduce(DataFrame.union, scores))
@@ -64,9 +65,9 @@ def permutation_importance(
 ) -> DataFrame:
     """Find what `boosted_forest` relies on, by the ROC AUC lost when a feature is shuffled."""
     study = Study(spark, data_dir, model_dir, periods)
-    rows = study.rows("boosted_forest", "eval")
-    return shuffle_losses(study.model("boosted_forest"), rows, list(FEATURES))
+    model = study.model("boosted_forest")
+    return shuffle_losses(model, study.held_out_rows("boosted_forest"), list(FEATURES))
 
 
 def _evaluate(study: Study, name: str) -> DataFrame:
-    return evaluate(study.model(name), study.rows(name, "eval"))
+    return evaluate(study.model(name), study.held_out_rows(name))

@@ -6,9 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comeback.functions.metrics import log_loss
 from comeback.functions.visits import LABEL
-from comeback.models.evaluation import evaluate, scored_by_each
+from comeback.models.evaluation import MEAN_LOG_LOSS, evaluate, with_score
 from comeback.models.logistic import LogisticModel, LogisticOptions, fit_logistic_family
 from comeback.operators.backtesting import monthly_folds
 from comeback.operators.features import BASIC_FEATURES, DEFAULT_PERIODS, FEATURES, PROGRESS, Periods
@@ -47,7 +46,7 @@ def regularization_path(
         "model STRING, l2_reg DOUBLE, objective DOUBLE",
     )
     scores = checkpoint(scores)
-    loss = F.expr(f"avg({log_loss('score', 'label')}) AS eval_log_loss")
+    loss = F.expr(f"{MEAN_LOG_LOSS} AS eval_log_loss")
     return (
         fits.join(scores.groupBy("model").agg(loss), "model", "left")
         .join(roc_auc(scores, ["model"]), "model", "left")
@@ -106,6 +105,5 @@ def _fit_and_score(
     sessions: DataFrame, periods: Periods, variants: Mapping[str, LogisticOptions]
 ) -> tuple[dict[str, LogisticModel], DataFrame]:
     train, held_out = staged_splits(sessions, periods, ["train", "eval"])
-    fitted = fit_logistic_family(training_set(train), list(variants.values()))
-    models = dict(zip(variants, fitted, strict=True))
-    return models, scored_by_each(models, held_out)
+    family = fit_logistic_family(training_set(train), variants)
+    return family.models, with_score(family.log_odds(held_out))

@@ -9,6 +9,7 @@ from comeback.session import local_frame
 from comeback.sources.workspace import checkpoint
 
 _FOREST = MODELS["boosted_forest"].recipe.options
+_TREES = MODELS["boosted_trees"].recipe.options
 
 
 def train_logistic_basic(
@@ -46,6 +47,9 @@ def train_boosted_forest(
     l2_reg: float = _FOREST.l2_reg,
     num_parallel_tree: int = _FOREST.num_parallel_tree,
     max_tree_depth: int = _FOREST.max_tree_depth,
+    max_iterations: int = _FOREST.max_iterations,
+    min_rel_progress: float = _FOREST.min_rel_progress,
+    learn_rate: float = _FOREST.learn_rate,
 ) -> DataFrame:
     """Train `boosted_forest`, with several trees per boosting step, and describe it."""
     model = Study(spark, data_dir, model_dir, periods).train(
@@ -53,6 +57,9 @@ def train_boosted_forest(
         l2_reg=l2_reg,
         num_parallel_tree=num_parallel_tree,
         max_tree_depth=max_tree_depth,
+        max_iterations=max_iterations,
+        min_rel_progress=min_rel_progress,
+        learn_rate=learn_rate,
     )
     counts = model.encoding.n_rows, model.encoding.n_positive
     return local_frame(
@@ -68,9 +75,18 @@ def train_boosted_trees(
     data_dir: str,
     model_dir: str | None = None,
     periods: Periods = DEFAULT_PERIODS,
+    max_iterations: int = _TREES.max_iterations,
+    min_rel_progress: float = _TREES.min_rel_progress,
+    learn_rate: float = _TREES.learn_rate,
 ) -> DataFrame:
     """Train `boosted_trees`, with one tree per boosting step, and score the evaluation period."""
-    return _train_and_score(Study(spark, data_dir, model_dir, periods), "boosted_trees")
+    return _train_and_score(
+        Study(spark, data_dir, model_dir, periods),
+        "boosted_trees",
+        max_iterations=max_iterations,
+        min_rel_progress=min_rel_progress,
+        learn_rate=learn_rate,
+    )
 
 
 def train_neural_net(
@@ -83,7 +99,7 @@ def train_neural_net(
     return _train_and_score(Study(spark, data_dir, model_dir, periods), "neural_net")
 
 
-def _train_and_score(study: Study, name: str) -> DataFrame:
+def _train_and_score(study: Study, name: str, **options: float) -> DataFrame:
     rows = checkpoint(study.rows(name, "train", "eval"))
-    scored = study.train(name, rows).score(rows.where("split = 'eval'"))
+    scored = study.train(name, rows, **options).score(rows.where("split = 'eval'"))
     return scored.selectExpr(SESSION_ID, LABEL, *FEATURES, "prob")

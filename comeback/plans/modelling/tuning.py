@@ -1,5 +1,7 @@
 """Trying many models, and keeping the best."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.functions.visits import LABEL
@@ -63,9 +65,9 @@ def tune_model(
     study = Study(spark, data_dir, model_dir, periods)
     train, held_out, test = staged_splits(study.sessions, periods, SPLITS)
     trials = run_trials(CANDIDATES, training_set(train), held_out)
-    study.store.save("tuned", trials[0].model)
+    study.keep("tuned", trials[0].model, trials[0].options)
     board = Table(spark, f"{output_folder(spark, 'tune_model', output_dir)}/leaderboard")
-    return board.replace(leaderboard(trials, test)).drop("options")
+    return board.replace(leaderboard(trials, test)).drop("status", "options")
 
 
 def automatic_model_search(
@@ -78,11 +80,13 @@ def automatic_model_search(
 ) -> DataFrame:
     """Search feature treatments, model types and ensembles, and store the best as `searched`.
 
-    Fits that outlast the budget are cancelled. Replaces the table `leaderboard`.
+    All fitting ends within the budget. The table `leaderboard` is replaced by every planned
+    candidate with its status; the job stops if none could be finished.
     """
+    deadline = time.monotonic() + budget_seconds
     study = Study(spark, data_dir, model_dir, periods)
     train, held_out, test = staged_splits(study.sessions, periods, SPLITS)
-    trials = search(train, held_out, LABEL, TREATMENTS, PROBE, LADDERS, budget_seconds)
-    study.store.save("searched", trials[0].model)
+    trials = search(train, held_out, LABEL, TREATMENTS, PROBE, LADDERS, deadline)
+    study.keep("searched", trials[0].model, trials[0].options)
     folder = output_folder(spark, "automatic_model_search", output_dir)
     return Table(spark, f"{folder}/leaderboard").replace(leaderboard(trials, test))

@@ -74,7 +74,8 @@ class _Run:
 
         def finish(name: str) -> tuple:
             if name in pending:
-                store.save(name, MODELS[name].recipe.fit(training), tag)
+                recipe = MODELS[name].recipe
+                self.study.keep(name, recipe.fit(training), recipe.describe(), tag)
             return self._summary(name, store.load(name), rows, predict)
 
         return concurrently(self.spark, [partial(finish, name) for name in names])

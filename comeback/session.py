@@ -78,8 +78,9 @@ def until(spark: SparkSession, deadline: float, action: Callable[[], T]) -> T |
     threading.Thread(target=cancel_when_late, daemon=True).start()
     try:
         return action() if time.monotonic() < deadline else None
-    except (Py4JJavaError, PySparkException):
-        if time.monotonic() < deadline:
+    except (Py4JJavaError, PySparkException) as error:
+        # Spark names the tag when it reports a cancellation. Anything else is a real failure.
+        if tag not in str(error):
             raise
         return None
     finally:

@@ -2,12 +2,15 @@
 
 import json
 import time
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
 from comeback.functions.visits import LABEL
+from comeback.models import search
 from comeback.models.evaluation import shuffle_losses
+from comeback.models.selection import Trial
 from comeback.models.store import ModelStore
 from comeback.models.training import train
 from comeback.operators.backtesting import monthly_folds
@@ -254,7 +257,7 @@ def assert_winner_is_stored(spark, data_dir, board, name):
 
 
 def by_merit(result):
-    return result.toPandas().sort_values(
+    return result.where("place IS NOT NULL").toPandas().sort_values(
         ["roc_auc", "candidate"], ascending=[False, True], ignore_index=True
     )
 
@@ -269,17 +272,37 @@ def test_tuning_stores_the_best_candidate(spark, medium_shop, splits, tmp_path):
 
 
 def test_the_search_tries_every_type_and_stores_the_best(spark, medium_shop, splits):
-    board = by_merit(tuning.automatic_model_search(spark, medium_shop))
+    result = tuning.automatic_model_search(spark, medium_shop)
+    statuses, board = [row.status for row in result.collect()], by_merit(result)
+    assert statuses == ["finished"] * len(board) + ["skipped"] * (3 + 6 + 2 - len(board))
     types = {json.loads(options)["model_type"] for options in board.options}
     assert types == {"logistic_reg", "boosted_tree_classifier", "neural_net", "ensemble"}
     assert board.roc_auc[0] > time_alone(splits["eval"])
     assert_winner_is_stored(spark, medium_shop, board, "searched")
 
 
-def test_a_search_without_time_only_compares_treatments(spark, messy_shop):
-    board = by_merit(tuning.automatic_model_search(spark, messy_shop, budget_seconds=0))
-    assert len(board) == len(tuning.TREATMENTS)
-    assert_winner_is_stored(spark, messy_shop, board, "searched")
+def test_a_search_without_time_says_so(spark, messy_shop):
+    with pytest.raises(ValueError, match="No candidate could be fitted within the time budget"):
+        tuning.automatic_model_search(spark, messy_shop, budget_seconds=0)
+
+
+def test_a_search_lists_what_it_cancelled_and_what_it_skipped(spark, monkeypatch):
+    def recipe(action):
+        return SimpleNamespace(describe=dict, fit=lambda training: action())
+
+    monkeypatch.setattr(search.TrainingSet, "learn", lambda *given: None)
+    monkeypatch.setattr(search, "measure", lambda n, o, model, _: Trial(n, o, "finished", model))
+    endless, instant = recipe(spark.range(10**15).selectExpr("max(hash(id))").toArrow), recipe(object)
+    ladders = [{"instant": instant}, {"endless": endless, "later": instant}]
+    rows, deadline = spark.range(1), time.monotonic() + 10
+    trials = search.search(rows, rows, "id", {"raw": None}, endless, ladders, deadline)
+    assert {trial.name: trial.status for trial in trials} == {
+        "raw/probe": "cancelled",
+        "raw/instant": "finished",
+        "raw/endless": "cancelled",
+        "raw/later": "skipped",
+        "ensemble_of_2": "skipped",
+    }
 
 
 def test_work_that_outlasts_its_deadline_is_cancelled(spark):
@@ -288,3 +311,5 @@ def test_work_that_outlasts_its_deadline_is_cancelled(spark):
     assert until(spark, time.monotonic() + 600, spark.range(3).count) == 3
     with pytest.raises(Exception, match="on time"):
         until(spark, time.monotonic() + 600, spark.sql("SELECT raise_error('on time')").collect)
+    with pytest.raises(Exception, match="no_such_table"):
+        until(spark, time.monotonic() + 1, lambda: time.sleep(1) or spark.table("no_such_table"))

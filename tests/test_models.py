@@ -4,8 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from comeback.models import blocks, newton
+from comeback.models import blocks
+from comeback.models.design import NotConverged
 from comeback.models.ensemble import Ensemble
+from comeback.models.evaluation import MEAN_LOG_LOSS
 from comeback.models.store import ModelStore
 from comeback.models.training import Recipe, train
 from comeback.operators import joins
@@ -68,12 +70,7 @@ def test_logistic_regression_reaches_the_optimum(rows, l2_reg):
 
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize(
-    ("module", "limit"),
-    [
-        (newton, "MAX_FETCHED_PAIRS"),
-        (blocks, "MAX_FETCHED_VALUES"),
-        (joins, "MAX_BROADCAST_BYTES"),
-    ],
+    ("module", "limit"), [(blocks, "MAX_FETCHED_VALUES"), (joins, "MAX_BROADCAST_BYTES")]
 )
 def test_logistic_regression_is_the_same_beyond_each_size_limit(rows, monkeypatch, module, limit):
     monkeypatch.setattr(module, limit, 0)
@@ -97,6 +94,52 @@ def test_thousands_of_rare_levels_each_reach_their_optimum(spark):
     assert len(weights) == 5000 and (slopes + 0.001 * weights).abs().max() < 1e-10
 
 
+def sites_and_lands(spark, first, last):
+    """Thousands of rare sites, many with one class only, each of which belongs to one medium."""
+    return spark.range(first, last).selectExpr(
+        "id",
+        "IF(id % 3 = 0, -1, pmod(xxhash64(id, 1), 3001)) AS number",
+        "STRING(number) AS site",
+        "STRING(number % 4) AS medium",
+        "STRING(id % 7) AS land",
+        "id % 11 AS pages",
+        "INT(pmod(xxhash64(id), 30) <= id % 7 + id % 11) AS buys",
+    ).drop("number")
+
+
+def test_an_unpenalized_fit_of_rare_levels_is_short_and_alike_in_any_layout(
+    spark, configure, monkeypatch
+):
+    summed, shapes = blocks.Blocks.sum, []
+    monkeypatch.setattr(blocks.Blocks, "sum", lambda *given: shapes.append(given[2]) or summed(*given))
+
+    def held_out_chances():
+        shapes.clear()
+        model = train(sites_and_lands(spark, 0, 20_000).drop("id"), "logistic_reg", "buys")
+        assert len(shapes) <= 15 and shapes[0][-1] == 2 + 256 + 5 + 7
+        return model.score(sites_and_lands(spark, 20_000, 22_000)).toPandas().sort_values("id").prob
+
+    together = held_out_chances()
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 500)
+    monkeypatch.setattr(blocks, "MAX_FETCHED_VALUES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert list(held_out_chances()) == pytest.approx(list(together), abs=1e-6)
+
+
+def test_the_optimum_is_reached_when_several_texts_have_rare_levels(rows):
+    model = train(rows, "logistic_reg", "buys", shared_levels=1)
+    scored = model.score(rows).toPandas()
+    chances, objective = newton_on_one_machine(scored, 0)
+    assert scored.prob.to_numpy() == pytest.approx(chances, abs=1e-6)
+    assert model.objective == pytest.approx(objective, abs=1e-9)
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(rows):
+    with pytest.raises(NotConverged, match="not converged in 2 passes"):
+        train(rows, "logistic_reg", "buys", max_iterations=2)
+
+
 def test_separable_classes_give_finite_weights_and_next_to_no_loss(spark):
     sites = [("rare buyer", 1), *[("common", 0)] * 500, *[("also buys", 1)] * 3]
     model = train(local_frame(spark, sites, "site STRING, buys BIGINT"), "logistic_reg", "buys")
@@ -116,6 +159,22 @@ def test_a_stump_has_the_leaf_values_of_the_formula(spark):
     assert_same_rows(model.score(rows).select("x", "prob").distinct(), [(0, 1 - high), (1, high)])
 
 
+def test_the_limit_on_leaves_is_an_option(spark):
+    rows = local_frame(spark, [(0, 0)] * 95 + [(1, 1)] * 5, "x BIGINT, buys BIGINT")
+    options = {"max_iterations": 1, "l2_reg": 0.0, "min_tree_child_weight": 0.0}
+    for limit, highest in [(2.0, 2), (float("inf"), 20)]:
+        model = train(rows, "boosted_tree_classifier", "buys", max_leaf_value=limit, **options)
+        assert model.groves[0].value.max() == pytest.approx(highest)
+
+
+def test_boosting_stops_when_the_training_loss_stalls(spark):
+    counts = {(0, 0): 30, (0, 1): 10, (1, 0): 10, (1, 1): 30}
+    rows = [key for key, count in counts.items() for _ in range(count)]
+    rows = local_frame(spark, rows, "x BIGINT, buys BIGINT")
+    # The steps lower the loss by 13.6%, 4.2%, 1.4% and 0.4%.
+    assert len(train(rows, "boosted_tree_classifier", "buys", learn_rate=0.5, l2_reg=0).groves) == 4
+
+
 def grown_by_trying_every_split(features, gradient, hessian, depth, l2_reg):
     """Each row's leaf value in a greedy tree."""
 
@@ -225,6 +284,13 @@ def test_a_stored_model_predicts_the_same_for_odd_unlabelled_rows(spark, models,
     assert sorted(chances) == sorted(row.prob for row in models[name].score(unlabelled).collect())
 
 
+def test_log_loss_is_exact_for_a_visit_far_beyond_all_others(spark, models):
+    visit = local_frame(spark, [(2000, 1.0, 7, "a", "N", 0)], COLUMNS.replace("buys", "label"))
+    for model in (models["linear"], Ensemble([models["linear"]] * 2)):
+        loss, log_odds = model.log_odds(visit, "log_odds").selectExpr(MEAN_LOG_LOSS, "max(log_odds)").first()
+        assert loss == pytest.approx(log_odds) and log_odds > 300
+
+
 def test_infinite_numbers_count_as_missing_in_training(rows):
     def loss_with(odd):
         changed = rows.selectExpr(f"IF(pages = 1, DOUBLE({odd}), seconds) AS seconds", "buys")
