@@ -33,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     try:
         _run(arguments)
-    except ValueError as refusal:
+    except (ValueError, FileNotFoundError) as refusal:
         raise SystemExit(f"{arguments.job}: {refusal}") from refusal
 
 

@@ -5,11 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from comeback.plans import workflow
+from comeback.plans import loaded, workflow
 from comeback.plans.datasets import feature_sets, labelling
 from comeback.plans.exploration import estimates, reports
 from comeback.plans.ingestion import loads
-from comeback.plans.modelling import evaluation, experiments, scoring, training, tuning
+from comeback.plans.modelling import evaluation, experiments, named, scoring, training, tuning
 from comeback.plans.scores import campaigns, quality
 from comeback.streaming import live_scores, totals
 
@@ -22,7 +22,9 @@ _MODULES = (
     training,
     evaluation,
     scoring,
+    named,
     workflow,
+    loaded,
     experiments,
     tuning,
     quality,

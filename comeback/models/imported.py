@@ -47,7 +47,7 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 _ACTIVATIONS = {"relu": lambda values: np.maximum(values, 0), "tanh": np.tanh, "sigmoid": _sigmoid}
 
 
-class _Batch:
+class Batch:
     """The features of some visits: numbers with NaN for null, and texts as dictionary codes."""
 
     def __init__(self, features: pa.StructArray):
@@ -103,7 +103,7 @@ class Network:
         _require(np.isfinite(weights).all() and np.isfinite(bias).all(), "a weight is missing")
         return activation, weights, bias[:, np.newaxis]
 
-    def probabilities(self, batch: _Batch) -> np.ndarray:
+    def probabilities(self, batch: Batch) -> np.ndarray:
         """The last unit's value for each visit."""
         values = np.empty((len(self.inputs), batch.size))
         for index, item in enumerate(self.inputs):
@@ -143,7 +143,7 @@ class TreeEnsemble:
                 _require(None not in (test, node["null_left"]), f"{tree} has an incomplete split")
                 waiting += [node["left_node"], node["right_node"]]
 
-    def probabilities(self, batch: _Batch) -> np.ndarray:
+    def probabilities(self, batch: Batch) -> np.ndarray:
         """Send the visits down each tree together, parting them at every split."""
         log_odds = np.zeros(batch.size)
         for nodes in self.trees:
@@ -153,13 +153,13 @@ class TreeEnsemble:
                 if node["leaf"] is not None:
                     log_odds[rows] += node["leaf"]
                 elif len(rows):
-                    left = self._goes_left(node, batch, rows)
+                    left = self.goes_left(node, batch, rows)
                     waiting.append((nodes[node["left_node"]], rows.compress(left)))
                     waiting.append((nodes[node["right_node"]], rows.compress(~left)))
         return _sigmoid(log_odds)
 
     @staticmethod
-    def _goes_left(node: Record, batch: _Batch, rows: np.ndarray) -> np.ndarray:
+    def goes_left(node: Record, batch: Batch, rows: np.ndarray) -> np.ndarray:
         values = batch.values[node["feature"]][rows]
         if node["feature"] in TEXT_FEATURES:
             texts = [text for text in node["levels"] if text is not None]
@@ -172,12 +172,12 @@ def score_visits(
     visits: DataFrame, parameters: DataFrame, model_class: type[Network | TreeEnsemble]
 ) -> DataFrame:
     """Each model's highest probability among the rows of each visit, and its predicted class."""
-    groups = _model_groups(parameters, model_class)
+    groups = model_groups(parameters, model_class)
     scored = reduce(DataFrame.union, (_score(visits, models) for models in groups))
     return scored.selectExpr("*", f"{predicted_class('prob')} AS predicted")
 
 
-def _model_groups(
+def model_groups(
     parameters: DataFrame, build: Callable[[Sequence[Record]], Network | TreeEnsemble]
 ) -> Iterator[dict[str, Network | TreeEnsemble]]:
     """The checked models in groups that are small enough to broadcast; usually a single one."""
@@ -206,7 +206,7 @@ def _score(visits: DataFrame, models: Mapping[str, Network | TreeEnsemble]) -> D
 
     @F.arrow_udf("array<double>")
     def probabilities(features: pa.Array) -> pa.Array:
-        batch = _Batch(features)
+        batch = Batch(features)
         by_model = np.array([model.probabilities(batch) for model in models.values()], float)
         offsets = np.arange(batch.size + 1, dtype=np.int32) * len(by_model)
         return pa.ListArray.from_arrays(offsets, by_model.T.ravel())

@@ -130,6 +130,15 @@ def session_feature_rows(
     )
 
 
+def scoring_visits(sessions: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
+    """Key and nine features of the scoring period's first visits with a whole key, repeats merged."""
+    return (
+        visit_features(sessions.where(f"{HAS_VISIT_KEY} AND {periods.contains('score')}"))
+        .groupBy(*VISIT_KEY, *MERGE_FEATURES)
+        .agg(F.expr(f"max({PROGRESS}) AS {PROGRESS}"))
+    )
+
+
 def visit_progress(sessions: DataFrame) -> DataFrame:
     """The furthest checkout step of every visit with hits. Hits are reduced within their row."""
     return (

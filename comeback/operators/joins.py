@@ -9,6 +9,7 @@ from comeback.sources.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 _AUTOMATIC_BROADCAST_BYTES = 10 * 2**20
+_LEAST_VALUE_BYTES = 8
 
 # A generous measure of a row's size, whatever its columns.
 ROW_BYTES = "octet_length(to_json(struct(*)))"
@@ -39,6 +40,8 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     if expected_bytes(table) <= _AUTOMATIC_BROADCAST_BYTES:
         return table
     table = checkpoint(table)
+    if table.count() * len(table.columns) * _LEAST_VALUE_BYTES > MAX_BROADCAST_BYTES:
+        return table
     size = table.selectExpr(f"sum({ROW_BYTES})").first()[0]
     return F.broadcast(table) if (size or 0) <= MAX_BROADCAST_BYTES else table
 

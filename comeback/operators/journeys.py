@@ -25,6 +25,7 @@ from comeback.functions.visits import (
 from comeback.operators.features import BASIC_FEATURES, feature_columns
 from comeback.operators.joins import broadcast_if_small, lookup
 from comeback.operators.labels import return_purchase_times, with_label
+from comeback.sources.workspace import checkpoint
 
 _SECONDS_PER_HOUR = 3_600
 
@@ -38,9 +39,10 @@ def longest_first_visits(sessions: DataFrame, count: int = 10) -> DataFrame:
     longest = visits.select("time_on_site").distinct().orderBy(F.desc("time_on_site")).limit(count)
     contending = F.col("time_on_site") >= longest.selectExpr("min(time_on_site)").scalar()
     order = [F.desc("time_on_site"), VISITOR, F.asc_nulls_last("visitid"), "bounces"]
-    leaders = with_label(visits.where(contending).distinct(), sessions).orderBy(*order).limit(count)
+    leaders = checkpoint(visits.where(contending).distinct().orderBy(*order).limit(count))
+    their_sessions = sessions.join(F.broadcast(leaders.select(VISITOR)), VISITOR, "left_semi")
     place = F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("place")
-    return leaders.select(place, *VISIT_KEY, *BASIC_FEATURES, LABEL)
+    return with_label(leaders, their_sessions).select(place, *VISIT_KEY, *BASIC_FEATURES, LABEL)
 
 
 def deliberation_days(sessions: DataFrame) -> DataFrame:

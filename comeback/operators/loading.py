@@ -1,8 +1,9 @@
 """Turning flat visit, hit and product logs into nested sessions."""
 
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comeback.functions.visits import (
@@ -13,7 +14,6 @@ from comeback.functions.visits import (
     REVENUE_MICROS,
     VISIT_KEY,
 )
-from comeback.operators.joins import lookup
 from comeback.sources.schemas import PRODUCT_FIELDS, SESSION, TOTALS_FIELDS
 from comeback.sources.workspace import checkpoint
 
@@ -29,32 +29,44 @@ class NestedLogs(NamedTuple):
 def nest_logs(visit_log: DataFrame, hit_log: DataFrame, product_log: DataFrame) -> NestedLogs:
     """Build one session per logged visit, with its hits and their products in order.
 
-    Copies and orphans are taken out before any list is built, so the only groups ever gathered
-    are the lists that a stored session really holds.
+    The three logs lose their copies in one shuffle, and meet by visit in a second. Orphans are
+    never put in a list, so the only lists ever built are those that a stored session really holds.
     """
-    hits = _mark_placed(hit_log, visit_log.select(*VISIT_KEY).distinct())
-    placed_hits = hits.where("placed")
-    products = _mark_placed(product_log, placed_hits.select(*HIT_KEY))
-
-    entry = f"struct({', '.join(PRODUCT_FIELDS)})"
-    product_lists = _ordered_lists(products.where("placed"), HIT_KEY, "linenumber", entry)
-    hit = "struct(struct(action_type) AS ecommerceaction, coalesce(items, array()) AS product)"
-    whole_hits = placed_hits.join(product_lists, HIT_KEY, "left")
-    hit_lists = _ordered_lists(whole_hits, VISIT_KEY, "hitnumber", hit)
+    logs = {"visit": visit_log, "hit": hit_log, "line": product_log}
+    boxed = (
+        log.selectExpr(*(key for key in HIT_KEY if key in log.columns), f"struct(*) AS {kind}")
+        for kind, log in logs.items()
+    )
+    has_visit = f"count(visit) OVER (PARTITION BY {', '.join(VISIT_KEY)}) > 0"
+    has_hit = f"count(hit) OVER (PARTITION BY {', '.join(HIT_KEY)}) > 0"
+    orphan = f"IF({has_visit} AND (line IS NULL OR {has_hit}), NULL, struct(hit, line)) AS orphan"
+    entry = f"struct({', '.join(f'line.{name}' for name in PRODUCT_FIELDS)})"
+    whole_hit = "struct(struct(hit.action_type) AS ecommerceaction, items AS product)"
+    # Every orphan is a group of its own.
+    nested = checkpoint(
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), boxed)
+        .distinct()
+        .repartition(*VISIT_KEY)
+        .selectExpr("*", orphan)
+        .groupBy(*HIT_KEY, "orphan")
+        .agg(*map(_only, ("visit", "hit")), _ordered_list("line.linenumber", entry))
+        .groupBy(*VISIT_KEY, "orphan")
+        .agg(_only("visit"), _ordered_list("hit.hitnumber", whole_hit))
+    )
     sessions = (
-        visit_log.distinct()
-        .join(hit_lists, VISIT_KEY, "left")
+        nested.where("orphan IS NULL")
         .selectExpr(
-            "*",
-            f"struct({', '.join(TOTALS_FIELDS)}) AS totals",
-            "struct(source, medium) AS trafficsource",
-            "struct(devicecategory) AS device",
-            "struct(country) AS geonetwork",
-            "coalesce(items, array()) AS hits",
+            "visit.*",
+            f"struct({', '.join(f'visit.{name}' for name in TOTALS_FIELDS)}) AS totals",
+            "struct(visit.source, visit.medium) AS trafficsource",
+            "struct(visit.devicecategory) AS device",
+            "struct(visit.country) AS geonetwork",
+            "items AS hits",
         )
         .selectExpr(*SESSION.names)
     )
-    orphans = (rows.where("placed IS NULL").drop("placed") for rows in (hits, products))
+    parts = ("orphan.hit", "orphan.line")
+    orphans = (nested.where(f"{part} IS NOT NULL").select(f"{part}.*") for part in parts)
     return NestedLogs(sessions, *orphans)
 
 
@@ -77,13 +89,11 @@ def session_outline(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _mark_placed(log: DataFrame, parent_keys: DataFrame) -> DataFrame:
-    """The distinct log rows, with `placed` true if their parent exists and null if not."""
-    parents = parent_keys.selectExpr("*", "true AS placed")
-    return checkpoint(lookup(log.distinct(), parents, parent_keys.columns))
+def _only(name: str) -> Column:
+    return F.first(name, ignorenulls=True).alias(name)
 
 
-def _ordered_lists(rows: DataFrame, keys: list[str], position: str, item: str) -> DataFrame:
-    """Per key, the list `items` of an expression's values by ascending position."""
-    items = f"sort_array(collect_list(struct({position}, {item} AS item))).item AS items"
-    return rows.groupBy(*keys).agg(F.expr(items))
+def _ordered_list(position: str, item: str) -> Column:
+    """The list `items` of an expression's values by ascending position, where there is one."""
+    placed = f"collect_list(struct({position}, {item} AS item)) FILTER (WHERE {position} IS NOT NULL)"
+    return F.expr(f"sort_array({placed}).item AS items")

@@ -14,7 +14,6 @@ from comeback.functions.visits import (
     VISIT_KEY,
     VISITOR,
 )
-from comeback.operators.joins import broadcast_if_small, lookup
 
 # Of two updates to one visit, the one with the higher stamp wins.
 STAMP = ["received_at", "update_id"]
@@ -44,17 +43,6 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return updates.where(HAS_VISIT_KEY).groupBy(*VISIT_KEY).agg(latest).selectExpr("latest.*")
 
 
-def reconcile(stamped: DataFrame) -> DataFrame:
-    """Let each visit's winning update replace all other rows of that visit.
-
-    Only stamps decide, so neither the order of updates nor a repeated one changes the result.
-    """
-    updates = stamped.where("update_id IS NOT NULL")
-    updated_keys = broadcast_if_small(updates.select(*VISIT_KEY).distinct())
-    untouched = lookup(stamped.where("update_id IS NULL"), updated_keys, VISIT_KEY, "left_anti")
-    return latest_updates(updates).unionByName(untouched)
-
-
 def daily_totals(measures: DataFrame) -> DataFrame:
     """Control totals per `date` value, from the `SESSION_MEASURES` of stamped sessions."""
     return measures.groupBy("date").agg(
@@ -68,8 +56,8 @@ def daily_totals(measures: DataFrame) -> DataFrame:
     )
 
 
-def label_changes(labels: DataFrame, sessions: DataFrame, updates: DataFrame) -> DataFrame:
-    """The visitors who are new, or whose label differs, once the updates apply to the sessions.
+def updated_labels(sessions: DataFrame, updates: DataFrame) -> DataFrame:
+    """The `new_label` of visitors once the updates apply to the sessions.
 
     Only visitors with an update are relabelled, and of the sessions only return purchases are
     read, since no other row can hold a label up.
@@ -89,9 +77,12 @@ def label_changes(labels: DataFrame, sessions: DataFrame, updates: DataFrame) ->
         updated.groupBy(VISITOR)
         .agg(F.expr("max(bought) AS bought"))
         .join(still_buyers, VISITOR, "left")
-        .join(labels, VISITOR, "left")
-        .selectExpr(
-            VISITOR, f"{LABEL} AS old_label", "greatest(bought, bought_before) AS new_label"
-        )
-        .where("old_label IS DISTINCT FROM new_label")
+        .selectExpr(VISITOR, "greatest(bought, bought_before) AS new_label")
     )
+
+
+def label_changes(labels: DataFrame, updated: DataFrame) -> DataFrame:
+    """Those of the `updated_labels` whose visitor has another label, or none, among the labels."""
+    compared = updated.join(labels, VISITOR, "left")
+    changed = compared.where(f"{LABEL} IS DISTINCT FROM new_label")
+    return changed.selectExpr(VISITOR, f"{LABEL} AS old_label", "new_label")

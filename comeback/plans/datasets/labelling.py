@@ -25,7 +25,8 @@ def label_within_horizon(
 def refresh_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the table `labels` up to date with the session updates, and list what changed.
 
-    The table is started from the sessions once. A rerun with the same updates changes nothing.
+    The list compares with the labels of the sessions alone, so a rerun returns it again. The table
+    is started from the sessions once, and then takes only the labels that differ from its own.
     """
     folder = output_folder(spark, "refresh_labels", output_dir)
     table = KeyedTable(spark, f"{folder}/labels", [VISITOR])
@@ -34,7 +35,8 @@ def refresh_labels(spark: SparkSession, data_dir: str, output_dir: str | None =
     if not table.has_written(origin):
         table.replace(labels.visitor_labels(sessions), origin)
     delivered = read_input(spark, data_dir, "session_updates")
-    changes = checkpoint(updates.label_changes(table.read(), sessions, delivered))
-    if not changes.isEmpty():
-        table.upsert(changes.selectExpr(VISITOR, f"new_label AS {LABEL}"))
-    return changes
+    updated = checkpoint(updates.updated_labels(sessions, delivered))
+    outdated = checkpoint(updates.label_changes(table.read(), updated))
+    if not outdated.isEmpty():
+        table.upsert(outdated.selectExpr(VISITOR, f"new_label AS {LABEL}"))
+    return updates.label_changes(labels.visitor_labels(sessions), updated)

@@ -1,25 +1,16 @@
 """Loading logs and exports, merging corrections, and checking the result."""
 
-from pathlib import PurePosixPath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comeback.functions import exprs
-from comeback.functions.dates import SECONDS_PER_DAY, floor_div
-from comeback.functions.visits import HAS_VISIT_KEY
 from comeback.operators import exports, loading, quality, updates
+from comeback.plans.ingestion.combining import combine_sessions
 from comeback.session import concurrently
-from comeback.sources import files
-from comeback.sources.inputs import read_input
+from comeback.sources.inputs import link_inputs, read_input
 from comeback.sources.schemas import SESSION
-from comeback.sources.sessions import (
-    SESSION_TABLE,
-    read_sessions,
-    sessions_fingerprint,
-    updatable_sessions,
-)
+from comeback.sources.sessions import SESSION_TABLE, read_sessions
 from comeback.sources.tables import Table
+from comeback.sources.visit_table import DELIVERIES_PER_BATCH
 from comeback.sources.workspace import checkpoint, output_folder
 
 
@@ -56,6 +47,7 @@ def load_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = N
             lambda: Table(spark, f"{folder}/orphan_products").replace(nested.orphan_products),
         ],
     )
+    link_inputs(spark, folder, data_dir)
     return loading.session_outline(stored)
 
 
@@ -83,6 +75,7 @@ def load_session_exports(
         "line_id", "status", *exports.LINE_OUTLINE, "received_at", "payload"
     )
     concurrently(spark, [lambda: loaded.append(sessions), lambda: refused.append(rejects)])
+    link_inputs(spark, folder, data_dir)
     accepted = loaded.read().withColumn("status", F.lit("loaded"))
     return accepted.selectExpr("line_id", "status", *exports.LINE_OUTLINE).unionByName(
         refused.read().drop("received_at", "payload")
@@ -90,36 +83,18 @@ def load_session_exports(
 
 
 def merge_session_updates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_days: int = 200
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries_per_batch: int = DELIVERIES_PER_BATCH,
 ) -> DataFrame:
     """Merge corrected and late visits into a stored copy of the sessions, and total it by date.
 
-    Deliveries are upserted into the table `web_sessions` in batches of `batch_days`, and updates
-    without a key go to `keyless_updates`. Every write is tagged by its content, so a rerun
-    applies only the batches that are missing or have grown.
+    The table `web_sessions` records the input files and deliveries that it holds, so a rerun
+    writes only the new ones. Updates without a key go to `keyless_updates`.
     """
     folder = output_folder(spark, "merge_session_updates", output_dir)
-    if PurePosixPath(folder) == PurePosixPath(data_dir):
-        raise ValueError("The merged sessions need an output folder other than the data folder")
-    table = updatable_sessions(spark, folder)
-    delivered = read_input(spark, data_dir, "session_updates")
-    origin = sessions_fingerprint(spark, data_dir)
-
-    def start_table() -> None:
-        if not table.has_written(origin):
-            table.replace(updates.with_empty_stamp(read_sessions(spark, data_dir)), origin)
-
-    def quarantine() -> None:
-        keyless = delivered.where(f"NOT {HAS_VISIT_KEY}").distinct()
-        Table(spark, f"{folder}/keyless_updates").replace(keyless)
-
-    batches, *_ = concurrently(
-        spark, [lambda: _delivery_batches(delivered, batch_days), start_table, quarantine]
-    )
-    for content, batch in batches.items():
-        tag = f"{origin}-{content}"
-        if not table.has_written(tag):
-            table.upsert(updates.latest_updates(batch), tag)
+    table = combine_sessions(spark, data_dir, folder, {}, deliveries_per_batch)
     return updates.daily_totals(table.read(*updates.SESSION_MEASURES))
 
 
@@ -130,17 +105,3 @@ def _not_yet_in(table: Table, lines: DataFrame) -> DataFrame:
     if "line_id" not in stored.columns:
         raise ValueError(f"{table.path} was written by another job; choose another output folder")
     return lines.join(stored, "line_id", "left_anti")
-
-
-def _delivery_batches(delivered: DataFrame, days: int) -> dict[str, DataFrame]:
-    """The updates of each period of delivery, oldest first, under a digest of their ids."""
-    seconds = days * SECONDS_PER_DAY
-    period = F.expr(f"{floor_div('unix_seconds(received_at)', seconds)} * {seconds} AS start")
-    contents = exprs("count(*)", "sum(CAST(xxhash64(update_id) AS DECIMAL(20, 0)))")
-    return {
-        files.digest(*summary): delivered.where(
-            f"received_at >= timestamp_seconds({summary.start})"
-            f" AND received_at < timestamp_seconds({summary.start + seconds})"
-        )
-        for summary in sorted(delivered.groupBy(period).agg(*contents).collect())
-    }

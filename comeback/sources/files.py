@@ -4,7 +4,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -68,13 +68,17 @@ def digest(*values: object) -> str:
     return hashlib.sha256(repr(values).encode()).hexdigest()[:16]
 
 
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """For each data file at a path: `state`, a digest of its place, size and time, and `file`."""
+    found = spark.read.load(escape_glob(path), "binaryFile", recursiveFileLookup=True)
+    state = "left(sha2(concat_ws(' ', path, length, unix_millis(modificationTime)), 256), 16)"
+    return found.selectExpr(f"{state} AS state", "_metadata.file_path AS file")
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A name for the present state of a file or folder, from its place, size and age."""
+    """A name for the present state of a file or folder, from every file's place, size and time."""
     file_system, location = _locate(spark, path)
-    status, content = file_system.getFileStatus(location), file_system.getContentSummary(location)
-    return digest(
-        status.getPath().toString(),
-        status.getModificationTime(),
-        content.getFileCount(),
-        content.getLength(),
-    )
+    status = file_system.getFileStatus(location)
+    if status.isFile():
+        return digest(status.getPath().toString(), status.getLen(), status.getModificationTime())
+    return digest(*listing(spark, path).selectExpr("count(*)", "bit_xor(xxhash64(state))").first())

@@ -5,6 +5,7 @@ from pyspark.sql.types import StructField, StructType
 
 from comeback.sources import files
 from comeback.sources.schemas import SCHEMAS, TEXT, check_schema
+from comeback.sources.tables import VersionedFolder
 
 
 def input_path(data_dir: str, table: str) -> str:
@@ -12,24 +13,49 @@ def input_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def link_inputs(spark: SparkSession, folder: str, data_dir: str) -> None:
+    """Let a job's output folder stand in for the data folder that it was loaded from."""
+    origin = files.qualified(spark, data_dir)
+    if _origins(spark, folder)[:1] != [origin]:
+        with VersionedFolder(spark, f"{folder}/origin").new_version() as path:
+            chain = [origin, *_origins(spark, data_dir)]
+            files.write_text(spark, f"{path}/folders.txt", "\n".join(chain))
+
+
+def find_input(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Where a table is: in the data folder, or else in one that the folder was loaded from."""
+    own = input_path(data_dir, table)
+    if files.exists(spark, own):
+        return own
+    linked = (input_path(origin, table) for origin in _origins(spark, data_dir))
+    return next((path for path in linked if files.exists(spark, path)), own)
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table, checked against its declared schema."""
-    return read_checked(spark, input_path(data_dir, table), SCHEMAS[table])
+    return read_checked(spark, find_input(spark, data_dir, table), SCHEMAS[table])
 
 
 def stream_input(
     spark: SparkSession, data_dir: str, table: str, max_files_per_batch: int
 ) -> DataFrame:
     """An input table as a stream of the files that land in it, under its declared schema."""
-    path = input_path(data_dir, table)
+    path = find_input(spark, data_dir, table)
     read_checked(spark, path, SCHEMAS[table])
     pattern = files.escape_glob(path)
     if files.is_file(spark, path):
         # A file stream wants a folder or a pattern, so a lone file is named by a pattern.
         pattern = pattern.removesuffix("parquet") + "{parquet}"
+    return stream_files(spark, pattern, SCHEMAS[table], max_files_per_batch)
+
+
+def stream_files(
+    spark: SparkSession, pattern: str, schema: StructType, max_files_per_batch: int
+) -> DataFrame:
+    """The Parquet files that match a pattern, as a stream."""
     # By default Spark would skip a file whose time stamp is a week behind the newest one's.
     limits = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(SCHEMAS[table]).options(**limits).parquet(pattern)
+    return spark.readStream.schema(schema).options(**limits).parquet(pattern)
 
 
 def read_checked(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
@@ -44,3 +70,8 @@ def read_checked(spark: SparkSession, path: str, declared: StructType) -> DataFr
         found = StructType([*found, StructField("date", TEXT)])
     check_schema(path, found, declared)
     return spark.read.schema(declared).parquet(pattern)
+
+
+def _origins(spark: SparkSession, folder: str) -> list[str]:
+    links = VersionedFolder(spark, f"{folder}/origin").current()
+    return files.read_text(spark, f"{links[0].path}/folders.txt").split("\n") if links else []

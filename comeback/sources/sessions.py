@@ -1,18 +1,19 @@
 """The session table of a data folder.
 
 It is the input `web_sessions.parquet` or, failing that, the table `web_sessions` that a loading
-job wrote. The output folder of such a job can therefore serve batch jobs as their data folder.
+job wrote, with any updates applied. The output folder of such a job can therefore serve every job,
+streams included, as its data folder.
 """
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comeback.operators.updates import STAMP, reconcile
 from comeback.sources import files
-from comeback.sources.inputs import input_path, read_checked
+from comeback.sources.inputs import input_path, read_checked, stream_files, stream_input
 from comeback.sources.schemas import PRODUCT_FIELDS, SESSION, session_schema
-from comeback.sources.tables import Table, UpsertTable
+from comeback.sources.tables import Table
+from comeback.sources.visit_table import VisitTable
 
 SESSION_TABLE = "web_sessions"
 
@@ -25,25 +26,48 @@ def read_sessions(
     Spark prunes unused fields except inside a list within a list, so a job that needs only some
     product fields names them.
     """
-    path = _location(spark, data_dir)
-    if path == input_path(data_dir, SESSION_TABLE):
-        return read_checked(spark, path, session_schema(product_fields))
-    loaded = Table(spark, path).read()
-    if set(STAMP) <= set(loaded.columns):
-        loaded = updatable_sessions(spark, data_dir).read()
-    return loaded.selectExpr(*SESSION.names)
+    if is_loaded(spark, data_dir):
+        return stored_sessions(spark, data_dir).read().selectExpr(*SESSION.names)
+    return read_checked(spark, input_path(data_dir, SESSION_TABLE), session_schema(product_fields))
 
 
-def updatable_sessions(spark: SparkSession, folder: str) -> UpsertTable:
-    """A folder's table of sessions that carry the stamp of their update, if any."""
-    return UpsertTable(spark, f"{folder}/{SESSION_TABLE}", reconcile)
+def stream_sessions(
+    spark: SparkSession, data_dir: str, folder: str, max_files_per_batch: int
+) -> tuple[DataFrame, str]:
+    """The sessions as a stream, and where under a job's folder its progress and results belong.
+
+    A stream cannot take back rows that it has counted. So it resumes while a loaded table only
+    grows, and begins in a new subfolder once rows of the table have been replaced.
+    """
+    if not is_loaded(spark, data_dir):
+        return stream_input(spark, data_dir, SESSION_TABLE, max_files_per_batch), folder
+    table = stored_sessions(spark, data_dir)
+    parts, changes = table.base.current(), table.updates.parts.current()
+    folder = f"{folder}/{files.digest(parts[-1], changes)}"
+    loaded = stream_files(spark, table.base.pattern(parts), SESSION, max_files_per_batch)
+    if not changes:
+        return loaded, folder
+    winners = Table(spark, f"{folder}/winning_updates")
+    if not winners.exists():
+        winners.replace(table.updates.read())
+    updated = stream_files(spark, winners.pattern(winners.current()), SESSION, max_files_per_batch)
+    return table.untouched(loaded, winners.read()).unionByName(updated), folder
+
+
+def stored_sessions(spark: SparkSession, folder: str) -> VisitTable:
+    """The session table that loading jobs keep in a folder."""
+    return VisitTable(spark, f"{folder}/{SESSION_TABLE}")
 
 
 def sessions_fingerprint(spark: SparkSession, data_dir: str) -> str:
     """A name for the present state of the sessions, to tell what a result was made from."""
-    return files.fingerprint(spark, _location(spark, data_dir))
+    if not is_loaded(spark, data_dir):
+        return files.fingerprint(spark, input_path(data_dir, SESSION_TABLE))
+    table = stored_sessions(spark, data_dir)
+    return files.digest(table.base.current(), table.updates.parts.current())
 
 
-def _location(spark: SparkSession, data_dir: str) -> str:
+def is_loaded(spark: SparkSession, data_dir: str) -> bool:
+    """Whether a folder's sessions are a loaded table, and not an input."""
     given, loaded = input_path(data_dir, SESSION_TABLE), f"{data_dir}/{SESSION_TABLE}"
-    return loaded if not files.exists(spark, given) and files.exists(spark, loaded) else given
+    return not files.exists(spark, given) and files.exists(spark, loaded)

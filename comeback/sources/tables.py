@@ -7,7 +7,7 @@ recognized by its tag and skipped on a retry. Superseded subfolders are never re
 
 import json
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -84,17 +84,47 @@ class VersionedFolder:
 
 
 class Table(VersionedFolder):
-    """A Parquet table whose writes take effect entirely or not at all."""
+    """A Parquet table whose writes take effect entirely or not at all.
+
+    A write can name its sources, such as files or deliveries, so that none is taken in twice.
+    """
 
     def replace(
         self, rows: DataFrame, tag: str = UNTAGGED, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
-        return self._write(rows, True, tag, partition_by)
+        return self._write(rows, True, tag, partition_by, ())
 
-    def append(self, rows: DataFrame, tag: str = UNTAGGED) -> DataFrame:
+    def append(
+        self, rows: DataFrame, tag: str = UNTAGGED, sources: Collection[str] = ()
+    ) -> DataFrame:
         """Add rows to an unpartitioned table, and return them as stored."""
-        return self._write(rows, False, tag, ())
+        return self._write(rows, False, tag, (), sources)
+
+    def compact(self, rows: DataFrame) -> None:
+        """Replace the content by rows that stand for the same sources."""
+        self._write(rows, True, UNTAGGED, (), self.sources())
+
+    def keep_up(
+        self, sources: Collection[str], rows_of: Callable[[Collection[str]], DataFrame]
+    ) -> None:
+        """Hold the rows of just these sources: append the new ones, or start anew if one is gone."""
+        held = self.sources()
+        if not self.exists() or not held.issubset(sources):
+            self._write(rows_of(sources), True, UNTAGGED, (), sources)
+        elif new := sorted(set(sources) - held):
+            self.append(rows_of(new), sources=new)
+
+    def sources(self) -> set[str]:
+        """The sources of the present content."""
+        paths = (f"{version.path}/_sources.json" for version in self.current())
+        lists = (files.read_text(self.spark, p) for p in paths if files.exists(self.spark, p))
+        return {source for listed in lists for source in json.loads(listed)}
+
+    def pattern(self, versions: Sequence[Version]) -> str:
+        """A file pattern for the subfolders of some versions."""
+        names = ",".join(version.path.rpartition("/")[2] for version in versions)
+        return f"{files.escape_glob(self.path)}/{{{names}}}"
 
     def read(self, versions: Sequence[Version] = ()) -> DataFrame:
         """The present content, or that of given versions. Later writes do not change it."""
@@ -105,11 +135,18 @@ class Table(VersionedFolder):
         return self._scan(paths, StructType.fromJson(stored))
 
     def _write(
-        self, rows: DataFrame, is_full: bool, tag: str, partition_by: Sequence[str]
+        self,
+        rows: DataFrame,
+        is_full: bool,
+        tag: str,
+        partition_by: Sequence[str],
+        sources: Collection[str],
     ) -> DataFrame:
         with self.new_version(is_full, tag) as path:
             rows.write.partitionBy(*partition_by).parquet(path)
             files.write_text(self.spark, f"{path}/_schema.json", rows.schema.json())
+            if sources:
+                files.write_text(self.spark, f"{path}/_sources.json", json.dumps(sorted(sources)))
         return self._scan([path], rows.schema)
 
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
@@ -144,11 +181,13 @@ class UpsertTable:
         """Start the table afresh from rows that need no merging."""
         self.parts.replace(self._as_stored(rows), tag)
 
-    def upsert(self, changes: DataFrame, tag: str = UNTAGGED) -> DataFrame:
+    def upsert(
+        self, changes: DataFrame, tag: str = UNTAGGED, sources: Collection[str] = ()
+    ) -> DataFrame:
         """Store changes that need no merging among themselves, and return them as stored."""
-        stored = self.parts.append(self._as_stored(changes), tag)
+        stored = self.parts.append(self._as_stored(changes), tag, sources)
         if len(self.parts.current()) >= self.max_parts:
-            self.replace(self.read())
+            self.parts.compact(self._as_stored(self.read()))
         return stored
 
     def read(self, *columns: str) -> DataFrame:

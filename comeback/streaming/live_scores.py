@@ -1,5 +1,8 @@
 """Scoring visitors as they arrive, and following what becomes of live scores."""
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,14 +10,14 @@ from comeback.functions import exprs
 from comeback.functions.dates import SECONDS_PER_DAY, floor_div, format_day
 from comeback.functions.metrics import predicted_class
 from comeback.functions.visits import VISIT_KEY, VISITOR
-from comeback.models.store import ModelStore
 from comeback.operators.features import DEFAULT_PERIODS, PROGRESS, Periods, visit_features
 from comeback.operators.labels import HORIZON_DAYS, return_purchase_times, with_purchase_within
 from comeback.operators.scores import VALID_SCORE
-from comeback.plans.modelling.catalog import Study
+from comeback.plans.modelling.catalog import Study, pinned_model
 from comeback.sources.files import escape_glob
 from comeback.sources.inputs import stream_input
-from comeback.sources.tables import KeyedTable, UpsertTable
+from comeback.sources.sessions import stream_sessions
+from comeback.sources.tables import UpsertTable
 from comeback.sources.workspace import output_folder
 from comeback.streaming.runner import FILES_PER_BATCH, drain, drain_into, first_arrivals
 
@@ -33,13 +36,12 @@ def stream_score_first_visits(
     one model makes all its scores even if the stored one is retrained between two runs.
     """
     folder = output_folder(spark, "stream_score_first_visits", output_dir)
-    own, name = ModelStore(spark, f"{folder}/models"), "logistic_rich"
-    if not own.folder(name).exists():
-        own.save(name, Study(spark, data_dir, model_dir, periods).model(name))
-    sessions = stream_input(spark, data_dir, "web_sessions", files_per_batch)
+    study = partial(Study, spark, data_dir, model_dir, periods)
+    model = pinned_model(spark, folder, "logistic_rich", study)
+    sessions, folder = stream_sessions(spark, data_dir, folder, files_per_batch)
     visits = visit_features(sessions.where(F.col("date") >= periods.score[0]), "date")
     columns = *VISIT_KEY, "date", PROGRESS, "prob", f"{predicted_class('prob')} AS predicted"
-    scores = own.load(name).score(visits).selectExpr(*columns)
+    scores = model.score(visits).selectExpr(*columns)
     drain(scores.writeStream.format("parquet").option("path", f"{folder}/scores"), folder)
     return spark.read.schema(scores.schema).parquet(escape_glob(f"{folder}/scores"))
 
@@ -53,48 +55,65 @@ def stream_score_outcomes(
     """Keep, per outside model and day, how many scores a return purchase followed in 30 days.
 
     A join of the two streams would pair every score of a shared id with all its purchases.
-    Instead, new scores and purchases are added to the table `events`, and the days that they can
-    affect are recounted from it into the table `outcomes`.
+    Instead, new scores and purchases are added to the table `events`, and only what they change
+    is added to the table `outcomes`: the new scores, and the earlier ones that they convert.
     """
     folder = output_folder(spark, "stream_score_outcomes", output_dir)
     sent = stream_input(spark, data_dir, "outside_scores", files_per_batch).where(VALID_SCORE)
-    sessions = stream_input(spark, data_dir, "web_sessions", files_per_batch)
+    sessions, folder = stream_sessions(spark, data_dir, folder, files_per_batch)
     # Purchases have whole seconds, so rounding a score's time down changes no comparison.
     scores = sent.selectExpr("model", *VISIT_KEY, "score", "unix_seconds(scored_at) AS time")
     purchases = return_purchase_times(sessions).withColumnRenamed("purchase_time", "time")
     arrivals = first_arrivals(scores.unionByName(purchases, allowMissingColumns=True))
     events = UpsertTable(spark, f"{folder}/events", merge=lambda rows: rows, max_parts=512)
 
-    def recount(batch: DataFrame, tag: str) -> DataFrame:
-        new = batch.selectExpr("*", f"{floor_div('time', SECONDS_PER_DAY)} AS day")
+    def changes_of(batch: DataFrame, tag: str) -> DataFrame:
         if not events.has_written(tag):
-            new = events.upsert(new.sortWithinPartitions("day"), tag)
-        return _daily_outcomes(events.read(), *_affected_days(new))
-
-    outcomes = KeyedTable(spark, f"{folder}/outcomes", ["model", "score_day"])
-    return drain_into(outcomes, arrivals, folder, recount)
-
-
-def _affected_days(events: DataFrame) -> tuple[int | None, int | None]:
-    """The first and last day whose scores the events belong to or may convert."""
-    earliest = f"min(IF(model IS NULL, day - {HORIZON_DAYS}, day))"
-    return events.selectExpr(earliest, "max(day)").first()
-
-
-def _daily_outcomes(events: DataFrame, first_day: int | None, last_day: int | None) -> DataFrame:
-    day, first, last = F.col("day"), F.lit(first_day), F.lit(last_day)
-    scores = events.where("model IS NOT NULL").where(day.between(first, last))
-    purchases = events.where("model IS NULL").where(day.between(first, last + HORIZON_DAYS))
-    purchase_times = purchases.selectExpr(VISITOR, "time AS purchase_time")
-    return (
-        with_purchase_within(scores, "time", purchase_times, HORIZON_DAYS * SECONDS_PER_DAY)
-        .groupBy("model", F.expr(f"{format_day('day')} AS score_day"))
-        .agg(
-            *exprs(
-                "count(*) AS n_scored",
-                "count_if(converted) AS n_converted",
-                "avg(score) AS mean_score",
-            )
+            new = batch.selectExpr("*", f"{floor_div('time', SECONDS_PER_DAY)} AS day")
+            events.upsert(new.withColumn("batch", F.lit(tag)).sortWithinPartitions("day"), tag)
+        return _outcome_changes(events.read().withColumn("is_new", F.col("batch") == tag))
+
+    outcomes = UpsertTable(spark, f"{folder}/outcomes", _summed_outcomes)
+    return drain_into(outcomes, arrivals, folder, changes_of).selectExpr(
+        "* EXCEPT (score_sum)",
+        "score_sum / n_scored AS mean_score",
+        "n_converted / n_scored AS observed_rate",
+    )
+
+
+def _outcome_changes(events: DataFrame) -> DataFrame:
+    """What the new events add to each model and day. Only days within their reach are read."""
+    scores, purchases = events.where("model IS NOT NULL"), events.where("model IS NULL")
+    # At most two rows for each day of the calendar.
+    arrived = events.where("is_new").selectExpr("day", "model IS NULL").distinct().collect()
+    horizon = range(HORIZON_DAYS + 1)
+    convertible = {day - back for day, is_purchase in arrived if is_purchase for back in horizon}
+    scored = convertible | {day for day, is_purchase in arrived if not is_purchase}
+    deciding = {day + ahead for day in scored for ahead in horizon}
+
+    def converted(rows: DataFrame, by: DataFrame, name: str) -> DataFrame:
+        times = by.selectExpr(VISITOR, "time AS purchase_time")
+        marked = with_purchase_within(rows, "time", times, HORIZON_DAYS * SECONDS_PER_DAY)
+        return marked.withColumnRenamed("converted", name)
+
+    in_reach = scores.where(f"is_new OR {_on_days(convertible)}")
+    touched = converted(in_reach, purchases.where("is_new"), "now").where("is_new OR now")
+    earlier = purchases.where(f"NOT is_new AND {_on_days(deciding)}")
+    return _summed_outcomes(
+        converted(touched, earlier, "already").selectExpr(
+            "model",
+            f"{format_day('day')} AS score_day",
+            "BIGINT(is_new) AS n_scored",
+            "BIGINT(IF(is_new, now OR already, NOT already)) AS n_converted",
+            "IF(is_new, score, 0) AS score_sum",
         )
-        .selectExpr("*", "n_converted / n_scored AS observed_rate")
     )
+
+
+def _on_days(days: Collection[int]) -> str:
+    return f"day IN ({', '.join(map(str, sorted(days)))})" if days else "false"
+
+
+def _summed_outcomes(rows: DataFrame) -> DataFrame:
+    sums = (f"sum({name}) AS {name}" for name in ("n_scored", "n_converted", "score_sum"))
+    return rows.groupBy("model", "score_day").agg(*exprs(*sums))

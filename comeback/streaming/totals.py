@@ -19,6 +19,7 @@ from comeback.functions.visits import (
 from comeback.operators.conversion import CONVERSION_RATE
 from comeback.operators.features import PROGRESS
 from comeback.sources.inputs import stream_input
+from comeback.sources.sessions import stream_sessions
 from comeback.sources.tables import UpsertTable
 from comeback.sources.workspace import output_folder
 from comeback.streaming.runner import FILES_PER_BATCH, drain_into, first_arrivals
@@ -31,12 +32,13 @@ def stream_daily_conversion(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each day's distinct visitors, purchasers and conversion rate current."""
-    sessions = stream_input(spark, data_dir, "web_sessions", files_per_batch)
+    folder = output_folder(spark, "stream_daily_conversion", output_dir)
+    sessions, folder = stream_sessions(spark, data_dir, folder, files_per_batch)
     roles = f"explode(IF({CONVERTED}, array('visitor', 'purchaser'), array('visitor'))) AS role"
     dated = sessions.where(f"{HAS_VISITOR} AND date IS NOT NULL")
     totals = _fold(
         first_arrivals(dated.selectExpr("date", VISITOR, roles)),
-        output_folder(spark, "stream_daily_conversion", output_dir),
+        folder,
         keys=["date"],
         columns={
             "total_visitors": ("sum", "IF(role = 'visitor', 1, 0)"),
@@ -56,9 +58,11 @@ def stream_return_buyer_labels(
 
     Copies cannot change a minimum or a maximum, so this stream needs no state beside its table.
     """
+    folder = output_folder(spark, "stream_return_buyer_labels", output_dir)
+    sessions, folder = stream_sessions(spark, data_dir, folder, files_per_batch)
     return _fold(
-        stream_input(spark, data_dir, "web_sessions", files_per_batch).where(HAS_VISITOR),
-        output_folder(spark, "stream_return_buyer_labels", output_dir),
+        sessions.where(HAS_VISITOR),
+        folder,
         keys=[VISITOR],
         columns={
             LABEL: ("max", f"IF({RETURN_PURCHASE}, 1L, 0L)"),

@@ -1,9 +1,17 @@
-"""The session table and the sets derived from it as temporary views, for work in Spark SQL."""
+"""Sessions, feature sets and the results of models as temporary views, for work in Spark SQL."""
 
-from pyspark.sql import SparkSession
+import re
+from collections.abc import Sequence
+from functools import partial, reduce
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from comeback.models.evaluation import evaluate
 from comeback.operators import features, labels, products
 from comeback.operators.features import DEFAULT_PERIODS, Periods
+from comeback.plans.modelling.catalog import Study
+from comeback.session import concurrently
 from comeback.sources.sessions import read_sessions
 
 
@@ -19,6 +27,37 @@ def register_views(
         "basic_features": features.basic_feature_rows(sessions, periods),
         "session_features": features.session_feature_rows(sessions, periods),
     }
+    return _register(views)
+
+
+def register_model_views(
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str],
+    model_dir: str | None = None,
+    periods: Periods = DEFAULT_PERIODS,
+) -> list[str]:
+    """Offer stored models as `<name>_predictions` and `<name>_evaluations`; return the views' names.
+
+    Dots and hyphens in a name become underscores. `model_predictions` and `model_evaluations` hold
+    the rows of all these models, with the name in `model`. A view is computed when it is queried.
+    """
+    study = Study(spark, data_dir, model_dir, periods)
+    loaded = concurrently(spark, [partial(study.model, name) for name in names])
+    models, views = dict(zip(names, loaded, strict=True)), {}
+    outputs = {
+        "predictions": lambda name: models[name].predict(study.rows(name, "score").drop("split")),
+        "evaluations": lambda name: evaluate(models[name], study.held_out_rows(name)),
+    }
+    for kind, output_of in outputs.items():
+        parts = {name: output_of(name) for name in models}
+        views |= {f"{re.sub('[.-]', '_', name)}_{kind}": rows for name, rows in parts.items()}
+        named = (rows.select(F.lit(name).alias("model"), "*") for name, rows in parts.items())
+        views[f"model_{kind}"] = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+    return _register(views)
+
+
+def _register(views: dict[str, DataFrame]) -> list[str]:
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return list(views)

@@ -2,10 +2,10 @@
 
 import json
 import random
+from pathlib import Path
 
 import pytest
 
-from comeback.operators.updates import with_empty_stamp
 from comeback.plans.datasets.labelling import refresh_labels
 from comeback.plans.ingestion.loads import (
     load_session_exports,
@@ -15,7 +15,7 @@ from comeback.plans.ingestion.loads import (
 )
 from comeback.sources.inputs import read_input
 from comeback.sources.schemas import SESSION
-from comeback.sources.sessions import read_sessions, updatable_sessions
+from comeback.sources.sessions import read_sessions, stored_sessions
 from comeback.sources.tables import KeyedTable, Table
 from tests.shops import (
     START,
@@ -152,9 +152,9 @@ def test_merging_does_not_depend_on_how_updates_are_cut_or_ordered(spark, tmp_pa
     delivered = random.Random(1).sample(tables["session_updates"], len(tables["session_updates"]))
     data_dir = write(tmp_path / "in", web_sessions=tables["web_sessions"])
     out = str(tmp_path / "out")
-    for part, batch_days in [(delivered[::2], 1), (delivered[1::2], 10_000)]:
+    for part, per_batch in [(delivered[::2], 1), (delivered[1::2], 10_000)]:
         write(data_dir, session_updates=part)
-        totals = merge_session_updates(spark, data_dir, out, batch_days)
+        totals = merge_session_updates(spark, data_dir, out, per_batch)
         assert_matches_definition(totals, "merge_session_updates", data_dir)
 
     keyless = {(u["update_id"],) for u in delivered if None in (u["fullvisitorid"], u["visitid"])}
@@ -170,23 +170,39 @@ def test_a_late_old_update_loses_even_after_the_parts_were_merged(spark, tmp_pat
         web_sessions=[session("a", pageviews=0), session("b", pageviews=0)] * 2,
         session_updates=[update(day, day, session("a", pageviews=day)) for day in (1, 2, 3)],
     )
-    table = updatable_sessions(spark, str(tmp_path / "out"))
-    table.max_parts = 2
-    table.replace(with_empty_stamp(read_sessions(spark, data_dir)))
+    table = stored_sessions(spark, str(tmp_path / "out"))
+    table.updates.max_parts = 2
+    table.base.replace(read_sessions(spark, data_dir))
     for day, newest in [(2, 2), (1, 2), (3, 3)]:
-        table.upsert(read_input(spark, data_dir, "session_updates").where(f"update_id = {day}"))
-        assert len(table.parts.current()) == 1
+        table.apply(read_input(spark, data_dir, "session_updates").where(f"update_id = {day}"))
+        assert len(table.updates.parts.current()) == 1 and table.base.next_number() == 2
         stored = table.read().select("fullvisitorid", "totals.pageviews")
         assert_same_rows(stored, [("a", newest), ("b", 0), ("b", 0)])
+    assert len(table.updates.parts.sources()) == 3
+
+
+def test_a_merge_writes_only_new_files_and_deliveries_and_keeps_earlier_updates(spark, tmp_path):
+    def sizes_of_parts(table):
+        return [table.read([version]).count() for version in reversed(table.current())]
+
+    nightly = [update(day, day, session("a", day, transactions=1)) for day in range(30)]
+    data_dir = write(tmp_path / "in", web_sessions=[session("a"), session("b")], session_updates=nightly)
+    out = str(tmp_path / "out")
+    merge_session_updates(spark, data_dir, out)
+    write(data_dir, web_sessions=[session("c")], session_updates=[update(30, 30, session("d"))])
+    Path(data_dir, "session_updates.parquet", "part-0.parquet").unlink()
+    assert_same_rows(merge_session_updates(spark, data_dir, out), [("20170101", 33, 31, 33, 30, 0)])
+    table = stored_sessions(spark, out)
+    assert (sizes_of_parts(table.base), sizes_of_parts(table.updates.parts)) == ([2, 1], [15, 15, 1])
 
 
 def test_a_stopped_merge_applies_each_batch_once(spark, messy_shop, tmp_path):
-    with stop_before("web_sessions", write_number=3):
-        merge_session_updates(spark, messy_shop, str(tmp_path), batch_days=1)
+    with stop_before("web_sessions_updates", write_number=2):
+        merge_session_updates(spark, messy_shop, str(tmp_path), deliveries_per_batch=1)
     for _ in range(2):
-        totals = merge_session_updates(spark, messy_shop, str(tmp_path), batch_days=1)
+        totals = merge_session_updates(spark, messy_shop, str(tmp_path), deliveries_per_batch=1)
         assert_matches_definition(totals, "merge_session_updates", messy_shop)
-        assert len(Table(spark, f"{tmp_path}/web_sessions").current()) == 1 + 4
+        assert len(Table(spark, f"{tmp_path}/web_sessions_updates").current()) == 4
 
 
 def test_labels_rise_and_fall_with_updates_and_a_rerun_changes_nothing(spark, tmp_path):
@@ -208,8 +224,12 @@ def test_labels_rise_and_fall_with_updates_and_a_rerun_changes_nothing(spark, tm
     )
     out = str(tmp_path / "out")
     changes = [("rises", 0, 1), ("falls", 1, 0), ("new", None, 0)]
-    assert_same_rows(refresh_labels(spark, data_dir, out), changes)
-    assert refresh_labels(spark, data_dir, out).isEmpty()
+    for _ in range(2):
+        assert_same_rows(refresh_labels(spark, data_dir, out), changes)
     stored = KeyedTable(spark, f"{out}/labels", ["fullvisitorid"])
     assert_same_rows(stored.read(), [("rises", 1), ("falls", 0), ("holds", 1), ("new", 0)])
     assert len(stored.parts.current()) == 2
+
+    write(data_dir, session_updates=[update(5, 2, return_purchase("rises", transactions=None))])
+    assert_same_rows(refresh_labels(spark, data_dir, out), changes[1:])
+    assert_same_rows(stored.read(), [("rises", 0), ("falls", 0), ("holds", 1), ("new", 0)])

@@ -1,5 +1,6 @@
 """Reading tables against their declared schemas, and choosing the shared folder."""
 
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -9,8 +10,9 @@ from comeback.plans.exploration.reports import top_products
 from comeback.plans.ingestion.loads import validate_sessions
 from comeback.sources.inputs import input_path
 from comeback.sources.schemas import SESSION, SchemaError
-from comeback.sources.sessions import read_sessions
+from comeback.sources.sessions import read_sessions, sessions_fingerprint
 from comeback.sources.workspace import shared_folder
+from tests.shops import session, write
 from tests.support import assert_matches_definition
 
 
@@ -58,6 +60,17 @@ def test_a_path_is_not_taken_for_a_pattern(spark, sessions, tmp_path):
     assert read_sessions(spark, folder).count() == sessions.count()
 
 
+def test_a_rewritten_file_of_equal_size_changes_the_fingerprint(spark, tmp_path):
+    data_dir = write(tmp_path / "a", web_sessions=[session("a", transactions=1)])
+    write(tmp_path / "b", web_sessions=[session("a", transactions=2)])
+    old, new = (tmp_path / name / "web_sessions.parquet/part-0.parquet" for name in "ab")
+    os.utime(old, (1000, 1000))
+    before = sessions_fingerprint(spark, data_dir)
+    assert sessions_fingerprint(spark, data_dir) == before
+    assert old.stat().st_size == old.write_bytes(new.read_bytes())
+    assert sessions_fingerprint(spark, data_dir) != before
+
+
 def test_the_shared_folder_comes_from_the_session(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
 

@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from comeback.jobs import JOBS
-from comeback.operators import joins
+from comeback.models.encoding import Inputs, TrainingSet
+from comeback.models.logistic import LogisticOptions, fit_logistic_family
+from comeback.operators import joins, loading
 from comeback.operators.features import session_feature_rows
 from comeback.operators.labels import with_label
 from comeback.operators.ordering import in_slices
 from comeback.operators.scores import with_outcome
+from comeback.sources.inputs import read_input
 from comeback.sources.sessions import read_sessions
 from tests.support import final_plan
 
@@ -83,3 +86,17 @@ def test_a_job_reads_only_the_fields_it_needs(spark, small_shop, name, leaves):
     schemas = "".join(re.findall("ReadSchema: .*", plan))
     assert set(re.findall(r"(\w+):(?:string|bigint)", schemas)) == set(leaves.split())
     assert not re.search("Python|Cartesian|NestedLoop", plan)
+
+
+def test_nesting_the_logs_takes_two_shuffles(spark, small_shop, monkeypatch):
+    monkeypatch.setattr(loading, "checkpoint", lambda rows: rows)
+    logs = [read_input(spark, small_shop, log) for log in ("visit_log", "hit_log", "product_log")]
+    assert final_plan(loading.nest_logs(*logs).sessions).count("Exchange hashpartitioning") == 2
+
+
+def test_a_family_of_regressions_scores_with_one_scan_and_one_join_per_text(spark):
+    rows = spark.range(200).selectExpr("id", "STRING(id % 3) AS site", "INT(id % 5 = 0) AS buys")
+    training = TrainingSet.learn(rows, "buys", Inputs.from_columns(rows, ["id", "site"]))
+    variants = {name: LogisticOptions(features=(name,)) for name in ("id", "site")}
+    plan = final_plan(fit_logistic_family(training, variants).log_odds(rows))
+    assert (plan.count("Range ("), plan.count("Join ")) == (1, 1)

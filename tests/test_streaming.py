@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 
 from comeback.jobs import JOBS
-from comeback.sources.tables import UpsertTable
-from tests.shops import START, messy_tables, write
-from tests.support import assert_matches_definition, stop_before
+from comeback.sources.tables import Table, UpsertTable
+from tests.shops import DAY, START, messy_tables, moment, return_purchase, write
+from tests.support import assert_matches_definition, assert_same_rows, stop_before
 
 # Each stream, with the tables that it reads and the one that it keeps.
 STREAMS = {
@@ -65,3 +65,20 @@ def test_a_file_that_lands_with_an_old_time_stamp_is_read(spark, tmp_path):
     land(data_dir, ["web_sessions"], 1, 2)
     os.utime(f"{data_dir}/web_sessions.parquet/part-1.parquet", (START, START))
     assert_matches_definition(JOBS[name](spark, data_dir, out), name, data_dir)
+
+
+def test_a_batch_of_outcomes_stores_only_what_its_events_change(spark, tmp_path):
+    def score(visitor, day):
+        sent = moment(START + day * DAY)
+        return {"fullvisitorid": visitor, "visitid": 1, "model": "m", "score": 0.5, "scored_at": sent}
+
+    name, out = "stream_score_outcomes", str(tmp_path / "out")
+    daily = [score(f"day {day}", day) for day in range(90)]
+    data_dir = write(tmp_path / "in", outside_scores=daily, web_sessions=[])
+    JOBS[name](spark, data_dir, out)
+    purchase = return_purchase("day 40", start=START + 50 * DAY)
+    write(data_dir, outside_scores=[score("old", 0), score("new", 90)], web_sessions=[purchase])
+    assert_matches_definition(JOBS[name](spark, data_dir, out), name, data_dir)
+    outcomes = Table(spark, f"{out}/outcomes")
+    added = outcomes.read(outcomes.current()[:1]).select("score_day", "n_scored", "n_converted")
+    assert_same_rows(added, [("20170514", 1, 0), ("20170623", 0, 1), ("20170812", 1, 0)])
