@@ -155,7 +155,7 @@ def _allocate(postings: DataFrame) -> DataFrame:
     costliest_first = "PARTITION BY doc_id ORDER BY cost DESC, level DESC, segment"
     return (
         lists.repartition("doc_id")
-        # A second raise includes the cost of the first, so it is always the first to be passed over.
+        # A second raise includes the cost of the first, so it is always passed over before it.
         .selectExpr("*", f"sum(length) OVER ({of_segment}) AS cost")
         .selectExpr("*", f"dense_rank() OVER ({costliest_first}) AS place")
         .where("place > surplus AND length > 0")

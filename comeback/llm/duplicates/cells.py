@@ -24,10 +24,11 @@ _ROWS_PER_PRODUCT = 512
 
 
 def scaled_matrix(vectors: pa.Array, min_width: int = 0) -> np.ndarray:
-    """Rows of doubles, filled up with zeros. Scaling by a power of two is exact and averts overflow."""
+    """Rows of doubles, filled up with zeros, and scaled exactly so that no product overflows."""
     lengths = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(vectors), max(lengths.max(), min_width)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, np.newaxis]] = pc.list_flatten(vectors).to_numpy()
+    is_given = np.arange(matrix.shape[1]) < lengths[:, np.newaxis]
+    matrix[is_given] = pc.list_flatten(vectors).to_numpy()
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
@@ -65,7 +66,7 @@ def assign_cells(points: DataFrame, threshold: float, n_pivots: int) -> DataFram
 
 
 def _is_host(cells: np.ndarray, n_cells: int) -> np.ndarray:
-    """Whether each cell hosts a given one: the lower of two if their sum is odd, else the higher."""
+    """Whether each cell hosts a given one: the lower does if their sum is odd, else the higher."""
     own, others = cells[:, np.newaxis], np.arange(n_cells)
     return (others != own) & ((others < own) == ((others + own) % 2 == 1))
 

@@ -30,7 +30,7 @@ class Forest:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From edges (`node`, `root`), each linked `node` and the smallest node it reaches, `component`.
+    """From edges (`node`, `root`): each linked `node`, and the smallest it reaches, `component`.
 
     In each step every node moves into the first of its neighbours, itself included, and edges that
     have become loops go. At first the smallest id is first, which collapses stars at once. Then a

@@ -19,7 +19,7 @@ from comeback.sources.workspace import stage
 def link_texts(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, chunk_bytes: int = 2**20
 ) -> DataFrame:
-    """For each `doc_id`: `n_shingles`, and `component_id`, the smallest id that it reaches by links.
+    """For each `doc_id`: `n_shingles`, and `component_id`, the smallest id it reaches by links.
 
     Two texts link if their sets of `width`-word shingles (see `shingles`) have a Jaccard similarity
     of at least `threshold`, in exact arithmetic. Equal texts are compared as one. `candidates`
@@ -65,4 +65,5 @@ def _copies(texts: DataFrame) -> DataFrame:
     digests = stage(texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")))
     groups = digests.groupBy("digest").agg(*exprs("min(doc_id) AS node", "count(*) AS n"))
     copied = broadcast_if_small(groups.where("n > 1").drop("n"))
-    return stage(lookup(digests, copied, ["digest"], "inner").where("doc_id != node").drop("digest"))
+    paired = lookup(digests, copied, ["digest"], "inner")
+    return stage(paired.where("doc_id != node").drop("digest"))

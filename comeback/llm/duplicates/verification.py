@@ -43,7 +43,9 @@ def verify(
         "*", "pmod(xxhash64(doc_id), n_chunks) AS chunk"
     )
     all_chunks = "explode(sequence(0, n_chunks - 1)) AS chunk"
-    leaders = grids.selectExpr("*", "leader AS doc_id", "FALSE AS probes", "0D AS weight", all_chunks)
+    leaders = grids.selectExpr(
+        "*", "leader AS doc_id", "FALSE AS probes", "0D AS weight", all_chunks
+    )
     within = compare(chunked.unionByName(leaders).selectExpr("*", "TRUE AS visits"), "chunk")
     edges = within.selectExpr("doc_id AS node", "root")
 
@@ -70,7 +72,7 @@ def verify(
 
 
 def _compare(tile: pa.Table, threshold: Fraction, width: int) -> pa.Table:
-    """Compare the rows that visit with all rows, on the shingles themselves and not their hashes."""
+    """Compare the rows that visit with all rows, on the shingles themselves, not on hashes."""
     sets = numbered_sets(tile["text"].combine_chunks(), width)
     ids, visitors = tile["doc_id"].to_numpy(), np.flatnonzero(tile["visits"].to_numpy())
     sizes = np.array([len(each) for each in sets])

@@ -84,9 +84,10 @@ def pack_documents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack `documents` into sequences of 2,048 ids, and give each piece's place and checksum."""
-    pieces = cut_into_pieces(read_table(spark, data_dir, "documents"), tokenizer_file(tokenizer_dir))
+    docs, checksum = read_table(spark, data_dir, "documents"), "crc32(ids) AS ids_crc32"
+    pieces = cut_into_pieces(docs, tokenizer_file(tokenizer_dir))
     return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )
 
 
@@ -98,7 +99,7 @@ def classify_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link all `documents` that share 90% of their three-word shingles, and name each one's group."""
+    """Link all `documents` that share 90% of their three-word shingles, and name their groups."""
     return link_texts(read_table(spark, data_dir, "documents"), width=3, threshold=0.9)
 
 

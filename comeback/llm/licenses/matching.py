@@ -1,4 +1,4 @@
-"""Matching passages to licence templates by TF-IDF cosine, as joins on the terms that they share."""
+"""Matching passages to licence templates by TF-IDF cosine, as joins on their shared terms."""
 
 from collections.abc import Sequence
 
@@ -23,7 +23,8 @@ def best_templates(
     licence's name count for more than "licensed under". Terms outside the templates lengthen a
     passage like an average term that all licences use. The overlap is the unscaled product.
     """
-    listed = F.array(*(F.struct(F.lit(a).alias("license"), F.lit(b).alias("text")) for a, b in templates))
+    entries = (F.struct(F.lit(a).alias("license"), F.lit(b).alias("text")) for a, b in templates)
+    listed = F.array(*entries)
     wordings = corpus.sparkSession.range(1).select(F.posexplode(listed).alias("template", "entry"))
     template_terms = _term_counts(wordings.select("template", "entry.*"), "template", "license")
     rarities = stage(_rarities(template_terms, corpus))

@@ -12,7 +12,16 @@ from comeback.operators.joins import broadcast_if_small, lookup
 from comeback.sources.workspace import stage
 
 # Lower-case fragments that mark a line as legal wording.
-CUES = ("copyright", "licen", "permission", "public domain", "redistribut", "rights", "under ", "warrant")
+CUES = (
+    "copyright",
+    "licen",
+    "permission",
+    "public domain",
+    "redistribut",
+    "released under",
+    "rights",
+    "warrant",
+)
 # Such lines belong to one header if no more than this many lines lie from one to the next.
 MAX_LINE_GAP = 4
 
@@ -60,7 +69,7 @@ def scan_licenses(
     return lookup(with_own, broadcast_if_small(inherited), ["directory"]).selectExpr(
         "file.*",
         "coalesce(own, inherited).license AS license",
-        "CASE WHEN own IS NOT NULL THEN 'own' WHEN inherited IS NOT NULL THEN 'inherited' END origin",
+        "nvl2(own, 'own', nvl2(inherited, 'inherited', NULL)) AS origin",
         "coalesce(own, inherited).path AS license_path",
         "coalesce(own, inherited).cosine AS cosine",
     )
@@ -79,7 +88,8 @@ def _passages(files: DataFrame) -> DataFrame:
         f"zip_with({firsts}, {lasts}, (a, b) -> array_join(slice(lines, a, b - a + {more}), ' '))"
         for more in (1, MAX_LINE_GAP)
     )
-    kinds = ("transform(legal, n -> lines[n - 1])", *headers, "if(is_license_file, array(text), array())")
+    whole = "if(is_license_file, array(text), array())"
+    kinds = ("transform(legal, n -> lines[n - 1])", *headers, whole)
     kept = ("file", "directory", "is_license_file")
     return (
         files.selectExpr("*", cut)

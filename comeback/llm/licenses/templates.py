@@ -7,12 +7,18 @@ NAMES = {
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
     "CC-BY-4.0": ("Creative Commons Attribution 4.0 International", "CC BY 4.0"),
-    "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 International", "CC BY-NC 4.0"),
+    "CC-BY-NC-4.0": (
+        "Creative Commons Attribution-NonCommercial 4.0 International",
+        "CC BY-NC 4.0",
+    ),
     "CC-BY-NC-SA-4.0": (
         "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International",
         "CC BY-NC-SA 4.0",
     ),
-    "CC-BY-ND-4.0": ("Creative Commons Attribution-NoDerivatives 4.0 International", "CC BY-ND 4.0"),
+    "CC-BY-ND-4.0": (
+        "Creative Commons Attribution-NoDerivatives 4.0 International",
+        "CC BY-ND 4.0",
+    ),
     "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International", "CC BY-SA 4.0"),
     "CC0-1.0": ("the CC0 1.0 Universal Public Domain Dedication",),
     "GPL-2.0": ("the GNU General Public License, version 2", "GPL v2"),

@@ -43,7 +43,8 @@ def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, model: RuleEnsemble, min_score: float) -> DataFrame:
     """The rows that score at least `min_score`, with all their columns."""
-    described = _with_statistics(spread(docs).selectExpr("struct(*) AS document", "text"), "document")
+    boxed = spread(docs).selectExpr("struct(*) AS document", "text")
+    described = _with_statistics(boxed, "document")
     scored = described.select("document", model.probability().alias("score"))
     # A filter would be pushed below the statistics, and then compute them once for each condition.
     return scored.selectExpr(f"inline(if(score >= {min_score}D, array(document), array()))")

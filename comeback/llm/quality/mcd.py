@@ -35,7 +35,8 @@ def fit(points: DataFrame, min_spreads: Sequence[float], support: float) -> Data
     medians = _array(f"median(round(x[{i}], 2))" for i in dimensions)
     spherical = _array(f"{(i == j) / min_spreads[i] ** 2}D" for i, j in _pairs(dimensions))
     start = points.groupBy("scope").agg(*exprs(f"{medians} AS center"))
-    estimates = stage(start.selectExpr("*", f"{spherical} AS precision", "DOUBLE('inf') AS log_det"))
+    start = start.selectExpr("*", f"{spherical} AS precision", "DOUBLE('inf') AS log_det")
+    estimates = stage(start)
     for _ in range(_MAX_STEPS):
         estimates = stage(_concentrate(points, estimates, min_spreads, support))
         if estimates.where(f"gain > {_TOLERANCE}").isEmpty():

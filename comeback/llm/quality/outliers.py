@@ -84,4 +84,5 @@ def judge_documents(
 def drop_outliers(docs: DataFrame, **options) -> DataFrame:
     """The rows that `judge_documents` keeps, with all their columns."""
     rejected = judge_documents(docs, **options).where("NOT kept").select("row_key").distinct()
-    return without(docs.selectExpr("struct(*) AS document", _ROW_KEY), rejected).select("document.*")
+    boxed = docs.selectExpr("struct(*) AS document", _ROW_KEY)
+    return without(boxed, rejected).select("document.*")

@@ -78,7 +78,8 @@ def fit_rules(
 
     grower = RandomForestClassifier(numTrees=n_trees, maxDepth=depth, maxBins=256, seed=seed)
     trees = grower.setMinInstancesPerNode(2).fit(rows).trees
-    rules = sorted({rule for tree in trees for rule in _paths(tree._java_obj.rootNode(), names, {})})
+    roots = (tree._java_obj.rootNode() for tree in trees)
+    rules = sorted({rule for root in roots for rule in _paths(root, names, {})})
     if not rules:
         return prior
 

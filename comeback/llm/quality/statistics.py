@@ -60,7 +60,7 @@ def _repeated_words(words: str, width: int) -> str:
     repeated = _let("s", in_order, f"sort_array(filter(s, {has_twin}).start)")
     newly_covered = f"transform(r, (start, i) -> least({width}, start - get(r, i - 1)))"
     covered = _let("r", repeated, f"aggregate({newly_covered}, 0, (total, n) -> total + n)")
-    return _let("w", words, f"CASE WHEN size(w) <= {width} THEN 0 WHEN {all_differ} THEN 0 ELSE {covered} END")
+    return _let("w", words, f"if(size(w) <= {width}, 0, if({all_differ}, 0, {covered}))")
 
 
 def _let(name: str, value: str, body: str) -> str:

@@ -76,7 +76,7 @@ def assemble_sequences(
     stop. Ids are padded to the sequence length, unless their number is a power of two.
     """
     in_order = "array_sort(collect_list(struct(offset, doc_id, start, length, ids))) AS pieces"
-    boundary = "struct(p.offset AS offset, p.doc_id AS doc_id, p.start AS start, p.length AS length)"
+    boundary = "struct(p.offset, p.doc_id, p.start, p.length)"
     joined = "aggregate(pieces.ids, X'', (so_far, more) -> concat(so_far, more))"
     padded_size = f"{ID.itemsize} * if(bit_count(n_tokens) = 1, n_tokens, {sequence_length})"
     return (

@@ -118,7 +118,7 @@ class SpeculativeEncoder:
         return longest
 
     def _build_trie(self) -> tuple[pd.Index, np.ndarray]:
-        """The tokens that BPE can produce at all. Edge i, a node and a byte, leads to node i + 1."""
+        """The tokens that BPE can produce. Edge i, a node and a byte, leads to node i + 1."""
         reachable = set(self._vocabulary.byte_tokens)
         happens = self.compatible(self._lefts, self._rights, np.arange(len(self._lefts)))
         for (left, right, made), in_time in zip(self._vocabulary.merges, happens, strict=True):

@@ -42,7 +42,8 @@ def tokenize(texts: pa.Array) -> Tokens:
     data, offsets = Ragged.of_binary(pc.binary_join_element_wise(texts, "", " "))
     inside = _IS_IN_WORD[data]
     spans = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2)
-    words = Ragged.of_lengths(data[inside], spans[:, 1] - spans[:, 0]).to_binary().dictionary_encode()
+    lengths = spans[:, 1] - spans[:, 0]
+    words = Ragged.of_lengths(data[inside], lengths).to_binary().dictionary_encode()
     forms = pc.utf8_lower(words.dictionary.cast(pa.string()))
     is_marked = pc.invert(pc.utf8_is_alnum(forms))
     bare = pc.replace_substring_regex(forms.filter(is_marked), r"[^\pL\pM\pN]", "")
@@ -114,7 +115,8 @@ def _word_counts(sample: DataFrame, n_folds: int) -> DataFrame:
             tokens = tokenize(rows["text"])
             forms = tokens.forms.dictionary_encode()
             texts = np.repeat(np.arange(len(rows)), np.diff(tokens.text_offsets))
-            pairs = pc.unique(texts << 32 | forms.indices.to_numpy()[tokens.form_of_word]).to_numpy()
+            form_of_word = forms.indices.to_numpy()[tokens.form_of_word]
+            pairs = pc.unique(texts << 32 | form_of_word).to_numpy()
             in_cells = rows["cell"].to_numpy()[pairs >> 32] << 32 | pairs & 0xFFFFFFFF
             keys, n = np.unique(in_cells, return_counts=True)
             words = forms.dictionary.take(keys & 0xFFFFFFFF)

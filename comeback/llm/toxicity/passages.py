@@ -58,7 +58,8 @@ def train_toxicity_model(
     law = ExtremeValueLaw.fit(
         np.array(pc.list_flatten(clean["scores"]).to_pylist()), sum(clean["n_words"].to_pylist())
     )
-    surprises = np.array([law.surprise(row["scores"], row["n_words"]) for row in unseen.to_pylist()])
+    rows = unseen.to_pylist()
+    surprises = np.array([law.surprise(row["scores"], row["n_words"]) for row in rows])
     return ToxicityModel(lexicon, law, _fit_curve(surprises, unseen["label"].to_numpy()))
 
 
@@ -127,7 +128,8 @@ def _out_of_fold_scores(sample: DataFrame, lexicons: list[Lexicon]) -> DataFrame
                 rows = rows.append_column("n_words", pa.array(np.diff(tokens.text_offsets)))
                 yield rows.append_column("scores", pa.array(scores, pa.list_(pa.float64())))
 
-    return sample.mapInArrow(score, "doc_id BIGINT, label INT, n_words BIGINT, scores ARRAY<DOUBLE>")
+    columns = "doc_id BIGINT, label INT, n_words BIGINT, scores ARRAY<DOUBLE>"
+    return sample.mapInArrow(score, columns)
 
 
 def _fit_curve(surprises: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

@@ -22,7 +22,7 @@ def maximal_segments(positives: Iterable[tuple[int, float, float]]) -> list[Segm
     These are the best segment, the best ones to its left and right, and so on. Each begins and ends
     with a positive item, so only those are given: place, and the running total before and after.
     """
-    # An open segment: first and last place, totals at its ends, and the nearest lower one before it.
+    # An open segment: first and last place, totals at its ends, and the last lower one before it.
     stack: list[tuple[int, int, float, float, int]] = []
     for place, low, high in positives:
         first, lower = place, len(stack) - 1
@@ -51,7 +51,7 @@ class ExtremeValueLaw:
 
     @classmethod
     def fit(cls, clean_scores: np.ndarray, n_clean_words: int) -> Self:
-        """Fit the upper half of the segments in clean text. Exact log-odds would decay at rate 1."""
+        """Fit the upper half of the segments in clean text. Exact log-odds decay at rate 1."""
         floor = float(np.median(clean_scores)) if len(clean_scores) else 0.0
         excess = clean_scores[clean_scores >= floor] - floor
         decay = min(1.0, (len(excess) + 1) / (float(excess.sum()) + 1))

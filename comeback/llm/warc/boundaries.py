@@ -44,7 +44,7 @@ def _doubled(jumps: DataFrame) -> DataFrame:
 
 
 def _candidates(archives: DataFrame, split_bytes: int) -> DataFrame:
-    """Every seeming record: `successor`, and `target`, where its chain leaves the split or breaks."""
+    """Every seeming record: `successor`, and `target`, where its chain leaves the split or ends."""
 
     def scan(batches: Batches) -> Iterator[pa.RecordBatch]:
         for split in chain.from_iterable(batch.to_pylist() for batch in batches):

@@ -63,7 +63,7 @@ def read_records(
 
 
 def index_pages(records: DataFrame) -> DataFrame:
-    """A row per response or revisit, with size, SHA-256 and place of the payload that it stands for.
+    """A row per response or revisit, with size, SHA-256 and place of the payload it stands for.
 
     A revisit has those of the response that it names, and that response's page in `refers_to`; all
     are null if the response is not among the records.
@@ -73,7 +73,7 @@ def index_pages(records: DataFrame) -> DataFrame:
             "try_cast(fields['page-id'] AS BIGINT) AS page_id",
             "fields['warc-type'] AS record_type",
             "fields['warc-target-uri'] AS url",
-            "fields[if(record_type = 'revisit', 'warc-refers-to', 'warc-record-id')] AS response_id",
+            "fields[if(record_type = 'revisit', 'warc-refers-to', 'warc-record-id')] response_id",
             "CAST(octet_length(payload) AS BIGINT) AS payload_bytes",
             "sha2(payload, 256) AS payload_digest",
             "path AS payload_path",

@@ -48,7 +48,8 @@ class Stretch:
 
     def magic_offsets(self) -> list[int]:
         """Where a record seems to begin. Payloads can hold the same bytes."""
-        matches = re.finditer(re.escape(_GZIP_MAGIC if self._is_gzip else _PLAIN_MAGIC), self._bytes)
+        magic = _GZIP_MAGIC if self._is_gzip else _PLAIN_MAGIC
+        matches = re.finditer(re.escape(magic), self._bytes)
         return [at for found in matches if (at := self._begin + found.start()) < self._end]
 
     def successor(self, offset: int) -> int | None:

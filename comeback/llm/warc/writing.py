@@ -19,7 +19,9 @@ from comeback.llm.warc.records import serialize
 from comeback.operators.joins import broadcast_if_small, lookup
 from comeback.sources.files import qualified
 
-_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _NOT_IN_A_URI = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -34,7 +36,7 @@ def write_archives(
 
     Of the pages with equal payloads of at least `min_revisit_bytes`, the one with the smallest id
     is a response, and the others are revisits of it. Records are compressed one by one, unless
-    `gzip_level` is None. A task begins a new file after `file_bytes`. The folder must not be in use.
+    `gzip_level` is None. A task begins a new file after `file_bytes`. The folder must be unused.
 
     Null html is an empty payload, and a null url is `about:blank`. Pages may be of any length. A
     row without an id is always a response, and repeated rows give equal records. An empty table
@@ -80,7 +82,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .drop("last")
     )
     paired = lookup(spread(payloads).select("*", digest), broadcast_if_small(originals), ["digest"])
-    return paired.selectExpr("* EXCEPT (original)", "if(page_id > original, original, NULL) refers_to")
+    refers_to = "if(page_id > original, original, NULL) AS refers_to"
+    return paired.selectExpr("* EXCEPT (original)", refers_to)
 
 
 def _fields(page: dict, date: str) -> dict[str, str | None]:
@@ -88,7 +91,7 @@ def _fields(page: dict, date: str) -> dict[str, str | None]:
         "WARC-Type": "response",
         "WARC-Record-ID": _record_id(page["page_id"], page["digest"]),
         "WARC-Date": date,
-        "WARC-Target-URI": _NOT_IN_A_URI.sub(lambda bad: quote(bad[0]), page["url"] or "about:blank"),
+        "WARC-Target-URI": _NOT_IN_A_URI.sub(lambda c: quote(c[0]), page["url"] or "about:blank"),
         "WARC-Payload-Digest": f"sha256:{page['digest']}",
         "Page-ID": None if page["page_id"] is None else str(page["page_id"]),
         "Content-Type": "application/http; msgtype=response",

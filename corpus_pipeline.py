@@ -46,7 +46,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, with a Parquet table in the shared folder between each two."""
+    """Apply all stages to `documents`, with a Parquet table in the shared folder between two."""
     docs = read_table(spark, sf_dir, "documents")
     for _, apply in STAGES[:-1]:
         docs = stage(apply(spark, docs, sf_dir))

@@ -1,4 +1,4 @@
-"""Building small corpora. All words, texts, insults and addresses here are made up for the tests."""
+"""Building small corpora. All words, texts and addresses here are made up for the tests."""
 
 import random
 
@@ -40,7 +40,7 @@ def junk(seed, n_words=120):
 
 
 def documents(spark, rows, clashing=()):
-    """A table of (id, text) or (id, text, lang, source) rows, with further columns of given names."""
+    """A table of (id, text) or (id, text, lang, source) rows, with further columns by name."""
     docs = local_frame(spark, [(*row, "en", "site")[:4] for row in rows], DOCUMENT_COLUMNS)
     return docs.selectExpr("*", *(f"'extra' AS `{name}`" for name in clashing))
 

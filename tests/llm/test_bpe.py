@@ -103,7 +103,7 @@ def test_odd_rows_make_the_round_trip(spark, tokenizer_path, ids_of):
     assert codec.decode(codec.encode(docs.limit(0))).isEmpty()
 
 
-def test_broken_characters_and_unknown_ids_decode_as_in_the_library(spark, tokenizer, tokenizer_path):
+def test_broken_text_and_unknown_ids_decode_as_in_the_library(spark, tokenizer, tokenizer_path):
     draw = random.Random(1)
     lists = [draw.choices([*range(94, 190), 50256, 99999], k=9) for _ in range(200)]
     rows = [(n, np.array(ids, ID).tobytes()) for n, ids in enumerate(lists)]

@@ -41,7 +41,8 @@ def similar_pairs(texts, width, threshold):
     sets = {n: shingle_set(text, width) for n, text in texts.items()}
     pairs = combinations([n for n in sets if sets[n]], 2)
     common = ((a, b, len(sets[a] & sets[b])) for a, b in pairs)
-    return [(a, b) for a, b, n in common if n and n >= threshold * (len(sets[a]) + len(sets[b]) - n)]
+    similarities = ((a, b, Fraction(n, len(sets[a]) + len(sets[b]) - n)) for a, b, n in common if n)
+    return [(a, b) for a, b, similarity in similarities if similarity >= threshold]
 
 
 def edited_texts(seed):
@@ -64,7 +65,8 @@ def test_shingle_sets_overlap_as_those_of_plain_python(make_sets, width):
     texts = [*ODD_TEXTS, "a b", "A\tb ", "b a", "a b c", "a b a b a b a b", "Ä b", "ä b", "ab"]
     found = [set(each.tolist()) for each in make_sets(pa.array(texts), width)]
     wanted = [shingle_set(text, width) for text in texts]
-    assert [len(a & b) for a in found for b in found] == [len(a & b) for a in wanted for b in wanted]
+    overlaps = [[len(a & b) for a in sets for b in sets] for sets in (found, wanted)]
+    assert overlaps[0] == overlaps[1]
 
 
 @pytest.mark.parametrize(("width", "threshold"), [(1, Fraction(1, 2)), (3, Fraction(9, 10))])
@@ -90,7 +92,8 @@ def test_text_groups_equal_those_of_all_pairs_when_cut_into_small_tiles(spark):
 
 def test_chains_and_stars_become_components(spark):
     scattered = random.Random(1).sample(range(1000, 2000), 40)
-    edges = [*pairwise(range(30)), *pairwise(scattered), *((n, 999) for n in range(100, 900)), (-1, -1)]
+    star = [(n, 999) for n in range(100, 900)]
+    edges = [*pairwise(range(30)), *pairwise(scattered), *star, (-1, -1)]
     found = connected_components(local_frame(spark, edges * 2, "node BIGINT, root BIGINT"))
     nodes = {node for edge in edges[:-1] for node in edge}
     assert_same_rows(found, smallest_reachable(nodes, edges[:-1]).items())
@@ -100,7 +103,8 @@ def test_vector_links_equal_those_of_all_pairs(spark):
     draw = np.random.default_rng(1)
     crowd = draw.normal([3, 0, 0, 0, 1], 0.35, (250, 5))
     on_the_threshold = [[-1, 0, 0, 0, 0], [-19, 5, 3, 2, 1]]
-    matrix = np.r_[draw.normal(size=(300, 5)), crowd, [crowd[0]] * 30, [crowd[1] * 4], on_the_threshold]
+    copies = [*[crowd[0]] * 30, crowd[1] * 4]
+    matrix = np.r_[draw.normal(size=(300, 5)), crowd, copies, on_the_threshold]
     norms = np.linalg.norm(matrix, axis=1)
     is_linked = matrix @ matrix.T / np.outer(norms, norms) >= 0.95
     groups = smallest_reachable(range(len(matrix)), np.argwhere(is_linked).tolist())
@@ -109,7 +113,8 @@ def test_vector_links_equal_those_of_all_pairs(spark):
 
     unusable = [None, [], [0] * 5, [1, None, 0, 0, 0], [np.nan] * 5, [np.inf, 0, 0, 0, 0]] * 2
     others = [(-3, [1e300, 0]), (-2, [1e-300, 0]), (-1, [3, 0, 0, 0, 1, 0]), (None, [1, 0])]
-    rows = [*enumerate(matrix.tolist()), (7, matrix[7].tolist()), *enumerate(unusable, 1000), *others]
+    usable = list(enumerate(matrix.tolist()))
+    rows = [*usable, usable[7], *enumerate(unusable, 1000), *others]
     expected += [(-3, 1, -3), (-2, 1, -3), (-1, 0, -1), *((n, 0, n) for n in range(1000, 1012))]
     vectors = local_frame(spark, rows, VECTOR_COLUMNS).selectExpr("*", "1 AS cell", "2 AS digest")
     assert_same_rows(link_vectors(vectors, chunk_rows=16, max_pivots=12), expected)

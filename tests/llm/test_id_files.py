@@ -52,13 +52,14 @@ def test_every_changed_or_missing_byte_of_a_block_is_noticed():
     block = blocks.pack(doc_ids, Ragged.of_lengths(np.arange(0, 90, 3, dtype=ID), [1, 9, 20]))
     assert blocks.unpack(block)[0] == doc_ids
     for place in range(len(block)):
-        for damaged in (block[:place], block[:place] + bytes([block[place] ^ 1]) + block[place + 1 :]):
+        changed = block[:place] + bytes([block[place] ^ 1]) + block[place + 1 :]
+        for damaged in (block[:place], changed):
             with pytest.raises(blocks.DamagedBlock):
                 blocks.unpack(damaged)
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_odd_rows_come_back_in_order_until_a_file_is_damaged(spark, tmp_path, tokenizer_path, ids_of):
+def test_odd_rows_come_back_in_order_unless_damaged(spark, tmp_path, tokenizer_path, ids_of):
     docs, folder = documents(spark, odd_rows()[::-1], ["ids", "tie_break"]), f"{tmp_path}/a b%20"
     manifest = write_id_files(docs, folder, tokenizer_path, block_ids=300).collect()
     assert 1 < len({entry.file for entry in manifest}) < len(manifest)

@@ -13,7 +13,8 @@ from tests.support import assert_same_rows
 def write_corpus(spark, folder, rows, labels):
     docs = documents(spark, rows, ["score", "kept", "document", "component_id", "row_key", "ids"])
     docs.write.parquet(f"{folder}/documents.parquet")
-    local_frame(spark, labels, "doc_id BIGINT, quality INT").write.parquet(f"{folder}/labels.parquet")
+    labels = local_frame(spark, labels, "doc_id BIGINT, quality INT")
+    labels.write.parquet(f"{folder}/labels.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
@@ -27,7 +28,8 @@ def test_each_stage_drops_what_it_should_and_the_rest_is_packed(spark, tmp_path,
     docs = raw = write_corpus(spark, tmp_path, clean + broken + listed + copied, labels)
 
     *filters, (_, pack) = corpus_pipeline.STAGES
-    for (_, apply), kept in zip(filters, [clean + listed + copied, clean + copied, clean], strict=True):
+    survivors = [clean + listed + copied, clean + copied, clean]
+    for (_, apply), kept in zip(filters, survivors, strict=True):
         docs = stage(apply(spark, docs, str(tmp_path)))
         assert docs.dtypes == raw.dtypes
         assert_same_rows(docs.select("doc_id", "text"), [row[:2] for row in kept])

@@ -33,7 +33,8 @@ def counted_by_hand(text):
 def test_counts_equal_those_of_plain_python(spark):
     draw = random.Random(1)
     parts = ["a ", "a ", "a ", "b\n", "b\n", " \n", "<\U0001f600>\t", "a\r\n"]
-    texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=n)) for n in range(150)), "x " * 8, "x " * 9]
+    drawn = ["".join(draw.choices(parts, k=n)) for n in range(150)]
+    texts = [*ODD_TEXTS, *drawn, "x " * 8, "x " * 9]
     columns = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     counts = with_counts(documents(spark, list(enumerate(texts)))).select(*columns)
     assert_same_rows(counts, [(n, *counted_by_hand(text or "")) for n, text in enumerate(texts)])
@@ -87,7 +88,8 @@ def test_a_document_is_judged_by_the_norm_of_its_source(spark):
 def model(spark):
     rows = [(n, prose(n, 20 + n) if n % 4 else junk(n, 20 + n)) for n in range(400)]
     labels = [*((n, int(n % 4 > 0)) for n in range(400)), (1, 1), (None, 0), (2, None), (999, 0)]
-    return train_quality_model(documents(spark, rows, ["label"]), local_frame(spark, labels, LABEL_COLUMNS))
+    docs = documents(spark, rows, ["label"])
+    return train_quality_model(docs, local_frame(spark, labels, LABEL_COLUMNS))
 
 
 def test_a_few_rules_classify_unseen_documents(spark, model):

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
@@ -29,7 +29,7 @@ def scanned(scores):
 
 
 def by_brute_force(scores, begin, end):
-    spans = [(sum(scores[a:b]), a - b, a, b) for a in range(begin, end) for b in range(a + 1, end + 1)]
+    spans = [(sum(scores[a:b]), a - b, a, b) for a, b in combinations(range(begin, end + 1), 2)]
     best, _, a, b = max(spans, default=(0,) * 4)
     if best <= 0:
         return []
