@@ -184,7 +184,10 @@ def _tree_values(groves: Sequence[Grove]) -> Column:
 
 def _grow(cells: Blocks, n_features: int, options: BoostingOptions) -> Grove:
     rule = SplitRule(
-        options.l2_reg, options.min_tree_child_weight, options.min_split_loss, options.max_leaf_value
+        options.l2_reg,
+        options.min_tree_child_weight,
+        options.min_split_loss,
+        options.max_leaf_value,
     )
     grove = Grove.of_roots(options.num_parallel_tree)
     while grove.n_open and grove.depth < options.max_tree_depth:

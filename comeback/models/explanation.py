@@ -7,7 +7,7 @@ is then reached by exactly the sets that hold all features of the first kind and
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
-from math import factorial
+from math import comb
 from typing import NamedTuple
 
 import numpy as np
@@ -41,10 +41,14 @@ def typical_visit(rows: DataFrame) -> DataFrame:
     """One row with each feature's most frequent value, ties to the lowest; null without any."""
 
     def alone(kept: str) -> str:
-        return f"struct({', '.join(f'IF({name == kept}, {name}, NULL) {name}' for name in FEATURES)})"
+        fields = (f"IF({name == kept}, {name}, NULL) AS {name}" for name in FEATURES)
+        return f"struct({', '.join(fields)})"
 
     values = rows.selectExpr(f"inline(array({', '.join(map(alone, FEATURES))}))")
-    modes = (f"min_by({n}, struct(-count, {n})) FILTER (WHERE {n} IS NOT NULL) {n}" for n in FEATURES)
+    modes = (
+        f"min_by({name}, struct(-count, {name})) FILTER (WHERE {name} IS NOT NULL) AS {name}"
+        for name in FEATURES
+    )
     return values.groupBy(*FEATURES).count().selectExpr(*modes)
 
 
@@ -122,7 +126,7 @@ def _shapley(forest: Iterable[_Tree], n_visits: int) -> np.ndarray:
     """Base, log-odds and effects of each visit. The typical visit is the one after the last."""
     # The share of orders in which a feature comes after a others and before b others.
     sizes = range(len(FEATURES) + 1)
-    shares = np.array([[factorial(a) * factorial(b) / factorial(a + b + 1) for b in sizes] for a in sizes])
+    shares = np.array([[1 / ((a + b + 1) * comb(a + b, a)) for b in sizes] for a in sizes])
     results = np.zeros((len(_RESULTS), n_visits))
     for tree in forest:
         rows, own, usual, values = map(np.concatenate, zip(*_arrivals(tree, n_visits), strict=True))
@@ -151,4 +155,5 @@ def _arrivals(tree: _Tree, n_visits: int) -> Iterable[tuple[np.ndarray, ...]]:
             away[1] |= bit
             usual[departs] |= bit
             along = paths.compress(~departs | (own & bit == 0), axis=1)
-            waiting += zip(node.children, (along, away) if typical_left else (away, along), strict=True)
+            sides = (along, away) if typical_left else (away, along)
+            waiting += zip(node.children, sides, strict=True)

@@ -103,7 +103,7 @@ class LogisticFamily:
     models: dict[str, LogisticModel]
 
     def log_odds(self, rows: DataFrame) -> DataFrame:
-        """`model`, `log_odds` and `label` of every row under each model, from one lookup per text."""
+        """`model`, `log_odds` and `label` of each row under each model, by one lookup per text."""
         inputs = self.encoding.inputs
         entries = []
         for number, (name, model) in enumerate(self.models.items()):
@@ -208,7 +208,8 @@ def _design(cells: DataFrame, encoding: Encoding, text: int | None, n_problems:
     """The cells as `Design` reads them, with each rare level of the text in one partition."""
     found = encoding.inputs.value_columns
     others = [level for other, level in enumerate(found) if other != text]
-    offsets = (" + ".join(["0D", *(f"{o}.weights[{n}]" for o in others)]) for n in range(n_problems))
+    parts = ([f"{level}.weights[{number}]" for level in others] for number in range(n_problems))
+    offsets = (" + ".join(["0D", *weights]) for weights in parts)
     group = "-1 - monotonically_increasing_id()"
     if text is not None:
         scattered = f"-1 - shiftrightunsigned(xxhash64({', '.join(cells.columns)}), 1)"

@@ -131,7 +131,7 @@ def session_feature_rows(
 
 
 def scoring_visits(sessions: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
-    """Key and nine features of the scoring period's first visits with a whole key, repeats merged."""
+    """Key and nine features of the scoring period's identified first visits, repeats merged."""
     return (
         visit_features(sessions.where(f"{HAS_VISIT_KEY} AND {periods.contains('score')}"))
         .groupBy(*VISIT_KEY, *MERGE_FEATURES)

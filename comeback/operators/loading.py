@@ -95,5 +95,7 @@ def _only(name: str) -> Column:
 
 def _ordered_list(position: str, item: str) -> Column:
     """The list `items` of an expression's values by ascending position, where there is one."""
-    placed = f"collect_list(struct({position}, {item} AS item)) FILTER (WHERE {position} IS NOT NULL)"
+    placed = (
+        f"collect_list(struct({position}, {item} AS item)) FILTER (WHERE {position} IS NOT NULL)"
+    )
     return F.expr(f"sort_array({placed}).item AS items")

@@ -39,7 +39,8 @@ def combine_sessions(
     table, sessions = stored_sessions(spark, folder), read_sessions(spark, data_dir)
     delivered = read_input(spark, data_dir, "session_updates")
     if is_loaded(spark, data_dir):
-        input_files, further = {}, {**further, sessions_fingerprint(spark, data_dir): lambda: sessions}
+        input_files = {}
+        further = {**further, sessions_fingerprint(spark, data_dir): lambda: sessions}
     else:
         input_files = dict(files.listing(spark, input_path(data_dir, SESSION_TABLE)).collect())
 
@@ -48,7 +49,8 @@ def combine_sessions(
         given = sessions if paths else sessions.limit(0)
         if 0 < len(paths) < len(input_files):
             given = given.where(F.col("_metadata.file_path").isin(paths))
-        return reduce(DataFrame.union, (further[name]() for name in names if name in further), given)
+        built = (further[name]() for name in names if name in further)
+        return reduce(DataFrame.union, built, given)
 
     concurrently(
         spark,

@@ -58,7 +58,7 @@ def run_on_loaded_sessions(
 
     jobs = {
         "conversion_rate": lambda: conversion_rate(spark, folder).selectExpr("'all'", "*"),
-        "stream_daily_conversion": lambda: stream_daily_conversion(spark, folder, f"{folder}/daily"),
+        "stream_daily_conversion": lambda: stream_daily_conversion(spark, folder, f"{folder}/days"),
         "evaluate_scores": lambda: evaluate_scores(spark, folder).drop("model_quality"),
         "session_features": feature_totals,
     }

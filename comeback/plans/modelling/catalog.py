@@ -109,7 +109,7 @@ class Study:
     def keep(
         self, name: str, model: Classifier, options: Mapping[str, Any], tag: str = UNTAGGED
     ) -> Classifier:
-        """Store a model that was fitted on the training period, with its options and that period."""
+        """Store a model of the training period, together with its options and that period."""
         return self.store.save(name, model, ModelCard(options, self.periods.train), tag)
 
     def model(self, name: str) -> Classifier:

@@ -89,7 +89,9 @@ def train_model(
     )
 
 
-def train_named_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def train_named_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Train and compare three light models: a recent regression, a shallow forest and a network."""
     choices = {
         "recent_logistic": {
@@ -119,7 +121,7 @@ def apply_named_model(
 ) -> DataFrame:
     """Evaluate any stored model, predict with it, and mark the best percent of the new visitors.
 
-    Replaces the tables `evaluation`, `predictions`, `targets` (in rank order) and `lift`. If `tuned`
+    Replaces `evaluation`, `predictions`, `targets` (in rank order) and `lift`. If the model `tuned`
     is asked for and absent, the tuning runs first; any other name must be in the store.
     """
     study = Study(spark, data_dir, model_dir, periods)

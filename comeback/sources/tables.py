@@ -108,7 +108,7 @@ class Table(VersionedFolder):
     def keep_up(
         self, sources: Collection[str], rows_of: Callable[[Collection[str]], DataFrame]
     ) -> None:
-        """Hold the rows of just these sources: append the new ones, or start anew if one is gone."""
+        """Hold the rows of just these sources: append new ones, or start anew if one is gone."""
         held = self.sources()
         if not self.exists() or not held.issubset(sources):
             self._write(rows_of(sources), True, UNTAGGED, (), sources)

@@ -37,7 +37,7 @@ def register_model_views(
     model_dir: str | None = None,
     periods: Periods = DEFAULT_PERIODS,
 ) -> list[str]:
-    """Offer stored models as `<name>_predictions` and `<name>_evaluations`; return the views' names.
+    """Offer stored models as `<name>_predictions` and `<name>_evaluations`; return all view names.
 
     Dots and hyphens in a name become underscores. `model_predictions` and `model_evaluations` hold
     the rows of all these models, with the name in `model`. A view is computed when it is queried.
@@ -53,7 +53,8 @@ def register_model_views(
         parts = {name: output_of(name) for name in models}
         views |= {f"{re.sub('[.-]', '_', name)}_{kind}": rows for name, rows in parts.items()}
         named = (rows.select(F.lit(name).alias("model"), "*") for name, rows in parts.items())
-        views[f"model_{kind}"] = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+        stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+        views[f"model_{kind}"] = reduce(stack, named)
     return _register(views)
 
 

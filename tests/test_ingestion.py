@@ -186,14 +186,16 @@ def test_a_merge_writes_only_new_files_and_deliveries_and_keeps_earlier_updates(
         return [table.read([version]).count() for version in reversed(table.current())]
 
     nightly = [update(day, day, session("a", day, transactions=1)) for day in range(30)]
-    data_dir = write(tmp_path / "in", web_sessions=[session("a"), session("b")], session_updates=nightly)
+    sessions = [session("a"), session("b")]
+    data_dir = write(tmp_path / "in", web_sessions=sessions, session_updates=nightly)
     out = str(tmp_path / "out")
     merge_session_updates(spark, data_dir, out)
     write(data_dir, web_sessions=[session("c")], session_updates=[update(30, 30, session("d"))])
     Path(data_dir, "session_updates.parquet", "part-0.parquet").unlink()
     assert_same_rows(merge_session_updates(spark, data_dir, out), [("20170101", 33, 31, 33, 30, 0)])
     table = stored_sessions(spark, out)
-    assert (sizes_of_parts(table.base), sizes_of_parts(table.updates.parts)) == ([2, 1], [15, 15, 1])
+    assert sizes_of_parts(table.base) == [2, 1]
+    assert sizes_of_parts(table.updates.parts) == [15, 15, 1]
 
 
 def test_a_stopped_merge_applies_each_batch_once(spark, messy_shop, tmp_path):

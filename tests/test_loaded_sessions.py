@@ -21,7 +21,7 @@ def test_all_sources_meet_in_one_table_and_a_rerun_adds_only_what_is_new(spark,
             {"line_id": n, "received_at": moment(START), "payload": line}
             for n, line in enumerate(exported)
         ],
-        session_updates=[update(1, 0, return_purchase("given", date="20170103", transactions=None))],
+        session_updates=[update(1, 0, session("given", 2, "20170103", newvisits=None))],
         outside_scores=[
             {"fullvisitorid": name, "visitid": 1, "model": "m", "score": s, "scored_at": moment(0)}
             for name, s in [("given", 0.2), ("logged", 0.7)]

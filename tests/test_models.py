@@ -111,7 +111,12 @@ def test_an_unpenalized_fit_of_rare_levels_is_short_and_alike_in_any_layout(
     spark, configure, monkeypatch
 ):
     summed, shapes = blocks.Blocks.sum, []
-    monkeypatch.setattr(blocks.Blocks, "sum", lambda *given: shapes.append(given[2]) or summed(*given))
+
+    def recorded(cells, summarize, shape):
+        shapes.append(shape)
+        return summed(cells, summarize, shape)
+
+    monkeypatch.setattr(blocks.Blocks, "sum", recorded)
 
     def held_out_chances():
         shapes.clear()
@@ -287,7 +292,8 @@ def test_a_stored_model_predicts_the_same_for_odd_unlabelled_rows(spark, models,
 def test_log_loss_is_exact_for_a_visit_far_beyond_all_others(spark, models):
     visit = local_frame(spark, [(2000, 1.0, 7, "a", "N", 0)], COLUMNS.replace("buys", "label"))
     for model in (models["linear"], Ensemble([models["linear"]] * 2)):
-        loss, log_odds = model.log_odds(visit, "log_odds").selectExpr(MEAN_LOG_LOSS, "max(log_odds)").first()
+        scored = model.log_odds(visit, "log_odds")
+        loss, log_odds = scored.selectExpr(MEAN_LOG_LOSS, "max(log_odds)").first()
         assert loss == pytest.approx(log_odds) and log_odds > 300
 
 

@@ -20,8 +20,9 @@ from comeback.sources.tables import Table
 from tests.shops import messy_tables, session, update, write
 from tests.support import assert_same_rows, defined, mean_log_loss, pairwise_auc, stop_before
 
-FOREST = {"model_type": "Boosted_Tree_Classifier", "options": '{"num_parallel_tree": 2, "min_split_loss": 0, "max_tree_depth": 3, "max_iterations": 2}'}
-VISIT_COLUMNS = ", ".join(f"{name} {'BIGINT' if i < 4 else 'STRING'}" for i, name in enumerate(FEATURES))
+OPTIONS = '{"num_parallel_tree": 2, "min_split_loss": 0, "max_tree_depth": 3, "max_iterations": 2}'
+FOREST = {"model_type": "Boosted_Tree_Classifier", "options": OPTIONS}
+VISIT_COLUMNS = ", ".join(map(" ".join, zip(FEATURES, ["LONG"] * 4 + ["STRING"] * 5, strict=True)))
 TYPICAL = (0, 0, 10, 1, "a", "a", "A", "a", "")
 EFFECTS = [f"effect_{name}" for name in FEATURES]
 
@@ -68,11 +69,15 @@ def test_wrong_names_and_training_days_are_refused(spark, messy_shop, model_dir,
         named.apply_named_model(spark, messy_shop, None, model_dir, overlapping, summary.model)
 
 
-def test_a_stored_model_gives_a_marketing_list(spark, messy_shop, model_dir, summary, splits, tmp_path):
-    result = named.apply_named_model(spark, messy_shop, str(tmp_path), model_dir, name=summary.model)
+def test_a_stored_model_gives_a_marketing_list(
+    spark, messy_shop, model_dir, summary, splits, tmp_path
+):
+    folders = messy_shop, str(tmp_path), model_dir
+    result = named.apply_named_model(spark, *folders, name=summary.model)
     rows, size = result.toPandas().sort_values("score_rank"), -(-6 * len(splits["score"]) // 100)
     wanted = splits["score"].sort_values(["prob", SESSION_ID], ascending=[False, True])
-    assert rows[[SESSION_ID, "prob"]].values.tolist() == wanted[[SESSION_ID, "prob"]].values.tolist()
+    columns = [SESSION_ID, "prob"]
+    assert rows[columns].values.tolist() == wanted[columns].values.tolist()
     assert list(rows.targeted) == [rank < size for rank in range(len(wanted))]
     assert set(rows.eval_auc) == {summary.roc_auc}
     tables = ("evaluation", "predictions", "targets", "lift")
@@ -125,7 +130,8 @@ def test_effects_are_the_shapley_values_of_all_feature_sets(spark, model, summar
     explained = explanation.explain_boosted(rows, summary.model, model, typical).collect()
     for visit, row in zip(visits, explained, strict=True):
         blends = [tuple((visit if i in own else TYPICAL)[i] for i in range(9)) for own in sets]
-        scored = model.log_odds(local_frame(spark, blends, VISIT_COLUMNS), "z").select(*FEATURES, "z")
+        blended = local_frame(spark, blends, VISIT_COLUMNS)
+        scored = model.log_odds(blended, "z").select(*FEATURES, "z")
         by_blend = {tuple(blend[:9]): blend.z for blend in scored.collect()}
         worth = {own: by_blend[blend] for own, blend in zip(sets, blends, strict=True)}
         shapley = [
@@ -139,7 +145,7 @@ def test_effects_are_the_shapley_values_of_all_feature_sets(spark, model, summar
 
 def test_an_imported_tree_is_explained_as_worked_out_by_hand(spark, tmp_path):
     nodes = [
-        {"feature": "pageviews", "threshold": 5, "null_left": False, "left_node": 1, "right_node": 2},
+        dict(feature="pageviews", threshold=5, null_left=False, left_node=1, right_node=2),
         {"leaf": 1.0},
         {"feature": "medium", "levels": ["a"], "null_left": True, "left_node": 3, "right_node": 4},
         {"leaf": 3.0},
@@ -150,7 +156,8 @@ def test_an_imported_tree_is_explained_as_worked_out_by_hand(spark, tmp_path):
     # Both visits are equally frequent, so the lower values are typical, and null never is.
     typical = explanation.typical_visit(local_frame(spark, [visit, TYPICAL], VISIT_COLUMNS))
     assert typical.first() == TYPICAL
-    rows, trees = local_frame(spark, [visit], VISIT_COLUMNS), read_input(spark, folder, "imported_trees")
+    rows = local_frame(spark, [visit], VISIT_COLUMNS)
+    trees = read_input(spark, folder, "imported_trees")
     # Page views add 2 if they come first and 8 after the medium, which adds 0 or 6.
     expected = ("m", *visit, 1.0, 9.0, 0.0, 0.0, 0.0, 5.0, 0.0, 3.0, 0.0, 0.0, 0.0)
     assert explanation.explain_imported(rows, trees, typical).collect() == [expected]

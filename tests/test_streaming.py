@@ -70,7 +70,7 @@ def test_a_file_that_lands_with_an_old_time_stamp_is_read(spark, tmp_path):
 def test_a_batch_of_outcomes_stores_only_what_its_events_change(spark, tmp_path):
     def score(visitor, day):
         sent = moment(START + day * DAY)
-        return {"fullvisitorid": visitor, "visitid": 1, "model": "m", "score": 0.5, "scored_at": sent}
+        return dict(fullvisitorid=visitor, visitid=1, model="m", score=0.5, scored_at=sent)
 
     name, out = "stream_score_outcomes", str(tmp_path / "out")
     daily = [score(f"day {day}", day) for day in range(90)]
