@@ -142,21 +142,26 @@ def _allocate(postings: DataFrame) -> DataFrame:
     adds that signature among the deletions, and the segment's deletions among the whole ones. A
     raise costs the length of its lists, and a text passes over as many of the costliest raises as
     its surplus allows. The raises of segments without any posting cost nothing and need no row.
+
+    Lists with the same leader end in one neighbourhood, so they are discounted by the square of
+    their number. A near copy then joins the centre of its group, and not many chance acquaintances.
     """
     wanted = (
         "if(is_whole, array((1, TRUE, n_whole - 1), (2, FALSE, n_deleted + 0)),"
         " array((2, TRUE, n_whole + 0)))"
     )
+    kept = ("doc_id", "surplus", "segment", "signature", "leader")
     lists = postings.where("surplus IS NOT NULL").selectExpr(
-        "doc_id", "surplus", "segment", "signature", "leader",
-        f"inline({wanted}) AS (level, is_whole, length)",
+        *kept, f"inline({wanted}) AS (level, is_whole, length)"
     )
+    n_alike = "count_if(length > 0) OVER (PARTITION BY doc_id, leader)"
     of_segment = "PARTITION BY doc_id, segment ORDER BY level"
     costliest_first = "PARTITION BY doc_id ORDER BY cost DESC, level DESC, segment"
     return (
         lists.repartition("doc_id")
+        .selectExpr("*", f"length / pow(greatest({n_alike}, 1), 2) AS discounted")
         # A second raise includes the cost of the first, so it is always passed over before it.
-        .selectExpr("*", f"sum(length) OVER ({of_segment}) AS cost")
+        .selectExpr("*", f"sum(discounted) OVER ({of_segment}) AS cost")
         .selectExpr("*", f"dense_rank() OVER ({costliest_first}) AS place")
         .where("place > surplus AND length > 0")
         .select("doc_id", "signature", "is_whole", "leader")

@@ -50,6 +50,8 @@ def verify(
     edges = within.selectExpr("doc_id AS node", "root")
 
     in_large = within.where("n_chunks > 1 AND doc_id != leader")
+    if in_large.where("is_stray").isEmpty():
+        return edges
     loads = in_large.groupBy("leader").agg(
         *exprs("sum(if(is_stray, weight, 0)) AS strays", "sum(if(probes, weight, 0)) AS probers")
     )
@@ -58,8 +60,6 @@ def verify(
             "leader", "strays <= probers AS strays_visit", "ceil(least(strays, probers)) AS n_lanes"
         ).where("n_lanes > 0")
     )
-    if plans.isEmpty():
-        return edges
     planned = lookup(in_large, broadcast_if_small(plans), ["leader"], "inner")
     hosts = planned.selectExpr(
         "leader", "doc_id", "chunk", "explode(sequence(0, n_lanes - 1)) AS lane", "FALSE AS visits"

@@ -15,9 +15,10 @@ def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def one_row_per_id(rows: DataFrame, id_column: str, content: str) -> DataFrame:
     """Leave out rows without an id; of rows that share one, a hash of `content` picks one."""
     rows = rows.where(F.col(id_column).isNotNull())
-    repeated = checkpoint(rows.groupBy(id_column).count().where("count > 1").select(id_column))
-    if repeated.isEmpty():
+    repeated = rows.groupBy(id_column).count().where("count > 1").select(id_column)
+    if not repeated.count():
         return rows
+    repeated = checkpoint(repeated)
     chosen = F.min_by(F.struct("*"), F.xxhash64(F.expr(content))).alias("row")
     survivors = rows.join(repeated, id_column, "semi").groupBy(id_column).agg(chosen)
     return rows.join(repeated, id_column, "anti").unionByName(survivors.select("row.*"))
