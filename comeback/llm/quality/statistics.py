@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-REPEAT_WINDOW = 8
-
+# Doubling three times turns words into windows of eight.
+_DOUBLINGS, _WINDOW = (1, 2, 4), 8
+_START_BITS = 2**31 - 1
 _WORD = r"r'[^\x20\x09-\x0D]+'"
 
 
@@ -40,27 +41,39 @@ def with_counts(rows: DataFrame) -> DataFrame:
         "n_exclamations": "regexp_count(text, '[!?]')",
         "n_lines": "size(lines)",
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
-        "n_repeat_words": _repeated_words("words", REPEAT_WINDOW),
+        "n_repeat_words": _let("w", "words", f"if(size(w) <= {_WINDOW}, 0, {_repeated_words()})"),
     }
     columns = (f"CAST({count} AS BIGINT) AS {name}" for name, count in counts.items())
     return cut.selectExpr("* EXCEPT (text, words, lines)", *columns)
 
 
-def _repeated_words(words: str, width: int) -> str:
-    """Sort the windows to find equal ones, then add up how many new words each of those covers.
+def _repeated_words() -> str:
+    """Sort the suspect windows of `w` to find equal ones, and add up the words that those cover."""
+    window = f"struct(concat_ws(' ', slice(w, i + 1, {_WINDOW})) AS text, i AS start)"
+    repeated = _with_twins(f"transform({_suspect_starts()}, i -> {window})", "{}.text")
+    newly_covered = f"transform(r, (start, i) -> least({_WINDOW}, start - get(r, i - 1)))"
+    total = f"aggregate({newly_covered}, 0, (total, n) -> total + n)"
+    return _let("r", f"sort_array({repeated}.start)", total)
 
-    Most texts repeat nothing. Comparing hashes first spares them the strings and the sorting.
-    """
-    starts = f"sequence(1, size(w) - {width - 1})"
-    hashes = f"transform({starts}, i -> xxhash64(slice(w, i, {width})))"
-    all_differ = _let("h", hashes, "size(array_distinct(h)) = size(h)")
-    window = f"struct(concat_ws(' ', slice(w, i, {width})) AS text, i AS start)"
-    has_twin = "(x, i) -> x.text = get(s, i - 1).text OR x.text = get(s, i + 1).text"
-    in_order = f"sort_array(transform({starts}, i -> {window}))"
-    repeated = _let("s", in_order, f"sort_array(filter(s, {has_twin}).start)")
-    newly_covered = f"transform(r, (start, i) -> least({width}, start - get(r, i - 1)))"
-    covered = _let("r", repeated, f"aggregate({newly_covered}, 0, (total, n) -> total + n)")
-    return _let("w", words, f"if(size(w) <= {width}, 0, if({all_differ}, 0, {covered}))")
+
+def _suspect_starts() -> str:
+    """Where the windows of `w` begin whose hash occurs again. Only those need to become strings."""
+    hashes = "transform(w, word -> xxhash64(word))"
+    for step in _DOUBLINGS:
+        halves = (f"slice(g, {first}, size(g) - {step})" for first in (1, 1 + step))
+        joined = f"zip_with({', '.join(halves)}, (a, b) -> a ^ shiftleft(b, {step}))"
+        hashes = _let("g", hashes, joined)
+    placed = f"transform(h, (hash, i) -> hash & ~{_START_BITS}L | i)"
+    shared = _with_twins(placed, f"({{}} | {_START_BITS})")
+    starts = f"transform({shared}, entry -> INT(entry & {_START_BITS}))"
+    return _let("h", hashes, f"if(size(array_distinct(h)) = size(h), array(), {starts})")
+
+
+def _with_twins(items: str, key: str) -> str:
+    """Those of the items, sorted, whose key equals a neighbour's. `{}` in the key is the item."""
+    own, before, after = map(key.format, ("x", "get(s, i - 1)", "get(s, i + 1)"))
+    twins = f"filter(s, (x, i) -> {own} = {before} OR {own} = {after})"
+    return _let("s", f"sort_array({items})", twins)
 
 
 def _let(name: str, value: str, body: str) -> str:
