@@ -27,11 +27,12 @@ class Ragged(NamedTuple):
     @classmethod
     def of_binary(cls, column: pa.Array, dtype: np.dtype | type = np.uint8) -> Self:
         """A view of a text or binary column as lists of numbers. Null is the empty list."""
-        column = column.cast(pa.large_binary()).fill_null(b"")
+        column = column.cast(pa.binary())
+        column = column.fill_null(b"") if column.null_count else column
         _, offsets, data = column.buffers()
-        offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
+        offsets = np.frombuffer(offsets, np.int32, len(column) + 1, 4 * column.offset)
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
-        return cls(values, (offsets - offsets[0]) // values.itemsize)
+        return cls(values, ((offsets - offsets[0]) // values.itemsize).astype(np.int64))
 
     @property
     def lengths(self) -> np.ndarray:

@@ -35,7 +35,7 @@ def pack(doc_ids: pa.Array, ids: Ragged) -> bytes:
     is_used[ids.values] = True
     distinct = np.flatnonzero(is_used)
     places = np.cumsum(is_used, dtype=np.int32) - 1
-    code = range_coder.encode(places[ids.values], len(distinct))
+    code = range_coder.encode(places.take(ids.values), len(distinct))
     columns = (
         np.diff(doc_ids.fill_null(0).to_numpy(), prepend=0).astype("<i8"),
         doc_ids.is_null().to_numpy(zero_copy_only=False),
@@ -59,7 +59,7 @@ def unpack(block: bytes) -> tuple[pa.Array, Ragged]:
         np.frombuffer(index, np.uint8), n_docs * np.cumsum([8, 1, ID.itemsize])
     )
     places = range_coder.decode(body[_HEADER_SIZE + index_size :], n_ids, n_distinct)
-    ids = np.cumsum(distinct_steps.view(ID), dtype=ID)[places]
+    ids = np.cumsum(distinct_steps.view(ID), dtype=ID).take(places)
     if zlib.crc32(ids) != ids_checksum:
         raise DamagedBlock("The decoded ids do not match their checksum")
     doc_ids = pa.array(np.cumsum(id_steps.view("<i8")), mask=is_null.view(bool))

@@ -11,17 +11,22 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from comeback.llm.arrays import Ragged
 from comeback.llm.tokens.memo import ID, WordEncoder, WordMemo
-from comeback.llm.tokens.words import WordSplitter, added_tokens, spelled, splits_into_words
+from comeback.llm.tokens.words import WordSplitter, added_tokens, is_plain_bpe, spelled
 
 # From a column of texts to a column of ids.
 Encoder = Callable[[pa.Array], pa.Array]
 
+# This byte never occurs in UTF-8, so no merge that was learnt from text involves it.
+_SEPARATOR = 0xFF
+_WORDS_PER_CALL = 10
+
 
 def wordwise(definition: dict, encode_words: WordEncoder) -> Encoder:
     """An encoder of whole texts that hands a word to `encode_words` only when it is new."""
@@ -43,21 +48,15 @@ def library_encoder(file_content: str) -> Encoder:
     tokenizer, definition = Tokenizer.from_str(file_content), json.loads(file_content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    tokenize, added = tokenizer.model.tokenize, added_tokens(definition)
-    added = dict(zip(spelled(pa.array(list(added), pa.string())), added.values(), strict=True))
 
     def encode_texts(texts: pa.Array) -> pa.Array:
         encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
         return pa.array([np.array(each.ids, ID).tobytes() for each in encodings], pa.binary())
 
-    def encode_words(words: pa.Array) -> Ragged:
-        ids, offsets = [], [0]
-        for word in spelled(words):
-            ids += [added[word]] if word in added else [token.id for token in tokenize(word)]
-            offsets.append(len(ids))
-        return Ragged(np.array(ids, ID), np.array(offsets))
-
-    return wordwise(definition, encode_words) if splits_into_words(definition) else encode_texts
+    with_separator = (token for token in definition["model"]["vocab"] if chr(_SEPARATOR) in token)
+    if is_plain_bpe(definition) and list(with_separator) == [chr(_SEPARATOR)]:
+        return wordwise(definition, _model_encoder(tokenizer, definition))
+    return encode_texts
 
 
 def per_worker[T](spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
@@ -80,5 +79,25 @@ def shipped_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], En
 
 def with_end_id(ids: pa.Array, end_id: int) -> Ragged:
     """The ids of each document, followed by the id that marks its end."""
-    values, offsets = Ragged.of_binary(ids, ID)
-    return Ragged(np.insert(values, offsets[1:], end_id), offsets + np.arange(len(offsets)))
+    ended = pc.binary_join_element_wise(ids, np.array(end_id, ID).tobytes(), b"")
+    return Ragged.of_binary(ended, ID)
+
+
+def _model_encoder(tokenizer: Tokenizer, definition: dict) -> WordEncoder:
+    """The library's BPE model. It gets a few words at a time, which a byte keeps apart."""
+    tokenize, separator = tokenizer.model.tokenize, definition["model"]["vocab"][chr(_SEPARATOR)]
+    added = added_tokens(definition)
+    added_words = pa.array(list(added), pa.binary())
+    added_ids = pa.array([np.array(token, ID).tobytes() for token in added.values()], pa.binary())
+
+    def encode_words(words: pa.Array) -> Ragged:
+        closed = pc.binary_join_element_wise(words, b"", bytes([_SEPARATOR]))
+        data, offsets = Ragged.of_binary(closed)
+        strings = spelled(Ragged(data, np.append(offsets[:-1:_WORDS_PER_CALL], len(data))))
+        ids = np.array([token.id for string in strings for token in tokenize(string)], ID)
+        lengths = np.diff(np.flatnonzero(ids == separator), prepend=-1) - 1
+        merged = Ragged.of_lengths(ids[ids != separator], lengths).to_binary()
+        special = added_ids.take(pc.index_in(words, added_words))
+        return Ragged.of_binary(pc.coalesce(special, merged), ID)
+
+    return encode_words

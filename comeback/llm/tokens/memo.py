@@ -25,7 +25,7 @@ class WordMemo:
     forgotten beyond `max_bytes` of ids; that bounds the memory and only costs time.
     """
 
-    def __init__(self, encode_words: WordEncoder, max_bytes: int = 24 * 2**20):
+    def __init__(self, encode_words: WordEncoder, max_bytes: int = 32 * 2**20):
         self._encode_words, self._max_bytes = encode_words, max_bytes
         self._entry_in_slot = np.zeros(2**_SLOT_BITS, np.int32)
         # Entry 0 is the empty word, to which all unused slots point.

@@ -10,14 +10,18 @@ from math import isqrt
 
 import numpy as np
 
-MAX_LANES = 5000
+MAX_LANES = 7000
 MAX_ALPHABET = 2**20
 
 _MIN_LANE_LENGTH = 128
 _WEIGHT_BITS = 8
-_CONTEXT_BITS = 17
-_MAX_CONFIDENCE = 3
-_N_STATES = 32
+_CONTEXT_BITS = 16
+# A prediction is a symbol above these bits. They hold whether the order-2 prediction was right the
+# last time (1), whether both agree (2), and the votes for the order-1 prediction (4, 8 or 12).
+_STATE_BITS = 4
+_AGREE, _VOTE, _ALL_VOTES = 2, 4, 12
+# Frequencies and votes settle within the first steps, and then follow from every so many steps.
+_FIRST_STEPS, _TALLY_EVERY = 16, 6
 # A coder works in a window of 62 bits, and moves on by a word once its range is below 30 bits.
 _WORD_BITS, _REST_BITS = 32, 30
 _FULL_RANGE = 2 ** (_WORD_BITS + _REST_BITS)
@@ -62,7 +66,7 @@ def decode(coded: bytes, n_symbols: int, alphabet: int) -> np.ndarray:
     cursor = ends - n_words + np.arange(n_lanes)
     windows = stream[:-1] << _REST_BITS | stream[1:] >> (_WORD_BITS - _REST_BITS)
     point, span = windows[cursor], np.full(n_lanes, _FULL_RANGE, np.int64)
-    refills = windows & (2**_WORD_BITS - 1)
+    refills = windows.astype(np.uint32)
     model = _Mixture(alphabet, n_lanes)
     symbols = np.empty((n_steps, n_lanes), np.int32)
 
@@ -81,119 +85,109 @@ def decode(coded: bytes, n_symbols: int, alphabet: int) -> np.ndarray:
 
 
 class _Mixture:
-    """For every lane, a distribution of the next symbol that adds up to `2 ** total_bits`.
+    """For every lane, a distribution of the next symbol that adds up to at most `2 ** total_bits`.
 
-    Order 0 is the symbols' frequencies so far. Orders 1 and 2 each predict one symbol from the
-    last one or two. The three are mixed linearly, with weights learnt separately for each state:
-    the confidence of both predictions, and whether they agree.
+    Order 0 is the symbols' frequencies so far. Order 1 predicts what mostly followed the last
+    symbol, by majority vote. Order 2 predicts what followed the last two symbols the last time,
+    which picks up repeated passages. The three are mixed linearly, with weights that are learnt
+    separately for each state of confidence and agreement.
     """
 
     def __init__(self, alphabet: int, n_lanes: int):
         if alphabet > MAX_ALPHABET:
             raise ValueError(f"A block can hold {MAX_ALPHABET} distinct ids, not {alphabet}")
-        self._scale_bits = min(max(alphabet, 255).bit_length() + 4, _REST_BITS - _WEIGHT_BITS)
+        self._scale_bits = min(max(alphabet.bit_length() + 4, 16), _REST_BITS - _WEIGHT_BITS)
         self.total_bits = self._scale_bits + _WEIGHT_BITS
-        self._first, self._second = _Predictor(alphabet), _Predictor(2**_CONTEXT_BITS)
-        self._last = self._before_last = np.zeros(n_lanes, np.int32)
+        self._after_one = np.zeros(alphabet, np.int32)
+        self._after_two = np.zeros(2**_CONTEXT_BITS, np.int32)
+        self._last_one = self._last_two = np.zeros(n_lanes, np.int64)
         self._counts = np.ones(alphabet, np.int64)
         # For each state, how often neither, the first, the second or both predictions held.
-        self._outcomes = np.tile([16, 0, 0, 0], (_N_STATES, 1))
-        self._recent_symbols, self._recent_outcomes = [], []
+        self._outcomes = np.tile([16, 0, 0, 0], (2**_STATE_BITS, 1))
         self._n_steps, self._next_review = 0, 1
-        self._rebuild()
+        self._review()
 
     def predict(self) -> None:
         """Work out the distributions of the coming step."""
-        pair = (self._before_last << 15 ^ self._last).view(np.uint32)
-        self._first.look_up(self._last)
-        self._second.look_up(pair * np.uint32(0x9E3779B1) >> (32 - _CONTEXT_BITS))
-        agree = self._first.symbol == self._second.symbol
-        self._state = self._first.confidence << 3 | self._second.confidence << 1 | agree
+        first, second = self._after_one.take(self._last_one), self._after_two.take(self._last_two)
+        self._state = (first | second).astype(np.uint8) & (2**_STATE_BITS - 1)
+        first >>= _STATE_BITS
+        second >>= _STATE_BITS
+        self._first, self._second = first, second
+        self._state |= (first == second).view(np.uint8) * _AGREE
         weights = self._weights.take(self._state)
-        first, second = weights & (2**_WEIGHT_BITS - 1), weights >> _WEIGHT_BITS
-        self._base_weight = 2**_WEIGHT_BITS - first - second
-        self._first_mass, self._second_mass = first << self._scale_bits, second << self._scale_bits
+        self._base_weight, self._first_mass = weights & 0xFF, weights & ~0xFFFF
+        weights &= 0xFF00
+        weights <<= self._scale_bits - _WEIGHT_BITS
+        self._second_mass = weights
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds the point: order 0's, once both masses are cut out."""
-        first, second = self._first.symbol, self._second.symbol
-        first_start = self._base_start(first) + self._second_mass * (second < first)
-        second_start = self._base_start(second) + self._first_mass * (first <= second)
-        passed = np.minimum(np.maximum(point - first_start, 0), self._first_mass)
-        passed += np.minimum(np.maximum(point - second_start, 0), self._second_mass)
+        lower_mass = np.where(self._first < self._second, self._first_mass, self._second_mass)
+        higher_mass = self._first_mass + self._second_mass - lower_mass
+        for choose, mass in ((np.minimum, lower_mass), (np.maximum, higher_mass)):
+            start = self._starts.take(choose(self._first, self._second))
+            start *= self._base_weight
+            np.minimum(start, point, out=start)
+            point -= mass
+            np.maximum(start, point, out=point)
         if self._owners is None:
-            alphabet = len(self._sizes)
-            self._owners = np.arange(alphabet, dtype=np.min_scalar_type(alphabet)).repeat(self._sizes)
-        return self._owners.take((point - passed) // self._base_weight)
+            symbols = np.arange(len(self._sizes), dtype=np.min_scalar_type(len(self._sizes)))
+            self._owners = symbols.repeat(self._sizes)
+        point //= self._base_weight
+        return self._owners.take(point)
 
     def observe(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Give start and size of each symbol's interval, and learn from the symbols."""
-        first_held, second_held = self._first.learn(symbols), self._second.learn(symbols)
-        start = self._base_start(symbols)
-        start += self._first_mass * (self._first.symbol < symbols)
-        start += self._second_mass * (self._second.symbol < symbols)
-        size = self._base_weight * self._sizes.take(symbols)
-        size += self._first_mass * first_held + self._second_mass * second_held
-
-        self._before_last, self._last = self._last, symbols
-        self._recent_symbols.append(symbols)
-        self._recent_outcomes.append(self._state << 2 | second_held << 1 | first_held)
+        places = symbols.astype(np.int64)
+        first_held, second_held = self._first == symbols, self._second == symbols
+        start, size = self._starts.take(places), self._sizes.take(places)
+        start *= self._base_weight
+        start += self._first_mass * (self._first < symbols)
+        start += self._second_mass * (self._second < symbols)
+        size *= self._base_weight
+        size += self._first_mass * first_held
+        size += self._second_mass * second_held
+
+        self._after_two[self._last_two] = symbols << _STATE_BITS | second_held
+        if self._n_steps < _FIRST_STEPS or self._n_steps % _TALLY_EVERY == 0:
+            self._tally(symbols, first_held, second_held)
+        self._last_two = self._last_one * 40_503
+        self._last_two += places
+        self._last_two &= 2**_CONTEXT_BITS - 1
+        self._last_one = places
         self._n_steps += 1
         if self._n_steps == self._next_review:
+            self._next_review += min(self._next_review, 128)
             self._review()
         return start, size
 
-    def _base_start(self, symbols: np.ndarray) -> np.ndarray:
-        return self._base_weight * self._starts.take(symbols)
+    def _tally(self, symbols: np.ndarray, first_held: np.ndarray, second_held: np.ndarray) -> None:
+        """Count a step. An order-1 prediction that fails with no vote left is replaced."""
+        votes = (self._state & _ALL_VOTES).astype(np.int32) + np.where(first_held, _VOTE, -_VOTE)
+        kept = self._first << _STATE_BITS | np.minimum(votes, _ALL_VOTES)
+        self._after_one[self._last_one] = np.where(votes < 0, symbols << _STATE_BITS, kept)
+        self._counts += np.bincount(symbols, minlength=len(self._counts))
+        outcomes = self._state * 4 + second_held.view(np.uint8) * 2 + first_held
+        self._outcomes += np.bincount(outcomes, minlength=self._outcomes.size).reshape(-1, 4)
 
     def _review(self) -> None:
-        """Take in the recent steps: often at first, and ever more rarely as the counts settle."""
-        for counts, recent in (
-            (self._counts, self._recent_symbols),
-            (self._outcomes.reshape(-1), self._recent_outcomes),
-        ):
-            counts += np.bincount(np.concatenate(recent), minlength=len(counts))
-            recent.clear()
-        self._next_review += min(self._next_review, 128)
-        self._rebuild()
-
-    def _rebuild(self) -> None:
+        """Turn the counts into order-0 intervals, and into three 8-bit weights for each state."""
         spare = 2**self._scale_bits - len(self._counts)
-        sizes = 1 + self._counts * spare // self._counts.sum()
-        sizes[self._counts.argmax()] += 2**self._scale_bits - sizes.sum()
-        self._sizes = sizes.astype(np.int32)
-        self._starts = np.cumsum(sizes, dtype=np.int32) - self._sizes
+        self._sizes = (1 + self._counts * spare // self._counts.sum()).astype(np.int32)
+        self._starts = np.cumsum(self._sizes, dtype=np.int32) - self._sizes
         self._owners = None
 
         _, first, second, both = self._outcomes.T
-        most, seen = 2**_WEIGHT_BITS - 1, self._outcomes.sum(axis=1)
-        weights = first * most // seen | (second + both) * most // seen << _WEIGHT_BITS
+        whole, seen = 2**_WEIGHT_BITS - 1, self._outcomes.sum(axis=1)
+        first, second = first * whole // seen, (second + both) * whole // seen
+        weights = first << self._scale_bits | second << _WEIGHT_BITS | whole - first - second
         self._weights = weights.astype(np.int32)
 
 
-class _Predictor:
-    """One symbol and a confidence of 0 to 3 for each context, kept by majority vote."""
-
-    def __init__(self, n_contexts: int):
-        self._table = np.zeros(n_contexts, np.int32)
-
-    def look_up(self, contexts: np.ndarray) -> None:
-        self._contexts = contexts.astype(np.intp)
-        self._entries = self._table.take(self._contexts)
-        self.symbol, self.confidence = self._entries >> 2, self._entries & _MAX_CONFIDENCE
-
-    def learn(self, symbols: np.ndarray) -> np.ndarray:
-        """Give 1 where the prediction held. A miss at no confidence replaces the prediction."""
-        held = (self.symbol == symbols).astype(np.int32)
-        confidence = np.minimum(self.confidence + 2 * held - 1, _MAX_CONFIDENCE)
-        kept = self._entries - self.confidence + confidence
-        self._table[self._contexts] = kept + (confidence < 0) * ((symbols << 2) - kept)
-        return held
-
-
 def _shape(n_symbols: int) -> tuple[int, int]:
     """Lanes and steps. Each lane costs some bytes, and each step some interpreter time."""
-    n_lanes = max(1, min(MAX_LANES, 4 * isqrt(n_symbols), n_symbols // _MIN_LANE_LENGTH))
+    n_lanes = max(1, min(MAX_LANES, 6 * isqrt(n_symbols), n_symbols // _MIN_LANE_LENGTH))
     return n_lanes, -(-n_symbols // n_lanes)
 
 

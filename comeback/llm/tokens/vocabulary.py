@@ -3,9 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
-from comeback.llm.tokens.words import BYTE_SPELLING, added_tokens, splits_into_words
-
-_UNSUPPORTED = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+from comeback.llm.tokens.words import BYTE_SPELLING, added_tokens, is_plain_bpe
 
 
 @dataclass(frozen=True)
@@ -21,8 +19,7 @@ class Vocabulary:
     def of(cls, definition: dict) -> Self:
         """Read a parsed tokenizer file. Refuses any other kind than plain byte-level BPE."""
         model = definition["model"]
-        is_plain = model["type"] == "BPE" and not any(map(model.get, _UNSUPPORTED))
-        if not (is_plain and splits_into_words(definition)):
+        if not is_plain_bpe(definition):
             raise ValueError("Only byte-level BPE tokenizers without a normalizer are supported")
         ids = model["vocab"]
         byte_tokens = [ids[chr(character)] for character in BYTE_SPELLING]

@@ -25,9 +25,9 @@ _IS_VISIBLE = np.array([chr(byte).isprintable() and chr(byte) != " " for byte in
 BYTE_SPELLING = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
 
 
-def spelled(words: pa.Array) -> list[str]:
+def spelled(words: Ragged) -> list[str]:
     """The words as a byte-level vocabulary spells them, with one character for each byte."""
-    data, offsets = Ragged.of_binary(words)
+    data, offsets = words
     characters = BYTE_SPELLING[data].tobytes().decode("utf-16-le")
     return [characters[begin:end] for begin, end in pairwise(offsets.tolist())]
 
@@ -37,12 +37,15 @@ def added_tokens(definition: dict) -> dict[str, int]:
     return {token["content"]: token["id"] for token in definition["added_tokens"]}
 
 
-def splits_into_words(definition: dict) -> bool:
-    """Whether the tokenizer of a parsed tokenizer file cuts text exactly as `WordSplitter` does."""
-    cutter = definition["pre_tokenizer"] or {}
+def is_plain_bpe(definition: dict) -> bool:
+    """Whether a parsed tokenizer file cuts text as `WordSplitter` does, and then only merges."""
+    model, cutter = definition["model"], definition["pre_tokenizer"] or {}
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     placement = ("single_word", "lstrip", "rstrip", "normalized")
     return (
-        definition["normalizer"] is None
+        model["type"] == "BPE"
+        and not any(map(model.get, extras))
+        and definition["normalizer"] is None
         and cutter.get("type") == "ByteLevel"
         and cutter.get("use_regex", True)
         and not cutter["add_prefix_space"]
