@@ -12,6 +12,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from comeback.llm.staging import frugal
 from comeback.sources import files
 
 
@@ -35,7 +36,8 @@ def open_for_reading(path: str) -> pa.NativeFile:
 
 def write_manifest(entries: DataFrame, folder: str) -> DataFrame:
     """Run the tasks that write a folder's shards, and keep their report. Refuses a used folder."""
-    entries.write.parquet(f"{folder}/manifest")
+    with frugal(entries.sparkSession):
+        entries.write.parquet(f"{folder}/manifest")
     return read_manifest(entries.sparkSession, folder)
 
 

@@ -1,21 +1,35 @@
-"""Storing an intermediate result, and giving back the disk that making it took."""
+"""Storing an intermediate result with no more memory and disk than it needs."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from comeback.sources import workspace
+from pyspark.sql import DataFrame, SparkSession
 
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from comeback.llm.arrays import SLICE_BYTES
+from comeback.sources import workspace
 
+# Shuffle files would stay until the next full garbage collection, though nothing can need them
+# again. Tasks work on small slices, so large Arrow batches would only hold memory on both sides.
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES * 19 // 10),
+}
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder, and have Spark release their shuffle files.
 
-    Nothing can need those again, yet they would stay until the next full garbage collection.
-    """
-    settings = rows.sparkSession.conf
-    earlier = settings.get(_CLEANUP)
-    settings.set(_CLEANUP, "true")
+@contextmanager
+def frugal(spark: SparkSession) -> Iterator[None]:
+    """Settings for a write whose plan is run once. They change no result, and are then undone."""
+    earlier = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
-        return workspace.stage(rows)
+        for name, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        settings.set(_CLEANUP, earlier)
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into the shared folder, where they outlive any executor."""
+    with frugal(rows.sparkSession):
+        return workspace.stage(rows)
