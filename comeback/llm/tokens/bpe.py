@@ -17,6 +17,9 @@ from comeback.llm.tokens.memo import ID
 from comeback.llm.tokens.speculation import SpeculativeEncoder
 from comeback.llm.tokens.vocabulary import Vocabulary
 
+_ENCODED = "doc_id BIGINT, ids BINARY"
+_DECODED = f"{_ENCODED}, text STRING"
+
 
 class BytePairCodec:
     """Gives the ids and texts that the tokenizers library gives, by way of `SpeculativeEncoder`.
@@ -27,35 +30,33 @@ class BytePairCodec:
 
     def __init__(self, tokenizer_path: str):
         self._file_content = Path(tokenizer_path).read_text("utf-8")
-        self._vocabulary = Vocabulary.of(json.loads(self._file_content))
+        vocabulary = Vocabulary.of(json.loads(self._file_content))
+        self._token_bytes = pa.array([*vocabulary.token_bytes, b""], pa.binary())
+
+    def encode(self, docs: DataFrame, and_decode: bool = False) -> DataFrame:
+        """`doc_id` and the `ids` of `text`, with no token added. A null text has no ids.
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """`doc_id` and the `ids` of `text`, with no token added. A null text has no ids."""
+        With `and_decode`, the result is that of a following `decode`, made in the same pass.
+        """
         encoder = per_worker(docs.sparkSession, partial(_encoder, self._file_content))
+        token_bytes = self._token_bytes
 
         def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
             for rows in in_slices(batches, "text"):
                 yield pa.record_batch({"doc_id": rows["doc_id"], "ids": encoder()(rows["text"])})
 
-        return spread(id_and_text(docs)).mapInArrow(encode, "doc_id BIGINT, ids BINARY")
+        texts = spread(id_and_text(docs))
+        if and_decode:
+            return texts.mapInArrow(lambda rows: _decode(token_bytes, encode(rows)), _DECODED)
+        return texts.mapInArrow(encode, _ENCODED)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """`doc_id`, `ids` and their `text`, special tokens included.
 
         Null ids give the empty text, unknown ids give nothing, and broken UTF-8 gives U+FFFD.
         """
-        token_bytes = pa.array([*self._vocabulary.token_bytes, b""], pa.binary())
-
-        def decode(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for rows in in_slices(batches, "ids"):
-                ids = Ragged.of_binary(rows["ids"], ID)
-                parts = token_bytes.take(np.minimum(ids.values, len(token_bytes) - 1))
-                data, part_offsets = Ragged.of_binary(parts)
-                texts = Ragged(data, part_offsets[ids.offsets]).to_binary()
-                yield rows.append_column("text", _as_text(texts))
-
         rows = encoded.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "ids")
-        return rows.mapInArrow(decode, "doc_id BIGINT, ids BINARY, text STRING")
+        return rows.mapInArrow(partial(_decode, self._token_bytes), _DECODED)
 
 
 def _encoder(file_content: str) -> Encoder:
@@ -63,6 +64,15 @@ def _encoder(file_content: str) -> Encoder:
     return wordwise(definition, SpeculativeEncoder(Vocabulary.of(definition)))
 
 
+def _decode(token_bytes: pa.Array, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for rows in in_slices(batches, "ids"):
+        ids = Ragged.of_binary(rows["ids"], ID)
+        parts = token_bytes.take(np.minimum(ids.values, len(token_bytes) - 1))
+        data, part_offsets = Ragged.of_binary(parts)
+        texts = Ragged(data, part_offsets[ids.offsets]).to_binary()
+        yield rows.append_column("text", _as_text(texts))
+
+
 def _as_text(texts: pa.Array) -> pa.Array:
     try:
         return pc.cast(texts, pa.string())

@@ -100,6 +100,7 @@ def test_odd_rows_make_the_round_trip(spark, tokenizer_path, ids_of):
     codec, docs = BytePairCodec(tokenizer_path), documents(spark, odd_rows(), ["ids"])
     expected = [(n, np.array(ids_of(text), ID).tobytes(), text or "") for n, text in odd_rows()]
     assert_same_rows(codec.decode(codec.encode(docs)), expected)
+    assert_same_rows(codec.encode(docs, and_decode=True), expected)
     assert codec.decode(codec.encode(docs.limit(0))).isEmpty()
 
 
