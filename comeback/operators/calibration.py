@@ -1,5 +1,6 @@
 """Whether a model's scores can be read as probabilities, and how to make them so."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,10 +90,12 @@ def _pooled_blocks(sliced: DataFrame) -> DataFrame:
 def _pool_adjacent_violators(blocks: pa.Table) -> pa.Table:
     """Merge neighbouring blocks until their purchase rates strictly rise."""
     blocks = blocks.sort_by("score")
-    pooled = []
-    counts = zip(blocks["n_rows"].to_pylist(), blocks["n_positive"].to_pylist(), strict=True)
-    for last, (rows, positives) in enumerate(counts):
-        first = last
+    counts = np.stack([blocks["n_rows"].to_numpy(), blocks["n_positive"].to_numpy()])
+    # Buyers are rare, so most blocks lie in runs whose rate does not rise. Those merge at once.
+    starts = np.flatnonzero(np.diff(counts[1] / counts[0], prepend=-1) > 0)
+    ends, pooled = np.append(starts[1:], len(blocks)) - 1, []
+    runs = np.r_[[starts, ends], np.add.reduceat(counts, starts, axis=1)]
+    for first, last, rows, positives in runs.T.tolist():
         while pooled and pooled[-1][3] * rows >= positives * pooled[-1][2]:
             first, _, earlier_rows, earlier_positives = pooled.pop()
             rows, positives = rows + earlier_rows, positives + earlier_positives

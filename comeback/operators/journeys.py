@@ -164,17 +164,21 @@ def visit_history(sessions: DataFrame, recent_days: int = 30) -> DataFrame:
         return _earlier_sum(value, f"{VISITOR}, lane, hour", "visitstarttime", 1)
 
     lane_order = f"PARTITION BY {VISITOR}, lane ORDER BY visitstarttime"
-    partial_hours = visits.withColumn("lane", F.expr(f"pmod(hour, {lanes})")).selectExpr(
+    # Each hour's totals travel as one more row of its lane, which spares a join.
+    hours = _whole_hours_before(visits, lanes)
+    of_hour = f"PARTITION BY {VISITOR}, lane, hour ORDER BY visitstarttime"
+    both = visits.selectExpr("*", "1 AS n").unionByName(hours, allowMissingColumns=True)
+    totals = both.withColumn("lane", F.expr(f"pmod(hour, {lanes})")).selectExpr(
         VISITOR,
-        "hour",
         "visitstarttime",
         f"lag(visitstarttime) OVER ({lane_order}) AS near_previous",
-        f"{in_lane('1', 1)} - {in_lane('1', recent_seconds + 1)} AS near_recent",
-        f"{in_hour('1')} AS near_visits",
+        f"{in_lane('n', 1)} - {in_lane('n', recent_seconds + 1)} AS near_recent",
+        f"{in_hour('n')} AS near_visits",
         f"{in_hour('purchases')} AS near_purchases",
         f"{in_hour('seconds')} AS near_seconds",
+        *(f"first({far}) OVER ({of_hour}) AS {far}" for far in hours.drop(VISITOR, "hour").columns),
     )
-    return partial_hours.join(_whole_hours_before(visits, lanes), [VISITOR, "hour"]).selectExpr(
+    return totals.where("visitstarttime IS NOT NULL").selectExpr(
         VISITOR,
         "visitstarttime",
         "near_visits + far_visits AS prior_visits",

@@ -5,9 +5,11 @@ size; each slice is handled alone and then shifted by the totals of the slices b
 the cuts fall affects only the balance, never the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comeback.functions import exprs
@@ -26,6 +28,29 @@ def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
 
 
+def with_slice_sums(
+    rows: DataFrame, order: Sequence[Column | str], counts: Sequence[str]
+) -> DataFrame:
+    """`in_slices`, with `earlier_<count>`: each count's sum over the slice's earlier rows.
+
+    A window could do the sums too, but would shuffle all rows again to gather each slice.
+    """
+    ordered = in_slices(rows, order).sortWithinPartitions(*order)
+
+    def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = dict.fromkeys(counts, 0)
+        for batch in batches:
+            for count in counts:
+                values = batch[count].to_numpy()
+                earlier = totals[count] + np.cumsum(values) - values
+                batch = batch.append_column(f"earlier_{count}", pa.array(earlier))
+                totals[count] += values.sum()
+            yield batch
+
+    columns = ordered.selectExpr("*", *(f"0L AS earlier_{count}" for count in counts)).schema
+    return ordered.mapInArrow(add_sums, columns)
+
+
 def with_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Add `rank`, each row's place in its group from 1, and `group_size`.
 
@@ -54,25 +79,24 @@ def with_running_totals(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column], counts: Sequence[str]
 ) -> DataFrame:
     """For each count add `running_<count>`, up to and including the row, and `total_<count>`."""
-    sliced = checkpoint(in_slices(rows, [*groups, *order])).withColumn("_group", _group_key(groups))
+    sliced = checkpoint(with_slice_sums(rows, [*groups, *order], counts))
+    sliced = sliced.withColumn("_group", _group_key(groups))
     offsets = (
         sliced.groupBy("_group", "slice")
-        .agg(*exprs(*(f"sum({count}) AS {count}" for count in counts)))
+        .agg(
+            *exprs(*(f"sum({c}) AS {c}" for c in counts)),
+            *exprs(*(f"min(earlier_{c}) AS others_{c}" for c in counts)),
+        )
         .selectExpr(
             "_group",
             "slice",
-            *(f"coalesce(sum({c}) OVER ({_EARLIER_SLICES}), 0) AS before_{c}" for c in counts),
+            *(f"nvl(sum({c}) OVER ({_EARLIER_SLICES}), 0) - others_{c} shift_{c}" for c in counts),
             *(f"sum({c}) OVER ({_GROUP}) AS total_{c}" for c in counts),
         )
     )
-    in_slice = Window.partitionBy("_group", "slice").orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {f"running_{c}": F.sum(c).over(so_far) + F.col(f"before_{c}") for c in counts}
-    return (
-        sliced.join(offsets, ["_group", "slice"])
-        .withColumns(running)
-        .selectExpr(*rows.columns, *running, *(f"total_{count}" for count in counts))
-    )
+    running = (f"shift_{c} + earlier_{c} + {c} AS running_{c}" for c in counts)
+    shifted = sliced.join(broadcast_if_small(offsets), ["_group", "slice"])
+    return shifted.selectExpr(*rows.columns, *running, *(f"total_{count}" for count in counts))
 
 
 def _group_key(groups: Sequence[str]) -> Column:

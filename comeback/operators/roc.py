@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from comeback.functions import exprs
 from comeback.functions.metrics import DECISION_THRESHOLD, model_quality, predicted_class, wide
-from comeback.operators.ordering import in_slices, with_running_totals
+from comeback.operators.ordering import with_running_totals, with_slice_sums
 
 BOTH_CLASSES = "total_positives > 0 AND total_negatives > 0"
 
@@ -36,10 +36,12 @@ def roc_auc(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     Returns `n_rows`, `n_positive` and `roc_auc`, which is null without both classes. Wins are
     counted within slices of the score range first, and then between whole slices.
     """
-    sliced = in_slices(score_counts(scored, groups), [*groups, "score"])
+    sliced = with_slice_sums(score_counts(scored, groups), [*groups, "score"], ["negatives"])
     ties = sliced.selectExpr("*", f"{wide('positives')} * {wide('negatives')} AS half_wins")
-    per_slice = _pool_wins(ties, [*groups, "slice"], order="score")
-    return _pool_wins(per_slice, groups, order="slice").selectExpr(
+    partition = f"PARTITION BY {', '.join(groups)}" if groups else ""
+    below = f"sum(negatives) OVER ({partition} ORDER BY slice) - negatives AS earlier_negatives"
+    per_slice = _pool_wins(ties, [*groups, "slice"]).selectExpr("*", below)
+    return _pool_wins(per_slice, groups).selectExpr(
         *groups,
         "coalesce(positives + negatives, 0) AS n_rows",
         "coalesce(positives, 0) AS n_positive",
@@ -47,19 +49,18 @@ def roc_auc(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _pool_wins(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Add up ordered parts. A part's positives win, in halves, over all negatives below it."""
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    below = f"sum(negatives) OVER ({partition} ORDER BY {order}) - negatives AS below"
-    return (
-        parts.selectExpr("*", below)
-        .groupBy(*keys)
-        .agg(
-            *exprs(
-                "sum(positives) AS positives",
-                "sum(negatives) AS negatives",
-                f"sum(half_wins + {wide('2 * positives')} * {wide('below')}) AS half_wins",
-            )
+def _pool_wins(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up ordered parts. A part's positives win, in halves, over its pool's lower negatives.
+
+    `earlier_negatives` may include those of other pools; the pool's first part has only those.
+    """
+    over_earlier = f"sum(half_wins + {wide('2 * positives')} * {wide('earlier_negatives')})"
+    over_others = f"{wide('2 * sum(positives)')} * {wide('min(earlier_negatives)')}"
+    return parts.groupBy(*keys).agg(
+        *exprs(
+            "sum(positives) AS positives",
+            "sum(negatives) AS negatives",
+            f"{over_earlier} - {over_others} AS half_wins",
         )
     )
 

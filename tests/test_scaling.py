@@ -12,6 +12,7 @@ from comeback.operators import joins, loading
 from comeback.operators.features import session_feature_rows
 from comeback.operators.labels import with_label
 from comeback.operators.ordering import in_slices
+from comeback.operators.roc import roc_auc
 from comeback.operators.scores import with_outcome
 from comeback.sources.inputs import read_input
 from comeback.sources.sessions import read_sessions
@@ -100,3 +101,8 @@ def test_a_family_of_regressions_scores_with_one_scan_and_one_join_per_text(spar
     variants = {name: LogisticOptions(features=(name,)) for name in ("id", "site")}
     plan = final_plan(fit_logistic_family(training, variants).log_odds(rows))
     assert (plan.count("Range ("), plan.count("Join ")) == (1, 1)
+
+
+def test_roc_auc_shuffles_only_slice_totals_once_the_scores_are_in_order(spark):
+    plan = final_plan(roc_auc(spark.range(99).selectExpr("id / 99 AS score", "id % 2 AS label")))
+    assert plan.count("Window [") == plan.count("Exchange rangepartitioning") == 1
