@@ -47,7 +47,7 @@ class BoostingOptions:
     max_tree_depth: int = 6
     max_iterations: int = 50
     min_rel_progress: float = 0.01
-    learn_rate: float = 0.7
+    learn_rate: float = 0.5
     max_leaf_value: float = 2.0
     min_tree_child_weight: float = 1.0
     min_split_loss: float = 4.0
