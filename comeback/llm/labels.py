@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comeback.llm.inputs import id_and_text, spread
-from comeback.sources.workspace import checkpoint
 
 MAX_TRAINING_ROWS = 20_000
 
@@ -26,4 +25,4 @@ def training_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
-    return spread(id_and_text(docs)).join(F.broadcast(checkpoint(chosen)), "doc_id")
+    return spread(id_and_text(docs)).join(F.broadcast(chosen), "doc_id")

@@ -5,19 +5,15 @@ with a lasso penalty then keeps the few that matter. The result is a plain colum
 """
 
 import json
-import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple, Self
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comeback.sources.workspace import checkpoint
-
-_TRAINING_TASKS = 4
+_MAX_NEWTON_STEPS, _MAX_COORDINATE_STEPS, _TOLERANCE = 200, 500, 1e-10
 
 
 class Condition(NamedTuple):
@@ -63,45 +59,84 @@ def fit_rules(
 ) -> RuleEnsemble:
     """Learn from a bounded sample with a 0/1 `label`, whose other columns are the statistics.
 
-    The penalty acts on unscaled rules, so a rule pays more for each row the fewer rows it covers.
-    Without both classes there are no rules, and the probability is the smoothed share of label 1.
+    The sample's few numbers a row are fetched. The penalty acts on unscaled rules, so a rule pays
+    more for each row the fewer rows it covers. Without both classes there are no rules, and the
+    probability is the smoothed share of label 1.
     """
-    names = [column for column in sample.columns if column != "label"]
-    rows = sample.select("label", array_to_vector(F.array(*names)).alias("features"), *names)
     # Trees draw their rows by position, so the order must not depend on the input's partitions.
-    ordered = rows.repartition(1).sortWithinPartitions(*names, "label")
-    rows = checkpoint(checkpoint(ordered).repartition(_TRAINING_TASKS))
-    n_rows, n_positive = rows.selectExpr("count(*)", "count_if(label = 1)").first()
-    prior = RuleEnsemble(math.log((n_positive + 1) / (n_rows - n_positive + 1)))
-    if n_positive in (0, n_rows):
-        return prior
-
-    grower = RandomForestClassifier(numTrees=n_trees, maxDepth=depth, maxBins=256, seed=seed)
-    trees = grower.setMinInstancesPerNode(2).fit(rows).trees
-    roots = (tree._java_obj.rootNode() for tree in trees)
-    rules = sorted({rule for root in roots for rule in _paths(root, names, {})})
-    if not rules:
-        return prior
-
-    met = F.array(*(F.expr(f"DOUBLE({_sql(rule)})") for rule in rules)).alias("met")
-    # Rows that meet the same rules are alike to the regression, which leaves very few.
-    patterns = rows.groupBy("label", met).count().withColumn("features", array_to_vector("met"))
-    regression = LogisticRegression(
-        regParam=lasso, elasticNetParam=1.0, standardization=False, weightCol="count", tol=1e-5
-    ).fit(checkpoint(patterns.repartition(1).sortWithinPartitions("label", "met")))
-    weighted = zip(rules, regression.coefficients.toArray().tolist(), strict=True)
-    return RuleEnsemble(regression.intercept, tuple(each for each in weighted if each[1]))
-
-
-def _paths(node, names: list[str], bounds: Mapping[tuple[str, bool], float]) -> Iterator[Rule]:
-    """The rule of every node below one of MLlib's. A later bound replaces a looser earlier one."""
-    if node.numDescendants():
-        split = node.split()
-        name, threshold = names[split.featureIndex()], split.threshold()
-        for child, above in ((node.leftChild(), False), (node.rightChild(), True)):
-            narrowed = {**bounds, (name, above): threshold}
-            yield tuple(sorted(Condition(*side, value) for side, value in narrowed.items()))
-            yield from _paths(child, names, narrowed)
+    table = sample.toArrow().sort_by([(name, "ascending") for name in sample.columns])
+    columns = {name: table[name].to_numpy() for name in sample.columns}
+    labels, draw = columns.pop("label"), np.random.default_rng(seed)
+    proposed = set()
+    for _ in range(n_trees):
+        rows = np.flatnonzero(draw.random(len(labels)) < 2 / 3)
+        proposed.update(_paths(columns, labels, rows, depth, {}, draw))
+    if not proposed:
+        return RuleEnsemble(float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))))
+
+    rules = sorted(proposed, key=lambda rule: (len(rule), rule))
+    met = np.array([_meets(rule, columns) for rule in rules])
+    intercept, *weights = _lasso_logistic(met.T, labels, lasso).tolist()
+    weighted = zip(rules, weights, strict=True)
+    return RuleEnsemble(intercept, tuple((rule, weight) for rule, weight in weighted if weight))
+
+
+def _paths(
+    columns: Mapping[str, np.ndarray],
+    labels: np.ndarray,
+    rows: np.ndarray,
+    depth: int,
+    bounds: Mapping[tuple[str, bool], float],
+    draw: np.random.Generator,
+) -> Iterator[Rule]:
+    """Grow a tree on random halves of the statistics, and give the path to each of its nodes."""
+    if not depth or len(np.unique(labels[rows])) < 2:
+        return
+    names = draw.permutation(list(columns))[len(columns) // 2 :].tolist()
+    gain, threshold, name = max((*_best_cut(columns[n][rows], labels[rows]), n) for n in names)
+    for above in (False, True) if gain > 0 else ():
+        narrowed = {**bounds, (name, above): threshold}
+        yield tuple(sorted(Condition(*side, value) for side, value in narrowed.items()))
+        inside = rows[(columns[name][rows] > threshold) == above]
+        yield from _paths(columns, labels, inside, depth - 1, narrowed, draw)
+
+
+def _best_cut(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """The largest fall in Gini impurity, and its threshold, midway between two values."""
+    order, n_below = np.argsort(values), np.arange(1, len(values))
+    surplus = np.cumsum(labels[order] - labels.mean())[:-1]
+    gains = (np.diff(values[order]) > 0) * surplus**2 / (n_below * n_below[::-1])
+    best = gains.argmax()
+    return float(gains[best]), float(values[order[best : best + 2]].mean())
+
+
+def _meets(rule: Sequence[Condition], columns: Mapping[str, np.ndarray]) -> np.ndarray:
+    return np.all([(columns[name] > threshold) == above for name, above, threshold in rule], axis=0)
+
+
+def _lasso_logistic(met: np.ndarray, labels: np.ndarray, lasso: float) -> np.ndarray:
+    """Intercept and weights, by Newton steps that are each solved by greedy coordinate descent."""
+    _, firsts, pattern = np.unique(np.packbits(met, 1), True, True, axis=0)
+    shares, positives = (np.bincount(pattern, w) / len(labels) for w in (None, labels))
+    design = np.c_[np.ones(len(firsts)), met[firsts]]
+    weights, penalties = np.zeros(design.shape[1]), np.r_[0, np.full(met.shape[1], lasso)]
+    for _ in range(_MAX_NEWTON_STEPS):
+        chances = np.exp(-np.logaddexp(0, -design @ weights))
+        gradient = design.T @ (shares * chances - positives)
+        # A floor under the variance keeps steps short where the fit is already very sure.
+        curvature = design.T * (shares * np.maximum(chances * (1 - chances), 1e-3)) @ design
+        bends = np.diag(curvature)
+        for n_moves in range(_MAX_COORDINATE_STEPS):
+            free = weights - gradient / bends
+            moves = np.sign(free) * np.maximum(np.abs(free) - penalties / bends, 0) - weights
+            best = (bends * moves**2).argmax()
+            if bends[best] * moves[best] ** 2 < _TOLERANCE:
+                break
+            weights[best] += moves[best]
+            gradient += curvature[best] * moves[best]
+        if not n_moves:
+            return weights
+    raise RuntimeError(f"The rule weights did not settle in {_MAX_NEWTON_STEPS} steps")
 
 
 def _sql(rule: Rule) -> str:

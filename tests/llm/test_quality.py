@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from comeback.llm.quality import mcd
+from comeback.llm.quality import mcd, rules
 from comeback.llm.quality.classifier import drop_low_quality, score_quality, train_quality_model
 from comeback.llm.quality.outliers import judge_documents
 from comeback.llm.quality.rules import RuleEnsemble
@@ -84,6 +84,16 @@ def test_a_document_is_judged_by_the_norm_of_its_source(spark):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", final_plan(judged))
 
 
+def test_the_lasso_weights_meet_the_conditions_of_the_optimum():
+    draw = np.random.default_rng(1)
+    met = draw.random((3000, 30)) < 0.3
+    labels = draw.random(3000) < 1 / (1 + np.exp(1 - 3 * met[:, 0] + 2 * met[:, 1]))
+    intercept, *weights = rules._lasso_logistic(met, labels, 0.01)
+    slopes = (labels - 1 / (1 + np.exp(-intercept - met @ weights))) @ met / 3000
+    assert np.flatnonzero(weights).tolist() == [0, 1] and np.abs(slopes[2:]).max() < 0.01
+    assert slopes[:2] == pytest.approx([0.01, -0.01], abs=1e-5)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, prose(n, 20 + n) if n % 4 else junk(n, 20 + n)) for n in range(400)]
