@@ -100,7 +100,9 @@ def _concentrate(
         log_det = f"log_det + ln(c{pivot}_{pivot}) AS log_det"
         swept = swept.selectExpr(*kept, log_det, *(_sweep(i, j, pivot) for i, j in pairs))
     precision = f"{_array(f'-c{i}_{j}' for i, j in pairs)} AS precision"
-    return swept.selectExpr("scope", "n", "center", precision, "log_det", "earlier - log_det gain")
+    # Gains count against the best step so far, so a group that sways between two rings settles.
+    progress = ("earlier - log_det AS gain", "least(earlier, log_det) AS log_det")
+    return swept.selectExpr("scope", "n", "center", precision, *progress)
 
 
 def _sweep(i: int, j: int, pivot: int) -> str:

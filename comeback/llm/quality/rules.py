@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MAX_NEWTON_STEPS, _MAX_COORDINATE_STEPS, _TOLERANCE = 200, 500, 1e-10
+_MAX_NEWTON_STEPS, _MAX_COORDINATE_STEPS, _TOLERANCE = 1000, 500, 1e-10
 
 
 class Condition(NamedTuple):
