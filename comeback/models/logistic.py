@@ -137,15 +137,15 @@ def fit_logistic_family(
     )
     fits = [newton.Fit(_start(encoding, shared, problem), np.inf) for problem in problems]
     wide = [text for text, count in enumerate(encoding.level_counts) if count > n_shared] or [None]
-    most_rounds, n_settled = max(problem.max_steps for problem in problems), 0
-    for text in islice(cycle(wide), most_rounds * len(wide)):
+    most_turns, n_settled = max(problem.max_steps for problem in problems), 0
+    for text in islice(cycle(wide), most_turns * len(wide)):
         before = sum(fit.objective for fit in fits)
         fits, levels = _fit_with_rare_levels_of(text, training, levels, problems, fits)
         gain = before - sum(fit.objective for fit in fits)
         n_settled = n_settled + 1 if gain < newton.TOLERANCE * encoding.n_rows else 1
         if n_settled == len(wide):
             return _family(replace(encoding, levels=levels), shared, variants, problems, fits)
-    raise NotConverged(f"The rare levels have not settled in {most_rounds} rounds")
+    raise NotConverged(f"The rare levels have not settled in {most_turns} turns each")
 
 
 def _problem(encoding: Encoding, number: int, options: LogisticOptions) -> Problem:
