@@ -19,7 +19,7 @@ from comeback.sources.inputs import stream_input
 from comeback.sources.sessions import stream_sessions
 from comeback.sources.tables import UpsertTable
 from comeback.sources.workspace import output_folder
-from comeback.streaming.runner import FILES_PER_BATCH, drain, drain_into, first_arrivals
+from comeback.streaming.runner import FILES_PER_BATCH, discard, drain, drain_into, first_arrivals
 
 
 def stream_score_first_visits(
@@ -68,7 +68,9 @@ def stream_score_outcomes(
     events = UpsertTable(spark, f"{folder}/events", merge=lambda rows: rows, max_parts=512)
 
     def changes_of(batch: DataFrame, tag: str) -> DataFrame:
-        if not events.has_written(tag):
+        if events.has_written(tag):
+            discard(batch)
+        else:
             new = batch.selectExpr("*", f"{floor_div('time', SECONDS_PER_DAY)} AS day")
             events.upsert(new.withColumn("batch", F.lit(tag)).sortWithinPartitions("day"), tag)
         return _outcome_changes(events.read().withColumn("is_new", F.col("batch") == tag))

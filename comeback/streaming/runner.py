@@ -36,6 +36,11 @@ def drain(writer: DataStreamWriter, folder: str) -> None:
         query.stop()
 
 
+def discard(batch: DataFrame) -> None:
+    """Pass over a replayed batch. It must still be computed, or Spark would not save its state."""
+    batch.write.format("noop").mode("append").save()
+
+
 def drain_into(
     table: UpsertTable,
     stream: DataFrame,
@@ -51,8 +56,7 @@ def drain_into(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
         if table.has_written(tag):
-            # A replayed batch must still be computed, or Spark would not save its state.
-            batch.write.format("noop").mode("append").save()
+            discard(batch)
         else:
             table.upsert(changes_of(batch, tag) if changes_of else table.merge(batch), tag)
 
