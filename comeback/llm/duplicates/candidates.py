@@ -23,7 +23,7 @@ from comeback.llm.arrays import Batches, in_slices
 from comeback.llm.duplicates.partition import Partition
 from comeback.llm.duplicates.shingles import hashed_sets
 from comeback.llm.inputs import spread
-from comeback.llm.staging import stage
+from comeback.llm.staging import broadcast_if_small, stage
 from comeback.operators.joins import lookup
 
 _LONG, _LONGS = pa.int64(), pa.list_(pa.int64())
@@ -77,7 +77,7 @@ def neighbourhoods(suspects: DataFrame, partition: Partition, width: int) -> Dat
     """`leader`, `doc_id` and `probes`: any similar pair shares a leader, and one of it probes."""
     postings = _postings(_entries(suspects, partition, width))
     lookups = stage(_allocate(postings))
-    looked_up = lookups.select("signature", "is_whole").distinct()
+    looked_up = broadcast_if_small(lookups.select("signature", "is_whole").distinct())
     listed = lookup(postings, looked_up, ["signature", "is_whole"], "semi")
     return (
         listed.selectExpr("leader", "doc_id", "FALSE AS probes")
@@ -131,7 +131,8 @@ def _postings(entries: DataFrame) -> DataFrame:
     )
     matched = stage(described.join(lists, "signature"))
     n_deleted = matched.where("NOT is_whole").groupBy("signature").agg(F.expr("count(*) n_deleted"))
-    counted = matched.join(stage(n_deleted), "signature", "left").fillna(0, "n_deleted")
+    n_deleted = broadcast_if_small(stage(n_deleted))
+    counted = matched.join(n_deleted, "signature", "left").fillna(0, "n_deleted")
     return stage(counted.where("n_whole + n_deleted > 1"))
 
 

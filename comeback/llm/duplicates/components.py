@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comeback.llm.staging import stage
-from comeback.operators.joins import broadcast_if_small, lookup
+from comeback.llm.staging import broadcast_if_small, stage
+from comeback.operators.joins import lookup
 
 _STEPS_BY_ID = 2
 

@@ -12,8 +12,8 @@ from comeback.llm.duplicates.partition import Partition
 from comeback.llm.duplicates.verification import verify
 from comeback.llm.inputs import id_and_text, spread
 from comeback.llm.selection import one_row_per_id, without
-from comeback.llm.staging import stage
-from comeback.operators.joins import broadcast_if_small, lookup
+from comeback.llm.staging import broadcast_if_small, stage
+from comeback.operators.joins import lookup
 
 
 def link_texts(

@@ -10,8 +10,8 @@ from comeback.llm.duplicates.cells import assign_cells, scaled_matrix
 from comeback.llm.duplicates.components import Forest, connected_components
 from comeback.llm.inputs import spread
 from comeback.llm.selection import one_row_per_id
-from comeback.llm.staging import stage
-from comeback.operators.joins import broadcast_if_small, lookup
+from comeback.llm.staging import broadcast_if_small, stage
+from comeback.operators.joins import lookup
 
 _IS_USABLE = (
     "forall(embedding, x -> coalesce(abs(x) < DOUBLE('inf'), FALSE))"

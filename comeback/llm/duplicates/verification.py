@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from comeback.functions import exprs
 from comeback.llm.duplicates.components import Forest
 from comeback.llm.duplicates.shingles import numbered_sets
-from comeback.llm.staging import stage
-from comeback.operators.joins import broadcast_if_small, lookup
+from comeback.llm.staging import broadcast_if_small, stage
+from comeback.operators.joins import lookup
 
 # However short it is, a text weighs this many bytes, which bounds the rows of a tile.
 MIN_WEIGHT = 2048
@@ -36,7 +36,7 @@ def verify(
         return stage(grouped.applyInArrow(lambda tile: _compare(tile, threshold, width), columns))
 
     weight = f"greatest(octet_length(text), {MIN_WEIGHT}) / {chunk_bytes}"
-    weights = texts.selectExpr("doc_id", f"least({weight}, 1) AS weight")
+    weights = broadcast_if_small(texts.selectExpr("doc_id", f"least({weight}, 1) AS weight"))
     others = stage(lookup(members.where("doc_id != leader"), weights, ["doc_id"], "inner"))
     grids = stage(others.groupBy("leader").agg(F.expr("ceil(sum(weight)) AS n_chunks")))
     chunked = lookup(others, broadcast_if_small(grids), ["leader"], "inner").selectExpr(

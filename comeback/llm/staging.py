@@ -4,8 +4,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comeback.llm.arrays import SLICE_BYTES
+from comeback.operators import joins
 from comeback.sources import workspace
 
 # Shuffle files would stay until the next full garbage collection, though nothing can need them
@@ -14,6 +16,7 @@ _FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES * 19 // 10),
 }
+_TINY_BYTES = 2 * 2**20
 
 
 @contextmanager
@@ -33,3 +36,12 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive any executor."""
     with frugal(rows.sparkSession):
         return workspace.stage(rows)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Like `joins.broadcast_if_small`, for a table made from staged ones, whose size is known.
+
+    One that comes from only a few small files is marked without being measured again.
+    """
+    is_tiny = joins.expected_bytes(table) <= _TINY_BYTES
+    return F.broadcast(table) if is_tiny else joins.broadcast_if_small(table)
