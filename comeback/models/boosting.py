@@ -2,7 +2,8 @@
 
 The training cells are binned and merged once more. Each level of all the trees of a step then
 takes one pass over them, in which tasks sum gradient histograms whose size depends only on the
-options. The cells stay where they are, however unevenly the trees divide them.
+options. Of two siblings only the lighter is summed; the other follows by subtraction. The cells
+stay where they are, however unevenly the trees divide them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -189,12 +190,19 @@ def _grow(cells: Blocks, n_features: int, options: BoostingOptions) -> Grove:
         options.min_split_loss,
         options.max_leaf_value,
     )
+
+    def measure(grove: Grove, wanted: np.ndarray) -> np.ndarray:
+        shape = (2, n_features, len(wanted), options.max_bins)
+        return cells.sum(partial(_histograms, grove, wanted, options.max_bins), shape)
+
     grove = Grove.of_roots(options.num_parallel_tree)
-    while grove.n_open and grove.depth < options.max_tree_depth:
-        shape = (2, n_features, grove.n_open, options.max_bins)
-        histograms = cells.sum(partial(_histograms, grove, options.max_bins), shape)
-        grove = grove.deepened(histograms, rule)
-    return grove
+    histograms = measure(grove, np.arange(grove.n_open))
+    while True:
+        splits = rule.best_splits(histograms, at_root=grove.depth == 0)
+        grove = grove.deepened(rule.leaf_values(histograms[:, 0].sum(axis=2)), splits)
+        if not grove.n_open or grove.depth >= options.max_tree_depth:
+            return grove
+        histograms = splits.child_histograms(histograms, measure(grove, splits.lighter_child))
 
 
 def _after_step(grove: Grove, learn_rate: float, cells: pa.Table) -> pa.Table:
@@ -212,14 +220,13 @@ def _summed_loss(cells: pa.Table) -> np.ndarray:
     return missed + cells["n_negative"].to_numpy() @ np.logaddexp(0, margin)
 
 
-def _histograms(grove: Grove, n_bins: int, cells: pa.Table) -> np.ndarray:
+def _histograms(grove: Grove, wanted: np.ndarray, n_bins: int, cells: pa.Table) -> np.ndarray:
     counts = np.stack([cells["n_positive"].to_numpy(), cells["n_negative"].to_numpy()])
     positives, negatives = _resampled(counts, cells["noise"].to_numpy(), grove.n_trees)
     probability = 1 / (1 + np.exp(-cells["margin"].to_numpy()))
     expected = (positives + negatives) * probability
-    return grove.histograms(
-        as_matrix(cells["_bins"]), n_bins, expected - positives, expected * (1 - probability)
-    )
+    gradient, hessian = expected - positives, expected * (1 - probability)
+    return grove.histograms(wanted, as_matrix(cells["_bins"]), n_bins, gradient, hessian)
 
 
 def _resampled(counts: np.ndarray, noise: np.ndarray, n_trees: int) -> np.ndarray:

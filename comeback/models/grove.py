@@ -16,12 +16,22 @@ _ROUNDING = 1e-9
 
 
 class Splits(NamedTuple):
-    """For some open nodes, the feature and cut to split at, and the values of both children."""
+    """For some open nodes, the feature and cut to split at, and the values of both children.
+
+    `lighter_child` is the one with the smaller Hessian sum, by its place among all the children.
+    """
 
     node: np.ndarray
     feature: np.ndarray
     cut: np.ndarray
     child_values: np.ndarray
+    lighter_child: np.ndarray
+
+    def child_histograms(self, of_parents: np.ndarray, of_lighter: np.ndarray) -> np.ndarray:
+        """The histograms of all children. A heavier one has what its sibling leaves over."""
+        of_children = np.repeat(of_lighter, 2, axis=2)
+        of_children[:, :, self.lighter_child ^ 1] = of_parents[:, :, self.node] - of_lighter
+        return of_children
 
 
 @dataclass(frozen=True)
@@ -59,7 +69,9 @@ class SplitRule:
         by_gain = np.lexsort((-gain.astype(np.float32), node))
         best = by_gain[np.unique(node[by_gain], return_index=True)[1]]
         best = best[gain[best] > _ROUNDING + (0 if at_root else self.min_gain)]
-        return Splits(node[best], feature[best], cut[best], self.leaf_values(children[:, best]))
+        chosen = children[:, best]
+        lighter_child = 2 * np.arange(len(best)) + chosen[1].argmin(axis=1)
+        return Splits(node[best], feature[best], cut[best], self.leaf_values(chosen), lighter_child)
 
 
 @dataclass(frozen=True)
@@ -101,10 +113,21 @@ class Grove:
         return sum(values) / self.n_trees
 
     def histograms(
-        self, bins: np.ndarray, n_bins: int, gradient: np.ndarray, hessian: np.ndarray
+        self,
+        wanted: np.ndarray,
+        bins: np.ndarray,
+        n_bins: int,
+        gradient: np.ndarray,
+        hessian: np.ndarray,
     ) -> np.ndarray:
-        """Sum gradient and Hessian, given per tree and row, by feature, open node and bin."""
-        sums, is_on_the_way = np.zeros((2, len(bins), self.n_open * n_bins)), self._above_open()
+        """Sum gradient and Hessian, given per tree and row, by feature, wanted node and bin.
+
+        `wanted` holds places among the open nodes. Rows on the way to other nodes are dropped.
+        """
+        sums = np.zeros((2, len(bins), len(wanted) * n_bins))
+        is_on_the_way = self._at_or_above(self.first_open + wanted)
+        first_slots = np.zeros_like(self.left)
+        first_slots[self.first_open + wanted] = np.arange(len(wanted)) * n_bins
         flat, starts = bins.ravel(), self.feature * bins.shape[1]
         for tree in np.flatnonzero(is_on_the_way[: self.n_trees]):
             rows = np.flatnonzero(hessian[tree] > 0)
@@ -113,31 +136,31 @@ class Grove:
                 node = self.left[node] + (flat[starts[node] + rows] > self.cut[node])
                 if not (goes_on := is_on_the_way[node]).all():
                     rows, node = rows.compress(goes_on), node.compress(goes_on)
-            first_slot = (node - self.first_open) * n_bins
+            first_slot = first_slots[node]
             values = gradient[tree][rows], hessian[tree][rows]
             for feature, feature_bins in enumerate(bins):
                 slots = first_slot + feature_bins[rows]
                 for total, value in zip(sums[:, feature], values, strict=True):
                     np.add.at(total, slots, value)
-        return sums.reshape(2, len(bins), self.n_open, n_bins)
+        return sums.reshape(2, len(bins), len(wanted), n_bins)
 
-    def _above_open(self) -> np.ndarray:
-        """Whether each node is open, or has an open node below it."""
+    def _at_or_above(self, targets: np.ndarray) -> np.ndarray:
+        """Whether each node is one of the targets, or has one below it."""
         nodes = np.arange(len(self.left))
-        found, parents = nodes >= self.first_open, np.flatnonzero(self.left != nodes)
+        found, parents = np.isin(nodes, targets), np.flatnonzero(self.left != nodes)
         for _ in range(self.depth):
             found[parents] = found[self.left[parents]] | found[self.left[parents] + 1]
         return found
 
-    def deepened(self, histograms: np.ndarray, rule: SplitRule) -> Self:
+    def deepened(self, open_values: np.ndarray, splits: Splits) -> Self:
         """The grove after splitting its open nodes, whose children are the new open nodes."""
-        splits, n_nodes = rule.best_splits(histograms, at_root=self.depth == 0), len(self.left)
+        n_nodes = len(self.left)
         arrays = {
             name: np.concatenate([getattr(self, name), added])
             for name, added in _leaves(n_nodes, splits.child_values.ravel()).items()
         }
         parents = self.first_open + splits.node
-        arrays["value"][self.first_open : n_nodes] = rule.leaf_values(histograms[:, 0].sum(axis=2))
+        arrays["value"][self.first_open : n_nodes] = open_values
         arrays["feature"][parents] = splits.feature
         arrays["cut"][parents] = splits.cut
         arrays["left"][parents] = n_nodes + 2 * np.arange(len(parents))
