@@ -79,24 +79,21 @@ def sketched_auc(scored: DataFrame) -> DataFrame:
     Quantiles follow the scores wherever they crowd and keep their ties, so the error is bounded
     by their spacing whatever the distribution.
     """
-    midpoints = ((step + 0.5) / _AUC_QUANTILES for step in range(_AUC_QUANTILES))
-    quantiles = _quantiles("score", midpoints)
-    classes = scored.groupBy("model", "label").agg(
-        *exprs("count(*) AS size", f"{quantiles} AS quantiles")
+    midpoints = [(step + 0.5) / _AUC_QUANTILES for step in range(_AUC_QUANTILES)]
+    sketches = ", ".join(_quantiles(f"IF(label = {n}, score, NULL)", midpoints) for n in (0, 1))
+    # With both classes in one row, all later steps can keep the partitioning by model.
+    models = scored.groupBy("model").agg(
+        *exprs("count(*) AS n_rows", "sum(label) AS n_positive", f"array({sketches}) AS by_label")
     )
+    totals = ("model", "n_rows", "n_positive")
     at_or_below = "count_if(label = 0) OVER (PARTITION BY model ORDER BY score)"
     tied = "count_if(label = 0) OVER (PARTITION BY model, score)"
     return (
-        classes.selectExpr("model", "label", "size", "posexplode(quantiles) AS (position, score)")
+        models.selectExpr(*totals, "posexplode(by_label) AS (label, quantiles)")
+        .selectExpr(*totals, "label", "explode(quantiles) AS score")
         .selectExpr("*", f"{at_or_below} - {tied} / 2 AS wins")
-        .groupBy("model")
-        .agg(
-            *exprs(
-                "sum(size) FILTER (WHERE position = 0) AS n_rows",
-                "sum(size * label) FILTER (WHERE position = 0) AS n_positive",
-                "try_divide(sum(wins * label), sum(label) * sum(1 - label)) AS roc_auc",
-            )
-        )
+        .groupBy(*totals)
+        .agg(F.expr("try_divide(sum(wins * label), sum(label) * sum(1 - label)) AS roc_auc"))
     )
 
 

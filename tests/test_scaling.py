@@ -9,6 +9,7 @@ from comeback.jobs import JOBS
 from comeback.models.encoding import Inputs, TrainingSet
 from comeback.models.logistic import LogisticOptions, fit_logistic_family
 from comeback.operators import joins, loading
+from comeback.operators.estimates import sketched_auc
 from comeback.operators.features import session_feature_rows
 from comeback.operators.labels import with_label
 from comeback.operators.ordering import in_slices
@@ -106,3 +107,8 @@ def test_a_family_of_regressions_scores_with_one_scan_and_one_join_per_text(spar
 def test_roc_auc_shuffles_only_slice_totals_once_the_scores_are_in_order(spark):
     plan = final_plan(roc_auc(spark.range(99).selectExpr("id / 99 AS score", "id % 2 AS label")))
     assert plan.count("Window [") == plan.count("Exchange rangepartitioning") == 1
+
+
+def test_sketched_auc_shuffles_only_its_sketches(spark):
+    scored = spark.range(99).selectExpr("id % 3 AS model", "id / 99 AS score", "id % 2 AS label")
+    assert final_plan(sketched_auc(scored)).count("Exchange hashpartitioning") == 1
