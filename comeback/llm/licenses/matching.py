@@ -1,6 +1,8 @@
 """Matching passages to licence templates by TF-IDF cosine, as joins on their shared terms."""
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,19 +11,25 @@ from comeback.functions import exprs
 from comeback.llm.staging import stage
 from comeback.operators.joins import broadcast_if_small
 
-# Words, and numbers with their dots. Both spellings of "licence" are one term.
-_TERMS = r"regexp_extract_all(replace(lower(text), 'licenc', 'licens'), r'\p{L}+|\d+(?:\.\d+)?', 0)"
+# Cosines are rounded, so bounds on them leave this margin.
+_ROUNDING = 1e-9
 
 
-def best_templates(
-    passages: DataFrame, corpus: DataFrame, templates: Sequence[tuple[str, str]]
-) -> DataFrame:
-    """For each `passage` with its `text`: the nearest template's `license`, `cosine` and `overlap`.
+class Weights(NamedTuple):
+    """The templates' vectors, the rarity of each of their terms, and that of any other term."""
+
+    template_vectors: DataFrame
+    rarities: DataFrame
+    unknown_rarity: float
+
+
+def weigh_templates(corpus: DataFrame, templates: Sequence[tuple[str, str]]) -> Weights:
+    """Weigh the terms of the templates by each `text` of the corpus.
 
     A term's weight is 1 + ln(count), times its inverse frequency among all texts of the corpus,
     times that among the licences. The first keeps common prose from matching; the second makes a
     licence's name count for more than "licensed under". Terms outside the templates lengthen a
-    passage like an average term that all licences use. The overlap is the unscaled product.
+    passage like an average term that all licences use.
     """
     entries = (F.struct(F.lit(a).alias("license"), F.lit(b).alias("text")) for a, b in templates)
     listed = F.array(*entries)
@@ -40,6 +48,54 @@ def best_templates(
             "sqrt(sum(pow(frequency * rarity, 2)) OVER (PARTITION BY template)) AS template_norm",
         )
     )
+    return Weights(template_vectors, rarities, unknown_rarity)
+
+
+def key_terms(weights: Weights, min_cosine: float) -> list[str]:
+    """Terms of which a passage must hold one to reach `min_cosine` with any template.
+
+    They are each template's heaviest, until the others make up less than `min_cosine` of its norm.
+    By the Cauchy-Schwarz inequality, that share bounds the cosine of a passage with only those.
+    """
+    lighter = "PARTITION BY template ORDER BY template_weight, term"
+    share = f"sqrt(sum(pow(template_weight, 2)) OVER ({lighter})) / template_norm AS share"
+    shares = weights.template_vectors.selectExpr("term", share)
+    heavy = shares.where(f"share >= {min_cosine - _ROUNDING}D")
+    return sorted({row.term for row in heavy.collect()})
+
+
+def holds_any(text: str, terms: Sequence[str]) -> str:
+    """The SQL condition that a text has one of the terms."""
+    return f"exists({_terms(text)}, term -> {_is_among(terms)})"
+
+
+def may_reach(weights: Weights, min_cosine: float) -> str:
+    """An SQL condition that every `text` meets that reaches `min_cosine` with some template.
+
+    A cosine is at most the share of the passage's norm that lies on the templates' terms. That
+    share is overestimated here: their rarities are rounded up, (1 + ln(count))² is at most 4 / e
+    times the count, and each other term counts only once.
+    """
+    rarities, tiers = dict(weights.rarities.collect()), {}
+    for term, rarity in rarities.items():
+        tiers.setdefault(math.ceil(rarity), []).append(term)
+    if not tiers:
+        return "FALSE"
+    squares = " ".join(f"WHEN {_is_among(tiers[tier])} THEN {tier**2}" for tier in sorted(tiers))
+    shared = f"{4 / math.e}D * aggregate(known, 0L, (total, term) -> total + CASE {squares} END)"
+    n_others = "(size(array_distinct(terms)) - size(array_distinct(known)))"
+    least = max(min_cosine - _ROUNDING, 0) ** 2
+    reaches = f"{1 - least}D * {shared} >= {least * weights.unknown_rarity**2}D * {n_others}"
+    known = f"filter(terms, term -> {_is_among(list(rarities))})"
+    return f"exists(array({_terms('text')}), terms -> exists(array({known}), known -> {reaches}))"
+
+
+def best_templates(passages: DataFrame, weights: Weights) -> DataFrame:
+    """For each `passage` with its `text`: the nearest template's `license`, `cosine` and `overlap`.
+
+    The overlap is the unscaled product of the two vectors, which have `n_shared` terms in common.
+    """
+    template_vectors, rarities, unknown_rarity = weights
     weight = f"frequency * coalesce(rarity, {unknown_rarity}D)"
     passage_vectors = (
         _term_counts(passages, "passage")
@@ -56,15 +112,25 @@ def best_templates(
     return (
         passage_vectors.join(broadcast_if_small(template_vectors), "term")
         .groupBy("passage", "norm", "template", "template_norm", "license")
-        .agg(F.expr("sum(weight * template_weight) AS overlap"))
+        .agg(*exprs("sum(weight * template_weight) AS overlap", "count(*) AS n_shared"))
         .groupBy("passage")
-        .agg(F.expr(f"max(struct({scores}, license)) AS best"))
+        .agg(F.expr(f"max(struct({scores}, license, n_shared)) AS best"))
         .select("passage", "best.*")
     )
 
 
+def _is_among(terms: Sequence[str]) -> str:
+    return f"term IN ({', '.join(map(repr, terms))})" if terms else "FALSE"
+
+
+def _terms(text: str) -> str:
+    """Words, and numbers with their dots. Both spellings of "licence" are one term."""
+    pattern = r"r'\p{L}+|\d+(?:\.\d+)?'"
+    return f"regexp_extract_all(replace(lower({text}), 'licenc', 'licens'), {pattern}, 0)"
+
+
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
-    terms = texts.selectExpr(*keys, f"explode({_TERMS}) AS term")
+    terms = texts.selectExpr(*keys, f"explode({_terms('text')}) AS term")
     return terms.groupBy(*keys, "term").agg(F.expr("1 + ln(count(*)) AS frequency"))
 
 
@@ -73,7 +139,7 @@ def _rarities(template_terms: DataFrame, corpus: DataFrame) -> DataFrame:
     n_texts, n_licenses = corpus.count(), template_terms.select("license").distinct().count()
     vocabulary = template_terms.groupBy("term").agg(*exprs("count(DISTINCT license) AS n_licenses"))
     in_texts = (
-        corpus.selectExpr(f"explode(array_distinct({_TERMS})) AS term")
+        corpus.selectExpr(f"explode(array_distinct({_terms('text')})) AS term")
         .join(F.broadcast(vocabulary), "term", "semi")
         .groupBy("term")
         .agg(F.expr("count(*) AS n_texts"))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comeback.llm.inputs import spread
-from comeback.llm.licenses.matching import best_templates
+from comeback.llm.licenses import matching
 from comeback.llm.licenses.templates import TEMPLATES
 from comeback.llm.staging import stage
 from comeback.operators.joins import broadcast_if_small, lookup
 
-# Lower-case fragments that mark a line as legal wording.
+# Lower-case fragments of legal wording. They set a header off from code that has key terms too.
 CUES = (
     "copyright",
     "licen",
@@ -33,16 +33,19 @@ def scan_licenses(
 ) -> DataFrame:
     """For each row of `doc_id`, `path` and `text`: its `license`, and where that comes from.
 
-    Compared with the templates are each legal line and each header, wherever in the text, and the
-    whole text of a file named like LICENSE or COPYING. Of the passages with a cosine of at least
-    `min_cosine`, the one that shares the most with its template decides: a BSD header outweighs the
-    "All rights reserved" above it. A file without a match inherits from the nearest directory at or
-    above it with a recognised licence file.
+    Compared with the templates are every run of up to four lines and each longer header, wherever
+    in the text, and the whole text. Exact bounds spare those that cannot reach `min_cosine`. Of the
+    passages that reach it, the one that shares the most with its template decides: a BSD header
+    outweighs the "All rights reserved" above it. One shared word alone, like the German "Mit.",
+    states a licence only with an acronym ("MIT") or legal wording, or in a licence file, one named
+    like LICENSE or COPYING. A file without a match inherits from the nearest directory at or above
+    it with a recognised licence file.
 
     `origin` is `own`, `inherited` or null; `license_path` names the deciding file and `cosine` its
-    match. Ties go to the later licence name, then path. Null and empty texts can only inherit, and
-    a null path cannot. Long texts are searched whole. Rows with equal id and path, null or not, are
-    one file and each get its answer. An empty table stays empty, and other columns are ignored.
+    best match with that licence. Ties go to the later licence name, then path. Null and empty texts
+    can only inherit, and a null path cannot. Long texts are searched whole. Rows with equal id and
+    path, null or not, are one file and each get its answer. An empty table stays empty, and other
+    columns are ignored.
     """
     located = files.selectExpr(
         "struct(doc_id, path) AS file",
@@ -54,12 +57,19 @@ def scan_licenses(
         f"coalesce(try_element_at(names, -1) RLIKE {_LICENSE_FILE}, FALSE) AS is_license_file",
         "text",
     )
-    passages = stage(_passages(spread(located)))
+    weights = matching.weigh_templates(spread(files.select("text")), templates)
+    passages = _passages(spread(located), matching.key_terms(weights, min_cosine))
+    passages = stage(passages.where(matching.may_reach(weights, min_cosine)))
     distinct = passages.select("passage", "text").dropDuplicates(["passage"])
-    matches = best_templates(distinct, spread(files.select("text")), templates)
+    matches = matching.best_templates(distinct, weights)
     good = broadcast_if_small(stage(matches.where(f"cosine >= {min_cosine}D")))
+    is_marked = rf"is_license_file OR {_has_cue('text')} OR text RLIKE r'\p{{Lu}}{{2}}'"
+    marked = passages.selectExpr("* EXCEPT (text)", f"{is_marked} AS is_marked")
     own = stage(
-        lookup(passages.drop("text"), good, ["passage"], "inner")
+        lookup(marked, good, ["passage"], "inner")
+        .where("n_shared > 1 OR is_marked")
+        .groupBy("file", "directory", "is_license_file", "license")
+        .agg(F.max("overlap").alias("overlap"), F.max("cosine").alias("cosine"))
         .groupBy("file", "directory", "is_license_file")
         .agg(F.expr("max(struct(overlap, cosine, license, file.path AS path)) AS own"))
     )
@@ -75,29 +85,53 @@ def scan_licenses(
     )
 
 
-def _passages(files: DataFrame) -> DataFrame:
+def _passages(files: DataFrame, terms: Sequence[str]) -> DataFrame:
     """A row for each passage that may state a licence, with its `text` and its digest `passage`."""
-    has_cue = " OR ".join(f"contains(line, '{cue}')" for cue in CUES)
-    numbers = rf"transform(split(lower(text), '\n'), (line, i) -> if({has_cue}, i + 1, NULL))"
-    # Coming from a generator, these two are computed once, not again inside each lambda.
-    cut = rf"inline(array(struct(split(text, '\n') AS lines, array_compact({numbers}) AS legal)))"
-    firsts = f"filter(legal, (n, i) -> coalesce(n - get(legal, i - 1) > {MAX_LINE_GAP}, TRUE))"
-    lasts = f"filter(legal, (n, i) -> coalesce(get(legal, i + 1) - n > {MAX_LINE_GAP}, TRUE))"
-    # A header's last sentence may run on beyond its last legal line, so both ends are tried.
+    reach = MAX_LINE_GAP - 1
+    short_runs = (
+        f"transform(keyed, n -> {_joined(f'n - {before}', f'n + {after}')})"
+        for before in range(MAX_LINE_GAP)
+        for after in range(MAX_LINE_GAP - before)
+    )
+    # A header's sentences may run on beyond its marked lines, so both ends are tried.
     headers = (
-        f"zip_with({firsts}, {lasts}, (a, b) -> array_join(slice(lines, a, b - a + {more}), ' '))"
-        for more in (1, MAX_LINE_GAP)
+        *(_headers("legal", 0, after) for after in (0, reach)),
+        *(_headers("keyed", before, after) for before in (0, reach) for after in (0, reach)),
     )
-    whole = "if(is_license_file, array(text), array())"
-    kinds = ("transform(legal, n -> lines[n - 1])", *headers, whole)
+    kinds = (*short_runs, *headers, "array(array_join(lines, ' '))")
     kept = ("file", "directory", "is_license_file")
+    # Coming from generators, these arrays are computed once, not again inside each lambda.
     return (
-        files.selectExpr("*", cut)
+        files.selectExpr(*kept, r"explode(array(split(text, '\n'))) AS lines")
+        .selectExpr("*", f"explode(array({_numbers(matching.holds_any('line', terms))})) AS keyed")
+        .where("size(keyed) > 0")
+        .selectExpr("*", f"explode(array({_numbers(_has_cue('line'))})) AS legal")
         .selectExpr(*kept, f"explode(array_distinct(concat({', '.join(kinds)}))) AS text")
         .selectExpr("*", "unhex(sha2(text, 256)) AS passage")
     )
 
 
+def _has_cue(text: str) -> str:
+    return f"lower({text}) RLIKE '{'|'.join(CUES)}'"
+
+
+def _numbers(condition: str) -> str:
+    """The numbers of the `lines` that meet a condition on `line`."""
+    return f"array_compact(transform(lines, (line, i) -> if({condition}, i + 1, NULL)))"
+
+
+def _headers(marks: str, before: int, after: int) -> str:
+    """The texts of the groups of marked lines that lie close together, with some lines around."""
+    firsts = f"filter({marks}, (n, i) -> coalesce(n - get({marks}, i - 1) > {MAX_LINE_GAP}, TRUE))"
+    lasts = f"filter({marks}, (n, i) -> coalesce(get({marks}, i + 1) - n > {MAX_LINE_GAP}, TRUE))"
+    return f"zip_with({firsts}, {lasts}, (a, b) -> {_joined(f'a - {before}', f'b + {after}')})"
+
+
+def _joined(first: str, last: str) -> str:
+    start = f"greatest({first}, 1)"
+    return f"array_join(slice(lines, {start}, {last} - {start} + 1), ' ')"
+
+
 def _inherited(directories: DataFrame, own: DataFrame) -> DataFrame:
     """Join each directory's ancestors with the licensed directories, and keep the deepest."""
     licensed = own.where("is_license_file").groupBy(F.col("directory").alias("ancestor"))

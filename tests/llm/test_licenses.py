@@ -6,7 +6,7 @@ import textwrap
 from comeback.llm.licenses.scanning import CUES, scan_licenses
 from comeback.llm.licenses.templates import NOTICES, TEMPLATES
 from comeback.session import local_frame
-from tests.llm.corpora import prose
+from tests.llm.corpora import prose, words
 from tests.support import assert_same_rows, final_plan
 
 FILE_COLUMNS = "doc_id BIGINT, path STRING, text STRING"
@@ -32,6 +32,7 @@ TREE = [
     ("app/vendor/lib/deep.c", prose(6), "GPL-2.0", "app/vendor/COPYING"),
     ("app/vendored/other.c", prose(7), "MIT", "app/LICENSE"),
     ("apps/loose.txt", "The licence of this text is a matter of debate.", None, None),
+    ("apps/german.txt", f"{prose(10)}\nMit.", None, None),
     ("apps/unknown.txt", "Released under the Frobnicate License.", None, None),
     ("two/LICENSE-A", "SPDX-License-Identifier: MPL-2.0", "MPL-2.0", "two/LICENSE-A"),
     ("two/LICENSE-B", "SPDX-License-Identifier: MPL-2.0", "MPL-2.0", "two/LICENSE-B"),
@@ -56,6 +57,33 @@ def test_every_file_gets_its_own_or_the_nearest_licence(spark):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", final_plan(scanned))
 
 
+def assert_licences(spark, tree, **options):
+    files = local_frame(spark, [(n, *entry[:2]) for n, entry in enumerate(tree)], FILE_COLUMNS)
+    scanned = scan_licenses(files, **options).select("path", "license", "license_path")
+    assert_same_rows(scanned, [(path, spdx, source) for path, _, spdx, source in tree])
+
+
+def test_a_notice_needs_no_cue(spark):
+    own_terms = " ".join(words(20, 80))
+    notices = [
+        ("Available under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+        ("CC BY-NC 4.0", "CC-BY-NC-4.0"),
+        ("Creative Commons Attribution-NonCommercial 4.0 International", "CC-BY-NC-4.0"),
+        ("Distributed under GPL v3", "GPL-3.0"),
+        ("MIT", "MIT"),
+        ("Creative Commons\nAttribution-\nNoDerivatives\n4.0 International", "CC-BY-ND-4.0"),
+        (textwrap.fill(own_terms, 30), "LicenseRef-Own"),
+    ]
+    assert not any(cue in notice.lower() for cue in CUES for notice, _ in notices)
+    stated = [
+        (f"app/{n}", f"{prose(n)}\n{notice}\n{prose(n + 10)}", spdx, f"app/{n}")
+        for n, (notice, spdx) in enumerate(notices)
+    ]
+    plain = [(f"app/{n}", prose(n), "MIT", "app/LICENSE") for n in range(100, 300)]
+    templates = [*TEMPLATES, ("LicenseRef-Own", own_terms)]
+    assert_licences(spark, [TREE[0], *stated, *plain], templates=templates)
+
+
 def test_every_template_holds_a_cue():
     assert all(any(cue in text.lower() for cue in CUES) for _, text in TEMPLATES)
 
