@@ -1,5 +1,7 @@
 """The wordings by which licences are recognised, under their SPDX identifiers."""
 
+from importlib.resources import files
+
 # The names that each licence commonly goes by.
 NAMES = {
     "AGPL-3.0": ("the GNU Affero General Public License, version 3", "AGPL v3"),
@@ -97,9 +99,66 @@ NOTICES = {
     ),
 }
 
-# Pairs of licence and wording. Callers can add the full texts of licences in the same form.
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS '
+    "OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF "
+    "MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE "
+    "COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, "
+    "EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE "
+    "GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED "
+    "AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING "
+    "NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED "
+    "OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+_AFFERO_PREAMBLE = (
+    "A secondary benefit of defending all users' freedom is that improvements made in alternate "
+    "versions of the program, if they receive widespread use, become available for other "
+    "developers to incorporate. Many developers of free software are heartened and encouraged by "
+    "the resulting cooperation. However, in the case of software used on network servers, this "
+    "result may fail to come about. The GNU General Public License permits making a modified "
+    "version and letting the public access it on a server without ever releasing its source code "
+    "to the public. The GNU Affero General Public License is designed specifically to ensure that, "
+    "in such cases, the modified source code becomes available to the community. It requires the "
+    "operator of a network server to provide the source code of the modified version running there "
+    "to the users of that server. Therefore, public use of a modified version, on a publicly "
+    "accessible server, gives the public access to the source code of the modified version. An "
+    "older license, called the Affero General Public License and published by Affero, was designed "
+    "to accomplish similar goals. This is a different license, not a version of the Affero GPL, "
+    "but Affero has released a new version of the Affero GPL which permits relicensing under this "
+    "license."
+)
+_AFFERO_CLAUSE = (
+    "13. Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any "
+    "other provision of this License, if you modify the Program, your modified version must "
+    "prominently offer all users interacting with it remotely through a computer network (if your "
+    "version supports such interaction) an opportunity to receive the Corresponding Source of your "
+    "version by providing access to the Corresponding Source from a network server at no charge, "
+    "through some standard or customary means of facilitating copying of software. This "
+    "Corresponding Source shall include the Corresponding Source for any work covered by version 3 "
+    "of the GNU General Public License that is incorporated pursuant to the following paragraph."
+)
+
+
+def _full_texts() -> dict[str, str]:
+    stored = sorted((files(__package__) / "texts").iterdir(), key=lambda file: file.name)
+    texts = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in stored}
+    for spdx in ("BSD-2-Clause", "BSD-3-Clause"):
+        texts[spdx] = f"{NOTICES[spdx]} {_BSD_DISCLAIMER}"
+    # The AGPL shares nearly all its terms with the GPL, and would otherwise be taken for it. This
+    # is no verbatim copy: it is the GPL with the AGPL's name, preamble and network clause.
+    renamed = texts["GPL-3.0"].replace("GNU General", "GNU Affero General")
+    opening = renamed[: renamed.index("To protect your rights")]
+    terms = renamed[renamed.index("The precise terms and conditions") :]
+    return texts | {"AGPL-3.0": "\n".join([opening, _AFFERO_PREAMBLE, terms, _AFFERO_CLAUSE])}
+
+
+# The whole wording of the licences whose notice is only a small part of their licence file.
+FULL_TEXTS = _full_texts()
+
+# Pairs of licence and wording. Callers can add further licences in the same form.
 TEMPLATES = (
     *NOTICES.items(),
+    *FULL_TEXTS.items(),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES),
     *(
         (spdx, f"{verb} under {name}")

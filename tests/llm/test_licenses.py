@@ -4,7 +4,7 @@ import re
 import textwrap
 
 from comeback.llm.licenses.scanning import CUES, scan_licenses
-from comeback.llm.licenses.templates import NOTICES, TEMPLATES
+from comeback.llm.licenses.templates import FULL_TEXTS, NOTICES, TEMPLATES
 from comeback.session import local_frame
 from tests.llm.corpora import prose, words
 from tests.support import assert_same_rows, final_plan
@@ -84,6 +84,17 @@ def test_a_notice_needs_no_cue(spark):
     assert_licences(spark, [TREE[0], *stated, *plain], templates=templates)
 
 
+def test_a_full_licence_text_is_recognised_and_inherited(spark):
+    tree = []
+    for spdx, text in FULL_TEXTS.items():
+        terms = textwrap.fill(text.split("END OF TERMS AND CONDITIONS")[0], 60)
+        for n, wording in enumerate([text, f"Copyright 2020 Example Ltd.\n\n{terms}"]):
+            path = f"{spdx}/{n}/COPYING"
+            tree += [(path, wording, spdx, path), (f"{spdx}/{n}/src/a.c", prose(n), spdx, path)]
+    assert {"GPL-3.0", "AGPL-3.0", "CC0-1.0"} <= FULL_TEXTS.keys()
+    assert_licences(spark, tree)
+
+
 def test_every_template_holds_a_cue():
     assert all(any(cue in text.lower() for cue in CUES) for _, text in TEMPLATES)
 
