@@ -19,8 +19,11 @@ STATISTICS = {
     "ln(word_chars / n_words)": 0.08,
     "sqrt(n_symbols / word_chars)": 0.04,
     "sqrt(n_capitals / word_chars)": 0.06,
-    "sqrt(n_dup_lines / n_lines)": 0.2,
-    "sqrt(n_repeat_words / n_words)": 0.2,
+    # Odds, unlike shares, have no upper bound. Neither divisor is 0 once the base rules are met.
+    "sqrt(n_dup_lines / (n_lines - n_dup_lines))": 0.2,
+    "sqrt(n_repeat_words / (n_words - n_repeat_words))": 0.2,
+    # Stutter. On a log scale, the share of distinct words depends little on the text's length.
+    "ln(n_words) / ln(1 + n_distinct_words)": 0.04,
 }
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -50,7 +53,8 @@ def judge_documents(
     described = docs.selectExpr(
         "doc_id", _ROW_KEY, "STRING(lang) AS lang", "STRING(source) AS source", "text"
     )
-    kept_columns = ("doc_id", "row_key", "lang", "source", "n_capitals", "n_lines", *_COUNTS)
+    counts = ("n_capitals", "n_lines", "n_distinct_words", *_COUNTS)
+    kept_columns = ("doc_id", "row_key", "lang", "source", *counts)
     measured = stage(with_counts(spread(described)).select(*kept_columns)).selectExpr(
         "*", f"{fails} AS base_failed", f"if({fails}, NULL, array({', '.join(STATISTICS)})) AS x"
     )

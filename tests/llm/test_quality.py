@@ -84,6 +84,16 @@ def test_a_document_is_judged_by_the_norm_of_its_source(spark):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", final_plan(judged))
 
 
+def test_repeated_lines_or_stutter_alone_reject_a_document(spark):
+    # Both texts are made up for the test: repetitive, yet without a repeated window of eight words.
+    short_lines = random.Random(1).choices(words(1, 6), k=200)
+    stutter = " ".join(word for word in words(2, 12) for _ in range(6)).capitalize() + "."
+    repetitive = [(-1, "\n".join([prose(1000, 500), *short_lines])), (-2, stutter)]
+    rows = [*repetitive, *((n, prose(n, 30 + 20 * n)) for n in range(80))]
+    judged = judge_documents(documents(spark, rows)).select("doc_id", "n_repeat_words", "kept")
+    assert_same_rows(judged, [(n, 0, n >= 0) for n, _ in rows])
+
+
 def test_the_lasso_weights_meet_the_conditions_of_the_optimum():
     draw = np.random.default_rng(1)
     met = draw.random((3000, 30)) < 0.3
