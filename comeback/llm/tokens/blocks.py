@@ -20,7 +20,9 @@ from comeback.llm.arrays import Ragged
 from comeback.llm.tokens import range_coder
 from comeback.llm.tokens.memo import ID
 
-_MAGIC = b"IDS1"
+_MAGIC = b"IDS2"
+# Blocks of the first format, whose model learnt from every sixth step, can still be read.
+_TALLY_EVERY = {b"IDS1": 6, _MAGIC: 1}
 _HEADER, _CHECKSUM = "<4s6I", "<I"
 _HEADER_SIZE, _CHECKSUM_SIZE = struct.calcsize(_HEADER), struct.calcsize(_CHECKSUM)
 
@@ -51,14 +53,15 @@ def pack(doc_ids: pa.Array, ids: Ragged) -> bytes:
 def unpack(block: bytes) -> tuple[pa.Array, Ragged]:
     """What `pack` was given. Raises `DamagedBlock` if either checksum fails."""
     body, checksum = block[: -_CHECKSUM_SIZE], block[-_CHECKSUM_SIZE :]
-    if not body.startswith(_MAGIC) or struct.pack(_CHECKSUM, zlib.crc32(body)) != checksum:
+    tally_every = _TALLY_EVERY.get(bytes(body[: len(_MAGIC)]))
+    if not tally_every or struct.pack(_CHECKSUM, zlib.crc32(body)) != checksum:
         raise DamagedBlock("The block's bytes do not match their checksum")
     _, n_docs, n_ids, n_distinct, index_size, _, ids_checksum = struct.unpack_from(_HEADER, body)
     index = zlib.decompress(body[_HEADER_SIZE : _HEADER_SIZE + index_size])
     id_steps, is_null, lengths, distinct_steps = np.split(
         np.frombuffer(index, np.uint8), n_docs * np.cumsum([8, 1, ID.itemsize])
     )
-    places = range_coder.decode(body[_HEADER_SIZE + index_size :], n_ids, n_distinct)
+    places = range_coder.decode(body[_HEADER_SIZE + index_size :], n_ids, n_distinct, tally_every)
     ids = np.cumsum(distinct_steps.view(ID), dtype=ID).take(places)
     if zlib.crc32(ids) != ids_checksum:
         raise DamagedBlock("The decoded ids do not match their checksum")

@@ -20,8 +20,8 @@ _CONTEXT_BITS = 16
 # last time (1), whether both agree (2), and the votes for the order-1 prediction (4, 8 or 12).
 _STATE_BITS = 4
 _AGREE, _VOTE, _ALL_VOTES = 2, 4, 12
-# Frequencies and votes settle within the first steps, and then follow from every so many steps.
-_FIRST_STEPS, _TALLY_EVERY = 16, 6
+# Even a model that does not tally every step tallies these.
+_FIRST_STEPS = 16
 # A coder works in a window of 62 bits, and moves on by a word once its range is below 30 bits.
 _WORD_BITS, _REST_BITS = 32, 30
 _FULL_RANGE = 2 ** (_WORD_BITS + _REST_BITS)
@@ -57,8 +57,8 @@ def encode(symbols: np.ndarray, alphabet: int) -> bytes:
     return n_words.tobytes() + stream.astype("<u4").tobytes()
 
 
-def decode(coded: bytes, n_symbols: int, alphabet: int) -> np.ndarray:
-    """The symbols that `encode` was given."""
+def decode(coded: bytes, n_symbols: int, alphabet: int, tally_every: int = 1) -> np.ndarray:
+    """The symbols that `encode` was given. Only older formats need another `tally_every`."""
     n_lanes, n_steps = _shape(n_symbols)
     n_words = np.frombuffer(coded, _length_type(n_steps), n_lanes)
     ends = np.cumsum(n_words, dtype=np.int64)
@@ -67,7 +67,7 @@ def decode(coded: bytes, n_symbols: int, alphabet: int) -> np.ndarray:
     windows = stream[:-1] << _REST_BITS | stream[1:] >> (_WORD_BITS - _REST_BITS)
     point, span = windows[cursor], np.full(n_lanes, _FULL_RANGE, np.int64)
     refills = windows.astype(np.uint32)
-    model = _Mixture(alphabet, n_lanes)
+    model = _Mixture(alphabet, n_lanes, tally_every)
     symbols = np.empty((n_steps, n_lanes), np.int32)
 
     for step in symbols:
@@ -93,7 +93,7 @@ class _Mixture:
     separately for each state of confidence and agreement.
     """
 
-    def __init__(self, alphabet: int, n_lanes: int):
+    def __init__(self, alphabet: int, n_lanes: int, tally_every: int = 1):
         if alphabet > MAX_ALPHABET:
             raise ValueError(f"A block can hold {MAX_ALPHABET} distinct ids, not {alphabet}")
         self._scale_bits = min(max(alphabet.bit_length() + 4, 16), _REST_BITS - _WEIGHT_BITS)
@@ -104,7 +104,7 @@ class _Mixture:
         self._counts = np.ones(alphabet, np.int64)
         # For each state, how often neither, the first, the second or both predictions held.
         self._outcomes = np.tile([16, 0, 0, 0], (2**_STATE_BITS, 1))
-        self._n_steps, self._next_review = 0, 1
+        self._n_steps, self._next_review, self._tally_every = 0, 1, tally_every
         self._review()
 
     def predict(self) -> None:
@@ -150,7 +150,7 @@ class _Mixture:
         size += self._second_mass * second_held
 
         self._after_two[self._last_two] = symbols << _STATE_BITS | second_held
-        if self._n_steps < _FIRST_STEPS or self._n_steps % _TALLY_EVERY == 0:
+        if self._n_steps < _FIRST_STEPS or self._n_steps % self._tally_every == 0:
             self._tally(symbols, first_held, second_held)
         self._last_two = self._last_one * 40_503
         self._last_two += places

@@ -42,6 +42,12 @@ def test_symbols_that_follow_from_their_context_cost_little(order):
     assert bits_per_symbol(symbols, 101) < 2
 
 
+def test_the_model_learns_from_every_step():
+    lanes = np.random.default_rng(1).integers(1, 5, range_coder._shape(12_800))
+    lanes[:, :16] = lanes[:, ::6] = 0
+    assert bits_per_symbol(lanes.ravel(), 1000) < 5
+
+
 def test_a_carry_runs_through_full_words():
     full = 2**32 - 1
     assert range_coder._carried(np.array([7, full, full, full + 3])).tolist() == [8, 0, 0, 2]
