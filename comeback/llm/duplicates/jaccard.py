@@ -9,9 +9,10 @@ from comeback.functions import exprs
 from comeback.llm.duplicates import candidates
 from comeback.llm.duplicates.components import connected_components
 from comeback.llm.duplicates.partition import Partition
+from comeback.llm.duplicates.row_keys import link_rows, variant
 from comeback.llm.duplicates.verification import verify
 from comeback.llm.inputs import id_and_text, spread
-from comeback.llm.selection import one_row_per_id, without
+from comeback.llm.selection import distinct_rows, without
 from comeback.llm.staging import broadcast_if_small, stage
 from comeback.operators.joins import lookup
 
@@ -27,14 +28,37 @@ def link_texts(
     `chunk_bytes` of text.
 
     Null texts and texts without words have no shingles and link with nothing. Long texts are read
-    whole. Rows without an id are left out, and of rows that share one, one stands for all. An empty
-    table stays empty, and other columns are ignored.
+    whole. Rows without an id are left out. Rows that agree in id and text count as one; different
+    texts of one id each get a row. An empty table stays empty, and other columns are ignored.
     """
+    return _grouped(docs, width, threshold, chunk_bytes).drop("kept", "variant")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, chunk_bytes: int = 2**20
+) -> DataFrame:
+    """Of each group of `link_texts`, one row of its smallest id; and all rows without an id."""
+    grouped = _grouped(docs, width, threshold, chunk_bytes)
+    removed = grouped.where("NOT kept").drop("n_shingles", "component_id", "kept")
+    boxed = docs.selectExpr(
+        "BIGINT(doc_id) AS doc_id", "coalesce(text, '') AS text", "struct(*) AS document"
+    )
+    named = distinct_rows(boxed, "doc_id", "text").select("*", variant("text"))
+    kept = without(named, stage(removed)).drop("variant").union(boxed.where("doc_id IS NULL"))
+    return kept.select("document.*")
+
+
+def _grouped(docs: DataFrame, *options) -> DataFrame:
+    return link_rows(id_and_text(docs), "doc_id", "text", lambda texts: _link(texts, *options))
+
+
+def _link(texts: DataFrame, width: int, threshold: float, chunk_bytes: int) -> DataFrame:
+    """`link_texts` for rows with unique ids."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and a threshold above 0 and up to 1")
     exact_threshold = Fraction(threshold).limit_denominator(10**6)
     partition = Partition(exact_threshold)
-    texts = spread(one_row_per_id(id_and_text(docs), "doc_id", "text"))
+    texts = spread(texts)
     copies = _copies(texts)
 
     sketches = candidates.sketch(without(texts, copies.select("doc_id")), partition, width)
@@ -51,15 +75,6 @@ def link_texts(
     return everyone.selectExpr("doc_id", "n_shingles", component)
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """Of each group of `link_texts`, one row of its smallest id; and all rows without an id."""
-    removed = link_texts(docs, **options).where("doc_id != component_id").select("doc_id")
-    boxed = docs.selectExpr("BIGINT(doc_id) AS doc_id", "struct(*) AS document")
-    named = one_row_per_id(boxed, "doc_id", "coalesce(document.text, '')")
-    kept = without(named, stage(removed)).union(boxed.where("doc_id IS NULL"))
-    return kept.select("document.*")
-
-
 def _copies(texts: DataFrame) -> DataFrame:
     """Each `doc_id` whose text is also that of a smaller id, and the smallest such id, `node`."""
     digests = stage(texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from comeback.functions import exprs
 from comeback.llm.duplicates.cells import assign_cells, scaled_matrix
 from comeback.llm.duplicates.components import Forest, connected_components
+from comeback.llm.duplicates.row_keys import link_rows
 from comeback.llm.inputs import spread
-from comeback.llm.selection import one_row_per_id
 from comeback.llm.staging import broadcast_if_small, stage
 from comeback.operators.joins import lookup
 
@@ -34,13 +34,28 @@ def link_vectors(
     times as many visitors, which report counts and a spanning forest, never pairs.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing;
-    nor do vectors of different lengths link. Rows without an id are left out, and of rows that
-    share one, one stands for all. An empty table stays empty, and other columns are ignored.
+    nor do vectors of different lengths link. Rows without an id are left out. Rows that agree in id
+    and vector count as one; different vectors of one id each get a row. An empty table stays empty,
+    and other columns are ignored.
     """
+    return group_vectors(vectors, threshold, chunk_rows, max_pivots).drop("kept")
+
+
+def group_vectors(
+    vectors: DataFrame, threshold: float = 0.95, chunk_rows: int = 4096, max_pivots: int = 4096
+) -> DataFrame:
+    """The rows of `link_vectors`, with `kept` for one row of each group's smallest id."""
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine threshold lies between -1 and 1")
     rows = vectors.selectExpr("BIGINT(vec_id) AS vec_id", "embedding")
-    rows = spread(one_row_per_id(rows, "vec_id", "embedding"))
+    return link_rows(
+        rows, "vec_id", "embedding", lambda unique: _link(unique, threshold, chunk_rows, max_pivots)
+    ).drop("variant")
+
+
+def _link(rows: DataFrame, threshold: float, chunk_rows: int, max_pivots: int) -> DataFrame:
+    """`link_vectors` for rows with unique ids."""
+    rows = spread(rows)
     rows = rows.selectExpr("*", f"if({_IS_USABLE}, {_DIGEST}, NULL) AS digest")
     merged = exprs("min(vec_id) AS node", "count(*) AS copies", "first(embedding) AS embedding")
     points = stage(rows.where("digest IS NOT NULL").groupBy("digest").agg(*merged))

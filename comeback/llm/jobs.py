@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.llm.duplicates.jaccard import link_texts
-from comeback.llm.duplicates.vectors import link_vectors
+from comeback.llm.duplicates.vectors import group_vectors
 from comeback.llm.inputs import read_table, tokenizer_file
 from comeback.llm.labels import in_fold
 from comeback.llm.quality.classifier import score_quality, train_quality_model
@@ -76,8 +76,7 @@ def find_quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link all `embeddings` with a cosine of 0.95 or more, and keep one of each group."""
-    linked = link_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
-    return linked.selectExpr("*", "vec_id = component_id AS kept")
+    return group_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
 
 
 def pack_documents(

@@ -12,13 +12,17 @@ def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, broadcast_if_small(keys), keys.columns, "anti").select(rows.columns)
 
 
-def one_row_per_id(rows: DataFrame, id_column: str, content: str) -> DataFrame:
-    """Leave out rows without an id; of rows that share one, a hash of `content` picks one."""
+def repeated_ids(rows: DataFrame, id_column: str) -> DataFrame:
+    """The ids that several rows have."""
+    return rows.groupBy(id_column).count().where("count > 1").select(id_column)
+
+
+def distinct_rows(rows: DataFrame, id_column: str, content: str) -> DataFrame:
+    """Leave out rows without an id; of rows that agree in both id and `content`, keep one."""
     rows = rows.where(F.col(id_column).isNotNull())
-    repeated = rows.groupBy(id_column).count().where("count > 1").select(id_column)
+    repeated = repeated_ids(rows, id_column)
     if not repeated.count():
         return rows
     repeated = checkpoint(repeated)
-    chosen = F.min_by(F.struct("*"), F.xxhash64(F.expr(content))).alias("row")
-    survivors = rows.join(repeated, id_column, "semi").groupBy(id_column).agg(chosen)
-    return rows.join(repeated, id_column, "anti").unionByName(survivors.select("row.*"))
+    survivors = rows.join(repeated, id_column, "semi").dropDuplicates([id_column, content])
+    return rows.join(repeated, id_column, "anti").unionByName(survivors)

@@ -12,10 +12,10 @@ import pytest
 from comeback.llm.duplicates import candidates
 from comeback.llm.duplicates.cells import assign_cells
 from comeback.llm.duplicates.components import connected_components
-from comeback.llm.duplicates.jaccard import link_texts
+from comeback.llm.duplicates.jaccard import drop_near_duplicates, link_texts
 from comeback.llm.duplicates.partition import Partition
 from comeback.llm.duplicates.shingles import hashed_sets, numbered_sets
-from comeback.llm.duplicates.vectors import link_vectors
+from comeback.llm.duplicates.vectors import group_vectors, link_vectors
 from comeback.session import local_frame
 from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, words
 from tests.support import assert_same_rows
@@ -90,6 +90,22 @@ def test_text_groups_equal_those_of_all_pairs_when_cut_into_small_tiles(spark):
     assert_same_rows(link_texts(docs, chunk_bytes=12_000), expected)
 
 
+def test_different_texts_of_one_id_are_all_compared(spark):
+    a, b, c = (" ".join(words(n, 100)) for n in range(3))
+    rows = [(1, a), (1, a), (1, b), (2, f"{a} x"), (3, f"{b} x"), (3, c), (3, f"{c} x"), (None, a)]
+    kept = drop_near_duplicates(documents(spark, rows, ["variant", "row_key"])).collect()
+    found = [(row.doc_id, row.text.removesuffix(" x")) for row in kept]
+    assert len(found) == 4 and set(found) == {(1, a), (1, b), (3, c), (None, a)}
+
+
+def test_different_vectors_of_one_id_are_all_compared(spark):
+    east, north, west = [1.0, 0.0], [0.0, 1.0], [-1.0, 0.0]
+    rows = [(1, east), (1, east), (1, north), (2, east), (3, north), (4, west), (4, [-1.0, 0.1])]
+    expected = [*[(1, 1, 1, True)] * 2, (2, 1, 1, False), (3, 1, 1, False)]
+    expected += [(4, 1, 4, True), (4, 1, 4, False)]
+    assert_same_rows(group_vectors(local_frame(spark, rows, VECTOR_COLUMNS)), expected)
+
+
 def test_chains_and_stars_become_components(spark):
     scattered = random.Random(1).sample(range(1000, 2000), 40)
     star = [(n, 999) for n in range(100, 900)]
