@@ -14,10 +14,12 @@ from comeback.sources.workspace import checkpoint
 
 ROWS_PER_BLOCK = 100_000
 # Up to this many partial values are fetched as they are; more are summed by a shuffle first.
-MAX_FETCHED_VALUES = 16_000_000
+# This holds for one pass, of which a fit may take hundreds.
+MAX_FETCHED_VALUES = 100_000
 
 _BLOCK = StructType().add("block", BinaryType())
 _ENTRY = StructType().add("slot", LongType()).add("value", DoubleType())
+_KEYED_SUMS = StructType().add("key", LongType()).add("sums", BinaryType())
 
 Batches = Iterable[pa.RecordBatch]
 # Slots, and the value in each.
@@ -33,7 +35,7 @@ class Blocks:
 
     def __init__(self, packed: DataFrame):
         self._packed = checkpoint(packed)
-        self._n_tasks = self._packed.rdd.getNumPartitions()
+        self.n_tasks = self._packed.rdd.getNumPartitions()
 
     @classmethod
     def of(cls, rows: DataFrame, unbroken: str | None = None) -> Self:
@@ -63,6 +65,20 @@ class Blocks:
         """The rows that each block gives."""
         return self._packed.mapInArrow(lambda batches: map(extract, _unpacked(batches)), columns)
 
+    def can_fetch(self, n_values: int) -> bool:
+        """Whether so many values from each task are few, or a shuffle would make them no fewer."""
+        return self.n_tasks == 1 or self.n_tasks * n_values <= MAX_FETCHED_VALUES
+
+    def task_sums(self, summarize: Callable[[pa.Table], np.ndarray], keys: np.ndarray) -> DataFrame:
+        """Sum within each task the array per key that its blocks give, as the bytes of doubles."""
+
+        def task_sum(batches: Batches) -> Batches:
+            total = sum(map(summarize, _unpacked(batches)))
+            if np.ndim(total):
+                yield pa.record_batch({"key": keys, "sums": [sums.tobytes() for sums in total]})
+
+        return self._packed.mapInArrow(task_sum, _KEYED_SUMS)
+
     def sum(
         self, summarize: Callable[[pa.Table], np.ndarray], shape: tuple[int, ...] = ()
     ) -> np.ndarray:
@@ -86,7 +102,7 @@ class Blocks:
             yield pa.record_batch(list(total), ["slot", "value"])
 
         sums = self._packed.mapInArrow(task_sum, _ENTRY)
-        if self._n_tasks * max_slots > MAX_FETCHED_VALUES:
+        if not self.can_fetch(max_slots):
             sums = sums.groupBy("slot").sum("value")
         return _summed([[column.to_numpy() for column in sums.toArrow().columns]])
 

@@ -3,7 +3,7 @@
 The training cells are binned and merged once more. Each level of all the trees of a step then
 takes one pass over them, in which tasks sum gradient histograms whose size depends only on the
 options. Of two siblings only the lighter is summed; the other follows by subtraction. The cells
-stay where they are, however unevenly the trees divide them.
+stay where they are, however unevenly the trees divide them. `splitting` chooses the splits.
 """
 
 from collections.abc import Mapping, Sequence
@@ -22,6 +22,7 @@ from comeback.models.blocks import Blocks, as_matrix
 from comeback.models.classifier import Classifier
 from comeback.models.encoding import Encoding, TrainingSet
 from comeback.models.grove import MOST_BINS, Grove, SplitRule
+from comeback.models.splitting import CentralSearch, DistributedSearch
 
 # Each tree takes two bits of a cell's 64-bit hash to resample it.
 _MAX_PARALLEL_TREES = 32
@@ -190,19 +191,18 @@ def _grow(cells: Blocks, n_features: int, options: BoostingOptions) -> Grove:
         options.min_split_loss,
         options.max_leaf_value,
     )
-
-    def measure(grove: Grove, wanted: np.ndarray) -> np.ndarray:
-        shape = (2, n_features, len(wanted), options.max_bins)
-        return cells.sum(partial(_histograms, grove, wanted, options.max_bins), shape)
-
-    grove = Grove.of_roots(options.num_parallel_tree)
-    histograms = measure(grove, np.arange(grove.n_open))
-    while True:
-        splits = rule.best_splits(histograms, at_root=grove.depth == 0)
-        grove = grove.deepened(rule.leaf_values(histograms[:, 0].sum(axis=2)), splits)
-        if not grove.n_open or grove.depth >= options.max_tree_depth:
-            return grove
-        histograms = splits.child_histograms(histograms, measure(grove, splits.lighter_child))
+    most_measured = options.num_parallel_tree * 2 ** max(options.max_tree_depth - 2, 0)
+    are_few = cells.can_fetch(2 * n_features * most_measured * options.max_bins)
+    search_type = CentralSearch if are_few else DistributedSearch
+    search = search_type(cells, rule, n_features, options.max_bins)
+
+    grove, splits = Grove.of_roots(options.num_parallel_tree), None
+    while grove.n_open and grove.depth < options.max_tree_depth:
+        wanted = np.arange(grove.n_open) if splits is None else splits.lighter_child
+        measure = partial(_histograms, grove, wanted, options.max_bins)
+        values, splits = search.decide(measure, len(wanted), splits)
+        grove = grove.deepened(values, splits)
+    return grove
 
 
 def _after_step(grove: Grove, learn_rate: float, cells: pa.Table) -> pa.Table:

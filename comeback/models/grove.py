@@ -27,6 +27,12 @@ class Splits(NamedTuple):
     child_values: np.ndarray
     lighter_child: np.ndarray
 
+    def only(self, places: np.ndarray) -> Self:
+        """Some of the splits, numbered as if their nodes were the only open ones."""
+        node = np.arange(len(places))
+        chosen = type(self)(*(field[places] for field in self))
+        return chosen._replace(node=node, lighter_child=2 * node + chosen.lighter_child % 2)
+
     def child_histograms(self, of_parents: np.ndarray, of_lighter: np.ndarray) -> np.ndarray:
         """The histograms of all children. A heavier one has what its sibling leaves over."""
         of_children = np.repeat(of_lighter, 2, axis=2)

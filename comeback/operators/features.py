@@ -93,12 +93,15 @@ def first_visits(
 
 
 def basic_feature_rows(
-    sessions: DataFrame, periods: Periods = DEFAULT_PERIODS, splits: Sequence[str] = SPLITS[:2]
+    sessions: DataFrame,
+    periods: Periods = DEFAULT_PERIODS,
+    splits: Sequence[str] = SPLITS[:2],
+    buyers: DataFrame | None = None,
 ) -> DataFrame:
     """Bounce, time on site and label of every first visit; repeats and hitless visits stay."""
     visits = first_visits(sessions, periods, splits).where(HAS_VISITOR)
     features = visits.selectExpr("split", VISITOR, *feature_columns(BASIC_FEATURES))
-    return with_label(features, sessions).selectExpr("split", *BASIC_FEATURES, LABEL)
+    return with_label(features, sessions, buyers).selectExpr("split", *BASIC_FEATURES, LABEL)
 
 
 def visit_features(sessions: DataFrame, *carried: str) -> DataFrame:
@@ -113,7 +116,10 @@ def session_id(separator: str = "'-'") -> str:
 
 
 def session_feature_rows(
-    sessions: DataFrame, periods: Periods = DEFAULT_PERIODS, splits: Sequence[str] = SPLITS
+    sessions: DataFrame,
+    periods: Periods = DEFAULT_PERIODS,
+    splits: Sequence[str] = SPLITS,
+    buyers: DataFrame | None = None,
 ) -> DataFrame:
     """Session id, label and nine features of the first visits with hits, repeats merged.
 
@@ -122,7 +128,7 @@ def session_feature_rows(
     """
     visits = visit_features(first_visits(sessions, periods, splits), "split")
     return (
-        with_label(visits, sessions)
+        with_label(visits, sessions, buyers)
         .withColumn(SESSION_ID, F.expr(session_id("IF(split = 'score', '-', '')")))
         .groupBy("split", SESSION_ID, LABEL, *MERGE_FEATURES)
         .agg(F.expr(f"max({PROGRESS}) AS {PROGRESS}"))

@@ -32,9 +32,17 @@ def return_buyers(sessions: DataFrame) -> DataFrame:
     return sessions.where(f"{HAS_VISITOR} AND {RETURN_PURCHASE}").select(VISITOR).distinct()
 
 
-def with_label(rows: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Add the label of each row's visitor. Only the few buyers are joined; the rest get 0."""
-    buyers = broadcast_if_small(return_buyers(sessions)).selectExpr(VISITOR, f"1L AS {LABEL}")
+def buyer_labels(sessions: DataFrame) -> DataFrame:
+    """The return buyers with their label, ready to be joined."""
+    return broadcast_if_small(return_buyers(sessions)).selectExpr(VISITOR, f"1L AS {LABEL}")
+
+
+def with_label(rows: DataFrame, sessions: DataFrame, buyers: DataFrame | None = None) -> DataFrame:
+    """Add the label of each row's visitor. Only the few buyers are joined; the rest get 0.
+
+    `buyers` may hand in the sessions' `buyer_labels`, so that a query's joins share one broadcast.
+    """
+    buyers = buyer_labels(sessions) if buyers is None else buyers
     return lookup(rows, buyers, [VISITOR]).fillna({LABEL: 0})
 
 

@@ -1,6 +1,7 @@
 """The named models, and the study that trains them on a data folder."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from comeback.operators.features import (
     basic_feature_rows,
     session_feature_rows,
 )
+from comeback.operators.labels import buyer_labels
 from comeback.sources import files
 from comeback.sources.sessions import read_sessions, sessions_fingerprint
 from comeback.sources.tables import UNTAGGED
@@ -25,7 +27,7 @@ from comeback.sources.workspace import shared_folder, stage
 
 
 class NamedModel(NamedTuple):
-    """How a model's rows follow from sessions, periods and splits, and how it is fitted."""
+    """How a model's rows follow from sessions, periods, splits and buyers, and how it is fitted."""
 
     feature_rows: Callable[..., DataFrame]
     recipe: Recipe
@@ -82,10 +84,15 @@ class Study:
         default_dir = f"{shared_folder(spark)}/comeback/models/{self.identity}"
         self.store = ModelStore(spark, model_dir or default_dir)
 
+    @cached_property
+    def buyers(self) -> DataFrame:
+        """The return buyers, found once for the rows of all models and splits."""
+        return buyer_labels(self.sessions)
+
     def rows(self, name: str, *splits: str) -> DataFrame:
         """The feature rows of a model in the given splits. Models of other names have all nine."""
         feature_rows = MODELS[name].feature_rows if name in MODELS else session_feature_rows
-        return feature_rows(self.sessions, self.periods, splits)
+        return feature_rows(self.sessions, self.periods, splits, self.buyers)
 
     def held_out_rows(self, name: str) -> DataFrame:
         """A stored model's evaluation rows. Refuses a period that the model was trained on."""
