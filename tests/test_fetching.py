@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from comeback.jobs import JOBS
-from comeback.models import blocks, splitting
+from comeback.models import blocks, boosting, splitting
 from comeback.models.training import train
 from comeback.operators import joins
 from comeback.plans.modelling.catalog import Study
@@ -80,3 +80,28 @@ def test_the_views_of_all_models_share_one_broadcast_of_the_buyers(spark, messy_
     monkeypatch.setattr(joins, "_AUTOMATIC_BROADCAST_BYTES", 0)
     plan = final_plan(JOBS["query_model_views"](spark, messy_shop))
     assert plan.count("Scan ExistingRDD[fullvisitorid") == 1
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize(
+    "job",
+    [
+        "evaluate_boosted_forest",
+    ],
+)
+def test_a_job_that_trains_the_forest_fetches_no_histograms(
+    spark, messy_shop, tmp_path, fetched, configure, monkeypatch, job
+):
+    grow, by_forest = boosting._grow, []
+
+    def recorded(*arguments):
+        fetched.clear()
+        grove = grow(*arguments)
+        by_forest.extend(fetched)
+        return grove
+
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(boosting, "_grow", recorded)
+    assert JOBS[job](spark, messy_shop, model_dir=str(tmp_path)).count()
+    forest = Study(spark, messy_shop, str(tmp_path)).store.load("boosted_forest")
+    assert 0 < sum(by_forest) <= bytes_of_decisions(forest)
