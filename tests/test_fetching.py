@@ -89,6 +89,7 @@ def test_the_views_of_all_models_share_one_broadcast_of_the_buyers(spark, messy_
         "evaluate_boosted_forest",
         "predict_boosted_forest",
         "explain_stored_model",
+        "compare_stored_predictions",
     ],
 )
 def test_a_job_that_trains_the_forest_fetches_no_histograms(
