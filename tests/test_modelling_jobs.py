@@ -292,7 +292,8 @@ def test_a_search_lists_what_it_cancelled_and_what_it_skipped(spark, monkeypatch
 
     monkeypatch.setattr(search.TrainingSet, "learn", lambda *given: None)
     monkeypatch.setattr(search, "measure", lambda n, o, model, _: Trial(n, o, "finished", model))
-    endless = recipe(spark.range(10**15).selectExpr("max(hash(id))").toArrow)
+    # Each fit needs a query of its own, since a cancelled DataFrame fails at once if run again.
+    endless = recipe(lambda: spark.range(10**15).selectExpr("max(hash(id))").toArrow())
     instant = recipe(object)
     ladders = [{"instant": instant}, {"endless": endless, "later": instant}]
     rows, deadline = spark.range(1), time.monotonic() + 10
