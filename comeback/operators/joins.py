@@ -46,6 +46,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if (size or 0) <= MAX_BROADCAST_BYTES else table
 
 
+def for_many_joins(table: DataFrame) -> DataFrame:
+    """Compute a table once, and leave it with the executors for all the joins that will read it.
+
+    A broadcast lasts for one action only, so each further one would fetch the whole table again.
+    A table that Spark already expects to be small is returned as it is.
+    """
+    return table if expected_bytes(table) <= _AUTOMATIC_BROADCAST_BYTES else checkpoint(table)
+
+
 def expected_bytes(table: DataFrame) -> int:
     """The size that Spark expects a table to have, without running anything."""
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

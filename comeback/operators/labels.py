@@ -13,7 +13,7 @@ from comeback.functions.visits import (
     RETURN_PURCHASE,
     VISITOR,
 )
-from comeback.operators.joins import broadcast_if_small, lookup
+from comeback.operators.joins import broadcast_if_small, for_many_joins, lookup
 
 HORIZON_DAYS = 30
 
@@ -33,19 +33,24 @@ def return_buyers(sessions: DataFrame) -> DataFrame:
 
 
 def buyer_labels(sessions: DataFrame) -> DataFrame:
-    """The return buyers with their label, ready to be joined."""
-    return broadcast_if_small(return_buyers(sessions)).selectExpr(VISITOR, f"1L AS {LABEL}")
+    """The return buyers with their label, ready to be joined any number of times."""
+    return _as_positive(for_many_joins(return_buyers(sessions)))
 
 
 def with_label(rows: DataFrame, sessions: DataFrame, buyers: DataFrame | None = None) -> DataFrame:
     """Add the label of each row's visitor. Only the few buyers are joined; the rest get 0.
 
-    `buyers` may hand in the sessions' `buyer_labels`, so that a query's joins share one broadcast.
+    `buyers` may hand in the sessions' `buyer_labels`, for a job that labels several sets of rows.
     """
-    buyers = buyer_labels(sessions) if buyers is None else buyers
+    if buyers is None:
+        buyers = _as_positive(broadcast_if_small(return_buyers(sessions)))
     return lookup(rows, buyers, [VISITOR]).fillna({LABEL: 0})
 
 
+def _as_positive(visitors: DataFrame) -> DataFrame:
+    return visitors.selectExpr(VISITOR, f"1L AS {LABEL}")
+
+
 def label_counts(labels: DataFrame) -> DataFrame:
     """The number of known visitors per label."""
     counts = labels.groupBy(LABEL).agg(F.expr(f"count({VISITOR}) AS total_visitors"))

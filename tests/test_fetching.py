@@ -2,13 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from comeback.functions.visits import VISITOR
 from comeback.jobs import JOBS
 from comeback.models import blocks, boosting, splitting
 from comeback.models.training import train
 from comeback.operators import joins
 from comeback.plans.modelling.catalog import Study
-from tests.support import final_plan
+from tests.support import assert_same_rows, final_plan
 
 # A node's decision is seven numbers; its histogram is hundreds.
 BYTES_PER_NODE = 64
@@ -108,3 +110,31 @@ def test_a_job_that_trains_the_forest_fetches_no_histograms(
     assert JOBS[job](spark, messy_shop, model_dir=str(tmp_path)).count()
     forest = Study(spark, messy_shop, str(tmp_path)).store.load("boosted_forest")
     assert 0 < sum(by_forest) <= bytes_of_decisions(forest)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "evaluate_boosted_forest",
+    ],
+)
+def test_a_model_job_on_many_sessions_fetches_no_buyers(
+    spark, messy_shop, tmp_path, configure, monkeypatch, job
+):
+    broadcast, columns = F.broadcast, set()
+
+    def recorded(table):
+        columns.update(table.columns)
+        return broadcast(table)
+
+    def trained_and_run(model_dir):
+        study = Study(spark, messy_shop, model_dir)
+        study.train("boosted_forest", max_iterations=1, max_tree_depth=2)
+        return JOBS[job](spark, messy_shop, model_dir=model_dir).toArrow()
+
+    on_few = trained_and_run(str(tmp_path / "few"))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "_AUTOMATIC_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(F, "broadcast", recorded)
+    assert_same_rows(trained_and_run(str(tmp_path / "many")), on_few)
+    assert len(on_few) and columns and VISITOR not in columns
