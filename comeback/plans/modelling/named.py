@@ -25,6 +25,7 @@ from comeback.operators.features import (
     scoring_visits,
     session_feature_rows,
 )
+from comeback.operators.labels import buyer_labels
 from comeback.operators.updates import STAMP
 from comeback.plans.modelling.catalog import Study, pinned_model
 from comeback.plans.modelling.tuning import tune_model
@@ -204,7 +205,8 @@ def explain_predictions(
     spark: SparkSession, data_dir: str, periods: Periods = DEFAULT_PERIODS
 ) -> DataFrame:
     """Show how much each feature moves each new visitor's log-odds under the imported trees."""
-    newcomers, typical = _visits_to_explain(read_sessions(spark, data_dir), periods)
+    sessions = read_sessions(spark, data_dir)
+    newcomers, typical = _visits_to_explain(sessions, periods, buyer_labels(sessions))
     trees = read_input(spark, data_dir, "imported_trees")
     return explanation.explain_imported(newcomers, trees, typical)
 
@@ -218,7 +220,7 @@ def explain_stored_model(
 ) -> DataFrame:
     """Show how much each feature moves each new visitor's log-odds under stored boosted trees."""
     study = Study(spark, data_dir, model_dir, periods)
-    newcomers, typical = _visits_to_explain(study.sessions, periods)
+    newcomers, typical = _visits_to_explain(study.sessions, periods, study.buyers)
     return explanation.explain_boosted(newcomers, name, study.model(name), typical)
 
 
@@ -229,6 +231,10 @@ def _rescored(model: Classifier, periods: Periods, updates: DataFrame) -> DataFr
     return updates.select(*STAMP, *VISIT_KEY).join(scores, VISIT_KEY, "left")
 
 
-def _visits_to_explain(sessions: DataFrame, periods: Periods) -> tuple[DataFrame, DataFrame]:
-    train, newcomers = (session_feature_rows(sessions, periods, [s]) for s in ("train", "score"))
+def _visits_to_explain(
+    sessions: DataFrame, periods: Periods, buyers: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    train, newcomers = (
+        session_feature_rows(sessions, periods, [split], buyers) for split in ("train", "score")
+    )
     return newcomers.drop("split"), explanation.typical_visit(train)
