@@ -7,7 +7,7 @@ stay where they are, however unevenly the trees divide them. `splitting` chooses
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any, ClassVar, NamedTuple, Self
 
@@ -95,13 +95,17 @@ class Binning(NamedTuple):
         return cls([sorted(set(edges or [])) for edges in quantiles], neutral, step)
 
     def apply(self, rows: DataFrame, encoding: Encoding) -> DataFrame:
-        """Add `_bins`, each input's bin. An unseen text value falls in the bin of no evidence."""
+        """Add `_bins`, each input's bin. An unseen text value falls in the bin of no evidence.
+
+        So do most rare levels, which therefore need not be looked up, nor fetched for a broadcast.
+        """
         steps = f"round({encoding.level_evidence()} / {double(self.level_step)})"
         bins = [
             *map(_edges_below, encoding.filled_numbers(), self.edges),
             *(f"coalesce({column}, {self.neutral}Y)" for column in encoding.inputs.value_columns),
         ]
-        located = encoding.with_level_values(rows, f"TINYINT({self.neutral} + {steps})")
+        telling = replace(encoding, levels=encoding.levels.where(f"{steps} != 0"))
+        located = telling.with_level_values(rows, f"TINYINT({self.neutral} + {steps})")
         return located.withColumn("_bins", F.expr(f"array({', '.join(bins)})"))
 
 

@@ -1,5 +1,7 @@
 """What fits and the jobs that use them fetch from the executors, when many tasks hold the rows."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +36,32 @@ def fetched(spark, monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def broadcast_rows(spark):
+    """Gives the rows of each broadcast since the test began, also of those that Spark chose."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def items(sequence):
+        return (sequence.apply(index) for index in range(sequence.size()))
+
+    def last_query():
+        spark.range(1).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    def counted(first):
+        counts = []
+        for query in range(first, last_query()):
+            nodes, values = items(store.planGraph(query).allNodes()), store.executionMetrics(query)
+            for node in (node for node in nodes if node.name() == "BroadcastExchange"):
+                ids = {metric.name(): metric.accumulatorId() for metric in items(node.metrics())}
+                by_id = {pair._1(): pair._2() for pair in items(values.toSeq())}
+                counts.append(int(by_id.get(ids["number of output rows"], "0").replace(",", "")))
+        return counts
+
+    return partial(counted, last_query())
+
+
 @pytest.fixture
 def visits(spark):
     """Made-up visits whose odds depend on all three features."""
@@ -78,6 +106,19 @@ def test_a_regression_fetches_no_more_from_more_tasks(visits, fetched, configure
     assert apart.objective == pytest.approx(together.objective, abs=1e-12)
 
 
+def test_a_forest_fetches_only_the_levels_with_evidence(spark, broadcast_rows):
+    # Made-up referrers: a good one, a bad one, and 5,000 that each sent one visitor in vain.
+    rows = spark.range(15_000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 'good' WHEN 1 THEN 'bad' ELSE STRING(id) END AS site",
+        "INT(id % 12 = 0) AS buys",
+    )
+    forest = train(rows, "boosted_tree_classifier", "buys", max_iterations=1, max_tree_depth=2)
+    bins = {row.site: row["_bins"][0] for row in forest.with_bins(rows).collect()}
+    assert bins.pop("bad") < forest.binning.neutral < bins.pop("good")
+    assert list(bins.values()) == [forest.binning.neutral] * 5000
+    assert broadcast_rows() == [2, 2]
+
+
 def test_the_views_of_all_models_share_one_broadcast_of_the_buyers(spark, messy_shop, monkeypatch):
     monkeypatch.setattr(joins, "_AUTOMATIC_BROADCAST_BYTES", 0)
     plan = final_plan(JOBS["query_model_views"](spark, messy_shop))
