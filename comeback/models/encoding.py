@@ -4,7 +4,7 @@ The values of texts, called levels, stay in a table. Nothing bounds how many ref
 shop has, so the table is broadcast only when it was measured to be small.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, fields
 from itertools import accumulate
 from math import log, sqrt
@@ -133,13 +133,22 @@ class Encoding:
         odds = f"(n_positive + {_PRIOR_BUYERS}) / (n_rows - n_positive + {double(prior_others)})"
         return f"(ln({odds}) - {double(self.prior_log_odds)})"
 
-    def with_level_values(self, rows: DataFrame, value: str) -> DataFrame:
-        """Add the value columns: an expression over each key's level, or null if it is unseen."""
-        table = self.levels.selectExpr("key AS _key", f"{value} AS _value")
+    def with_level_values(
+        self, rows: DataFrame, value: str, shuffled: Collection[int] = ()
+    ) -> DataFrame:
+        """Add the value columns: an expression over each key's level, or null if it is unseen.
+
+        The levels of the texts whose indexes are in `shuffled` are never fetched for a broadcast.
+        """
+        others = self.levels.where(~F.col("text").isin(list(shuffled)))
         is_small = self.level_bytes <= joins.MAX_BROADCAST_BYTES
-        for key, column in zip(self.inputs.key_columns, self.inputs.value_columns, strict=True):
-            named = table.toDF(key, column)
-            if is_small:
+        columns = zip(self.inputs.key_columns, self.inputs.value_columns, strict=True)
+        for text, (key, column) in enumerate(columns):
+            table = self.levels.where(f"text = {text}") if text in shuffled else others
+            named = table.selectExpr(f"key AS {key}", f"{value} AS {column}")
+            if text in shuffled:
+                rows = joins.lookup(rows, named.hint("merge"), [key])
+            elif is_small:
                 rows = rows.join(F.broadcast(named), key, "left")
             else:
                 rows = joins.lookup(rows, named, [key])

@@ -137,10 +137,12 @@ def fit_logistic_family(
     )
     fits = [newton.Fit(_start(encoding, shared, problem), np.inf) for problem in problems]
     wide = [text for text, count in enumerate(encoding.level_counts) if count > n_shared] or [None]
+    # Weights change from turn to turn, so every turn's broadcast would fetch all levels again.
+    shuffled = wide if len(wide) > 1 else []
     most_turns, n_settled = max(problem.max_steps for problem in problems), 0
     for text in islice(cycle(wide), most_turns * len(wide)):
         before = sum(fit.objective for fit in fits)
-        fits, levels = _fit_with_rare_levels_of(text, training, levels, problems, fits)
+        fits, levels = _fit_with_rare_levels_of(text, training, levels, problems, fits, shuffled)
         gain = before - sum(fit.objective for fit in fits)
         n_settled = n_settled + 1 if gain < newton.TOLERANCE * encoding.n_rows else 1
         if n_settled == len(wide):
@@ -188,10 +190,12 @@ def _fit_with_rare_levels_of(
     levels: DataFrame,
     problems: Sequence[Problem],
     earlier: Sequence[newton.Fit],
+    shuffled: Sequence[int],
 ) -> tuple[list[newton.Fit], DataFrame]:
     """The best shared weights, and the levels with the best `weights` for the text's rare ones."""
     encoding = _with_weight_lists(training.encoding, levels, len(problems))
-    with Blocks.of(_design(training.cells, encoding, text, len(problems)), "group") as cells:
+    design = _design(training.cells, encoding, text, len(problems), shuffled)
+    with Blocks.of(design, "group") as cells:
         starts = [fit.weights for fit in earlier]
         fits = newton.minimize(cells, encoding.n_rows, text, problems, starts)
         if text is None:
@@ -199,12 +203,14 @@ def _fit_with_rare_levels_of(
         solved = [(problem, fit.weights) for problem, fit in zip(problems, fits, strict=True)]
         columns = "position BIGINT, fitted ARRAY<DOUBLE>"
         fitted = cells.rows(partial(_group_weights, solved, text), columns)
-        joined = levels.join(fitted, "position", "left")
+        joined = levels.join(fitted.hint("merge"), "position", "left")
         renewed = joined.withColumn("weights", F.coalesce("fitted", "weights")).drop("fitted")
         return fits, checkpoint(renewed)
 
 
-def _design(cells: DataFrame, encoding: Encoding, text: int | None, n_problems: int) -> DataFrame:
+def _design(
+    cells: DataFrame, encoding: Encoding, text: int | None, n_problems: int, shuffled: Sequence[int]
+) -> DataFrame:
     """The cells as `Design` reads them, with each rare level of the text in one partition."""
     found = encoding.inputs.value_columns
     others = [level for other, level in enumerate(found) if other != text]
@@ -214,7 +220,8 @@ def _design(cells: DataFrame, encoding: Encoding, text: int | None, n_problems:
     if text is not None:
         scattered = f"-1 - shiftrightunsigned(xxhash64({', '.join(cells.columns)}), 1)"
         group = f"IF({found[text]}.slot = 0, {found[text]}.position, {scattered})"
-    design = encoding.with_level_values(cells, "struct(slot, position, weights)").selectExpr(
+    located = encoding.with_level_values(cells, "struct(slot, position, weights)", shuffled)
+    design = located.selectExpr(
         f"array({', '.join(['1D', *encoding.standardized_numbers()])}) AS dense",
         f"CAST(array({', '.join(f'{level}.slot' for level in found)}) AS ARRAY<BIGINT>) AS slots",
         f"array({', '.join(offsets)}) AS offsets",

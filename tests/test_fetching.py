@@ -119,6 +119,23 @@ def test_a_forest_fetches_only_the_levels_with_evidence(spark, broadcast_rows):
     assert broadcast_rows() == [2, 2]
 
 
+def test_texts_that_take_turns_in_a_regression_fetch_no_levels(spark, broadcast_rows):
+    # Made-up visits with two long tails, and a text of three values.
+    rows = spark.range(6000).selectExpr(
+        "IF(id % 2 = 0, 'direct', STRING(pmod(xxhash64(id, 1), 500))) AS site",
+        "STRING(pmod(xxhash64(id, 2), 300)) AS campaign",
+        "STRING(id % 3) AS device",
+        "INT(pmod(xxhash64(id), 10) <= id % 3) AS buys",
+    )
+    model = train(rows, "logistic_reg", "buys", l2_reg=0.01, shared_levels=3)
+    assert set(broadcast_rows()) == {3}
+    scored, terms = model.score(rows).toPandas(), model.terms().toPandas()
+    for text in ("site", "campaign", "device"):
+        slopes = (scored.prob - scored.buys).groupby(scored[text]).sum() / len(scored)
+        weights = terms[terms.feature == text].set_index("level").weight
+        assert (slopes + 0.01 * weights).abs().max(skipna=False) < 1e-7
+
+
 def test_the_views_of_all_models_share_one_broadcast_of_the_buyers(spark, messy_shop, monkeypatch):
     monkeypatch.setattr(joins, "_AUTOMATIC_BROADCAST_BYTES", 0)
     plan = final_plan(JOBS["query_model_views"](spark, messy_shop))
